@@ -4,6 +4,7 @@ A fingerprint sums a hash of every row, so it needs no sort and ignores row orde
 accidental differences between two loads; it is no defence against deliberate tampering.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -23,9 +24,10 @@ def table_row_counts(tables: Tables) -> DataFrame:
 
 
 def content_fingerprints(tables: Tables) -> DataFrame:
-    """`(table_name, row_count, fingerprint)` for the five tables."""
+    """`(table_name, row_count, fingerprint)` for the five tables, defined so that any engine can reproduce it."""
     entries = ", ".join(f"'{name}', {name}_rows, {name}_fingerprint" for name in TABLES)
-    return _digests(tables).selectExpr(f"stack({len(TABLES)}, {entries}) AS (table_name, row_count, fingerprint)")
+    digests = _digests(tables, _portable_hash)
+    return digests.selectExpr(f"stack({len(TABLES)}, {entries}) AS (table_name, row_count, fingerprint)")
 
 
 def manifest(
@@ -39,7 +41,7 @@ def manifest(
     by_file = sorted(TABLES.values(), key=lambda table: table.file_name)
     counts_format = "{" + ", ".join(f'"{table.file_name}": %d' for table in by_file) + "}"
     moment = F.current_timestamp() if loaded_at is None else F.lit(loaded_at)
-    return _digests(tables, parts).select(
+    return _digests(tables, _fast_hash, parts).select(
         *([] if parts is None else parts.columns),
         F.lit(run_id).alias("run_id"),
         F.date_trunc("second", moment).alias("loaded_at"),
@@ -49,20 +51,25 @@ def manifest(
     )
 
 
-def _row_hash(table: Table) -> str:
+def _fast_hash(table: Table) -> str:
+    """Spark's own hash of the typed row, which is cheap enough for every load. It skips nulls, so they are flagged."""
+    return f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in table.columns)})"
+
+
+def _portable_hash(table: Table) -> str:
     """Sixty bits of the SHA-1 of a row. Length prefixes keep text from sliding between fields unnoticed."""
     texts = [f"cast({name} AS string)" for name in table.columns]
     encoded = ", ".join(f"coalesce(octet_length({text}) || ':' || {text}, 'N')" for text in texts)
     return f"cast(conv(substring(sha1(concat({encoded})), 1, 15), 16, 10) AS bigint)"
 
 
-def _digests(tables: Tables, parts: DataFrame | None = None) -> DataFrame:
+def _digests(tables: Tables, row_hash: Callable[[Table], str], parts: DataFrame | None = None) -> DataFrame:
     """`<table>_rows` and `<table>_fingerprint` of all five tables, on one row per part."""
     scope = [] if parts is None else parts.columns
     sums = union_all(
         tables[name]
         .groupBy(*scope)
-        .agg(F.expr("count(*) AS n"), F.expr(f"sum(cast({_row_hash(table)} AS decimal(28,0))) AS hash_sum"))
+        .agg(F.expr("count(*) AS n"), F.expr(f"sum(cast({row_hash(table)} AS decimal(28,0))) AS hash_sum"))
         .withColumn("table_name", F.lit(name))
         for name, table in TABLES.items()
     )
