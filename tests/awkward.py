@@ -40,6 +40,7 @@ SCHEMAS = {
 }
 
 SIZES = {"users": 90, "products": 30, "orders": 300, "order_items": 1100, "payments": 500}
+OUTAGE = date(2024, 10, 15)
 PREFIXES = {"users": "U", "products": "P", "orders": "O", "order_items": "I", "payments": "Y"}
 
 
@@ -74,10 +75,13 @@ class _Builder(Random):
             status = "processing" if number == 1 else pick(["processing", "completed", "cancelled", "Cancelled"])
             return [key, self.key("users"), self.day(), status, "standard", self.money(), self.money(), pick(["USD", "usd"])]
         if table == "order_items":
-            return [key, self.key("orders"), self.key("products"), pick([-1, 0, 1, 1, 1, 3]), self.money(), self.money()]
+            in_bundle = number <= 150 and self.random() < 0.85
+            parents = [f"O{number // 5}", f"P{8 + number % 5}"] if in_bundle else [self.key("orders"), self.key("products")]
+            return [key, *parents, pick([-1, 0, 1, 1, 1, 3]), self.money(), self.money()]
         status = pick(["succeeded"] * 6 + ["failed", "failed", "refunded", "succeeded "])
         transaction = pick(["n/a", "TXN", "TXN1\n", f"TXN{self.randrange(150)}", f"TXN{1000 + number}"])
-        return [key, self.key("orders"), self.day(), self.money(), status, pick(["card", "card", "ach"]), transaction]
+        day, status = (OUTAGE, "failed") if number % 25 == 0 else (self.day(), status)
+        return [key, self.key("orders"), day, self.money(), status, pick(["card", "card", "ach"]), transaction]
 
     def records(self, table: Table, stored: list[list]) -> list[list]:
         """Stored rows sent again, changed and new rows, corrupted fields, and copies."""

@@ -1,4 +1,9 @@
-"""Recommending products that a buyer has not bought yet."""
+"""Recommending products that a buyer has not bought yet, with an item-based nearest-neighbour model.
+
+Ordering a product again and again reveals a taste. Two products are neighbours if the fans of one buy the other
+far more often than chance would have it. Pairing each purchase with its buyer's few favourites, and not with
+all their other purchases, also keeps the work linear however much one account buys.
+"""
 
 from datetime import date
 
@@ -6,18 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.analytics.products import dated_lines
-from tillbook.graphs.baskets import Baskets
 from tillbook.operators.joins import lookup
 from tillbook.operators.ranking import top_k_per_group
 from tillbook.operators.running import running_by_range, sum_before
 from tillbook.session import together
 from tillbook.sources.scratch import materialize
 
+# The shape of the model, chosen by backtests on the quarters before October 2024.
+FAVOURITES = 3
 NEIGHBOURS = 20
-"""The size of a product's neighbourhood in the model."""
-
-_MIN_SHARED_ORDERS = 2
-_SHRINKAGE_BUYERS = 10
+_FAVOURITE_LIFT = 3
+_TASTE_WEIGHT = 3
+_BUYER_SHRINKAGE = 3
+_PRODUCT_SHRINKAGE = 30
 
 
 def product_recommendations(
@@ -25,67 +31,101 @@ def product_recommendations(
 ) -> DataFrame:
     """`k` active products for everyone who bought before the cutoff, and whether they bought them afterwards.
 
-    This is an item-based nearest-neighbour model. A product's score for a buyer is its share of all purchases
-    plus its mean affinity to what the buyer has bought. Buyers are never crossed with the catalogue, and yet
-    the top `k` are exact: a product outside the buyer's neighbourhoods scores by popularity alone, so only the
-    `k` most popular products that the buyer lacks can compete.
+    A product's score is its popularity plus its affinity to what the buyer has bought. Buyers are never crossed
+    with the catalogue, and yet the top `k` are exact: a product outside the buyer's neighbourhoods scores by
+    popularity alone, so only the `k` most popular products that the buyer lacks can compete.
     """
-    lines = lookup(dated_lines(orders, order_items), products.select("product_id"), "product_id", "left_semi")
-    past = materialize(lines.where(F.col("order_date") < cutoff).select("order_id", "user_id", "product_id"))
-    purchases = materialize(past.select("user_id", "product_id").distinct())
-    buyers = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    lines = dated_lines(orders, order_items).withColumn("past", F.col("order_date") < cutoff)
+    history = materialize(
+        lookup(lines, products.select("product_id"), "product_id", "left_semi")
+        .groupBy("user_id", "product_id")
+        .agg(F.count_if("past").alias("times"), F.expr("any(NOT past) AS later"))
+    )
+    purchases = history.where("times > 0").drop("later")
+    buyers, demand = together(
+        products.sparkSession,
+        lambda: materialize(purchases.groupBy("user_id").agg(F.sum("times").alias("volume"))),
+        lambda: materialize(_demand(purchases)),
+    )
     offers, affinities = together(
         products.sparkSession,
-        lambda: materialize(_offers(products, buyers)),
-        lambda: materialize(_affinities(past, products, buyers)),
+        lambda: materialize(_offers(products, demand)),
+        lambda: materialize(_affinities(purchases, buyers, demand)),
     )
 
-    shoppers = purchases.groupBy("user_id").agg(F.count("*").alias("purchases"))
-    related = lookup(purchases.toDF("user_id", "bought_id"), affinities, "bought_id").drop("bought_id")
-    popular = _popular_candidates(purchases, shoppers, offers, k).withColumn("affinity", F.lit(0))
+    # A single purchase may be an accident, so it counts half.
+    related = lookup(purchases.withColumnRenamed("product_id", "bought_id"), affinities, "bought_id").selectExpr(
+        "user_id", "product_id", "(times - 0.5) * affinity AS taste"
+    )
     candidates = (
-        related.unionByName(popular)
+        related.unionByName(_popular_candidates(purchases, buyers, offers, k), allowMissingColumns=True)
+        .unionByName(history, allowMissingColumns=True)
         .groupBy("user_id", "product_id")
-        .agg(F.sum("affinity").alias("affinity"))
-        .join(purchases, ["user_id", "product_id"], "left_anti")
+        .agg(F.sum("taste").alias("taste"), F.max("times").alias("times"), F.bool_or("later").alias("later"))
+        .where("taste IS NOT NULL AND zeroifnull(times) = 0")
+    )
+    score = F.expr(f"popularity + {_TASTE_WEIGHT} * double(taste) / (volume + {_BUYER_SHRINKAGE})")
+    scored = lookup(lookup(candidates, offers, "product_id"), buyers, "user_id").withColumn("score", score)
+    return top_k_per_group(scored, ["user_id"], k, "score", "product_id").selectExpr(
+        "user_id", "rank_no", "product_id", "later IS TRUE AS bought_later"
     )
-    score = F.col("affinity").cast("double") / F.col("purchases") + F.col("buyers") / purchases.agg(F.count("*")).scalar()
-    scored = lookup(lookup(candidates, offers, "product_id"), shoppers, "user_id").withColumn("score", score)
-    chosen = top_k_per_group(scored, ["user_id"], k, "score", "product_id")
 
-    later = lines.where(F.col("order_date") >= cutoff).selectExpr("user_id", "product_id", "true AS bought").distinct()
-    return chosen.join(later, ["user_id", "product_id"], "left").selectExpr(
-        "user_id", "rank_no", "product_id", "bought IS NOT NULL AS bought_later"
+
+def _demand(purchases: DataFrame) -> DataFrame:
+    """Each bought product's `share` of all lines, and its `popularity`: its share of the one-off purchases."""
+    lines, one_offs = F.sum("times"), F.count_if(F.col("times") == 1)
+    return purchases.groupBy("product_id").agg(
+        (lines / purchases.agg(lines).scalar()).alias("share"),
+        F.try_divide(one_offs, purchases.agg(one_offs).scalar()).alias("popularity"),
     )
 
 
-def _offers(products: DataFrame, buyers: DataFrame) -> DataFrame:
-    """The active products with their `buyers` and their `place`, from 0, in descending popularity."""
-    active = products.where("is_active").select("product_id").join(buyers, "product_id", "left").fillna(0)
-    return running_by_range(active, [], [F.desc("buyers"), "product_id"], {"place": sum_before(F.lit(1))})
+def _offers(products: DataFrame, demand: DataFrame) -> DataFrame:
+    """The active products with their `popularity` and their `place` by it, from 0."""
+    active = products.where("is_active").join(demand, "product_id", "left").select("product_id", "popularity").fillna(0)
+    return running_by_range(active, [], [F.desc("popularity"), "product_id"], {"place": sum_before(F.lit(1))})
 
 
-def _affinities(lines: DataFrame, products: DataFrame, buyers: DataFrame) -> DataFrame:
-    """`(bought_id, product_id, affinity)`: how often the buyers of one product ordered an active one with it.
+def _affinities(purchases: DataFrame, buyers: DataFrame, demand: DataFrame) -> DataFrame:
+    """`(bought_id, product_id, affinity)` for each product's nearest neighbours.
 
     Affinities are decimals, so that their sums, and with them the ranking, do not depend on summation order.
     """
-    pairs = Baskets.from_lines(lines).frequent_pairs(_MIN_SHARED_ORDERS)
-    arcs = pairs.selectExpr("stack(2, a, b, b, a) AS (bought_id, product_id)", "together")
-    arcs = lookup(arcs, products.where("is_active").select("product_id"), "product_id", "left_semi")
-    nearest = top_k_per_group(arcs, ["bought_id"], NEIGHBOURS, "together", "product_id")
-    return nearest.join(buyers.toDF("bought_id", "buyers"), "bought_id").selectExpr(
-        "bought_id", "product_id", f"cast(together / (buyers + {_SHRINKAGE_BUYERS}) AS decimal(20,8)) AS affinity"
+    repeats = lookup(lookup(purchases.where("times > 1"), buyers, "user_id"), demand, "product_id")
+    standouts = repeats.where(f"times > {_FAVOURITE_LIFT} * volume * share").selectExpr(
+        "user_id", "product_id AS favourite", "times - volume * share AS excess", "volume - times AS other_volume"
     )
+    favourites = top_k_per_group(standouts, ["user_id"], FAVOURITES, "excess", "favourite")
+    pairs = materialize(
+        lookup(purchases, favourites, "user_id")
+        .where("product_id != favourite")
+        .selectExpr("stack(2, favourite, product_id, times, product_id, favourite, 0L) AS (bought_id, product_id, by_fans)", "times")
+        .groupBy("bought_id", "product_id")
+        .agg(F.sum("times").alias("observed"), F.sum("by_fans").alias("by_fans"))
+    )
+    margins = (
+        pairs.groupBy(F.expr("bought_id AS product_id"))
+        .agg(F.sum("observed").alias("observed"), F.sum("by_fans").alias("by_fans"))
+        .join(demand, "product_id")
+        .selectExpr("product_id", "struct(observed, by_fans, share) AS margin")
+    )
+
+    # Only what exceeds chance by more than one standard deviation counts, which a single sighting never does.
+    expected = "(a.by_fans * b.share + b.by_fans * a.share)"
+    affinity = f"(observed - {expected} - sqrt({expected} + 1)) / (a.observed + {_PRODUCT_SHRINKAGE})"
+    both = lookup(pairs.where("observed > 1"), margins.toDF("bought_id", "a"), "bought_id")
+    both = lookup(both, margins.toDF("product_id", "b"), "product_id")
+    arcs = both.where(f"{affinity} > 0").selectExpr("bought_id", "product_id", f"cast({affinity} AS decimal(9,8)) AS affinity")
+    return top_k_per_group(arcs, ["bought_id"], NEIGHBOURS, "affinity", "product_id").drop("rank_no")
 
 
-def _popular_candidates(purchases: DataFrame, shoppers: DataFrame, offers: DataFrame, k: int) -> DataFrame:
-    """`(user_id, product_id)`, including the `k` most popular offers that each buyer lacks.
+def _popular_candidates(purchases: DataFrame, buyers: DataFrame, offers: DataFrame, k: int) -> DataFrame:
+    """`(user_id, product_id)` with no taste, including the `k` most popular offers that each buyer lacks.
 
     A buyer with n purchases finds those among the first n + k places, and each is at most `k` places behind
     the start of the list or behind a product that they have. That makes `k` rows per purchase at most.
     """
-    owned = lookup(lookup(purchases, offers, "product_id"), shoppers, "user_id").where(f"place < purchases + {k}")
-    anchors = owned.select("user_id", "place").unionByName(shoppers.selectExpr("user_id", "-1L AS place"))
+    owned = lookup(lookup(purchases, offers, "product_id"), buyers, "user_id").where(f"place < volume + {k}")
+    anchors = owned.select("user_id", "place").unionByName(buyers.selectExpr("user_id", "-1L AS place"))
     places = anchors.selectExpr("user_id", f"explode(sequence(place + 1, place + {k})) AS place")
-    return lookup(places, offers, "place").select("user_id", "product_id")
+    return lookup(places, offers, "place").selectExpr("user_id", "product_id", "0 AS taste")

@@ -19,7 +19,10 @@ from tillbook.sources.store import open_tables
 STATEMENTS = package_files("tillbook.plans") / "statements"
 """Spark SQL files that come with the library."""
 
-_FINAL_SEMICOLON = re.compile(r";(?=(?:\s|--[^\n]*+|/\*(?:(?!\*/).)*+\*/)*+\Z)", re.DOTALL)
+_COMMENT = r"--[^\n]*+|/\*(?:(?!\*/).)*+\*/"
+_QUOTED = r"""'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+"|`[^`]*+`"""
+# Group 1 takes the text in which a semicolon means nothing.
+_FINAL_SEMICOLON = re.compile(rf"({_QUOTED}|{_COMMENT})|;(?=(?:\s|{_COMMENT})*+\Z)", re.DOTALL)
 
 
 @dataclass(frozen=True)
@@ -71,7 +74,7 @@ def run_sql(spark: SparkSession, tables: Tables, query: str) -> DataFrame:
     statement that would change the store does not parse.
     """
     bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-    body = _FINAL_SEMICOLON.sub("", query).replace("{", "{{").replace("}", "}}")
+    body = _FINAL_SEMICOLON.sub(r"\1", query).replace("{", "{{").replace("}", "}}")
     return spark.sql(f"WITH {bindings} ({body}\n)", **tables)
 
 
