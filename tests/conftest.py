@@ -1,13 +1,13 @@
 import os
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from functools import partial
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward, small_shop
 from tillbook.schema import Tables
-from tillbook.session import build_session
+from tillbook.session import build_session, changed_settings
 from tillbook.sources.store import Store
 
 
@@ -29,22 +29,7 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def settings(spark: SparkSession) -> Callable:
     """A context manager that changes session settings for a while."""
-
-    @contextmanager
-    def changed(values: dict[str, object]) -> Iterator[None]:
-        before = {key: spark.conf.get(key, None) for key in values}
-        for key, value in values.items():
-            spark.conf.set(key, str(value))
-        try:
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
-
-    return changed
+    return partial(changed_settings, spark)
 
 
 @pytest.fixture(scope="session")

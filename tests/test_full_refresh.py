@@ -31,9 +31,8 @@ def test_columns_may_be_reordered_added_or_defaulted(spark, shop, store, tmp_pat
     assert load_csv_folder(spark, source, store.folder, "first") == load == store.current()
 
 
-def test_a_rejection_names_every_defect_and_leaves_the_store_alone(spark, shop, store, tmp_path):
+def test_a_rejection_names_every_defect_and_leaves_the_previous_load_in_place(spark, shop, store, tmp_path):
     before = store.publish("first", shop)
-    listing = sorted(Path(store.folder).rglob("*"))
     source = write_files(
         tmp_path / "in",
         users=CSV["users"].replace(",US,", ",,").replace("u2@", "u1@").replace("u3@", "U1@").replace("false", "TRUE"),
@@ -45,7 +44,7 @@ def test_a_rejection_names_every_defect_and_leaves_the_store_alone(spark, shop,
     with pytest.raises(LoadRejected) as rejection:
         load_csv_folder(spark, source, store.folder, "second")
 
-    assert rows(rejection.value.violations) == [
+    assert rows(rejection.value.violations()) == [
         ("order_items", "foreign_key", "order_id", "O9", 1),
         ("order_items", "foreign_key", "product_id", "P9", 1),
         ("orders", "foreign_key", "user_id", "U9", 1),
@@ -59,8 +58,21 @@ def test_a_rejection_names_every_defect_and_leaves_the_store_alone(spark, shop,
         ("users", "not_null", "country", None, 1),
         ("users", "unique", "email", "u1@example.com", 2),
     ]
-    assert store.current() == before
-    assert sorted(Path(store.folder).rglob("*")) == listing
+    assert store.loads() == [before]
+    assert all(rows(table) == rows(shop[name]) for name, table in store.current().tables().items())
+
+    corrected = load_csv_folder(spark, write_files(tmp_path / "corrected"), store.folder, "second")
+    assert all(rows(table) == rows(shop[name]) for name, table in corrected.tables().items())
+
+
+@pytest.mark.parametrize(
+    ("table", "good", "bad"),
+    [("users", "u2@", "u1@"), ("products", "25.00", "abc"), ("products", "Scarf", 'Sc""arf'), ("payments", "Y1,O1", "Y1,O9")],
+)
+def test_one_defect_is_enough(spark, store, tmp_path, table, good, bad):
+    with pytest.raises(LoadRejected):
+        load_csv_folder(spark, write_files(tmp_path / "in", **{table: CSV[table].replace(good, bad)}), store.folder, "first")
+    assert store.loads() == []
 
 
 def test_an_absent_input_fails_before_any_write(spark, store, tmp_path):

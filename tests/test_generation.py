@@ -82,9 +82,10 @@ def test_orders_follow_from_their_lines(made):
 
 
 def test_a_discount_never_makes_a_total_negative(spark):
-    shop = Shop(spark)
-    cheap_lines = shop.order_items().selectExpr("order_id", "1.00 AS line_total")
-    assert shop.orders(cheap_lines).selectExpr("min(total_amount)").first()[0] == 0
+    shop = Shop(spark, user_count=50_000, product_count=50_000)
+    lines = shop.order_items().groupBy("order_id").sum("line_total").toDF("order_id", "lines_total")
+    over_discounted = shop.orders().join(lines, "order_id").where("discount_amount > lines_total")
+    assert set(rows(over_discounted, "total_amount")) == {(0,)}
 
 
 def test_payments_depend_on_the_order(made):

@@ -12,7 +12,7 @@ from tillbook.graphs import baskets
 from tillbook.graphs.bundles import frequent_bundles, products_bought_together
 from tillbook.graphs.centrality import product_centrality
 from tillbook.operators.components import connected_components
-from tillbook.operators.joins import split_by_keys
+from tillbook.operators.joins import matching_keys
 from tillbook.operators.running import group_sum, max_before, running, sum_before
 from tillbook.session import BROADCAST_KEYS, HOT_GROUP_ROWS, PAIR_TILE_SIZE
 from tillbook.sources.incremental import MergeTable, newest, summed
@@ -74,9 +74,9 @@ def test_orders_that_hold_the_whole_catalogue_are_never_paired_up(spark):
 @pytest.mark.parametrize(("limit", "broadcast"), [(10, True), (9, False)])
 def test_keys_are_broadcast_only_up_to_the_limit(spark, settings, capsys, limit, broadcast):
     with settings({BROADCAST_KEYS.key: limit, "spark.sql.autoBroadcastJoinThreshold": -1}):
-        matching, others = split_by_keys(spark.range(100), spark.range(10), ["id"])
+        matching = matching_keys(spark.range(100), spark.range(10))
         matching.explain()
-        assert (matching.count(), others.count()) == (10, 90)
+        assert rows(matching) == rows(spark.range(10))
     assert ("Broadcast" in capsys.readouterr().out) == broadcast
 
 

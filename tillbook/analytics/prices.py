@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import AMOUNT
 from tillbook.operators.records import newest_versions, well_formed
-from tillbook.operators.running import max_before, running, sum_before
+from tillbook.operators.running import AddMeasures, max_before, per_group, running, sum_before
 from tillbook.schema import ORDER_ITEMS, PRODUCTS
 from tillbook.sources.scratch import materialize
 
@@ -25,11 +25,13 @@ def price_history(products: DataFrame, product_records: DataFrame) -> DataFrame:
 
     A null bound is open. Repeating a price continues its version; returning to an earlier one starts a new one.
     """
-    quotes = materialize(_quotes(products, product_records))
-    previous = {"previous": max_before(F.struct("received_at", "price"))}
-    changes = running(quotes, ["product_id"], ["received_at"], previous).where("NOT price <=> previous.price")
 
-    numbered = running(changes, ["product_id"], ["received_at"], {"earlier": sum_before(F.lit(1))}, sized_by=quotes)
+    def number_changes(quotes: DataFrame, add: AddMeasures) -> DataFrame:
+        compared = add(quotes, ["received_at"], {"previous": max_before(F.struct("received_at", "price"))})
+        changes = compared.where("NOT price <=> previous.price")
+        return add(changes, ["received_at"], {"earlier": sum_before(F.lit(1))})
+
+    numbered = per_group(materialize(_quotes(products, product_records)), ["product_id"], number_changes)
 
     # A change opens one version and closes the one before it.
     bounds = numbered.selectExpr(

@@ -7,7 +7,7 @@ from tillbook.functions.dates import month_label, month_start
 from tillbook.functions.money import from_cents, ratio, to_cents, total
 from tillbook.operators.joins import lookup
 from tillbook.operators.ranking import top_k, top_k_per_group
-from tillbook.operators.running import group_sum, running, running_by_range, sum_before
+from tillbook.operators.running import AddMeasures, group_sum, per_group, running_by_range, sum_before
 from tillbook.schema import PROCESSING
 from tillbook.sources.scratch import materialize
 
@@ -84,39 +84,46 @@ def net_product_revenue(orders: DataFrame, order_items: DataFrame) -> DataFrame:
 
     Each order's total is split over its positive lines by the largest remainder method, in whole cents.
     """
-    lines = order_items.where("line_total > 0").select("order_id", "order_item_id", "product_id", "line_total")
-    baskets = (
-        lines.groupBy("order_id")
-        .agg((F.sum("line_total") * 100).cast("decimal(30,0)").alias("gross_cents"))
-        .join(orders.select("order_id", to_cents("total_amount").alias("net_cents")), "order_id")
-    )
-    weighted = "cast(line_total * 100 AS decimal(18,0)) * cast(net_cents AS decimal(18,0))"
-    shares = lookup(lines, baskets, "order_id").selectExpr(
-        *lines.columns,
-        "net_cents",
-        f"pmod({weighted}, gross_cents) AS remainder",
-        f"({weighted} - pmod({weighted}, gross_cents)) DIV gross_cents AS floor_cents",
-    )
-
-    measures = {"ahead": sum_before(F.lit(1)), "shared_cents": group_sum(F.col("floor_cents"))}
-    queued = running(shares, ["order_id"], [F.desc("remainder"), "order_item_id"], measures, sized_by=lines)
-    cents = F.expr("floor_cents + if(ahead < net_cents - shared_cents, 1, 0)")
-    return queued.groupBy("product_id").agg(
-        F.count("*").alias("line_count"),
-        total("line_total").alias("gross_revenue"),
-        total(from_cents(cents)).alias("net_revenue"),
+    totals = orders.select("order_id", to_cents("total_amount").alias("order_cents"))
+
+    def split_totals(lines: DataFrame, add: AddMeasures) -> DataFrame:
+        weighed = add(lines.join(totals, "order_id"), ["order_item_id"], {"lines_total": group_sum(F.col("line_total"))})
+        weighted = "line_total * cast(order_cents AS decimal(18,0))"
+        shares = weighed.withColumn("remainder", F.expr(f"pmod({weighted}, lines_total)")).withColumn(
+            "floor_cents", F.expr(f"({weighted} - remainder) DIV lines_total")
+        )
+        measures = {"ahead": sum_before(F.lit(1)), "shared_cents": group_sum(F.col("floor_cents"))}
+        return add(shares, [F.desc("remainder"), "order_item_id"], measures)
+
+    positive = order_items.where("line_total > 0").select("order_id", "order_item_id", "product_id", "line_total")
+    cents = F.expr("floor_cents + if(ahead < order_cents - shared_cents, 1, 0)")
+    return (
+        per_group(positive, ["order_id"], split_totals)
+        .groupBy("product_id")
+        .agg(
+            F.count("*").alias("line_count"),
+            total("line_total").alias("gross_revenue"),
+            total(from_cents(cents)).alias("net_revenue"),
+        )
     )
 
 
 def stock_allocation(products: DataFrame, orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """Give the stock on hand to the lines of processing orders, oldest order first, and show what is short."""
     open_orders = orders.where(F.col("status") == PROCESSING).select("order_id", "order_date")
-    lines = order_items.where("quantity > 0").select("order_item_id", "order_id", "product_id", "quantity")
-    demand = lookup(lookup(lines, open_orders, "order_id"), products.select("product_id", "inventory_count"), "product_id")
+    stock = products.select("product_id", "inventory_count")
 
-    queue = [F.asc_nulls_last("order_date"), "order_id", "order_item_id"]
-    claimed = {"claimed": sum_before(F.col("quantity").cast("decimal(20,0)"))}
+    def queue(lines: DataFrame, add: AddMeasures) -> DataFrame:
+        demand = lookup(lookup(lines, open_orders, "order_id"), stock, "product_id")
+        claimed = {"claimed": sum_before(F.col("quantity").cast("decimal(20,0)"))}
+        return add(demand, [F.asc_nulls_last("order_date"), "order_id", "order_item_id"], claimed)
+
+    wanted = order_items.where("quantity > 0").select("order_item_id", "order_id", "product_id", "quantity")
     allocated = "bigint(least(quantity, greatest(inventory_count - claimed, 0)))"
-    return running(demand, ["product_id"], queue, claimed, sized_by=lines).selectExpr(
-        "order_item_id", "order_id", "product_id", f"{allocated} AS allocated_units", f"quantity - {allocated} AS short_units"
+    return per_group(wanted, ["product_id"], queue).selectExpr(
+        "order_item_id",
+        "order_id",
+        "product_id",
+        f"{allocated} AS allocated_units",
+        f"quantity - {allocated} AS short_units",
     )

@@ -104,8 +104,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         args.job(build_session(), args)
     except LoadRejected as rejection:
-        log.error("%s in %d ways, and nothing was loaded", rejection, rejection.violations.count())
-        rejection.violations.show(truncate=60)
+        log.error("%s, and nothing was loaded", rejection)
+        rejection.violations().show(truncate=60)
         return 1
     except (FileNotFoundError, UnreadableCsv) as error:
         log.error("%s", error)

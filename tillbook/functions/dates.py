@@ -23,7 +23,8 @@ def month_number(day: Column | str) -> Column:
 
 def period_number(moment: Column | str, micros: int) -> Column:
     """The number of whole periods of `micros` microseconds from the Unix epoch to a timestamp."""
-    return F.floor(F.unix_micros(moment).cast("decimal(20,0)") / micros).cast("bigint")
+    elapsed, period = F.unix_micros(moment), F.lit(micros)
+    return F.call_function("div", elapsed - F.pmod(elapsed, period), period)
 
 
 def utc_day(moment: Column | str) -> Column:

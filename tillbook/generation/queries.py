@@ -34,14 +34,12 @@ def generate_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def generate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generated orders."""
-    shop = _shop_like(spark, data_dir)
-    return shop.orders(shop.order_items())
+    return _shop_like(spark, data_dir).orders()
 
 
 def generate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generated payments."""
-    shop = _shop_like(spark, data_dir)
-    return shop.payments(shop.orders(shop.order_items()))
+    return _shop_like(spark, data_dir).payments()
 
 
 def generate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ price is that order and line numbers have gaps.
 
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,18 +45,19 @@ _BASE_CATEGORIES = [category for category, names in BASE_PRODUCTS.items() for _
 _ROWS_PER_TASK = 1_000_000
 
 
-def _key(prefix: str, number: Column | str) -> Column:
-    return F.format_string(f"{prefix}-%05d", number)
+def _key(prefix: str, number: str) -> Column:
+    return F.expr(f"'{prefix}-' || if({number} < 10000, lpad(string({number}), 5, '0'), string({number}))")
 
 
-def _number_in(key: str) -> Column:
-    return F.substring_index(key, "-", -1).cast("bigint")
+def _children(parents: DataFrame, count: Column, most: int) -> DataFrame:
+    """The `no` of `count` children for each parent's `no`. A parent owns a block of `most` numbers."""
+    slots = parents.select("no", F.explode(F.slice(F.lit(list(range(1, most + 1))), 1, count.cast("int"))).alias("slot"))
+    return slots.selectExpr(f"(no - 1) * {most} + slot AS no")
 
 
-def _children(parents: DataFrame, parent_no: Column, count: Column, most: int) -> DataFrame:
-    """`count` rows per parent, numbered in `no`. Each parent owns a block of `most` numbers."""
-    repeated = parents.select("*", F.posexplode(F.array_repeat(parent_no, count.cast("int"))).alias("slot", "parent_no"))
-    return repeated.withColumn("no", F.expr(f"(parent_no - 1) * {most} + slot + 1"))
+def _parent_no(most: int) -> str:
+    """SQL that undoes `_children`."""
+    return f"((no - 1) DIV {most} + 1)"
 
 
 @dataclass(frozen=True)
@@ -78,93 +80,75 @@ class Shop:
             F.lower(F.format_string("%s.%s%d@example.com", first, last, "no")).alias("email"),
             draw.choice("country", COUNTRIES).alias("country"),
             draw.day("signup", date(2023, 1, 1), 640).alias("signup_date"),
-            draw.weighted("segment", SEGMENTS).alias("segment"),
+            self._segment().alias("segment"),
             draw.chance("user is active", 0.9).alias("is_active"),
             draw.integer("loyalty", 100, 980).alias("loyalty_score"),
         )
 
     def products(self) -> DataFrame:
-        """The base products, followed by repriced variants of any earlier product, variants included.
-
-        A product's parent is a draw like any other, so each row retraces its own ancestry without a join.
-        """
-        draw = self._draws("no")
-        is_base = F.col("no") <= len(_BASE_NAMES)
-        base_no, variants = F.expr("ancestry[0]"), F.expr("slice(ancestry, 2, size(ancestry))")
-        base_index = (base_no - 1).cast("int")
-
-        def repriced(cents: Column, variant_no: Column) -> Column:
-            factor = self._draws(variant_no).fraction("variant price", 0.8, 1.25)
-            return F.greatest(F.round(cents * factor).cast("bigint"), F.lit(12_00))
-
-        cents = F.aggregate(variants, self._draws(base_no).integer("base price", 25_00, 480_00), repriced)
-        suffixes = F.transform(variants, lambda variant_no: self._draws(variant_no).choice("suffix", VARIANT_SUFFIXES))
+        """The base products, followed by repriced variants of any earlier product, variants included."""
+        draw, is_base = self._draws("no"), F.col("no") <= len(_BASE_NAMES)
+        base_index = F.expr("int(base_no - 1)")
+        suffixes = F.transform("variants", lambda number: self._draws(number).choice("suffix", VARIANT_SUFFIXES))
         stock = F.when(is_base, draw.integer("stock", 20, 500)).otherwise(draw.integer("stock", 15, 420))
-        return (
-            self._numbers(self.product_count)
-            .withColumn("ancestry", self._ancestry())
-            .select(
-                _key("PRD", "no").alias("product_id"),
-                F.concat_ws(" ", F.get(F.lit(_BASE_NAMES), base_index), suffixes).alias("name"),
-                F.get(F.lit(_BASE_CATEGORIES), base_index).alias("category"),
-                from_cents(cents).alias("price"),
-                F.lit(CURRENCY).alias("currency"),
-                stock.alias("inventory_count"),
-                (~is_base | draw.chance("product is active", 0.95)).alias("is_active"),
-            )
+        return self._catalogue.select(
+            _key("PRD", "no").alias("product_id"),
+            F.concat_ws(" ", F.get(F.lit(_BASE_NAMES), base_index), suffixes).alias("name"),
+            F.get(F.lit(_BASE_CATEGORIES), base_index).alias("category"),
+            from_cents("cents").alias("price"),
+            F.lit(CURRENCY).alias("currency"),
+            stock.alias("inventory_count"),
+            (~is_base | draw.chance("product is active", 0.95)).alias("is_active"),
         )
 
     def order_items(self) -> DataFrame:
         """One to four lines per order, each of any product at its catalogue price."""
-        order_no, draw = _number_in("order_id"), self._draws("no")
-        line_count = self._draws(order_no).integer("lines", 1, MAX_LINES)
-        lines = _children(self._order_headers().select("order_id"), order_no, line_count, MAX_LINES).select(
+        return self._lines.select(
             _key("ITM", "no").alias("order_item_id"),
-            "order_id",
-            _key("PRD", draw.integer("product", 1, self.product_count)).alias("product_id"),
-            draw.integer("quantity", 1, 3).alias("quantity"),
-        )
-        return lines.join(self.products().select("product_id", "price"), "product_id").selectExpr(
-            *lines.columns, "price AS unit_price", "cast(price * quantity AS decimal(18,2)) AS line_total"
+            _key("ORD", _parent_no(MAX_LINES)).alias("order_id"),
+            _key("PRD", "product_no").alias("product_id"),
+            "quantity",
+            from_cents("cents").alias("unit_price"),
+            from_cents(F.expr("cents * quantity")).alias("line_total"),
         )
 
-    def orders(self, order_items: DataFrame) -> DataFrame:
-        """The orders of this shop's `order_items`. A total is the lines less the discount, but never negative."""
-        lines = order_items.groupBy("order_id").agg(F.sum("line_total").alias("lines_total"))
-        headers = self._order_headers()
-        return headers.join(lines, "order_id").selectExpr(
-            *headers.columns,
-            "cast(greatest(lines_total - discount_amount, 0) AS decimal(18,2)) AS total_amount",
-            f"'{CURRENCY}' AS currency",
+    def orders(self) -> DataFrame:
+        """The orders. A total is the order's lines less its discount, but never negative."""
+        return self._orders.select(
+            _key("ORD", "no").alias("order_id"),
+            _key("USR", _parent_no(MAX_VIP_ORDERS)).alias("user_id"),
+            "order_date",
+            "status",
+            self._draws("no").choice("shipping", SHIPPING_METHODS).alias("shipping_method"),
+            from_cents("discount_cents").alias("discount_amount"),
+            from_cents("total_cents").alias("total_amount"),
+            F.lit(CURRENCY).alias("currency"),
         )
 
-    def payments(self, orders: DataFrame) -> DataFrame:
-        """One payment for each of this shop's `orders`. One that does not succeed covers only part of the total."""
-        order_no = _number_in("order_id")
-        draw = self._draws(order_no)
+    def payments(self) -> DataFrame:
+        """One payment per order. One that does not succeed covers only part of the total."""
+        draw = self._draws("no")
         outright = (F.col("status") != CANCELLED) & draw.chance("paid outright", 0.92)
         outcome = F.when(outright, SUCCEEDED).otherwise(draw.choice("payment status", PAYMENT_STATUSES))
-        part = from_cents(F.round(to_cents("total_amount") * draw.fraction("paid share", 0.1, 0.9)).cast("bigint"))
-        return orders.select(
-            _key("PAY", order_no).alias("payment_id"),
-            "order_id",
+        share = F.when(outcome == SUCCEEDED, 1.0).otherwise(draw.fraction("paid share", 0.1, 0.9))
+        return self._orders.select(
+            _key("PAY", "no").alias("payment_id"),
+            _key("ORD", "no").alias("order_id"),
             draw.day("payment delay", F.col("order_date"), 5).alias("payment_date"),
-            F.when(outcome == SUCCEEDED, F.col("total_amount")).otherwise(part).alias("amount"),
+            from_cents(F.rint(F.col("total_cents") * share).cast("bigint")).alias("amount"),
             outcome.alias("status"),
             draw.choice("method", PAYMENT_METHODS).alias("payment_method"),
-            F.format_string("TXN%d", draw.integer("transaction", 100_000, 999_999)).alias("transaction_reference"),
+            F.concat(F.lit("TXN"), draw.integer("transaction", 100_000, 999_999)).alias("transaction_reference"),
         )
 
     def tables(self) -> Tables:
-        """All five tables. Lines and orders are evaluated once, since other tables build on them."""
-        order_items = materialize(self.order_items())
-        orders = materialize(self.orders(order_items))
+        """All five tables."""
         return {
             "users": self.users(),
             "products": self.products(),
-            "orders": orders,
-            "order_items": order_items,
-            "payments": self.payments(orders),
+            "orders": self.orders(),
+            "order_items": self.order_items(),
+            "payments": self.payments(),
         }
 
     def _draws(self, row_no: Column | str) -> Draws:
@@ -174,18 +158,51 @@ class Shop:
         tasks = max(self.spark.sparkContext.defaultParallelism, ceil(count / _ROWS_PER_TASK))
         return self.spark.range(1, count + 1, numPartitions=tasks).toDF("no")
 
-    def _order_headers(self) -> DataFrame:
-        """The orders, still without their totals."""
-        user_no, draw = _number_in("user_id"), self._draws("no")
-        most = F.when(F.col("segment") == "vip", MAX_VIP_ORDERS).otherwise(MAX_ORDERS)
-        order_count = self._draws(user_no).integer("orders", 0, most)
-        return _children(self.users(), user_no, order_count, MAX_VIP_ORDERS).select(
-            _key("ORD", "no").alias("order_id"),
-            "user_id",
+    def _segment(self) -> Column:
+        return self._draws("no").weighted("segment", SEGMENTS)
+
+    @cached_property
+    def _lines(self) -> DataFrame:
+        """`(no, product_no, quantity, cents)` of every line."""
+        draw = self._draws("no")
+        most_orders = F.when(self._segment() == "vip", MAX_VIP_ORDERS).otherwise(MAX_ORDERS)
+        orders = _children(self._numbers(self.user_count), draw.integer("orders", 0, most_orders), MAX_VIP_ORDERS)
+        lines = _children(orders, draw.integer("lines", 1, MAX_LINES), MAX_LINES).withColumns(
+            {"product_no": draw.integer("product", 1, self.product_count), "quantity": draw.integer("quantity", 1, 3)}
+        )
+        return lines.join(self._catalogue.selectExpr("no AS product_no", "cents"), "product_no")
+
+    @cached_property
+    def _orders(self) -> DataFrame:
+        """`(no, order_date, status, discount_cents, total_cents)` of every order."""
+        draw = self._draws("no")
+        discount = draw.integer("discount", 0, 45_00)
+        baskets = self._lines.groupBy(F.expr(f"{_parent_no(MAX_LINES)} AS no")).agg(F.expr("sum(cents * quantity) AS cents"))
+        return baskets.select(
+            "no",
             draw.day("order date", date(2023, 6, 1), 450).alias("order_date"),
             draw.weighted("order status", ORDER_STATUSES).alias("status"),
-            draw.choice("shipping", SHIPPING_METHODS).alias("shipping_method"),
-            from_cents(draw.integer("discount", 0, 45_00)).alias("discount_amount"),
+            discount.alias("discount_cents"),
+            F.greatest(F.col("cents") - discount, F.lit(0)).alias("total_cents"),
+        )
+
+    @cached_property
+    def _catalogue(self) -> DataFrame:
+        """Every product's `no`, its `base_no`, the `variants` that lead from there to it, and its price in `cents`.
+
+        A product's parent is a draw like any other, so each row retraces its own ancestry without a join.
+        """
+
+        def repriced(cents: Column, variant_no: Column) -> Column:
+            factor = self._draws(variant_no).fraction("variant price", 0.8, 1.25)
+            return F.greatest(F.rint(cents * factor).cast("bigint"), F.lit(12_00))
+
+        base_cents = self._draws("base_no").integer("base price", 25_00, 480_00)
+        return (
+            self._numbers(self.product_count)
+            .withColumn("ancestry", self._ancestry())
+            .selectExpr("no", "ancestry[0] AS base_no", "slice(ancestry, 2, size(ancestry)) AS variants")
+            .withColumn("cents", F.aggregate("variants", base_cents, repriced))
         )
 
     def _ancestry(self) -> Column:

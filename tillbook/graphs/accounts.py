@@ -24,8 +24,8 @@ def linked_accounts(users: DataFrame, orders: DataFrame, payments: DataFrame) ->
     by_email = _shared(users.select("user_id", email.alias("token")).where("token != ''"))
 
     transactions = payments.selectExpr("order_id", "transaction_reference AS token")
-    paid_orders = _shared(transactions.where(F.col("token").rlike(_REAL_TRANSACTION)))
-    payers = lookup(paid_orders, orders.select("order_id", "user_id"), "order_id").select("user_id", "token")
+    paid_orders = _shared(transactions.where(F.col("token").rlike(_REAL_TRANSACTION))).distinct()
+    payers = lookup(paid_orders, orders.select("order_id", "user_id"), "order_id").select("user_id", "token").distinct()
     by_transaction = lookup(payers, users.select("user_id"), "user_id", "left_semi")
 
     token = ["kind", "token"]

@@ -28,17 +28,29 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     return rows.join(table.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
-def split_by_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Split a large table into the rows that may share a key with `wanted` and those that do not.
+def split_by_keys(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split a large table into the rows that may match `wanted` in its columns and those that certainly do not.
 
-    Keys are compared by 64-bit hash, so the first part can hold a stray key; all rows of one key stay
-    together. The hashes are counted, and broadcast if they are few enough, which spares `rows` a shuffle.
+    This shortcut spares the second part a shuffle; all rows of one key stay together. If the wanted keys are too
+    many to broadcast, every row stays in the first part, and the caller's own join or aggregate does the work.
     """
-    key_hash = F.xxhash64(*keys)
-    hashes = wanted.select(key_hash.alias("_key_hash"))
-    if hashes.count() <= BROADCAST_KEYS.get(rows.sparkSession):
-        hashes = F.broadcast(hashes)
-    else:
-        hashes = hashes.distinct()
-    matches = key_hash == F.col("_key_hash")
-    return rows.join(hashes, matches, "left_semi"), rows.join(hashes, matches, "left_anti")
+    if not _can_broadcast(wanted):
+        return rows, rows.where("false")
+    return _join_on_hashes(rows, wanted, "left_semi"), _join_on_hashes(rows, wanted, "left_anti")
+
+
+def matching_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of a large table that match `wanted` in its columns, plus any key that collides with one by hash."""
+    if not _can_broadcast(wanted):
+        return lookup(rows, wanted.distinct(), wanted.columns, "left_semi")
+    return _join_on_hashes(rows, wanted, "left_semi")
+
+
+def _can_broadcast(keys: DataFrame) -> bool:
+    return keys.count() <= BROADCAST_KEYS.get(keys.sparkSession)
+
+
+def _join_on_hashes(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Hashes take eight bytes however long the keys are, so their count bounds the size of the broadcast."""
+    key_hash = f"xxhash64({', '.join(keys.columns)})"
+    return rows.join(F.broadcast(keys.selectExpr(f"{key_hash} AS _key_hash")), F.expr(f"{key_hash} = _key_hash"), how)

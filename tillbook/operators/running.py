@@ -50,32 +50,35 @@ def group_sum(value: Column) -> Measure:
     return Measure(value, F.sum, lambda within, across: F.coalesce(across, within), Window.unboundedFollowing)
 
 
-def running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    measures: Mapping[str, Measure],
-    sized_by: DataFrame | None = None,
-) -> DataFrame:
-    """Add `measures` to rows that form many groups, a few of which may be huge.
+AddMeasures = Callable[[DataFrame, Sequence[Column | str], Mapping[str, Measure]], DataFrame]
+"""Adds measures to rows, given an order that is total within each group."""
+
 
-    The groups are counted first. Ordinary ones take a single window, and hot ones go through
-    `running_by_range`. `sized_by` is a cheaper frame to count in place of `rows`; its groups must be at
-    least as large. `order` has to be total within a group.
+def per_group(rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, AddMeasures], DataFrame]) -> DataFrame:
+    """Run `compute` on rows that form many groups, a few of which may be huge.
+
+    The groups are counted first. `compute` then gets the ordinary groups with a way to add measures by plain
+    windows, which share one shuffle, and separately the hot groups with a way to add them by ranges.
     """
+
+    def by_window(part: DataFrame, order: Sequence[Column | str], measures: Mapping[str, Measure]) -> DataFrame:
+        return part.withColumns({name: m.combine(m.over(m.value, keys, order), F.lit(None)) for name, m in measures.items()})
+
+    def by_range(part: DataFrame, order: Sequence[Column | str], measures: Mapping[str, Measure]) -> DataFrame:
+        return running_by_range(part, keys, order, measures)
+
     group = f"xxhash64({', '.join(keys)})"
-    sizes = (rows if sized_by is None else sized_by).groupBy(F.expr(group).alias("hash")).count()
-    oversized = sizes.where(F.col("count") > HOT_GROUP_ROWS.get(rows.sparkSession))
-    hot = [str(row.hash) for row in oversized.orderBy(F.desc("count")).take(_MAX_HOT_GROUPS)]
-    in_one_window = {
-        name: measure.combine(measure.over(measure.value, keys, order), F.lit(None))
-        for name, measure in measures.items()
-    }
+    sizes = rows.groupBy(F.expr(group).alias("hash")).count()
+    hot = sizes.where(F.col("count") > HOT_GROUP_ROWS.get(rows.sparkSession)).orderBy(F.desc("count")).take(_MAX_HOT_GROUPS)
     if not hot:
-        return rows.withColumns(in_one_window)
-    is_hot = F.expr(f"{group} IN ({', '.join(hot)})")
-    ordinary = rows.where(~is_hot).withColumns(in_one_window)
-    return ordinary.unionByName(running_by_range(rows.where(is_hot), keys, order, measures))
+        return compute(rows, by_window)
+    is_hot = F.expr(f"{group} IN ({', '.join(str(row.hash) for row in hot)})")
+    return compute(rows.where(~is_hot), by_window).unionByName(compute(rows.where(is_hot), by_range))
+
+
+def running(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], measures: Mapping[str, Measure]) -> DataFrame:
+    """`per_group` for a single set of measures."""
+    return per_group(rows, keys, lambda part, add: add(part, order, measures))
 
 
 def running_by_range(

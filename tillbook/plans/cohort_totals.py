@@ -39,7 +39,8 @@ class CohortTotals:
 
     def initialize(self, users: DataFrame, orders: DataFrame) -> None:
         """Save the totals of the stored tables."""
-        self._apply(_STORED, users, orders)
+        self._orders.initialize(orders.withColumn("delivery_no", F.lit(_STORED)))
+        self._update_totals(_STORED, users, orders.selectExpr("user_id", "total_amount AS revenue"))
 
     def apply_delivery(self, delivery_no: int, user_records: DataFrame, order_records: DataFrame) -> None:
         """Let the newest well-formed record of each delivered key replace or add its row.
@@ -54,7 +55,10 @@ class CohortTotals:
             raise ValueError(f"delivery {delivery_no} cannot follow delivery {applied[-1]}")
         if unfinished := set(self._orders.batch_numbers()) - {*applied, delivery_no}:
             raise ValueError(f"delivery {min(unfinished)} was stopped halfway and has to be applied again first")
-        self._apply(delivery_no, newest_versions(user_records, USERS), newest_versions(order_records, ORDERS))
+
+        self._orders.merge(delivery_no, newest_versions(order_records, ORDERS).withColumn("delivery_no", F.lit(delivery_no)))
+        moved_revenue = self._orders.changes(delivery_no).selectExpr("user_id", "sign * total_amount AS revenue")
+        self._update_totals(delivery_no, newest_versions(user_records, USERS), moved_revenue)
 
     def read(self) -> DataFrame:
         """The totals of the cohorts that have customers now or had them before the last delivery, with its effect."""
@@ -68,13 +72,8 @@ class CohortTotals:
             total("revenue_change").alias("revenue_change"),
         ).where("customers > 0 OR customers_change != 0")
 
-    def _apply(self, number: int, users: DataFrame, orders: DataFrame) -> None:
-        delivery_no = F.lit(number).alias("delivery_no")
-        self._orders.merge(number, orders.select("*", delivery_no))
-
-        moved_revenue = self._orders.changes(number).selectExpr("user_id", "sign * total_amount AS revenue")
-        cohorts = users.select("user_id", cohort_month(), delivery_no)
-        self._customers.merge(number, cohorts.unionByName(moved_revenue, allowMissingColumns=True))
-
+    def _update_totals(self, number: int, users: DataFrame, revenue: DataFrame) -> None:
+        cohorts = users.select("user_id", cohort_month(), F.lit(number).alias("delivery_no"))
+        self._customers.merge(number, cohorts.unionByName(revenue, allowMissingColumns=True))
         known = self._customers.changes(number).where("delivery_no IS NOT NULL")
         self._totals.merge(number, known.selectExpr("cohort_month", "sign AS customers", "sign * revenue AS cohort_revenue"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup, union_all
-from tillbook.schema import ORDERS, PRODUCTS, TABLES, USERS, Table, Tables
+from tillbook.schema import ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, TABLES, USERS, Table, Tables
 from tillbook.sources.scratch import materialize
 from tillbook.sources.store import Load, Store
 
@@ -33,25 +33,30 @@ def cascade_delete(tables: Tables, requests: DataFrame) -> Deletion:
 
     The account has `(table_name, row_key, cause)` for each removed row; the cause is `requested` or `cascade`.
     """
-    removed: dict[str, DataFrame] = {}
-    for name, table in TABLES.items():
-        causes = [
-            lookup(tables[name], removed[field.parent], field.name, "left_semi").selectExpr(table.key, "false AS named")
-            for field in table.foreign_keys
-            if field.cascades
-        ]
-        if table in (USERS, ORDERS):
-            requested = tables[name].join(_requested_keys(requests, table), table.key, "left_semi")
-            causes.append(requested.selectExpr(table.key, "true AS named"))
-        if causes:
-            removed[name] = materialize(union_all(causes).groupBy(table.key).agg(F.bool_or("named").alias("named")))
-
-    survivors = {name: tables[name].join(keys, TABLES[name].key, "left_anti") for name, keys in removed.items()}
+    kept, removed = dict(tables), {}
+    for table in (USERS, ORDERS, ORDER_ITEMS, PAYMENTS):
+        rows = tables[table.name].withColumn("cause", F.lit(None).cast("string"))
+        can_be_requested = table in (USERS, ORDERS)
+        if can_be_requested:
+            rows = _mark(rows, _requested_keys(requests, table), "requested")
+        for field in table.foreign_keys:
+            if field.cascades:
+                rows = _mark(rows, removed[field.parent].select(field.name), "cascade")
+        kept[table.name] = rows.where("cause IS NULL").drop("cause")
+        gone = rows.where("cause IS NOT NULL").select(table.key, "cause")
+        removed[table.name] = materialize(gone) if can_be_requested else gone
+
     account = union_all(
-        keys.selectExpr(f"'{name}' AS table_name", f"{TABLES[name].key} AS row_key", "if(named, 'requested', 'cascade') AS cause")
+        keys.selectExpr(f"'{name}' AS table_name", f"{TABLES[name].key} AS row_key", "cause")
         for name, keys in removed.items()
     )
-    return Deletion({**tables, **survivors}, account)
+    return Deletion(kept, account)
+
+
+def _mark(rows: DataFrame, keys: DataFrame, cause: str) -> DataFrame:
+    """Give `cause` to the rows that match one of the distinct `keys`, unless they have a cause already."""
+    matched = lookup(rows, keys.withColumn("new_cause", F.lit(cause)), keys.columns, "left")
+    return matched.withColumn("cause", F.coalesce("cause", "new_cause")).drop("new_cause")
 
 
 def restricted_delete(tables: Tables, requests: DataFrame) -> Deletion:

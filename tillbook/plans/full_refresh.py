@@ -1,62 +1,70 @@
-"""Replace the content of a store with five CSV inputs, entirely or not at all."""
+"""Replace the content of a store with five CSV inputs, entirely or not at all.
+
+The inputs are parsed and written once, as a load that nobody can see yet. The checks run on those very files,
+and only if they pass does the load get its manifest.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import union_all
 from tillbook.operators.records import convert
-from tillbook.quality.constraints import count_values, violations
+from tillbook.quality import constraints
 from tillbook.schema import TABLES, Table, Tables
 from tillbook.session import in_parallel
 from tillbook.sources import files
 from tillbook.sources.csv_files import read_csv_input
-from tillbook.sources.scratch import materialize
+from tillbook.sources.provenance import manifest
 from tillbook.sources.store import DEFAULT_PRODUCER, Load, Store
 
 
 class LoadRejected(Exception):
-    """The inputs break a constraint. `violations` lists every breach, and `records` holds what was read."""
+    """The inputs break a constraint. `records` has the text that was read."""
 
-    def __init__(self, found: DataFrame, records: Tables):
+    def __init__(self, records: Tables):
         super().__init__("the inputs break the constraints of the store")
-        self.violations = found
         self.records = records
 
-
-def read_csv_folder(spark: SparkSession, source_dir: str) -> Tables:
-    """Parse `<table>.csv` of all five tables once, into scratch tables of text. Fails first if one is absent."""
-    paths = {table: f"{source_dir}/{table.file_name}" for table in TABLES.values()}
-    if absent := [path for path in paths.values() if not files.exists(spark, path)]:
-        raise FileNotFoundError(f"missing input: {', '.join(absent)}")
-
-    def stage(table: Table) -> DataFrame:
-        return materialize(read_csv_input(spark, paths[table], table))
-
-    return dict(zip(TABLES, in_parallel(spark, stage, paths)))
+    def violations(self) -> DataFrame:
+        """Every breach, as `constraints.violations` lists them. Unreadable records have the rule `quoting`."""
+        readable = {name: rows.where("broken_record IS NULL") for name, rows in self.records.items()}
+        broken = union_all(
+            rows.where("broken_record IS NOT NULL").selectExpr(f"'{name}' AS table_name", "broken_record AS value")
+            for name, rows in self.records.items()
+        )
+        quoting = constraints.count_values(broken).withColumn("rule", F.lit("quoting"))
+        return union_all([constraints.violations(readable), quoting], pad=True)
 
 
 def load_csv_folder(
     spark: SparkSession, source_dir: str, store_dir: str, run_id: str, producer: str = DEFAULT_PRODUCER
 ) -> Load:
-    """Check the CSV inputs in `source_dir` and publish them as the next load of the store.
-
-    Raises `LoadRejected` if anything is wrong. The store is not touched before every check has passed.
-    """
+    """Make the five `<table>.csv` in `source_dir` the next load of the store, or raise `LoadRejected`."""
     store = Store(spark, store_dir)
     if finished := store.find(run_id):
         return finished
+    paths = {table: f"{source_dir}/{table.file_name}" for table in TABLES.values()}
+    if absent := [path for path in paths.values() if not files.exists(spark, path)]:
+        raise FileNotFoundError(f"missing input: {', '.join(absent)}")
+    load = store.begin(run_id)
+
+    def write(table: Table) -> DataFrame:
+        # Nothing is kept from an earlier attempt under this id, since its inputs may have been corrected.
+        records = read_csv_input(spark, paths[table], table)
+        convert(records, table).drop("broken_record").write.parquet(load.path(table.name), mode="overwrite")
+        return records
 
-    records = read_csv_folder(spark, source_dir)
-    texts = {name: rows.where("broken_record IS NULL").drop("broken_record") for name, rows in records.items()}
-    found = materialize(violations(texts).unionByName(_quoting_violations(records)))
-    if not found.isEmpty():
-        raise LoadRejected(found, records)
-    return store.publish(run_id, {name: convert(rows, TABLES[name]) for name, rows in texts.items()}, producer)
+    records = dict(zip(TABLES, in_parallel(spark, write, paths)))
+    written = load.tables()
+    if not _is_valid(written):
+        raise LoadRejected(records)
+    load.finish(manifest(written, run_id, producer))
+    return load
 
 
-def _quoting_violations(records: Tables) -> DataFrame:
-    broken = union_all(
-        rows.where("broken_record IS NOT NULL").selectExpr(f"'{name}' AS table_name", "broken_record AS value")
-        for name, rows in records.items()
+def _is_valid(tables: Tables) -> bool:
+    """Unusable text was written as null, and Parquet's statistics rule nulls out without reading any rows."""
+    incomplete = union_all(
+        rows.where(" OR ".join(f"{column} IS NULL" for column in rows.columns)).select() for rows in tables.values()
     )
-    return count_values(broken).withColumns({"rule": F.lit("quoting"), "column_name": F.lit(None)})
+    return incomplete.isEmpty() and constraints.repeated_identifiers(tables).union(constraints.orphans(tables)).isEmpty()

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import forms
 from tillbook.functions.money import total
-from tillbook.operators.joins import lookup, union_all
+from tillbook.operators.joins import lookup, split_by_keys, union_all
 from tillbook.plans import screening
 from tillbook.schema import TABLES, Table, Tables
+from tillbook.session import in_parallel
 from tillbook.sources.store import Load, Store
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
@@ -22,25 +23,27 @@ CONTROL_COLUMNS = {
 """The column of each table whose sum is reported as a control total."""
 
 
-def _compare(candidates: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
-    """Add `changed_columns`, the typed values that differ from the stored row. It is null for a new key."""
+def _compared_candidates(tables: Tables, delivery: Tables, table: Table) -> DataFrame:
+    """The candidates with the `changed_columns` in which they differ from their stored row; null for a new key."""
+    stored, _ = split_by_keys(tables[table.name], delivery[table.name].select(table.key))
     old = stored.selectExpr(table.key, f"struct({', '.join(table.columns[1:])}) AS old")
     differing = forms.names_where(table.fields[1:], lambda field: f"NOT {field.name} <=> old.{field.name}")
-    compared = candidates.join(old, table.key, "left")
+    compared = screening.candidates(delivery, table).join(old, table.key, "left")
     return compared.withColumn("changed_columns", F.expr(f"if(old IS NULL, NULL, {differing})")).drop("old")
 
 
 def delivery_diff(tables: Tables, delivery: Tables) -> DataFrame:
     """Whether each delivered key is `added`, `changed` or `unchanged`, and in which columns. Checks no constraint."""
-    return union_all(
-        _compare(screening.candidates(delivery, table), tables[name], table).selectExpr(
-            f"'{name}' AS table_name",
+
+    def diff(table: Table) -> DataFrame:
+        return _compared_candidates(tables, delivery, table).selectExpr(
+            f"'{table.name}' AS table_name",
             f"{table.key} AS row_key",
             "decode(changed_columns, NULL, 'added', '', 'unchanged', 'changed') AS change_type",
             "coalesce(changed_columns, '') AS changed_columns",
         )
-        for name, table in TABLES.items()
-    )
+
+    return union_all(in_parallel(tables["users"].sparkSession, diff, TABLES.values()))
 
 
 def merge_delivery(tables: Tables, delivery: Tables, store: Store, run_id: str) -> Load:
@@ -53,15 +56,15 @@ def merge_delivery(tables: Tables, delivery: Tables, store: Store, run_id: str)
         return finished
 
     def judge(table: Table, verdicts: Tables) -> DataFrame:
-        stored, candidates = tables[table.name], screening.candidates(delivery, table)
-        rows = _compare(candidates, stored, table)
+        rows = _compared_candidates(tables, delivery, table)
         for field in table.unique_fields:
-            claims = union_all(owners.select(field.name, table.key) for owners in (stored, candidates)).distinct()
+            claimants = (tables[table.name], screening.candidates(delivery, table))
+            claims = union_all(owners.select(field.name, table.key) for owners in claimants).distinct()
             contested = claims.groupBy(field.name).agg(F.count("*").alias("owners")).where("owners > 1")
             claimed = lookup(rows, contested, field.name, "left")
             rows = screening.refuse(claimed, "owners IS NOT NULL", f"{field.name}_taken").drop("owners")
         inserted = screening.rows_with_outcome(verdicts, [INSERTED])
-        parents = {name: tables[name].unionByName(new_rows) for name, new_rows in inserted.items()}
+        parents = {field.parent: tables[field.parent].unionByName(inserted[field.parent]) for field in table.foreign_keys}
         effect = f"decode(changed_columns, NULL, '{INSERTED}', '', '{UNCHANGED}', '{UPDATED}')"
         return screening.refuse_orphans(rows, table, parents).withColumn("outcome", F.expr(f"coalesce(outcome, {effect})"))
 

@@ -78,6 +78,12 @@ def orphans(tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
     return used.join(known, known.columns, "left_anti").select(*used.columns)
 
 
+def repeated_identifiers(tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
+    """The values that stand on several rows of a primary key or another unique column."""
+    identifiers = cells(tables, lambda table: [table.fields[0], *table.unique_fields], forms.is_present, scope)
+    return count_values(identifiers).where("n_rows > 1")
+
+
 def violations(tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
     """Everything that forbids a load, as `(table_name, rule, column_name, value, n_rows)`.
 
@@ -85,8 +91,7 @@ def violations(tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
     values share one scan of each table, and the rules about repeats share one shuffle.
     """
     unusable = count_values(cells(tables, lambda table: table.fields, forms.is_unusable, scope))
-    identifiers = cells(tables, lambda table: [table.fields[0], *table.unique_fields], forms.is_present, scope)
-    repeated = count_values(identifiers).where("n_rows > 1")
+    repeated = repeated_identifiers(tables, scope)
 
     column = F.concat_ws(".", "table_name", "column_name")
     is_key = column.isin([f"{name}.{table.key}" for name, table in TABLES.items()])

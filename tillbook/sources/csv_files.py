@@ -25,6 +25,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_WITHOUT_CR = r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"
+
 
 class UnreadableCsv(ValueError):
     """An input that cannot be divided into a header and records."""
@@ -66,7 +68,7 @@ def read_csv_input(spark: SparkSession, path: str, table: Table) -> DataFrame:
     if has_wrapped_records:
         lines = _rejoin_wrapped_records(lines, path)
 
-    records = lines.selectExpr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS record")
+    records = lines.selectExpr(f"{_WITHOUT_CR} AS record")
     records = records.where(~F.col("record").isin("", header)).withColumn("fields", split_fields("record"))
     positions = {name: position for position, name in enumerate(_header_names(header, path))}
     bound = records.selectExpr(
@@ -78,16 +80,18 @@ def read_csv_input(spark: SparkSession, path: str, table: Table) -> DataFrame:
 
 def _inspect(lines: DataFrame, path: str) -> tuple[str, bool]:
     """The header line that the files share, and whether any record runs over several lines."""
+    is_top = "block = 0"
+    first_line = lines.where(is_top).selectExpr(_WITHOUT_CR).first()
+    if first_line is None or not first_line[0]:
+        raise UnreadableCsv(f"{path} has no header")
     per_file = lines.groupBy("file").agg(
-        F.expr(r"trim(TRAILING '\r' FROM min_by(line, struct(block, position)))").alias("header"),
+        F.expr(f"min_by(xxhash64({_WITHOUT_CR}), position) FILTER (WHERE {is_top}) AS header"),
         F.bool_or("odd").alias("wrapped"),
     )
-    header, other_header, wrapped = per_file.selectExpr("min(header)", "max(header)", "any(wrapped)").first()
-    if not header:
-        raise UnreadableCsv(f"{path} has no header")
-    if header != other_header:
-        raise UnreadableCsv(f"the files of {path} have different headers: {header!r} and {other_header!r}")
-    return header, wrapped
+    headers_differ, wrapped = per_file.selectExpr("min(header) != max(header)", "any(wrapped)").first()
+    if headers_differ:
+        raise UnreadableCsv(f"the files of {path} have different headers")
+    return first_line[0], wrapped
 
 
 def _header_names(header: str, path: str) -> list[str]:

@@ -11,7 +11,7 @@ from math import inf
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import split_by_keys
+from tillbook.operators.joins import matching_keys, split_by_keys
 from tillbook.schema import Columns, conform, ddl
 from tillbook.sources import files
 
@@ -87,12 +87,12 @@ class MergeTable:
         settled, updates = self._snapshots.read_batches(*snapshot), self._updates.read_batches(*pending)
         if not snapshot:
             return self._merged(updates)
-        touched, untouched = split_by_keys(settled, updates, self._keys)
+        touched, untouched = split_by_keys(settled, updates.select(*self._keys))
         return untouched.unionByName(self._merged(touched.unionByName(updates)))
 
     def rows_for(self, wanted: DataFrame, before: float = inf) -> DataFrame:
         """At least the rows that match `wanted` in its columns, which are some or all of the key columns."""
-        return self._merged(split_by_keys(self.unmerged(before), wanted, wanted.columns)[0])
+        return self._merged(matching_keys(self.unmerged(before), wanted))
 
     def updates(self, batch_no: int) -> DataFrame:
         """What one batch contributed, with one row per key."""
@@ -109,9 +109,11 @@ class MergeTable:
         Adding `sign` times a value to a total keeps that total in step with this table.
         """
         update = self.updates(batch_no)
-        earlier = split_by_keys(self.unmerged(batch_no), update, self._keys)[0]
-        signed = earlier.selectExpr("*", "explode(array(-1, 1)) AS sign").unionByName(update.selectExpr("*", "1 AS sign"))
-        return self._merged(signed, ["sign"])
+        after = update.selectExpr("*", "1 AS sign")
+        if not any(self._layout(batch_no)):
+            return after
+        earlier = matching_keys(self.unmerged(batch_no), update.select(*self._keys))
+        return self._merged(earlier.selectExpr("*", "explode(array(-1, 1)) AS sign").unionByName(after), ["sign"])
 
     def _merged(self, rows: DataFrame, more_keys: Sequence[str] = ()) -> DataFrame:
         return rows.groupBy(*self._keys, *more_keys).agg(*map(F.expr, self._merges))

@@ -48,6 +48,10 @@ class Load:
     def manifest(self) -> DataFrame:
         return self.read(MANIFEST, provenance.MANIFEST_SCHEMA)
 
+    def finish(self, manifest: DataFrame) -> None:
+        """Write the manifest, and thereby make this the load that readers see."""
+        files.write_once(manifest, self.path(MANIFEST))
+
 
 @dataclass(frozen=True)
 class Store:
@@ -73,6 +77,12 @@ class Store:
         """The finished load with this id, if there is one."""
         return next((load for load in self.loads() if load.run_id == run_id), None)
 
+    def begin(self, run_id: str) -> Load:
+        """The next load, which nobody sees before it is finished."""
+        if not re.fullmatch(_RUN_ID, run_id):
+            raise ValueError(f"a run id consists of letters, digits, '.', '_' and '-', unlike {run_id!r}")
+        return Load(self.spark, self.folder, max((load.number for load in self.loads()), default=0) + 1, run_id)
+
     def publish(
         self,
         run_id: str,
@@ -86,15 +96,11 @@ class Store:
         Calling again with the same id writes only what a stopped attempt left undone, and nothing at all once
         the load is finished. For `parts`, see `provenance.manifest`.
         """
-        if not re.fullmatch(_RUN_ID, run_id):
-            raise ValueError(f"a run id consists of letters, digits, '.', '_' and '-', unlike {run_id!r}")
         if absent := TABLES.keys() - set(tables):
             raise ValueError(f"a load needs the tables {sorted(absent)} too")
         if finished := self.find(run_id):
             return finished
-
-        number = max((load.number for load in self.loads()), default=0) + 1
-        load = Load(self.spark, self.folder, number, run_id)
+        load = self.begin(run_id)
 
         def write(name: str) -> DataFrame:
             rows = tables[name]
@@ -102,7 +108,7 @@ class Store:
             return load.read(name, rows.schema.toDDL())
 
         written = dict(zip(tables, in_parallel(self.spark, write, tables)))
-        files.write_once(provenance.manifest(written, run_id, producer, loaded_at, parts), load.path(MANIFEST))
+        load.finish(provenance.manifest(written, run_id, producer, loaded_at, parts))
         return load
 
 

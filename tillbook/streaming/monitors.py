@@ -4,12 +4,14 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.dates import period_number
 from tillbook.operators.joins import lookup, union_all
 from tillbook.operators.records import convert, well_formed, with_bad_columns
 from tillbook.quality.audits import PAYMENT_TERM_DAYS
 from tillbook.schema import ORDERS, PAYMENTS, SUCCEEDED, Tables
+from tillbook.session import changed_settings
 from tillbook.sources.incremental import BatchLog, MergeTable, newest
 from tillbook.streaming.clock import ArrivalClock, micros, shifted
 from tillbook.streaming.ingest import append_new_records
@@ -35,6 +37,11 @@ class FailureRate(StreamJob):
             newest({"failures": "bigint"}, by="record_count"),
         )
 
+    def start(self, feeds: Tables, **trigger: str | bool) -> StreamingQuery:
+        # Updates never wait for the watermark, so a batch without data would have nothing to write.
+        with changed_settings(self.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+            return super().start(feeds, **trigger)
+
     def prepare(self, feeds: Tables) -> DataFrame:
         # Streaming deduplication shuffles every row. Salting a first pass with the file block spreads a flood of
         # copies of one record over many tasks.
