@@ -63,11 +63,17 @@ def test_fields_bind_by_exact_name_and_the_last_of_two_wins(spark, tmp_path):
     assert rows(read_csv_input(spark, str(path), NOTES), "a", "b", "c") == [(None, None, "5"), ("4", None, "1")]
 
 
-@pytest.mark.parametrize("contents", [[""], ["a,b,c\n", "c,b,a\n"], ['a,"b\n'], ['a,b,c\n"' + "long\n" * 50]])
+def test_a_record_that_looks_like_the_header_is_still_a_record(spark, tmp_path):
+    for name, text in {"1.csv": "a,b,c\na,b,c\n", "2.csv": "a,b,c\r\n1,2,3\r\n"}.items():
+        (tmp_path / name).write_text(text)
+    assert rows(read_csv_input(spark, str(tmp_path), NOTES), "a") == [("1",), ("a",)]
+
+
+@pytest.mark.parametrize("contents", [[""], ["a\né"], ["a,b,c\n", "c,b,a\n"], ['a,"b\n'], ['a,b,c\n"' + "long\n" * 50]])
 def test_unreadable_inputs_are_refused(spark, tmp_path, monkeypatch, contents):
     monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", 100)
     for index, text in enumerate(contents):
-        (tmp_path / f"{index}.csv").write_text(text)
+        (tmp_path / f"{index}.csv").write_text(text, encoding="latin-1")
     with pytest.raises(UnreadableCsv):
         read_csv_input(spark, str(tmp_path), NOTES)
 

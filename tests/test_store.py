@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.frames import rows
+from tillbook.sources.datasets import stored
 from tillbook.sources.provenance import content_fingerprints, manifest
-from tillbook.sources.store import NoLoad, Store, open_tables
+from tillbook.sources.store import NoLoad, Store
 
 
 def failing(table):
@@ -26,7 +27,7 @@ def test_a_failed_load_stays_invisible_and_resumes_without_repeating_work(spark,
     assert written_users and sorted(Path(second.path("users")).iterdir()) == written_users
     assert store.publish("second", shop) == second
     assert store.loads() == [first, second]
-    assert rows(open_tables(spark, store.folder)["orders"]) == rows(shop["orders"])
+    assert rows(stored(spark, store.folder)["orders"]) == rows(shop["orders"])
 
 
 def test_a_stopped_load_starts_afresh_once_another_has_finished(shop, store):
@@ -40,7 +41,7 @@ def test_a_stopped_load_starts_afresh_once_another_has_finished(shop, store):
 
 def test_a_folder_without_a_load_cannot_be_opened(spark, tmp_path):
     with pytest.raises(NoLoad):
-        open_tables(spark, str(tmp_path))
+        stored(spark, str(tmp_path))
 
 
 def test_a_load_needs_a_plain_id_and_all_five_tables(shop, store):

@@ -1,6 +1,6 @@
 """What products earn, how they rank, and how far their stock goes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_label, month_start
@@ -88,10 +88,7 @@ def net_product_revenue(orders: DataFrame, order_items: DataFrame) -> DataFrame:
 
     def split_totals(lines: DataFrame, add: AddMeasures) -> DataFrame:
         weighed = add(lines.join(totals, "order_id"), ["order_item_id"], {"lines_total": group_sum(F.col("line_total"))})
-        weighted = "line_total * cast(order_cents AS decimal(18,0))"
-        shares = weighed.withColumn("remainder", F.expr(f"pmod({weighted}, lines_total)")).withColumn(
-            "floor_cents", F.expr(f"({weighted} - remainder) DIV lines_total")
-        )
+        shares = weighed.select("*", _exact_share().alias("share")).select(*lines.columns, "order_cents", "share.*")
         measures = {"ahead": sum_before(F.lit(1)), "shared_cents": group_sum(F.col("floor_cents"))}
         return add(shares, [F.desc("remainder"), "order_item_id"], measures)
 
@@ -108,6 +105,21 @@ def net_product_revenue(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     )
 
 
+def _exact_share() -> Column:
+    """A line's share of `order_cents` as whole `floor_cents` and a `remainder` that is comparable within the order.
+
+    Decimal division is slow, so it is kept for the orders whose figures could overflow 64 bits.
+    """
+
+    def share(whole_number: str) -> str:
+        weighted = f"cast(line_total * 100 AS {whole_number}) * order_cents"
+        divisor = f"cast(lines_total * 100 AS {whole_number})"
+        remainder = f"pmod({weighted}, {divisor})"
+        return f"struct(({weighted} - {remainder}) DIV {divisor} AS floor_cents, {remainder} AS remainder)"
+
+    return F.expr(f"if(abs(order_cents) < 1e9 AND lines_total < 10000000, {share('bigint')}, {share('decimal(30,0)')})")
+
+
 def stock_allocation(products: DataFrame, orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """Give the stock on hand to the lines of processing orders, oldest order first, and show what is short."""
     open_orders = orders.where(F.col("status") == PROCESSING).select("order_id", "order_date")

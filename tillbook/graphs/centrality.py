@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from tillbook.graphs.baskets import Baskets, BulkBaskets
 from tillbook.operators.joins import lookup, union_all
+from tillbook.operators.pagerank import pack_arcs, pagerank
 from tillbook.operators.pairs import pairs_in_array
 from tillbook.sources.scratch import materialize
 
-_ITERATIONS_PER_WRITE = 5
-
 
 def product_centrality(order_items: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each product's distinct `neighbours` and PageRank `score`. Two products are as close as they share orders.
@@ -20,45 +19,30 @@ def product_centrality(order_items: DataFrame, iterations: int = 20, damping: fl
     """
     baskets = Baskets.from_lines(order_items)
     edges = materialize(pairs_in_array(baskets.ordinary, "products").groupBy("a", "b").agg(F.count("*").alias("weight")))
-    nodes = materialize(_nodes(edges, baskets.bulk))
-    hops = [materialize(hop) for hop in _hops(edges, nodes, baskets.bulk)]
-    even_share = 1 / max(nodes.count(), 1)
-
-    scores = nodes.select(F.col("product_id").alias("source"), F.lit(even_share).alias("score"))
-    damped = F.col("score") * damping + (1 - damping) * even_share
-    for iteration in range(1, iterations + 1):
-        for hop in hops:
-            arriving = lookup(hop, scores, "source").groupBy(F.expr("target AS source"))
-            scores = arriving.agg(F.expr("sum(score * share) AS score"))
-        scores = scores.withColumn("score", damped)
-        if iteration % _ITERATIONS_PER_WRITE == 0:
-            scores = materialize(scores)
-    return nodes.join(scores.toDF("product_id", "score"), "product_id").drop("strength")
+    nodes = materialize(_nodes(edges, baskets.bulk).withColumn("node", F.monotonically_increasing_id()))
+    hops = [pack_arcs(arcs) for arcs in _hops(edges, nodes, baskets.bulk)]
+    return nodes.join(pagerank(nodes, hops, iterations, damping), "node").select("product_id", "neighbours", "score")
 
 
 def _hops(edges: DataFrame, nodes: DataFrame, bulk: BulkBaskets | None) -> list[DataFrame]:
-    """One iteration's flow as tables of `(source, target, share)`: one hop, or two if it passes through hubs."""
-    strengths = nodes.selectExpr("product_id AS source", "strength")
-
-    def as_shares(arcs: DataFrame) -> DataFrame:
-        return lookup(arcs, strengths, "source").selectExpr("source", "target", "weight / strength AS share")
-
-    direct = edges.selectExpr("stack(2, a, b, b, a) AS (source, target)", "weight")
+    """The arcs of one iteration: a single hop, or two if it passes through hubs, which have negative numbers."""
+    ends = nodes.selectExpr("product_id", "struct(node, neighbours, strength) AS end")
+    numbered = lookup(lookup(edges, ends.toDF("a", "end_a"), "a"), ends.toDF("b", "end_b"), "b")
+    direct = numbered.selectExpr("stack(2, end_a, end_b.node, end_b, end_a.node) AS (start, target)", "weight").selectExpr(
+        "start.node AS source", "target", "weight / start.strength AS share", "start.neighbours AS fan_out"
+    )
     if bulk is None:
-        return [as_shares(direct)]
+        return [direct]
 
-    # Between the hops, a prefix tells the flow that rests at a product from the flow that rests at a hub.
     members = bulk.members.where("basket_size > 1")
-    outward = [
-        direct.selectExpr("source", "'product ' || target AS target", "weight"),
-        members.selectExpr("product_id AS source", "'hub ' || order_id AS target", "1L AS weight"),
-        members.selectExpr("product_id AS source", "'product ' || product_id AS target", "-1L AS weight"),
-    ]
-    onward = [
-        nodes.selectExpr("'product ' || product_id AS source", "product_id AS target", "1D AS share"),
-        members.selectExpr("'hub ' || order_id AS source", "product_id AS target", "1D AS share"),
-    ]
-    return [as_shares(union_all(outward)), union_all(onward)]
+    hubs = materialize(members.select("order_id").distinct().withColumn("hub", -1 - F.monotonically_increasing_id()))
+    spokes = materialize(lookup(lookup(members, hubs, "order_id"), nodes, "product_id"))
+    hub_counts = spokes.groupBy("node", "strength").agg(F.count("*").alias("hubs"))
+    to_hub = lookup(spokes, hub_counts, ["node", "strength"]).selectExpr("node", "hub", "1 / strength", "hubs")
+    own_part = hub_counts.selectExpr("node", "node", "-hubs / strength", "1")
+    from_hub = spokes.selectExpr("hub AS source", "node AS target", "1D AS share", "basket_size AS fan_out")
+    stay = nodes.selectExpr("node", "node", "1D", "1")
+    return [direct.union(to_hub).union(own_part), from_hub.union(stay)]
 
 
 def _nodes(edges: DataFrame, bulk: BulkBaskets | None) -> DataFrame:

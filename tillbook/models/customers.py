@@ -77,7 +77,7 @@ def customer_value_forecast(users: DataFrame, orders: DataFrame, cutoff: date) -
     return signed_up_by(cutoff).select(
         "user_id",
         amount("next_revenue").alias("actual_revenue"),
-        F.round(expected_orders * order_value, 4).alias("predicted_revenue"),
+        (expected_orders * order_value).alias("predicted_revenue"),
     )
 
 
@@ -89,4 +89,4 @@ def churn_forecast(users: DataFrame, orders: DataFrame, cutoff: date) -> DataFra
 
     churned = F.col("next_orders") == 0
     probability = fit_probability(recent_buyers(cutoff - timedelta(days=HORIZON_DAYS)), _features(), churned)
-    return recent_buyers(cutoff).select("user_id", churned.alias("churned"), F.round(probability, 6).alias("churn_probability"))
+    return recent_buyers(cutoff).select("user_id", churned.alias("churned"), probability.alias("churn_probability"))

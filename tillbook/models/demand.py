@@ -32,7 +32,8 @@ def category_demand_forecast(
         .agg(F.sum("quantity").alias("units"))
     )
     history = sales.where("day < 0").selectExpr("category", "floor(day / 7) AS week", "pmod(day, 7) AS weekday", "units")
-    recent_units = f"units * pow(2, week / {_HALF_LIFE_WEEKS})"
+    # Whole-numbered weights keep the sums exact, whatever the order in which they are taken.
+    recent_units = f"units * rint(1000 * pow(2, week / {_HALF_LIFE_WEEKS}))"
 
     level, slope = _weekly_trend(history)
     all_recent_units, *weekday_shares = history.selectExpr(
@@ -51,7 +52,7 @@ def category_demand_forecast(
             "category",
             F.date_add(F.lit(cutoff), "day").alias("order_date"),
             F.zeroifnull("units").alias("actual_units"),
-            F.round(predicted, 4).alias("predicted_units"),
+            predicted.alias("predicted_units"),
         )
     )
 

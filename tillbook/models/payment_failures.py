@@ -31,5 +31,5 @@ def payment_failure_forecast(users: DataFrame, orders: DataFrame, payments: Data
     past = examples.where(F.col("payment_date") < cutoff)
     probability = fit_probability(past, [*indicators(past, _CATEGORIES), *map(F.col, _MEASURES)], F.col("unsuccessful"))
     return examples.where(F.col("payment_date") >= cutoff).select(
-        "payment_id", "unsuccessful", F.round(probability, 6).alias("failure_probability")
+        "payment_id", "unsuccessful", probability.alias("failure_probability")
     )

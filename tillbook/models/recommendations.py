@@ -11,20 +11,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.analytics.products import dated_lines
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup, union_all
 from tillbook.operators.ranking import top_k_per_group
 from tillbook.operators.running import running_by_range, sum_before
-from tillbook.session import together
+from tillbook.session import in_parallel, together
 from tillbook.sources.scratch import materialize
 
 # The shape of the model, chosen by backtests on the quarters before October 2024.
 FAVOURITES = 3
-NEIGHBOURS = 20
+NEIGHBOURS = 10
 _FAVOURITE_LIFT = 3
 _TASTE_WEIGHT = 3
 _BUYER_SHRINKAGE = 3
 _PRODUCT_SHRINKAGE = 30
 
+# Tastes are summed as whole numbers of this unit, so that the ranking does not depend on summation order.
+_TASTE_UNIT = 1e-12
+
 
 def product_recommendations(
     products: DataFrame, orders: DataFrame, order_items: DataFrame, cutoff: date, k: int = 5
@@ -41,34 +44,31 @@ def product_recommendations(
         .groupBy("user_id", "product_id")
         .agg(F.count_if("past").alias("times"), F.expr("any(NOT past) AS later"))
     )
-    purchases = history.where("times > 0").drop("later")
-    buyers, demand = together(
-        products.sparkSession,
-        lambda: materialize(purchases.groupBy("user_id").agg(F.sum("times").alias("volume"))),
-        lambda: materialize(_demand(purchases)),
-    )
-    offers, affinities = together(
-        products.sparkSession,
-        lambda: materialize(_offers(products, demand)),
-        lambda: materialize(_affinities(purchases, buyers, demand)),
-    )
-
-    # A single purchase may be an accident, so it counts half.
-    related = lookup(purchases.withColumnRenamed("product_id", "bought_id"), affinities, "bought_id").selectExpr(
-        "user_id", "product_id", "(times - 0.5) * affinity AS taste"
+    past = history.where("times > 0").drop("later")
+    buyers = past.groupBy("user_id").agg(F.sum("times").alias("volume"))
+    spark = products.sparkSession
+    purchases, demand = in_parallel(spark, materialize, [lookup(past, buyers, "user_id"), _demand(past)])
+    offers, affinities = together(spark, lambda: materialize(_offers(products, demand)), lambda: _affinities(purchases, demand))
+
+    # From here on an offer goes by its place. A single purchase may be an accident, so it counts half.
+    neighbours = materialize(lookup(affinities, offers, "product_id").drop("product_id"))
+    taste = f"{_TASTE_WEIGHT} * affinity * (double(times) - 0.5) / (volume + {_BUYER_SHRINKAGE})"
+    related = lookup(purchases.withColumnRenamed("product_id", "bought_id"), neighbours, "bought_id").selectExpr(
+        "user_id", "place", "popularity", f"bigint({taste} / {_TASTE_UNIT}) AS taste"
     )
+    known = lookup(history, offers, "product_id").select("user_id", "place", "times", "later")
     candidates = (
-        related.unionByName(_popular_candidates(purchases, buyers, offers, k), allowMissingColumns=True)
-        .unionByName(history, allowMissingColumns=True)
-        .groupBy("user_id", "product_id")
-        .agg(F.sum("taste").alias("taste"), F.max("times").alias("times"), F.bool_or("later").alias("later"))
-        .where("taste IS NOT NULL AND zeroifnull(times) = 0")
-    )
-    score = F.expr(f"popularity + {_TASTE_WEIGHT} * double(taste) / (volume + {_BUYER_SHRINKAGE})")
-    scored = lookup(lookup(candidates, offers, "product_id"), buyers, "user_id").withColumn("score", score)
-    return top_k_per_group(scored, ["user_id"], k, "score", "product_id").selectExpr(
-        "user_id", "rank_no", "product_id", "later IS TRUE AS bought_later"
+        union_all([related, _popular_candidates(purchases, offers, k), known], pad=True)
+        .groupBy("user_id", "place")
+        .agg(
+            F.expr(f"max(popularity) + zeroifnull(sum(taste)) * {_TASTE_UNIT} AS score"),
+            F.expr("any(times > 0) IS TRUE AS owned"),
+            F.expr("any(later) IS TRUE AS bought_later"),
+        )
+        .where("score IS NOT NULL AND NOT owned")
     )
+    chosen = top_k_per_group(candidates, ["user_id"], k, "score", "place")
+    return lookup(chosen, offers, "place").select("user_id", "rank_no", "product_id", "bought_later")
 
 
 def _demand(purchases: DataFrame) -> DataFrame:
@@ -86,12 +86,9 @@ def _offers(products: DataFrame, demand: DataFrame) -> DataFrame:
     return running_by_range(active, [], [F.desc("popularity"), "product_id"], {"place": sum_before(F.lit(1))})
 
 
-def _affinities(purchases: DataFrame, buyers: DataFrame, demand: DataFrame) -> DataFrame:
-    """`(bought_id, product_id, affinity)` for each product's nearest neighbours.
-
-    Affinities are decimals, so that their sums, and with them the ranking, do not depend on summation order.
-    """
-    repeats = lookup(lookup(purchases.where("times > 1"), buyers, "user_id"), demand, "product_id")
+def _affinities(purchases: DataFrame, demand: DataFrame) -> DataFrame:
+    """`(bought_id, product_id, affinity)` for each product's nearest neighbours."""
+    repeats = lookup(purchases.where("times > 1"), demand, "product_id")
     standouts = repeats.where(f"times > {_FAVOURITE_LIFT} * volume * share").selectExpr(
         "user_id", "product_id AS favourite", "times - volume * share AS excess", "volume - times AS other_volume"
     )
@@ -115,17 +112,17 @@ def _affinities(purchases: DataFrame, buyers: DataFrame, demand: DataFrame) -> D
     affinity = f"(observed - {expected} - sqrt({expected} + 1)) / (a.observed + {_PRODUCT_SHRINKAGE})"
     both = lookup(pairs.where("observed > 1"), margins.toDF("bought_id", "a"), "bought_id")
     both = lookup(both, margins.toDF("product_id", "b"), "product_id")
-    arcs = both.where(f"{affinity} > 0").selectExpr("bought_id", "product_id", f"cast({affinity} AS decimal(9,8)) AS affinity")
+    arcs = both.where(f"{affinity} > 0").selectExpr("bought_id", "product_id", f"{affinity} AS affinity")
     return top_k_per_group(arcs, ["bought_id"], NEIGHBOURS, "affinity", "product_id").drop("rank_no")
 
 
-def _popular_candidates(purchases: DataFrame, buyers: DataFrame, offers: DataFrame, k: int) -> DataFrame:
-    """`(user_id, product_id)` with no taste, including the `k` most popular offers that each buyer lacks.
+def _popular_candidates(purchases: DataFrame, offers: DataFrame, k: int) -> DataFrame:
+    """`(user_id, place, popularity)`, including the `k` most popular offers that each buyer lacks.
 
     A buyer with n purchases finds those among the first n + k places, and each is at most `k` places behind
     the start of the list or behind a product that they have. That makes `k` rows per purchase at most.
     """
-    owned = lookup(lookup(purchases, offers, "product_id"), buyers, "user_id").where(f"place < volume + {k}")
-    anchors = owned.select("user_id", "place").unionByName(buyers.selectExpr("user_id", "-1L AS place"))
+    owned = lookup(purchases, offers, "product_id").where(f"place < volume + {k}")
+    anchors = owned.select("user_id", "place").unionByName(purchases.selectExpr("user_id", "-1L AS place").distinct())
     places = anchors.selectExpr("user_id", f"explode(sequence(place + 1, place + {k})) AS place")
-    return lookup(places, offers, "place").selectExpr("user_id", "product_id", "0 AS taste")
+    return lookup(places, offers, "place").drop("product_id")

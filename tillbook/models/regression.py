@@ -14,6 +14,9 @@ from tillbook.sources.scratch import materialize
 
 _MIN_ROWS_PER_FEATURE = 3
 
+# Weights are cut off above the noise of summation order, so that the same examples give the same predictions.
+_WEIGHT_PLACES = 4
+
 
 def fit_probability(examples: DataFrame, features: Sequence[Column], outcome: Column) -> Column:
     """The probability of a boolean `outcome`, by logistic regression."""
@@ -49,7 +52,8 @@ def _fit(examples: DataFrame, features: Sequence[Column], label: Column, family:
     # A ridge worth one example keeps collinear and separating features solvable, and vanishes as data grows.
     estimator = GeneralizedLinearRegression(family=family, regParam=1 / rows, tol=1e-4)
     model = estimator.fit(VectorAssembler(inputCols=varying, outputCol="features").transform(table))
-    linear = sum((inputs[name] * float(weight) for name, weight in zip(varying, model.coefficients)), model.intercept)
+    weights = (round(float(weight), _WEIGHT_PLACES) for weight in model.coefficients)
+    linear = sum((inputs[name] * weight for name, weight in zip(varying, weights)), round(model.intercept, _WEIGHT_PLACES))
     if family == "binomial":
         return 1 / (1 + F.exp(-linear))
     # An exponential must not run away on a customer who lies far outside the examples.

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillbook.analytics.lifetime_value import cohort_clv
-from tillbook.schema import Tables
+from tillbook.schema import TABLES, Tables
 from tillbook.session import in_parallel
 from tillbook.sources import files
 from tillbook.sources.csv_files import write_csv
+from tillbook.sources.datasets import stored
 from tillbook.sources.json_files import read_json_export, write_json
 from tillbook.sources.scratch import materialize_in_order
-from tillbook.sources.store import open_tables
+from tillbook.sources.store import MANIFEST
 
 STATEMENTS = package_files("tillbook.plans") / "statements"
 """Spark SQL files that come with the library."""
@@ -64,7 +65,7 @@ def read_cohort_clv(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def export_cohort_clv(spark: SparkSession, store_dir: str, out_dir: str) -> Export:
     """`write_cohort_clv` for the current load of a store. Raises `NoLoad` if there is none."""
-    return write_cohort_clv(open_tables(spark, store_dir), out_dir)
+    return write_cohort_clv(stored(spark, store_dir, "users", "orders", "payments"), out_dir)
 
 
 def run_sql(spark: SparkSession, tables: Tables, query: str) -> DataFrame:
@@ -80,6 +81,6 @@ def run_sql(spark: SparkSession, tables: Tables, query: str) -> DataFrame:
 
 def export_sql_file(spark: SparkSession, store_dir: str, out_dir: str, sql_file: str | None = None) -> Export:
     """Run the query in a UTF-8 file, by default the cohort lifetime values, and export it as `query_result`."""
-    tables = open_tables(spark, store_dir)
+    tables = stored(spark, store_dir, *TABLES, MANIFEST)
     query = files.read_text(spark, sql_file) if sql_file else (STATEMENTS / "cohort_clv.sql").read_text("utf-8")
     return export_result(run_sql(spark, tables, query), out_dir, "query_result")

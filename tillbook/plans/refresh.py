@@ -9,7 +9,7 @@ from tillbook.plans.report import write_report
 from tillbook.plans.screening import load_with_quarantine
 from tillbook.schema import Tables
 from tillbook.sources import files
-from tillbook.sources.store import MANIFEST, Load, Store
+from tillbook.sources.store import Load, Store
 
 log = logging.getLogger(__name__)
 
@@ -21,12 +21,11 @@ def refresh(spark: SparkSession, delivery: Tables, store_dir: str, out_dir: str,
     knows its finished loads and each later stage leaves a mark in `out_dir` when it is done.
     """
     load = load_with_quarantine(delivery, Store(spark, store_dir), run_id)
-    tables = {**load.tables(), MANIFEST: load.manifest()}
     for stage, write in (("report", write_report), ("cohort_clv", write_cohort_clv)):
         mark = f"{out_dir}/_finished/{run_id}/{stage}"
         if files.exists(spark, mark):
             log.info("stage %s of run %s is already finished", stage, run_id)
         else:
-            write(tables, out_dir)
+            write(load.contents(), out_dir)
             files.write_text(spark, mark, "")
     return load

@@ -18,9 +18,10 @@ from tillbook.operators.joins import union_all
 from tillbook.quality.audits import ITEMS_CHECK, validation_summary
 from tillbook.schema import TABLES, Tables
 from tillbook.sources import files
+from tillbook.sources.datasets import stored
 from tillbook.sources.json_files import to_json_lines
 from tillbook.sources.provenance import table_row_counts
-from tillbook.sources.store import open_tables
+from tillbook.sources.store import MANIFEST
 
 _TITLES = {
     "table_row_counts": "Rows per table",
@@ -75,7 +76,7 @@ def write_report(tables: Tables, out_dir: str, k: int = 5) -> DataFrame:
 
 def report_on_store(spark: SparkSession, store_dir: str, out_dir: str, k: int = 5) -> DataFrame:
     """`write_report` for the current load of a store. Raises `NoLoad` if there is none."""
-    return write_report(open_tables(spark, store_dir), out_dir, k)
+    return write_report(stored(spark, store_dir, *TABLES, MANIFEST), out_dir, k)
 
 
 def report_entries(document: DataFrame) -> DataFrame:

@@ -20,6 +20,18 @@ PAYMENTS_CHECK = "Payments roughly match order totals"
 PAYMENT_TERM_DAYS = 5
 
 
+def _with_lacks_lines(orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    ordered = order_items.selectExpr("order_id", "false AS lacks_lines").distinct()
+    return orders.join(ordered, "order_id", "left").fillna({"lacks_lines": True})
+
+
+def _with_difference(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    paid = payments.groupBy("order_id").agg(F.sum("amount").alias("paid"))
+    return orders.join(paid, "order_id", "left").withColumns(
+        {"paid_amount": amount("paid"), "difference": amount(amount("paid") - F.col("total_amount"))}
+    )
+
+
 def orders_without_items(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """The orders that have no line at all."""
     with_lines = order_items.select("order_id").distinct()
@@ -28,28 +40,20 @@ def orders_without_items(orders: DataFrame, order_items: DataFrame) -> DataFrame
 
 def payment_mismatches(orders: DataFrame, payments: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
     """The orders whose payments of every status add up to more than `tolerance` above or below the total."""
-    paid = payments.groupBy("order_id").agg(total("amount").alias("paid"))
-    balances = orders.join(paid, "order_id", "left").select(
-        "order_id",
-        "total_amount",
-        amount("paid").alias("paid_amount"),
-        amount(amount("paid") - F.col("total_amount")).alias("difference"),
-    )
-    return balances.where(F.abs("difference") > tolerance)
+    mismatches = _with_difference(orders, payments).where(F.abs("difference") > tolerance)
+    return mismatches.select("order_id", "total_amount", "paid_amount", "difference")
 
 
 def validation_summary(orders: DataFrame, order_items: DataFrame, payments: DataFrame) -> DataFrame:
-    """The verdict of both integrity checks, with the number of offending orders in `details`."""
-
-    def verdict(offenders: DataFrame, label: str, status_if_any: str) -> DataFrame:
-        return offenders.select(
-            F.lit(label).alias("check_name"),
-            F.when(F.count("*") == 0, "pass").otherwise(status_if_any).alias("status"),
-            F.count("*").alias("details"),
-        )
-
-    items = verdict(orders_without_items(orders, order_items), ITEMS_CHECK, "fail")
-    return items.unionByName(verdict(payment_mismatches(orders, payments), PAYMENTS_CHECK, "warn"))
+    """The verdict of both integrity checks, with the number of offending orders, from one pass over the orders."""
+    counts = _with_difference(_with_lacks_lines(orders, order_items), payments).agg(
+        F.count_if("lacks_lines").alias("empty"), F.count_if(F.abs("difference") > TOLERANCE).alias("mismatched")
+    )
+    return counts.selectExpr(
+        f"""stack(2, '{ITEMS_CHECK}', if(empty = 0, 'pass', 'fail'), empty,
+                     '{PAYMENTS_CHECK}', if(mismatched = 0, 'pass', 'warn'), mismatched)
+            AS (check_name, status, details)"""
+    )
 
 
 def order_total_audit(orders: DataFrame, order_items: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import csv
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
@@ -53,9 +53,9 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType | str) ->
 def read_csv_input(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """The records of someone else's CSV input as text, bound to the columns of `table` by header name.
 
-    Unknown columns, surplus fields, empty lines and repeats of the header line are ignored; of two columns
-    with one name the last wins. A record with broken quoting has its text in `broken_record` and no values.
-    Files are read as plain lines, so that even a single huge file is shared among many tasks.
+    Unknown columns, surplus fields and empty lines are ignored; of two columns with one name the last wins. A
+    record with broken quoting has its text in `broken_record` and no values. Files are read as plain lines, so
+    that even a single huge file is shared among many tasks.
     """
     lines = spark.read.text(path, lineSep="\n").select(
         F.xxhash64("_metadata.file_path").alias("file"),
@@ -64,34 +64,24 @@ def read_csv_input(spark: SparkSession, path: str, table: Table) -> DataFrame:
         F.col("value").alias("line"),
         has_odd_quotes("value").alias("odd"),
     )
-    header, has_wrapped_records = _inspect(lines, path)
-    if has_wrapped_records:
-        lines = _rejoin_wrapped_records(lines, path)
-
-    records = lines.selectExpr(f"{_WITHOUT_CR} AS record")
-    records = records.where(~F.col("record").isin("", header)).withColumn("fields", split_fields("record"))
+    header = _header_line(spark, path)
     positions = {name: position for position, name in enumerate(_header_names(header, path))}
-    bound = records.selectExpr(
+    is_header = F.expr(_WITHOUT_CR) == header
+    body = lines.where(~is_header) if _is_plain(lines, is_header, path) else _assemble_records(lines, path)
+
+    records = body.selectExpr(f"{_WITHOUT_CR} AS record").where("record != ''")
+    bound = records.withColumn("fields", split_fields("record")).selectExpr(
         *(f"get(fields, {positions[name]}) AS {name}" for name in table.columns if name in positions),
         "if(fields IS NULL, record, NULL) AS broken_record",
     )
-    return bind_columns(bound, table).select(*table.columns, "broken_record")
+    return bind_columns(bound, table).selectExpr(*table.columns, "broken_record")
 
 
-def _inspect(lines: DataFrame, path: str) -> tuple[str, bool]:
-    """The header line that the files share, and whether any record runs over several lines."""
-    is_top = "block = 0"
-    first_line = lines.where(is_top).selectExpr(_WITHOUT_CR).first()
-    if first_line is None or not first_line[0]:
+def _header_line(spark: SparkSession, path: str) -> str:
+    first = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0").first()
+    if first is None or first.value in ("", "\r"):
         raise UnreadableCsv(f"{path} has no header")
-    per_file = lines.groupBy("file").agg(
-        F.expr(f"min_by(xxhash64({_WITHOUT_CR}), position) FILTER (WHERE {is_top}) AS header"),
-        F.bool_or("odd").alias("wrapped"),
-    )
-    headers_differ, wrapped = per_file.selectExpr("min(header) != max(header)", "any(wrapped)").first()
-    if headers_differ:
-        raise UnreadableCsv(f"the files of {path} have different headers")
-    return first_line[0], wrapped
+    return first.value.removesuffix("\r")
 
 
 def _header_names(header: str, path: str) -> list[str]:
@@ -101,21 +91,40 @@ def _header_names(header: str, path: str) -> list[str]:
         raise UnreadableCsv(f"the header of {path} is not valid CSV: {error}") from error
 
 
-def _rejoin_wrapped_records(lines: DataFrame, path: str) -> DataFrame:
-    """Put the lines of records with quoted line breaks back together.
+def _is_plain(lines: DataFrame, is_header: Column, path: str) -> bool:
+    """Whether every line is a whole record, and only the first of each file looks like the header.
+
+    Such an input needs no shuffle. Raises if a file is not UTF-8 or starts with another header.
+    """
+    per_file = lines.withColumn("is_header", is_header).groupBy("file").agg(
+        F.expr("min_by(is_header, position) FILTER (WHERE block = 0) AS headed"),
+        F.expr("every(is_valid_utf8(line)) AS utf8"),
+        F.expr("count_if(is_header) = 1 AND NOT any(odd) AS plain"),
+    )
+    headed, utf8, plain = per_file.selectExpr("every(headed)", "every(utf8)", "every(plain)").first()
+    if not utf8:
+        raise UnreadableCsv(f"{path} is not UTF-8")
+    if not headed:
+        raise UnreadableCsv(f"the files of {path} have different headers")
+    return plain
+
+
+def _assemble_records(lines: DataFrame, path: str) -> DataFrame:
+    """All but the first line of each file, with the lines of records that have quoted line breaks rejoined.
 
     Lines with an odd number of quotes open and close such records in turn, so counting the ones before a
     line tells whether it belongs to one, and to which.
     """
-    odd_before = {"odd_before": sum_before(F.col("odd").cast("int"))}
-    counted = running(lines, ["file"], ["block", "position"], odd_before)
-    placed = materialize(counted.withColumn("record_no", F.expr("if(odd OR odd_before % 2 = 1, odd_before DIV 2, NULL)")))
+    measures = {"line_no": sum_before(F.lit(1)), "odd_before": sum_before(F.col("odd").cast("int"))}
+    counted = running(lines, ["file"], ["block", "position"], measures).where("line_no > 0")
+    record_no = F.expr("if(odd OR odd_before % 2 = 1, odd_before DIV 2, NULL)")
+    placed = materialize(counted.select("file", "line_no", "line", record_no.alias("record_no")))
     wrapped = placed.where("record_no IS NOT NULL").groupBy("file", "record_no")
 
     sizes = wrapped.agg(F.sum(F.octet_length("line") + 1).alias("bytes"))
     if not sizes.where(F.col("bytes") > MAX_RECORD_BYTES).isEmpty():
         raise UnreadableCsv(f"{path} has a quote that stays open for more than {MAX_RECORD_BYTES} bytes")
 
-    in_order = F.sort_array(F.collect_list(F.struct("block", "position", "line")))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
     rejoined = wrapped.agg(F.array_join(in_order["line"], "\n").alias("line"))
     return placed.where("record_no IS NULL").select("line").unionByName(rejoined.select("line"))

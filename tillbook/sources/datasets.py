@@ -8,19 +8,30 @@ declared, so opening an input reads no file.
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.schema import TABLES, Tables
-
-
-def stored_path(data_dir: str, name: str) -> str:
-    """Where a data folder keeps the typed table `name`."""
-    return f"{data_dir}/shop_{name}.parquet"
-
-
-def stored(spark: SparkSession, data_dir: str, *names: str) -> Tables:
-    """The named typed tables; all five if none is named."""
-    return {
-        name: spark.read.schema(TABLES[name].schema).parquet(stored_path(data_dir, name))
-        for name in names or TABLES
-    }
+from tillbook.sources import files
+from tillbook.sources.provenance import MANIFEST_SCHEMA
+from tillbook.sources.store import MANIFEST, NoLoad, Store
+
+
+def stored(spark: SparkSession, folder: str, *names: str) -> Tables:
+    """The named typed tables, or all five, of a data folder or of a store's current load.
+
+    `load_manifest` can be named too. It is empty for a data folder. Raises `NoLoad` if the folder is neither.
+    """
+    names = names or tuple(TABLES)
+    if loads := Store(spark, folder).loads():
+        contents = loads[-1].contents()
+        return {name: contents[name] for name in names}
+    return {name: _plain_table(spark, folder, name) for name in names}
+
+
+def _plain_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    if name == MANIFEST:
+        return files.read_parquet(spark, MANIFEST_SCHEMA, [])
+    path = f"{data_dir}/shop_{name}.parquet"
+    if not files.exists(spark, path):
+        raise NoLoad(f"{data_dir} holds neither a finished load nor shop_{name}.parquet")
+    return spark.read.schema(TABLES[name].schema).parquet(path)
 
 
 def delivered(spark: SparkSession, data_dir: str, *names: str) -> Tables:

@@ -59,8 +59,8 @@ def _fast_hash(table: Table) -> str:
 def _portable_hash(table: Table) -> str:
     """Sixty bits of the SHA-1 of a row. Length prefixes keep text from sliding between fields unnoticed."""
     texts = [f"cast({name} AS string)" for name in table.columns]
-    encoded = ", ".join(f"coalesce(octet_length({text}) || ':' || {text}, 'N')" for text in texts)
-    return f"cast(conv(substring(sha1(concat({encoded})), 1, 15), 16, 10) AS bigint)"
+    encoded = ", ".join(f"octet_length({text}), if({text} IS NULL, 'N', ':'), {text}" for text in texts)
+    return f"cast(conv(substring(sha1(concat_ws('', {encoded})), 1, 15), 16, 10) AS bigint)"
 
 
 def _digests(tables: Tables, row_hash: Callable[[Table], str], parts: DataFrame | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.schema import TABLES, Tables
 from tillbook.session import in_parallel
-from tillbook.sources import datasets, files, provenance
+from tillbook.sources import files, provenance
 
 MANIFEST = "load_manifest"
 DEFAULT_PRODUCER = "tillbook"
@@ -48,6 +48,10 @@ class Load:
     def manifest(self) -> DataFrame:
         return self.read(MANIFEST, provenance.MANIFEST_SCHEMA)
 
+    def contents(self) -> Tables:
+        """The five tables and the manifest."""
+        return {**self.tables(), MANIFEST: self.manifest()}
+
     def finish(self, manifest: DataFrame) -> None:
         """Write the manifest, and thereby make this the load that readers see."""
         files.write_once(manifest, self.path(MANIFEST))
@@ -110,16 +114,3 @@ class Store:
         written = dict(zip(tables, in_parallel(self.spark, write, tables)))
         load.finish(provenance.manifest(written, run_id, producer, loaded_at, parts))
         return load
-
-
-def open_tables(spark: SparkSession, folder: str) -> Tables:
-    """The five tables and the `load_manifest` of a store's current load.
-
-    A data folder of typed tables is accepted as well, and is read where it lies. Its manifest is empty.
-    """
-    store = Store(spark, folder)
-    if not store.loads() and all(files.exists(spark, datasets.stored_path(folder, name)) for name in TABLES):
-        no_manifest = files.read_parquet(spark, provenance.MANIFEST_SCHEMA, [])
-        return {**datasets.stored(spark, folder), MANIFEST: no_manifest}
-    load = store.current()
-    return {**load.tables(), MANIFEST: load.manifest()}
