@@ -44,6 +44,12 @@ OUTAGE = date(2024, 10, 15)
 PREFIXES = {"users": "U", "products": "P", "orders": "O", "order_items": "I", "payments": "Y"}
 
 
+def _as_text(value: object) -> str | None:
+    if isinstance(value, bool):
+        return str(value).lower()
+    return None if value is None else str(value)
+
+
 class _Builder(Random):
     def key(self, table: str) -> str:
         """A third are the first key of the table, and a few are unknown."""
@@ -57,7 +63,8 @@ class _Builder(Random):
         return Decimal(self.choices(pool, [4, 4, 4, 20, 8, 8, 8, 4, 2, 0.3])[0]).quantize(Decimal("0.01"))
 
     def day(self) -> date | None:
-        first = self.choices([date(2023, 12, 20), date(2024, 6, 1), date(2024, 9, 10), date(2024, 11, 20), None], [1, 3, 5, 3, 1])[0]
+        seasons = [date(2023, 12, 20), date(2024, 6, 1), date(2024, 9, 10), date(2024, 11, 20), None]
+        first = self.choices(seasons, [1, 3, 5, 3, 1])[0]
         return first and first + timedelta(days=self.randrange(40))
 
     def row(self, table: str, number: int) -> list:
@@ -67,16 +74,21 @@ class _Builder(Random):
             email = shared if self.random() < 0.15 else f"{number}@x.test"
             signup = date(1970, 1, 1) if self.random() < 0.05 else self.day()
             segment = pick(["consumer", "consumer", "vip", "VIP", "business"])
-            return [key, pick(TEXTS), pick(TEXTS), email, pick(["US", "NA", "us", ""]), signup, segment, pick([True, False]), 500]
+            contact = [pick(TEXTS), pick(TEXTS), email, pick(["US", "NA", "us", ""])]
+            return [key, *contact, signup, segment, pick([True, False]), 500]
         if table == "products":
-            name = pick(["Lamp", "Lamp", "Lamp", "XL", "", "Lamp\n"]) + "".join(self.choices([" XL", " Mini", " xl"], [6, 2, 1], k=self.randrange(4)))
-            return [key, name, pick(["Home", "Home", "a,b"]), self.money(), "USD", pick([-3, 0, 5, 60]), self.random() < 0.8]
+            name = pick(["Lamp", "Lamp", "Lamp", "XL", "", "Lamp\n"])
+            name += "".join(self.choices([" XL", " Mini", " xl"], [6, 2, 1], k=self.randrange(4)))
+            category = pick(["Home", "Home", "a,b"])
+            return [key, name, category, self.money(), "USD", pick([-3, 0, 5, 60]), self.random() < 0.8]
         if table == "orders":
             status = "processing" if number == 1 else pick(["processing", "completed", "cancelled", "Cancelled"])
-            return [key, self.key("users"), self.day(), status, "standard", self.money(), self.money(), pick(["USD", "usd"])]
+            header = [key, self.key("users"), self.day(), status, "standard"]
+            return [*header, self.money(), self.money(), pick(["USD", "usd"])]
         if table == "order_items":
             in_bundle = number <= 150 and self.random() < 0.85
-            parents = [f"O{number // 5}", f"P{8 + number % 5}"] if in_bundle else [self.key("orders"), self.key("products")]
+            bundled = [f"O{number // 5}", f"P{8 + number % 5}"]
+            parents = bundled if in_bundle else [self.key("orders"), self.key("products")]
             return [key, *parents, pick([-1, 0, 1, 1, 1, 3]), self.money(), self.money()]
         status = pick(["succeeded"] * 6 + ["failed", "failed", "refunded", "succeeded "])
         transaction = pick(["n/a", "TXN", "TXN1\n", f"TXN{self.randrange(150)}", f"TXN{1000 + number}"])
@@ -89,7 +101,7 @@ class _Builder(Random):
         for record_no in self.sample(range(10 * len(stored)), len(stored)):
             number = 1 if self.random() < 0.2 else self.randint(1, len(stored) * 5 // 4)
             row = stored[number - 1] if number <= len(stored) and self.random() < 0.3 else self.row(table.name, number)
-            texts = [str(value).lower() if isinstance(value, bool) else None if value is None else str(value) for value in row]
+            texts = [_as_text(value) for value in row]
             if table.name == "users" and self.random() < 0.15:
                 texts[3] = f"{self.randint(1, 12)}@x.test"
             while self.random() < 0.25:
@@ -146,9 +158,13 @@ def build_rows(seed: int) -> dict[str, list]:
         inputs[f"shop_{name}"] = [builder.row(name, number + 1) for number in range(SIZES[name])]
         inputs[f"raw_{name}"] = builder.records(table, inputs[f"shop_{name}"])
     inputs["csv_lines"] = [(0, "notes.csv", 0, '"')] + [
-        (export_id, f"{name}.csv", *line) for export_id in range(1, 100) for name in TABLES for line in builder.csv_file(name)
+        (export_id, f"{name}.csv", *line)
+        for export_id in range(1, 100)
+        for name in TABLES
+        for line in builder.csv_file(name)
     ]
-    targets = [(name, f"{PREFIXES[name]}{builder.randint(2, SIZES[name] + 3)}") for name in builder.choices(list(TABLES), k=70)]
+    names = builder.choices(list(TABLES), k=70)
+    targets = [(name, f"{PREFIXES[name]}{builder.randint(2, SIZES[name] + 3)}") for name in names]
     targets += [(None, "U2"), ("users", None), ("Users", "U3"), ("orders", "O1"), ("orders", "O1")]
     inputs["delete_requests"] = [(number, *target, START) for number, target in enumerate(targets)] * 2
     return inputs
@@ -159,5 +175,6 @@ def write_folder(folder: Path, inputs: dict[str, list]) -> str:
     for name, columns in SCHEMAS.items():
         (folder / f"{name}.parquet").mkdir()
         for part in range(2):
-            pq.write_table(arrow_table(columns, inputs.get(name, [])[part::2]), folder / f"{name}.parquet/{part}.parquet")
+            half = arrow_table(columns, inputs.get(name, [])[part::2])
+            pq.write_table(half, folder / f"{name}.parquet/{part}.parquet")
     return str(folder)

@@ -20,7 +20,7 @@ def test_a_generated_shop_loads_reports_and_exports(store, tmp_path):
     assert (report["table_row_counts"]["users"], report["table_row_counts"]["products"]) == (95, 32)
     assert [check["status"] for check in report["validations"]] == ["pass", "warn"]
     cohorts = [json.loads(line) for part in sorted(out.glob("query_result.json/part-*")) for line in part.open()]
-    assert [cohort["total_revenue"] for cohort in cohorts] == [cohort["cohort_revenue"] for cohort in report["cohort_insights"]]
+    assert [row["total_revenue"] for row in cohorts] == [row["cohort_revenue"] for row in report["cohort_insights"]]
 
 
 def test_deliveries_and_delete_requests_add_loads(store, awkward_dir, tmp_path):
@@ -31,6 +31,15 @@ def test_deliveries_and_delete_requests_add_loads(store, awkward_dir, tmp_path):
     assert [load.run_id for load in store.loads()] == ["a", "b", "c"]
 
 
+def test_any_ready_made_query_runs_on_a_store(shop_store, tmp_path, capsys):
+    assert main(["analyse", "orders_without_items", "--source", shop_store.folder, "--out", str(tmp_path)]) == 0
+    lines = {line for part in tmp_path.glob("orders_without_items.csv/part-*") for line in part.read_text().split()}
+    assert lines == {"order_id,user_id,total_amount", "O5,U5,20.00"}
+    with pytest.raises(SystemExit):
+        main(["analyse", "--help"])
+    assert "Stored orders without any line." in capsys.readouterr().out
+
+
 def test_absent_and_rejected_input_give_exit_code_one(store, tmp_path, capsys):
     assert main(["report", "--store", store.folder, "--out", str(tmp_path)]) == 1
     source = write_files(tmp_path / "in", users=CSV["users"].replace("false", "no"))

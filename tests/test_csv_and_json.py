@@ -53,7 +53,8 @@ def test_one_big_input_is_split_among_tasks_despite_quoted_line_breaks(spark, se
     path = tmp_path / "notes.csv"
     path.write_bytes("".join(lines).encode("utf-8-sig"))
 
-    with settings({"spark.sql.files.maxPartitionBytes": 3000, HOT_GROUP_ROWS.key: 100, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    many_tasks = {"spark.sql.files.maxPartitionBytes": 3000, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings({**many_tasks, HOT_GROUP_ROWS.key: 100}):
         assert rows(read_csv_input(spark, str(path), NOTES)) == [(*row, None) for row in values]
 
 
@@ -101,12 +102,14 @@ def test_the_default_discount_applies_only_to_an_absent_column(spark):
 
 
 def test_json_is_exact_with_sorted_keys_and_explicit_nulls(spark, tmp_path):
-    values = [(text, Decimal("9999999999999999.99"), None) for text in PIECES] + [("z", Decimal("-0.50"), date(1, 1, 1))]
+    values = [(text, Decimal("9999999999999999.99"), None) for text in PIECES]
+    values.append(("z", Decimal("-0.50"), date(1, 1, 1)))
     table = frame(spark, {"text": "string", "amount": "decimal(18,2)", "day": "date"}, values)
     write_json(spark.range(3), str(tmp_path), "out")
     path = write_json(table, str(tmp_path), "out")
 
-    objects = [json.loads(line, parse_float=Decimal) for part in part_files(path) for line in part.read_bytes().splitlines()]
+    lines = [line for part in part_files(path) for line in part.read_bytes().splitlines()]
+    objects = [json.loads(line, parse_float=Decimal) for line in lines]
     assert [list(entry.items()) for entry in objects] == [
         [("amount", amount), ("day", day and day.isoformat()), ("text", text)] for text, amount, day in values
     ]

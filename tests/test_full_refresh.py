@@ -67,11 +67,17 @@ def test_a_rejection_names_every_defect_and_leaves_the_previous_load_in_place(sp
 
 @pytest.mark.parametrize(
     ("table", "good", "bad"),
-    [("users", "u2@", "u1@"), ("products", "25.00", "abc"), ("products", "Scarf", 'Sc""arf'), ("payments", "Y1,O1", "Y1,O9")],
+    [
+        ("users", "u2@", "u1@"),
+        ("products", "25.00", "abc"),
+        ("products", "Scarf", 'Sc""arf'),
+        ("payments", "Y1,O1", "Y1,O9"),
+    ],
 )
 def test_one_defect_is_enough(spark, store, tmp_path, table, good, bad):
+    source = write_files(tmp_path / "in", **{table: CSV[table].replace(good, bad)})
     with pytest.raises(LoadRejected):
-        load_csv_folder(spark, write_files(tmp_path / "in", **{table: CSV[table].replace(good, bad)}), store.folder, "first")
+        load_csv_folder(spark, source, store.folder, "first")
     assert store.loads() == []
 
 

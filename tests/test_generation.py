@@ -17,7 +17,7 @@ from tillbook.sources.provenance import content_fingerprints
 @pytest.fixture(scope="module")
 def made(spark) -> dict[str, pd.DataFrame]:
     tables = Shop(spark, user_count=6000, product_count=1500).tables()
-    assert {name: dict(table.dtypes) for name, table in tables.items()} == {name: table.types() for name, table in TABLES.items()}
+    assert all(dict(tables[name].dtypes) == table.types() for name, table in TABLES.items())
     return {name: table.toArrow().to_pandas() for name, table in tables.items()}
 
 
@@ -116,7 +116,8 @@ def test_the_written_dataset_is_sized_like_the_data_folder(spark, data_root):
     assert queries.generate_products(spark, data_dir).count() == tables["products"].count()
 
     written = queries.generate_dataset(spark, data_dir)
-    assert rows(written, "order_id", "total_amount") == rows(queries.generate_orders(spark, data_dir), "order_id", "total_amount")
-    assert rows(written, "order_id", "paid_amount") == rows(queries.generate_payments(spark, data_dir), "order_id", "amount")
+    orders, payments = queries.generate_orders(spark, data_dir), queries.generate_payments(spark, data_dir)
+    assert rows(written, "order_id", "total_amount") == rows(orders, "order_id", "total_amount")
+    assert rows(written, "order_id", "paid_amount") == rows(payments, "order_id", "amount")
     lines = queries.generate_order_items(spark, data_dir).groupBy("order_id").count()
     assert rows(written, "order_id", "line_count") == rows(lines)

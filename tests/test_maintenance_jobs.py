@@ -39,7 +39,8 @@ def fail(*_):
 
 def test_the_quarantine_keeps_the_original_text_and_the_reason(dirty, store):
     load = screening.load_with_quarantine(dirty, store, "dirty")
-    assert rows(load.tables()["users"], "user_id", "segment", "loyalty_score") == [("U1", "vip", 100), ("U6", "vip", 100)]
+    users = load.tables()["users"]
+    assert rows(users, "user_id", "segment", "loyalty_score") == [("U1", "vip", 100), ("U6", "vip", 100)]
     kept = screening.quarantine(load).selectExpr("row_key", "outcome", "bad_columns", "fields.signup_date")
     assert rows(kept) == [
         ("O6", "orphan", "", None),
@@ -57,7 +58,8 @@ def test_a_stopped_merge_is_invisible_and_doubles_nothing(dirty, shop, store, mo
 
     merged = merge_delivery(store.current().tables(), dirty, store, "merge")
     assert merge_delivery(store.current().tables(), dirty, store, "merge") == merged
-    assert rows(merged.tables()["orders"], "order_id", "user_id", "total_amount")[3:] == [("O4", "U1", 12.5), ("O5", "U5", 20)]
+    orders = rows(merged.tables()["orders"], "order_id", "user_id", "total_amount")
+    assert orders[3:] == [("O4", "U1", 12.5), ("O5", "U5", 20)]
     assert rows(screening.quarantine(merged), "row_key", "outcome") == [
         ("O6", "orphan"),
         ("U1", "superseded"),
@@ -82,7 +84,8 @@ def test_a_refresh_goes_on_from_the_stage_that_failed(spark, dirty, store, tmp_p
         run("screening.candidates", "refresh.write_cohort_clv")
     assert (out / "report.md").exists() and not (out / "cohort_clv.csv").exists()
     run("screening.candidates", "refresh.write_report")
-    assert rows(read_cohort_clv(spark, str(out))) == [("2023-02", 1, 12.5, 12.5, 0.0, 1.0), ("2025-01", 1, 0, 0.0, None, 0.0)]
+    cohorts = read_cohort_clv(spark, str(out))
+    assert rows(cohorts) == [("2023-02", 1, 12.5, 12.5, 0.0, 1.0), ("2025-01", 1, 0, 0.0, None, 0.0)]
 
 
 def test_only_accepted_exports_have_rows_and_a_manifest(spark, awkward_dir, store):
@@ -95,7 +98,8 @@ def test_only_accepted_exports_have_rows_and_a_manifest(spark, awkward_dir, stor
 def test_a_product_can_go_once_its_lines_have_gone(spark, shop, store):
     store.publish("base", shop)
     targets = [("users", "U2"), ("orders", "O1"), ("products", "P3"), ("products", "P1")]
-    load = deletes.apply_delete_requests(frame(spark, {"target_table": "string", "target_key": "string"}, targets), store, "gone")
+    requests = frame(spark, {"target_table": "string", "target_key": "string"}, targets)
+    load = deletes.apply_delete_requests(requests, store, "gone")
     assert store.current() == load
     assert rows(load.tables()["products"], "product_id") == [("P1",), ("P2",), ("P4",)]
     assert rows(deletes.removed_rows(load).where("cause = 'requested'"), "row_key") == [("O1",), ("P3",), ("U2",)]
@@ -115,13 +119,15 @@ def test_rewriting_one_month_leaves_the_files_of_the_others(spark, shop, tmp_pat
     order_facts.publish_order_facts(shop, str(tmp_path))
     before = other_files()
     undated = "if(order_id = 'O4', NULL, order_date) AS order_date"
-    changed = {**shop, "orders": shop["orders"].where("order_id IN ('O1', 'O4')").selectExpr("* EXCEPT (order_date)", undated)}
+    orders = shop["orders"].where("order_id IN ('O1', 'O4')").selectExpr("* EXCEPT (order_date)", undated)
+    changed = {**shop, "orders": orders}
     for month in (date(2023, 6, 15), date(2023, 7, 1), None):
         order_facts.rewrite_month(changed, str(tmp_path), month)
 
     assert before and other_files() == before
     facts = order_facts.read_order_facts(spark, str(tmp_path))
-    assert rows(facts, "order_id", "order_month") == [("O1", "2023-06"), ("O3", "2024-06"), ("O4", None), ("O5", "2023-02")]
+    months = rows(facts, "order_id", "order_month")
+    assert months == [("O1", "2023-06"), ("O3", "2024-06"), ("O4", None), ("O5", "2023-02")]
 
 
 def test_cohort_totals_follow_moves_survive_a_stop_and_ignore_a_repeat(spark, shop, dirty, tmp_path, monkeypatch):
@@ -134,7 +140,12 @@ def test_cohort_totals_follow_moves_survive_a_stop_and_ignore_a_repeat(spark, sh
         totals.apply_delivery(2, dirty["users"], dirty["orders"])
 
     totals.apply_delivery(1, dirty["users"], dirty["orders"])
-    after = [("2023-01", 2, 0, -1, -380), ("2023-02", 2, 192.5, 1, 192.5), ("2023-03", 1, 20, 0, 0), ("2025-01", 1, 0, 1, 0)]
+    after = [
+        ("2023-01", 2, 0, -1, -380),
+        ("2023-02", 2, 192.5, 1, 192.5),
+        ("2023-03", 1, 20, 0, 0),
+        ("2025-01", 1, 0, 1, 0),
+    ]
     assert rows(totals.read()) == after
     totals.apply_delivery(2, dirty["users"], dirty["orders"])
     assert rows(totals.read()) == [(*row[:3], 0, 0) for row in after]

@@ -78,7 +78,10 @@ def test_recommendations_beat_the_best_sellers(spark, supplied):
         f"""
         WITH purchases AS ({PURCHASES}),
         past AS (FROM purchases WHERE past),
-        popular AS (SELECT product_id, count(*) AS n FROM past JOIN shop_products USING (product_id) WHERE is_active GROUP BY ALL),
+        popular AS (
+            SELECT product_id, count(*) AS n FROM past JOIN shop_products USING (product_id)
+            WHERE is_active GROUP BY ALL
+        ),
         offered AS (
             FROM (FROM (SELECT DISTINCT user_id FROM past), popular) ANTI JOIN past USING (user_id, product_id)
             QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY n DESC, product_id) <= 5
@@ -115,7 +118,8 @@ def test_the_demand_forecast_beats_the_mean_of_the_last_four_weeks(spark, data_r
     forecast = table(queries.category_demand_forecast(spark, data_dir)).sort_values(["category", "order_date"])
     assert list(forecast.actual_units[forecast.actual_units > 0]) == list(sales.units[sales.day >= 0])
     naive = forecast.category.map(sales[sales.day < 0].groupby("category").units.sum() / 28)
-    assert (forecast.predicted_units - forecast.actual_units).abs().sum() <= 0.85 * (naive - forecast.actual_units).abs().sum()
+    errors = [(units - forecast.actual_units).abs().sum() for units in (forecast.predicted_units, naive)]
+    assert errors[0] <= 0.85 * errors[1]
 
 
 @pytest.mark.parametrize(
@@ -132,7 +136,8 @@ def test_later_orders_do_not_change_a_forecast(spark, data_root, model, inputs,
     orders, forecast = tables.pop("orders"), partial(model, **tables, cutoff=CUTOFF)
     with ThreadPoolExecutor() as pool:
         with_future, without = pool.map(
-            lambda known: rows(forecast(orders=known).drop(observed)), [orders, orders.where(F.col("order_date") < CUTOFF)]
+            lambda known: rows(forecast(orders=known).drop(observed)),
+            [orders, orders.where(F.col("order_date") < CUTOFF)],
         )
     assert with_future == without
 
@@ -140,14 +145,16 @@ def test_later_orders_do_not_change_a_forecast(spark, data_root, model, inputs,
 def test_a_payment_does_not_give_its_own_outcome_away(spark, data_root):
     users, orders, payments = stored(spark, f"{data_root}/sf0.001", "users", "orders", "payments").values()
     past = F.col("payment_date") < CUTOFF
-    blanked = payments.withColumns({name: F.when(past, F.col(name)) for name in ("status", "amount", "transaction_reference")})
-    forecasts = [payment_failure_forecast(users, orders, known, CUTOFF).drop("unsuccessful") for known in (payments, blanked)]
-    assert rows(forecasts[0]) == rows(forecasts[1])
+    telling = ("status", "amount", "transaction_reference")
+    blanked = payments.withColumns({name: F.when(past, F.col(name)) for name in telling})
+    seeing, blind = (payment_failure_forecast(users, orders, known, CUTOFF) for known in (payments, blanked))
+    assert rows(seeing.drop("unsuccessful")) == rows(blind.drop("unsuccessful"))
 
 
 def test_planted_anomalies_rank_near_the_top_with_their_reason(spark, supplied):
     tables = stored(spark, supplied, "users", "orders", "payments")
-    ordinary = table(payment_anomaly_scores(**tables)).query("anomaly_score == 0 and amount > 0").payment_id.sort_values()
+    before = table(payment_anomaly_scores(**tables))
+    ordinary = sorted(before.query("anomaly_score == 0 and amount > 0").payment_id)
     inflated, late = ordinary[:2]
     planted = tables["payments"].selectExpr(
         "* EXCEPT (amount, payment_date)",
@@ -160,29 +167,34 @@ def test_planted_anomalies_rank_near_the_top_with_their_reason(spark, supplied):
     assert list(scores.reason[[inflated, late]]) == ["is over twice the order total", "is over 90 days after its order"]
 
 
-@pytest.mark.parametrize(
-    ("query", "prediction", "highest", "rows_sql"),
-    [
-        (queries.customer_value_forecast, "predicted_revenue", np.inf, f"FROM shop_users WHERE signup_date < '{CUTOFF}'"),
-        (
-            queries.churn_model,
-            "churn_probability",
-            1,
-            f"FROM shop_users SEMI JOIN (FROM shop_orders WHERE DATE '{CUTOFF}' - order_date BETWEEN 1 AND 180) USING (user_id)",
-        ),
-        (
-            queries.payment_failure_model,
-            "failure_probability",
-            1,
-            f"FROM shop_payments JOIN shop_orders USING (order_id) JOIN shop_users USING (user_id) WHERE payment_date >= '{CUTOFF}'",
-        ),
-        (queries.customer_clusters, "cluster_no", 5, "SELECT DISTINCT user_id FROM shop_orders WHERE order_date IS NOT NULL"),
-        (queries.category_demand_forecast, "predicted_units", np.inf, "FROM (SELECT DISTINCT category FROM shop_products), range(28)"),
-        (queries.payment_anomaly_scores, "anomaly_score", np.inf, "FROM shop_payments"),
-    ],
-    ids=["value", "churn", "failure", "clusters", "demand", "anomalies"],
-)
-def test_odd_and_empty_tables_lose_no_row_and_give_sane_numbers(spark, awkward_dir, empty_dir, query, prediction, highest, rows_sql):
+# Per query: its prediction column, the highest sane value, and SQL with as many rows as it must return.
+EXPECTED_ROWS = {
+    "customer_value_forecast": ("predicted_revenue", np.inf, f"FROM shop_users WHERE signup_date < '{CUTOFF}'"),
+    "churn_model": (
+        "churn_probability",
+        1,
+        f"""SELECT DISTINCT user_id FROM shop_users JOIN shop_orders USING (user_id)
+            WHERE DATE '{CUTOFF}' - order_date BETWEEN 1 AND 180""",
+    ),
+    "payment_failure_model": (
+        "failure_probability",
+        1,
+        f"""FROM shop_payments JOIN shop_orders USING (order_id) JOIN shop_users USING (user_id)
+            WHERE payment_date >= '{CUTOFF}'""",
+    ),
+    "customer_clusters": ("cluster_no", 5, "SELECT DISTINCT user_id FROM shop_orders WHERE order_date IS NOT NULL"),
+    "category_demand_forecast": (
+        "predicted_units",
+        np.inf,
+        "FROM (SELECT DISTINCT category FROM shop_products), range(28)",
+    ),
+    "payment_anomaly_scores": ("anomaly_score", np.inf, "FROM shop_payments"),
+}
+
+
+@pytest.mark.parametrize("name", EXPECTED_ROWS)
+def test_odd_and_empty_tables_lose_no_row_and_give_sane_numbers(spark, awkward_dir, empty_dir, name):
+    query, (prediction, highest, rows_sql) = getattr(queries, name), EXPECTED_ROWS[name]
     values = table(query(spark, awkward_dir))[prediction]
     assert len(values) == len(connect(awkward_dir).execute(rows_sql).fetchall())
     assert np.isfinite(values).all() and values.between(0, highest).all()

@@ -24,7 +24,8 @@ LINE = {"order_id": "string", "product_id": "string"}
 @pytest.mark.parametrize("hot_rows", [0, 40, 10_000])
 def test_running_figures_do_not_depend_on_which_groups_are_split(spark, settings, hot_rows):
     random = Random(1)
-    values = [(random.choice([None, "hot", f"g{random.randrange(20)}"]), step, random.choice([None, -3, step])) for step in range(400)]
+    keys = [random.choice([None, "hot", f"g{random.randrange(20)}"]) for _ in range(400)]
+    values = [(key, step, random.choice([None, -3, step])) for step, key in enumerate(keys)]
     value = F.col("value")
     measures = {"before": sum_before(value), "peak": max_before(value), "whole": group_sum(value)}
     with settings({**MANY_TASKS, HOT_GROUP_ROWS.key: hot_rows}):
@@ -49,7 +50,7 @@ def test_components_join_long_chains_stars_and_cycles(spark):
 def test_bundles_are_exact_across_ordinary_masked_and_tiled_baskets(spark, settings, monkeypatch):
     random = Random(4)
     orders = [[f"P{random.randrange(14)}" for _ in range(random.choice([1, 4, 6, 9, 30]))] for _ in range(40)]
-    counts = Counter(bundle for order in orders for size in (3, 4, 5) for bundle in combinations(sorted(set(order)), size))
+    counts = Counter(bundle for order in orders for n in (3, 4, 5) for bundle in combinations(sorted(set(order)), n))
     lines = frame(spark, LINE, [(str(number), product) for number, order in enumerate(orders) for product in order])
 
     monkeypatch.setattr(baskets, "MASK_BITS", 10)
@@ -88,15 +89,17 @@ def test_a_merge_table_is_the_same_before_and_after_compaction(spark, tmp_path):
     random, history, state = Random(5), defaultdict(list), {}
     record_numbers = iter(random.sample(range(100), 100))
     for batch_no in range(6):
-        batch = [(random.choice([None, *"abcd"]), random.choice([None, "x", "y"]), next(record_numbers), 1) for _ in range(3)]
+        keys = random.choices([None, *"abcd"], k=3)
+        batch = [(key, random.choice([None, "x", "y"]), next(record_numbers), 1) for key in keys]
+        columns = {"key": "string", "label": "string", "record_no": "bigint", "n": "bigint"}
         for _ in range(2):
-            table().merge(batch_no, frame(spark, {"key": "string", "label": "string", "record_no": "bigint", "n": "bigint"}, batch))
+            table().merge(batch_no, frame(spark, columns, batch))
 
         before = dict(state)
         for row in batch:
             history[row[0]].append(row)
             state[row[0]] = (*max(history[row[0]], key=lambda version: version[2])[:3], len(history[row[0]]))
         assert Counter(rows(table().read())) == Counter(state.values())
-        signed = {(*rows_[key], sign) for sign, rows_ in ((-1, before), (1, state)) for key, *_ in batch if key in rows_}
+        signed = {(*before[key], -1) for key in keys if key in before} | {(*state[key], 1) for key in keys}
         assert set(rows(table().changes(batch_no), "key", "label", "record_no", "n", "sign")) == signed
     assert sorted(path.name for path in (tmp_path / "snapshots").iterdir()) == ["batch_2", "batch_4"]

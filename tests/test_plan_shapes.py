@@ -42,7 +42,8 @@ def test_rankings_never_sort_a_whole_table(spark, awkward_dir, plan_of, query):
 
 
 def test_a_ranking_per_group_is_cut_before_the_shuffle(spark, plan_of):
-    plan = plan_of(top_k_per_group(spark.range(100).selectExpr("id", "id % 3 AS key", "id % 7 AS score"), ["key"], 5, "score", "id"))
+    scores = spark.range(100).selectExpr("id", "id % 3 AS key", "id % 7 AS score")
+    plan = plan_of(top_k_per_group(scores, ["key"], 5, "score", "id"))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
@@ -54,14 +55,17 @@ def test_a_lookup_between_aggregates_lets_spark_split_the_hot_key(spark, setting
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         "spark.sql.shuffle.partitions": 64,
     }
-    facts = spark.range(100_000, numPartitions=8).selectExpr("nullif(if(id % 3 = 0, 0, id), 1) AS key", "sha1(string(id)) AS text")
+    key = "nullif(if(id % 3 = 0, 0, id), 1) AS key"
+    facts = spark.range(100_000, numPartitions=8).selectExpr(key, "sha1(string(id)) AS text")
     with settings(spark_defaults_at_toy_size):
-        result = lookup(facts, facts.groupBy("key").count(), "key").groupBy("key").agg(F.max("text"), F.max("count").alias("n")).where("n > 1")
+        joined = lookup(facts, facts.groupBy("key").count(), "key")
+        result = joined.groupBy("key").agg(F.max("text"), F.max("count").alias("n")).where("n > 1")
         assert len(result.collect()) == 1
     assert "skew=true" in plan_of(result)
 
 
 def test_working_data_goes_to_the_shared_folder(spark, settings, tmp_path):
-    with settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}), settings({"spark.checkpoint.dir": tmp_path}):
+    may_change_core_settings = settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    with may_change_core_settings, settings({"spark.checkpoint.dir": tmp_path}):
         assert scratch.materialize(spark.range(3)).count() == 3
     assert list(tmp_path.rglob("*.parquet"))

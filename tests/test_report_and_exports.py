@@ -25,7 +25,14 @@ def test_the_report_is_one_document_and_replaces_the_previous_one(spark, shop_st
     report_on_store(spark, shop_store.folder, str(tmp_path), k=1)
 
     assert json.loads((tmp_path / "report.json").read_text(), object_pairs_hook=with_sorted_keys) == {
-        "table_row_counts": {"users": 5, "products": 4, "orders": 5, "order_items": 6, "payments": 6, "load_manifest": 1},
+        "table_row_counts": {
+            "users": 5,
+            "products": 4,
+            "orders": 5,
+            "order_items": 6,
+            "payments": 6,
+            "load_manifest": 1,
+        },
         "validations": [
             {"check": "Every order should have at least one order_item", "status": "fail", "details": 1},
             {"check": "Payments roughly match order totals", "status": "warn", "details": 3},

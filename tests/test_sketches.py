@@ -55,6 +55,7 @@ def test_quantiles_hold_far_beyond_the_size_of_a_summary(spark, shop):
 
 
 def test_a_key_just_at_the_threshold_is_found_among_unique_ones(spark):
-    key = "CASE WHEN id % 200 = 0 THEN 'spread' WHEN id > 198994 THEN 'clumped' WHEN id % 202 = 1 THEN 'warm' ELSE string(id) END"
+    key = """CASE WHEN id % 200 = 0 THEN 'spread' WHEN id > 198994 THEN 'clumped'
+                  WHEN id % 202 = 1 THEN 'warm' ELSE string(id) END"""
     orders = spark.range(200_000).selectExpr(f"{key} AS user_id")
     assert rows(hot_keys({"orders": orders}), "key_value", "rows_estimate") == [("clumped", 1000), ("spread", 1000)]

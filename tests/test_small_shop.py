@@ -73,7 +73,8 @@ def test_the_odd_cent_goes_to_the_largest_remainder(shop):
 def test_deleting_a_user_takes_their_orders_lines_and_payments(spark, shop):
     requests = frame(spark, REQUEST, [("users", "U1"), ("products", "P4")])
     kept = cascade_delete(shop, requests).kept
-    assert dict(rows(table_row_counts(kept))) == {"users": 4, "products": 4, "orders": 2, "order_items": 3, "payments": 2}
+    counts = dict(rows(table_row_counts(kept)))
+    assert counts == {"users": 4, "products": 4, "orders": 2, "order_items": 3, "payments": 2}
     assert rows(kept["payments"]) == rows(shop["payments"].where("order_id = 'O4'"))
     assert cascade_delete(kept, requests).account.isEmpty()
 

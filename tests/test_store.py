@@ -13,7 +13,8 @@ from tillbook.sources.store import NoLoad, Store
 def failing(table):
     """The table with a first column that raises in the middle of the job that writes it."""
     key = table.columns[0]
-    return table.repartition(2).withColumn(key, F.when(F.spark_partition_id() == 0, F.col(key)).otherwise(F.raise_error("cut off")))
+    in_first_task_only = F.when(F.spark_partition_id() == 0, F.col(key)).otherwise(F.raise_error("cut off"))
+    return table.repartition(2).withColumn(key, in_first_task_only)
 
 
 def test_a_failed_load_stays_invisible_and_resumes_without_repeating_work(spark, shop, store):

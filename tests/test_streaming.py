@@ -25,7 +25,11 @@ ANY_ORDER = {
     "stream_top_products": TopProducts,
     "stream_payment_mismatches": PaymentMismatches,
 }
-TIME_ORDER = {"stream_failure_rate": FailureRate, "stream_unpaid_orders": UnpaidOrders, "stream_order_bursts": OrderBursts}
+TIME_ORDER = {
+    "stream_failure_rate": FailureRate,
+    "stream_unpaid_orders": UnpaidOrders,
+    "stream_order_bursts": OrderBursts,
+}
 JOBS = ANY_ORDER | TIME_ORDER
 DAY = 24 * 60
 
@@ -36,7 +40,8 @@ def feed(job: StreamJob, inbox: Path, **records: list) -> None:
         folder = inbox / table.name
         folder.mkdir(parents=True, exist_ok=True)
         if table.name in records:
-            pq.write_table(arrow_table(table.delivery_types(), records[table.name]), folder / f"{len(list(folder.iterdir()))}.parquet")
+            next_file = folder / f"{len(list(folder.iterdir()))}.parquet"
+            pq.write_table(arrow_table(table.delivery_types(), records[table.name]), next_file)
     job.catch_up(str(inbox))
 
 

@@ -52,7 +52,7 @@ def line_prices_as_of(line_records: DataFrame, products: DataFrame, product_reco
     Lines and quotes are merged into one timeline per product and the latest quote is carried forward, so a
     product with many of both never pairs them up.
     """
-    lines = newest_versions(line_records, ORDER_ITEMS).select("order_item_id", "product_id", "unit_price", "received_at")
+    lines = newest_versions(line_records, ORDER_ITEMS).drop("record_no", "order_id", "quantity", "line_total")
     timeline = materialize(lines.unionByName(_quotes(products, product_records), allowMissingColumns=True))
 
     # Quotes have no line id, so they come before the lines of the same moment.

@@ -87,7 +87,8 @@ def net_product_revenue(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     totals = orders.select("order_id", to_cents("total_amount").alias("order_cents"))
 
     def split_totals(lines: DataFrame, add: AddMeasures) -> DataFrame:
-        weighed = add(lines.join(totals, "order_id"), ["order_item_id"], {"lines_total": group_sum(F.col("line_total"))})
+        known = lines.join(totals, "order_id")
+        weighed = add(known, ["order_item_id"], {"lines_total": group_sum(F.col("line_total"))})
         shares = weighed.select("*", _exact_share().alias("share")).select(*lines.columns, "order_cents", "share.*")
         measures = {"ahead": sum_before(F.lit(1)), "shared_cents": group_sum(F.col("floor_cents"))}
         return add(shares, [F.desc("remainder"), "order_item_id"], measures)

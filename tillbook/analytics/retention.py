@@ -18,8 +18,8 @@ def _cohort_sizes(users: DataFrame) -> DataFrame:
 
 def _customer_months(orders: DataFrame) -> DataFrame:
     """One row per customer and month with an order."""
-    dated = orders.where("order_date IS NOT NULL")
-    return dated.groupBy("user_id", month_start("order_date").alias("month")).agg(total("total_amount").alias("revenue"))
+    dated = orders.where("order_date IS NOT NULL").withColumn("month", month_start("order_date"))
+    return dated.groupBy("user_id", "month").agg(total("total_amount").alias("revenue"))
 
 
 def _months_since_signup(users: DataFrame, orders: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """The command line: one sub-command for each job that a scheduler would run."""
 
-import argparse
 import logging
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from importlib import import_module
+from inspect import getmembers, isfunction
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.generation.dataset import write_dataset
 from tillbook.generation.shop import Shop
@@ -20,6 +22,8 @@ from tillbook.sources.store import Store
 
 log = logging.getLogger("tillbook")
 
+_QUERY_PACKAGES = ("quality", "analytics", "graphs", "models", "sources", "plans", "streaming", "generation")
+
 _OPTIONS = {
     "--store": {"required": True, "help": "the store folder"},
     "--source": {"required": True, "help": "the folder that holds the input"},
@@ -33,58 +37,76 @@ _OPTIONS = {
 }
 
 
-def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
+def _generate(spark: SparkSession, args: Namespace) -> None:
     """Write the five CSV tables of an invented shop."""
     counts = write_dataset(Shop(spark, args.seed, args.users, args.products), args.out)
     log.info("generated %d rows in all", sum(counts.values()))
 
 
-def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Replace the content of a store with five CSV tables, if they pass every check."""
     load_csv_folder(spark, args.source, args.store, args.run_id).manifest().show(truncate=False, vertical=True)
 
 
-def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+def _report(spark: SparkSession, args: Namespace) -> None:
     """Write the store report as JSON and Markdown."""
     report_on_store(spark, args.store, args.out, args.top)
     log.info("wrote report.json and report.md to %s", args.out)
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a SQL file on a store and export the result as CSV and JSON."""
     export = exports.export_sql_file(spark, args.store, args.out, args.sql)
     log.info("wrote %s and %s", export.csv_path, export.json_path)
 
 
-def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Load the valid rows of a raw delivery, then write the report and the cohort export."""
     load = refresh(spark, datasets.delivered(spark, args.source), args.store, args.out, args.run_id)
     load.manifest().show(truncate=False, vertical=True)
 
 
-def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+def _merge(spark: SparkSession, args: Namespace) -> None:
     """Upsert a raw delivery into a store."""
     store = Store(spark, args.store)
     load = merge.merge_delivery(store.current().tables(), datasets.delivered(spark, args.source), store, args.run_id)
     merge.merge_summary(load).show()
 
 
-def _delete(spark: SparkSession, args: argparse.Namespace) -> None:
+def _delete(spark: SparkSession, args: Namespace) -> None:
     """Apply delete requests to a store."""
     requests = datasets.delete_requests(spark, args.source)
     load = deletes.apply_delete_requests(requests, Store(spark, args.store), args.run_id)
     deletes.removed_rows(load).groupBy("table_name", "cause").count().show()
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillbook", description="Load, check and analyse a shop's data on Spark.")
+def _analyse(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query on a store or a data folder, and export the result as CSV and JSON."""
+    export = exports.export_result(ready_made_queries()[args.name](spark, args.source), args.out, args.name)
+    log.info("wrote %s and %s", export.csv_path, export.json_path)
+
+
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of every package's `queries` module, by name."""
+    modules = [import_module(f"tillbook.{package}.queries") for package in _QUERY_PACKAGES]
+    return {
+        name: function
+        for module in modules
+        for name, function in getmembers(module, isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tillbook", description="Load, check and analyse a shop's data on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, job: Callable[[SparkSession, argparse.Namespace], None], *options: str) -> None:
+    def add(name: str, job: Callable[[SparkSession, Namespace], None], *options: str) -> ArgumentParser:
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
         command.set_defaults(job=job, run_id=f"{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}")
+        return command
 
     add("generate", _generate, "--out", "--seed", "--users", "--products")
     add("ingest", _ingest, "--source", "--store", "--run-id")
@@ -93,6 +115,12 @@ def _parser() -> argparse.ArgumentParser:
     add("refresh", _refresh, "--source", "--store", "--out", "--run-id")
     add("merge", _merge, "--source", "--store", "--run-id")
     add("delete", _delete, "--source", "--store", "--run-id")
+
+    queries = ready_made_queries()
+    analyse = add("analyse", _analyse, "--source", "--out")
+    analyse.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
+    analyse.formatter_class = RawDescriptionHelpFormatter
+    analyse.epilog = "\n".join(f"{name:28}{query.__doc__}" for name, query in queries.items())
     return parser
 
 

@@ -14,7 +14,8 @@ def _rows_in(spark: SparkSession, data_dir: str, name: str) -> int:
 
 
 def _shop_like(spark: SparkSession, data_dir: str) -> Shop:
-    return Shop(spark, user_count=_rows_in(spark, data_dir, "users"), product_count=_rows_in(spark, data_dir, "products"))
+    users, products = (_rows_in(spark, data_dir, name) for name in ("users", "products"))
+    return Shop(spark, user_count=users, product_count=products)
 
 
 def generate_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,7 @@ def generate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = tables["order_items"].groupBy("order_id").agg(
         F.count("*").alias("line_count"), F.sum("line_total").cast("decimal(18,2)").alias("lines_total")
     )
-    payments = tables["payments"].selectExpr("order_id", "payment_date", "status AS payment_status", "amount AS paid_amount")
+    payments = tables["payments"].withColumnsRenamed({"status": "payment_status", "amount": "paid_amount"})
     orders = tables["orders"].join(tables["users"], "user_id").join(lines, "order_id").join(payments, "order_id")
     return orders.select(
         "order_id",

@@ -14,9 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.draws import Draws
-from tillbook.functions.money import from_cents, to_cents
+from tillbook.functions.money import from_cents
 from tillbook.schema import CANCELLED, FAILED, PROCESSING, SUCCEEDED, VARIANT_SUFFIXES, Tables
-from tillbook.sources.scratch import materialize
 
 # Invented names.
 FIRST_NAMES = ("Anouk", "Bram", "Cleo", "Dario", "Esme", "Farid", "Greta", "Hiro", "Ines", "Joss")
@@ -51,8 +50,8 @@ def _key(prefix: str, number: str) -> Column:
 
 def _children(parents: DataFrame, count: Column, most: int) -> DataFrame:
     """The `no` of `count` children for each parent's `no`. A parent owns a block of `most` numbers."""
-    slots = parents.select("no", F.explode(F.slice(F.lit(list(range(1, most + 1))), 1, count.cast("int"))).alias("slot"))
-    return slots.selectExpr(f"(no - 1) * {most} + slot AS no")
+    slots = F.slice(F.lit(list(range(1, most + 1))), 1, count.cast("int"))
+    return parents.withColumn("slot", F.explode(slots)).selectExpr(f"(no - 1) * {most} + slot AS no")
 
 
 def _parent_no(most: int) -> str:
@@ -177,7 +176,8 @@ class Shop:
         """`(no, order_date, status, discount_cents, total_cents)` of every order."""
         draw = self._draws("no")
         discount = draw.integer("discount", 0, 45_00)
-        baskets = self._lines.groupBy(F.expr(f"{_parent_no(MAX_LINES)} AS no")).agg(F.expr("sum(cents * quantity) AS cents"))
+        order_no = F.expr(f"{_parent_no(MAX_LINES)} AS no")
+        baskets = self._lines.groupBy(order_no).agg(F.expr("sum(cents * quantity) AS cents"))
         return baskets.select(
             "no",
             draw.day("order date", date(2023, 6, 1), 450).alias("order_date"),

@@ -34,8 +34,9 @@ class BulkBaskets:
     def from_lines(cls, lines: DataFrame) -> "BulkBaskets":
         members = materialize(lines.distinct())
         sizes = members.groupBy("order_id").agg(F.count("*").alias("basket_size"))
-        widest = top_k(sizes, MASK_BITS, "basket_size", "order_id").selectExpr("order_id", "shiftleft(1L, rank_no - 1) AS bit")
-        baskets = materialize(sizes.join(F.broadcast(widest), "order_id", "left"))
+        widest = top_k(sizes, MASK_BITS, "basket_size", "order_id")
+        bits = F.broadcast(widest.selectExpr("order_id", "shiftleft(1L, rank_no - 1) AS bit"))
+        baskets = materialize(sizes.join(bits, "order_id", "left"))
         members = lookup(members, baskets, "order_id")
         masks = materialize(members.groupBy("product_id").agg(F.zeroifnull(F.bit_or("bit")).alias("mask")))
         return cls(lookup(members, masks, "product_id"), masks)

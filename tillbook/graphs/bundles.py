@@ -58,7 +58,7 @@ class _OrdinaryGrower:
     """Extends a bundle with the products that follow it in its own, short basket."""
 
     def __init__(self, baskets: Baskets):
-        start = baskets.ordinary.where("size(products) > 2").selectExpr("slice(products, 1, 0) AS bundle", "products AS rest")
+        start = baskets.ordinary.where("size(products) > 2").selectExpr("array() AS bundle", "products AS rest")
         self._occurrences = self._extended(self._extended(start))
 
     def grow(self, frequent: DataFrame) -> DataFrame:

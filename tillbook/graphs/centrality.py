@@ -18,7 +18,8 @@ def product_centrality(order_items: DataFrame, iterations: int = 20, damping: fl
     every two members, at the cost of one row per member.
     """
     baskets = Baskets.from_lines(order_items)
-    edges = materialize(pairs_in_array(baskets.ordinary, "products").groupBy("a", "b").agg(F.count("*").alias("weight")))
+    pairs = pairs_in_array(baskets.ordinary, "products")
+    edges = materialize(pairs.groupBy("a", "b").agg(F.count("*").alias("weight")))
     nodes = materialize(_nodes(edges, baskets.bulk).withColumn("node", F.monotonically_increasing_id()))
     hops = [pack_arcs(arcs) for arcs in _hops(edges, nodes, baskets.bulk)]
     return nodes.join(pagerank(nodes, hops, iterations, damping), "node").select("product_id", "neighbours", "score")
@@ -28,7 +29,8 @@ def _hops(edges: DataFrame, nodes: DataFrame, bulk: BulkBaskets | None) -> list[
     """The arcs of one iteration: a single hop, or two if it passes through hubs, which have negative numbers."""
     ends = nodes.selectExpr("product_id", "struct(node, neighbours, strength) AS end")
     numbered = lookup(lookup(edges, ends.toDF("a", "end_a"), "a"), ends.toDF("b", "end_b"), "b")
-    direct = numbered.selectExpr("stack(2, end_a, end_b.node, end_b, end_a.node) AS (start, target)", "weight").selectExpr(
+    both_ways = numbered.selectExpr("stack(2, end_a, end_b.node, end_b, end_a.node) AS (start, target)", "weight")
+    direct = both_ways.selectExpr(
         "start.node AS source", "target", "weight / start.strength AS share", "start.neighbours AS fan_out"
     )
     if bulk is None:

@@ -48,5 +48,5 @@ def _ancestors(products: DataFrame) -> DataFrame:
         .groupBy("product_id")
         .agg(F.sort_array(F.collect_list(F.struct("step", "ancestor_id"))).alias("found"))
     )
-    unbroken = "filter(found, (link, i) -> link.step = i).ancestor_id"
-    return products.join(chains, "product_id", "left").selectExpr("product_id", f"coalesce({unbroken}, array()) AS ancestors")
+    unbroken = F.expr("coalesce(filter(found, (link, i) -> link.step = i).ancestor_id, array())")
+    return products.join(chains, "product_id", "left").select("product_id", unbroken.alias("ancestors"))

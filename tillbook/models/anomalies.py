@@ -88,18 +88,22 @@ def _in_context(users: DataFrame, orders: DataFrame, payments: DataFrame) -> Dat
         F.expr(f"count_if(status = '{SUCCEEDED}') AS successes"),
         F.expr(f"sum(amount) FILTER (WHERE status = '{SUCCEEDED}') AS collected"),
     )
-    order_figures = order_figures.join(orders.select("order_id", "user_id", "order_date", "total_amount"), "order_id", "left")
+    order_columns = orders.select("order_id", "user_id", "order_date", "total_amount")
+    order_figures = order_figures.join(order_columns, "order_id", "left")
     rows = materialize(lookup(payments.drop("transaction_reference"), order_figures, "order_id"))
 
     figures = [F.expr("sum(n) AS n"), F.expr("sum(log_sum) AS log_sum")]
-    by_method = rows.groupBy("user_id", "payment_method").agg(F.expr("count(*) AS n"), F.expr(f"sum({_LOG_AMOUNT}) AS log_sum"))
+    single = rows.selectExpr("user_id", "payment_method", "1 AS n", f"{_LOG_AMOUNT} AS log_sum")
+    by_method = single.groupBy("user_id", "payment_method").agg(*figures)
     by_method = materialize(lookup(by_method, users.select("user_id", "segment"), "user_id", "left"))
     habits = by_method
     for name, keys in {"user": ["user_id"], "segment": ["segment"], "peer": ["segment", "payment_method"]}.items():
-        habits = lookup(habits, by_method.groupBy(*keys).agg(*figures).toDF(*keys, f"{name}_n", f"{name}_log_sum"), keys)
+        sums = by_method.groupBy(*keys).agg(*figures).toDF(*keys, f"{name}_n", f"{name}_log_sum")
+        habits = lookup(habits, sums, keys)
 
     others = f"(user_n - 1 + {_PRIOR_PAYMENTS})"
-    usual_log = f"(double(user_log_sum - {_LOG_AMOUNT}) + {_PRIOR_PAYMENTS} * double(segment_log_sum) / segment_n) / {others}"
+    segment_log = "double(segment_log_sum) / segment_n"
+    usual_log = f"(double(user_log_sum - {_LOG_AMOUNT}) + {_PRIOR_PAYMENTS} * {segment_log}) / {others}"
     return lookup(rows, habits, ["user_id", "payment_method"]).selectExpr(
         *rows.columns,
         "datediff(payment_date, order_date) AS delay",

@@ -22,16 +22,16 @@ def customer_clusters(orders: DataFrame, k: int = 5, seed: int = 42) -> DataFram
     """
     buyers = materialize(buyer_profiles(orders))
     point = _standardized(buyers)
-    cells = materialize(
-        buyers.groupBy(*(F.expr(f"floor({axis} * {_CELLS_PER_DEVIATION}) AS {name}_cell") for name, axis in point.items()))
-        .agg(F.count("*").alias("buyers"), *(F.expr(f"avg({axis}) AS {name}") for name, axis in point.items()))
-    )
+    cell = [F.expr(f"floor({axis} * {_CELLS_PER_DEVIATION}) AS {name}_cell") for name, axis in point.items()]
+    mean_point = [F.expr(f"avg({axis}) AS {name}") for name, axis in point.items()]
+    cells = materialize(buyers.groupBy(*cell).agg(F.count("*").alias("buyers"), *mean_point))
+
+    def squared_distance(centre: list[float]) -> str:
+        return " + ".join(f"pow({axis} - ({position!r}D), 2)" for axis, position in zip(point.values(), centre))
+
     centres = sorted(_best_centres(cells, k, seed))
-    distances = ", ".join(
-        " + ".join(f"pow({axis} - ({position!r}D), 2)" for axis, position in zip(point.values(), centre)) for centre in centres
-    )
-    nearest = f"int(array_position(array({distances}), array_min(array({distances}))))"
-    return buyers.withColumn("cluster_no", F.expr(nearest))
+    distances = f"array({', '.join(map(squared_distance, centres))})"
+    return buyers.withColumn("cluster_no", F.expr(f"int(array_position({distances}, array_min({distances})))"))
 
 
 def _standardized(buyers: DataFrame) -> dict[str, str]:

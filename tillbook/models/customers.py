@@ -72,7 +72,8 @@ def customer_value_forecast(users: DataFrame, orders: DataFrame, cutoff: date) -
         return _standing(users.where(F.col("signup_date") < day), orders, day)
 
     expected_orders = fit_count(signed_up_by(cutoff - timedelta(days=HORIZON_DAYS)), _features(), F.col("next_orders"))
-    usual_value = orders.where(F.col("order_date") < cutoff).selectExpr("double(avg(greatest(total_amount, 0)))").scalar()
+    past_orders = orders.where(F.col("order_date") < cutoff)
+    usual_value = past_orders.selectExpr("double(avg(greatest(total_amount, 0)))").scalar()
     order_value = (F.col("spent") + _PRIOR_ORDERS * F.zeroifnull(usual_value)) / (F.col("orders") + _PRIOR_ORDERS)
     return signed_up_by(cutoff).select(
         "user_id",

@@ -31,7 +31,7 @@ def category_demand_forecast(
         .groupBy("category", F.datediff("order_date", F.lit(cutoff)).alias("day"))
         .agg(F.sum("quantity").alias("units"))
     )
-    history = sales.where("day < 0").selectExpr("category", "floor(day / 7) AS week", "pmod(day, 7) AS weekday", "units")
+    history = sales.where("day < 0").selectExpr("*", "floor(day / 7) AS week", "pmod(day, 7) AS weekday")
     # Whole-numbered weights keep the sums exact, whatever the order in which they are taken.
     recent_units = f"units * rint(1000 * pow(2, week / {_HALF_LIFE_WEEKS}))"
 

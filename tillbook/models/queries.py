@@ -40,7 +40,8 @@ def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = Q
 
 def category_demand_forecast(spark: SparkSession, data_dir: str, cutoff: date = MONTH_CUTOFF) -> DataFrame:
     """Predicted and actual units per category on each of 28 days."""
-    return demand.category_demand_forecast(**stored(spark, data_dir, "products", "orders", "order_items"), cutoff=cutoff)
+    tables = stored(spark, data_dir, "products", "orders", "order_items")
+    return demand.category_demand_forecast(**tables, cutoff=cutoff)
 
 
 def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,9 @@ def product_recommendations(
     buyers = past.groupBy("user_id").agg(F.sum("times").alias("volume"))
     spark = products.sparkSession
     purchases, demand = in_parallel(spark, materialize, [lookup(past, buyers, "user_id"), _demand(past)])
-    offers, affinities = together(spark, lambda: materialize(_offers(products, demand)), lambda: _affinities(purchases, demand))
+    offers, affinities = together(
+        spark, lambda: materialize(_offers(products, demand)), lambda: _affinities(purchases, demand)
+    )
 
     # From here on an offer goes by its place. A single purchase may be an accident, so it counts half.
     neighbours = materialize(lookup(affinities, offers, "product_id").drop("product_id"))
@@ -96,7 +98,10 @@ def _affinities(purchases: DataFrame, demand: DataFrame) -> DataFrame:
     pairs = materialize(
         lookup(purchases, favourites, "user_id")
         .where("product_id != favourite")
-        .selectExpr("stack(2, favourite, product_id, times, product_id, favourite, 0L) AS (bought_id, product_id, by_fans)", "times")
+        .selectExpr(
+            "stack(2, favourite, product_id, times, product_id, favourite, 0L) AS (bought_id, product_id, by_fans)",
+            "times",
+        )
         .groupBy("bought_id", "product_id")
         .agg(F.sum("times").alias("observed"), F.sum("by_fans").alias("by_fans"))
     )

@@ -38,7 +38,9 @@ def indicators(examples: DataFrame, columns: Sequence[str], min_share: float = 0
     return [F.col(name) == value for name, value, _ in sorted(common.collect())]
 
 
-def _fit(examples: DataFrame, features: Sequence[Column], label: Column, family: str, without_examples: float) -> Column:
+def _fit(
+    examples: DataFrame, features: Sequence[Column], label: Column, family: str, without_examples: float
+) -> Column:
     """With too few examples, or with one outcome only, the prediction is their mean."""
     inputs = {f"x{index}": feature.cast("double") for index, feature in enumerate(features)}
     table = materialize(examples.withColumns({**inputs, "label": label.cast("double")}).selectExpr(*inputs, "label"))
@@ -52,8 +54,8 @@ def _fit(examples: DataFrame, features: Sequence[Column], label: Column, family:
     # A ridge worth one example keeps collinear and separating features solvable, and vanishes as data grows.
     estimator = GeneralizedLinearRegression(family=family, regParam=1 / rows, tol=1e-4)
     model = estimator.fit(VectorAssembler(inputCols=varying, outputCol="features").transform(table))
-    weights = (round(float(weight), _WEIGHT_PLACES) for weight in model.coefficients)
-    linear = sum((inputs[name] * weight for name, weight in zip(varying, weights)), round(model.intercept, _WEIGHT_PLACES))
+    intercept, *weights = (round(float(weight), _WEIGHT_PLACES) for weight in [model.intercept, *model.coefficients])
+    linear = sum((inputs[name] * weight for name, weight in zip(varying, weights)), intercept)
     if family == "binomial":
         return 1 / (1 + F.exp(-linear))
     # An exponential must not run away on a customer who lies far outside the examples.

@@ -22,7 +22,8 @@ def tiled_pairs(rows: DataFrame, group: str, member: Column) -> DataFrame:
     members whose pairs they can account for without listing them.
     """
     members = rows.select(group, member.alias("member"))
-    tile_counts = members.groupBy(group).agg(F.ceil(F.count("*") / PAIR_TILE_SIZE.get(rows.sparkSession)).alias("tiles"))
+    tile_size = PAIR_TILE_SIZE.get(rows.sparkSession)
+    tile_counts = members.groupBy(group).agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
     tiles = materialize(
         lookup(members, tile_counts, group)
         .groupBy(group, "tiles", F.expr("pmod(xxhash64(member), tiles) AS tile"))

@@ -17,10 +17,13 @@ from tillbook.sources.scratch import materialize
 # Any group beyond this many holds under 0.01% of the rows, so a plain window spreads those well enough.
 _MAX_HOT_GROUPS = 10_000
 
+Order = Sequence[Column | str]
+"""A sort order that leaves no ties within a group."""
+
 
 @dataclass(frozen=True)
 class Measure:
-    """An associative aggregate over a row's group.
+    """An associative aggregate over a row's group, up to the row at offset `last_row`.
 
     `combine` gives the final figure from the one within the row's range and the one across ranges.
     """
@@ -30,11 +33,15 @@ class Measure:
     combine: Callable[[Column, Column], Column]
     last_row: int = -1
 
-    def over(self, value: Column, keys: Sequence[str], order: Sequence[Column | str]) -> Column:
+    def over(self, value: Column, keys: Sequence[str], order: Order) -> Column:
         frame = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, self.last_row)
         return self.aggregate(value).over(frame)
 
 
+Measures = Mapping[str, Measure]
+AddMeasures = Callable[[DataFrame, Order, Measures], DataFrame]
+
+
 def sum_before(value: Column) -> Measure:
     """The sum of `value` over the earlier rows of the group; zero on its first row."""
     return Measure(value, F.sum, lambda within, across: F.zeroifnull(within) + F.zeroifnull(across))
@@ -50,40 +57,34 @@ def group_sum(value: Column) -> Measure:
     return Measure(value, F.sum, lambda within, across: F.coalesce(across, within), Window.unboundedFollowing)
 
 
-AddMeasures = Callable[[DataFrame, Sequence[Column | str], Mapping[str, Measure]], DataFrame]
-"""Adds measures to rows, given an order that is total within each group."""
+def running(rows: DataFrame, keys: Sequence[str], order: Order, measures: Measures) -> DataFrame:
+    """Add `measures` to rows that form many groups, a few of which may be huge."""
+    return per_group(rows, keys, lambda part, add: add(part, order, measures))
 
 
-def per_group(rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, AddMeasures], DataFrame]) -> DataFrame:
-    """Run `compute` on rows that form many groups, a few of which may be huge.
+def per_group(
+    rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, AddMeasures], DataFrame]
+) -> DataFrame:
+    """Like `running`, for a computation of several steps.
 
     The groups are counted first. `compute` then gets the ordinary groups with a way to add measures by plain
     windows, which share one shuffle, and separately the hot groups with a way to add them by ranges.
     """
 
-    def by_window(part: DataFrame, order: Sequence[Column | str], measures: Mapping[str, Measure]) -> DataFrame:
-        return part.withColumns({name: m.combine(m.over(m.value, keys, order), F.lit(None)) for name, m in measures.items()})
+    def by_window(part: DataFrame, order: Order, measures: Measures) -> DataFrame:
+        figures = {name: m.combine(m.over(m.value, keys, order), F.lit(None)) for name, m in measures.items()}
+        return part.withColumns(figures)
 
-    def by_range(part: DataFrame, order: Sequence[Column | str], measures: Mapping[str, Measure]) -> DataFrame:
+    def by_range(part: DataFrame, order: Order, measures: Measures) -> DataFrame:
         return running_by_range(part, keys, order, measures)
 
-    group = f"xxhash64({', '.join(keys)})"
-    sizes = rows.groupBy(F.expr(group).alias("hash")).count()
-    hot = sizes.where(F.col("count") > HOT_GROUP_ROWS.get(rows.sparkSession)).orderBy(F.desc("count")).take(_MAX_HOT_GROUPS)
-    if not hot:
+    is_hot = _hot_group_test(rows, keys)
+    if is_hot is None:
         return compute(rows, by_window)
-    is_hot = F.expr(f"{group} IN ({', '.join(str(row.hash) for row in hot)})")
     return compute(rows.where(~is_hot), by_window).unionByName(compute(rows.where(is_hot), by_range))
 
 
-def running(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], measures: Mapping[str, Measure]) -> DataFrame:
-    """`per_group` for a single set of measures."""
-    return per_group(rows, keys, lambda part, add: add(part, order, measures))
-
-
-def running_by_range(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], measures: Mapping[str, Measure]
-) -> DataFrame:
+def running_by_range(rows: DataFrame, keys: Sequence[str], order: Order, measures: Measures) -> DataFrame:
     """Add `measures` to rows that form a few huge groups, or a single one if `keys` is empty.
 
     The range of each row is written down before it is used, because range bounds come from a sample and
@@ -91,15 +92,20 @@ def running_by_range(
     """
     ranged = rows.repartitionByRange(*keys, *order)
     ranged = materialize(ranged.withColumns({"_range": F.spark_partition_id(), "_everything": F.lit(0)}))
-    groups = list(keys) or ["_everything"]
-    pieces = [*groups, "_range"]
-
-    subtotals = ranged.groupBy(*pieces).agg(*(m.aggregate(m.value).alias(name) for name, m in measures.items()))
-    across = subtotals.select(
-        *pieces, *(m.over(F.col(name), groups, ["_range"]).alias(f"_across_{name}") for name, m in measures.items())
-    )
-    within = ranged.withColumns({name: m.over(m.value, pieces, order) for name, m in measures.items()})
-    return lookup(within, across, pieces).select(
-        *rows.columns,
-        *(m.combine(F.col(name), F.col(f"_across_{name}")).alias(name) for name, m in measures.items()),
-    )
+    group = list(keys) or ["_everything"]
+    piece = [*group, "_range"]
+
+    subtotals = ranged.groupBy(*piece).agg(*(m.aggregate(m.value).alias(name) for name, m in measures.items()))
+    across = [m.over(F.col(name), group, ["_range"]).alias(f"_across_{name}") for name, m in measures.items()]
+    within = ranged.withColumns({name: m.over(m.value, piece, order) for name, m in measures.items()})
+    combined = [m.combine(F.col(name), F.col(f"_across_{name}")).alias(name) for name, m in measures.items()]
+    return lookup(within, subtotals.select(*piece, *across), piece).select(*rows.columns, *combined)
+
+
+def _hot_group_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds for the rows of oversized groups; None if there are none."""
+    group_hash = f"xxhash64({', '.join(keys)})"
+    sizes = rows.groupBy(F.expr(group_hash).alias("hash")).count()
+    oversized = sizes.where(F.col("count") > HOT_GROUP_ROWS.get(rows.sparkSession))
+    hashes = [str(row.hash) for row in oversized.orderBy(F.desc("count")).take(_MAX_HOT_GROUPS)]
+    return F.expr(f"{group_hash} IN ({', '.join(hashes)})") if hashes else None

@@ -34,7 +34,10 @@ class CohortTotals:
             newest({"cohort_month": "string"}, by="delivery_no") | summed({"revenue": AMOUNT}),
         )
         self._totals = MergeTable(
-            spark, f"{folder}/totals", {"cohort_month": "string"}, summed({"customers": "bigint", "cohort_revenue": AMOUNT})
+            spark,
+            f"{folder}/totals",
+            {"cohort_month": "string"},
+            summed({"customers": "bigint", "cohort_revenue": AMOUNT}),
         )
 
     def initialize(self, users: DataFrame, orders: DataFrame) -> None:
@@ -56,7 +59,8 @@ class CohortTotals:
         if unfinished := set(self._orders.batch_numbers()) - {*applied, delivery_no}:
             raise ValueError(f"delivery {min(unfinished)} was stopped halfway and has to be applied again first")
 
-        self._orders.merge(delivery_no, newest_versions(order_records, ORDERS).withColumn("delivery_no", F.lit(delivery_no)))
+        orders = newest_versions(order_records, ORDERS)
+        self._orders.merge(delivery_no, orders.withColumn("delivery_no", F.lit(delivery_no)))
         moved_revenue = self._orders.changes(delivery_no).selectExpr("user_id", "sign * total_amount AS revenue")
         self._update_totals(delivery_no, newest_versions(user_records, USERS), moved_revenue)
 
@@ -76,4 +80,5 @@ class CohortTotals:
         cohorts = users.select("user_id", cohort_month(), F.lit(number).alias("delivery_no"))
         self._customers.merge(number, cohorts.unionByName(revenue, allowMissingColumns=True))
         known = self._customers.changes(number).where("delivery_no IS NOT NULL")
-        self._totals.merge(number, known.selectExpr("cohort_month", "sign AS customers", "sign * revenue AS cohort_revenue"))
+        corrections = known.selectExpr("cohort_month", "sign AS customers", "sign * revenue AS cohort_revenue")
+        self._totals.merge(number, corrections)

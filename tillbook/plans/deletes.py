@@ -71,7 +71,8 @@ def restricted_delete(tables: Tables, requests: DataFrame) -> Deletion:
         .join(references, "product_id", "left")
         .selectExpr("product_id", "zeroifnull(lines) AS n_references", "lines IS NULL AS deletable")
     )
-    return Deletion({**tables, "products": products.join(account.where("deletable"), "product_id", "left_anti")}, account)
+    catalogue = products.join(account.where("deletable"), "product_id", "left_anti")
+    return Deletion({**tables, "products": catalogue}, account)
 
 
 def publish_deletion(deletion: Deletion, store: Store, run_id: str) -> Load:

@@ -7,7 +7,7 @@ from tillbook.functions.money import total
 from tillbook.operators.joins import lookup, union_all
 from tillbook.operators.records import convert
 from tillbook.quality.constraints import violations
-from tillbook.schema import TABLES, Tables
+from tillbook.schema import TABLES, Table, Tables
 from tillbook.session import in_parallel
 from tillbook.sources import shop_exports
 from tillbook.sources.scratch import materialize
@@ -27,8 +27,10 @@ def load_exports(lines: DataFrame, store: Store, run_id: str) -> Load:
     if finished := store.find(run_id):
         return finished
 
-    staged = in_parallel(store.spark, lambda table: materialize(shop_exports.table_records(lines, table)), TABLES.values())
-    records = dict(zip(TABLES, staged))
+    def parse(table: Table) -> DataFrame:
+        return materialize(shop_exports.table_records(lines, table))
+
+    records = dict(zip(TABLES, in_parallel(store.spark, parse, TABLES.values())))
     findings = _file_findings(lines).unionByName(_record_findings(records))
     precedence = F.array_position(F.lit(list(OUTCOMES)), F.col("outcome"))
     first_outcome = F.element_at(F.lit(list(OUTCOMES)), F.min(precedence).cast("int"))

@@ -67,4 +67,6 @@ def _is_valid(tables: Tables) -> bool:
     incomplete = union_all(
         rows.where(" OR ".join(f"{column} IS NULL" for column in rows.columns)).select() for rows in tables.values()
     )
-    return incomplete.isEmpty() and constraints.repeated_identifiers(tables).union(constraints.orphans(tables)).isEmpty()
+    if not incomplete.isEmpty():
+        return False
+    return constraints.repeated_identifiers(tables).unionByName(constraints.orphans(tables)).isEmpty()

@@ -64,9 +64,10 @@ def merge_delivery(tables: Tables, delivery: Tables, store: Store, run_id: str)
             claimed = lookup(rows, contested, field.name, "left")
             rows = screening.refuse(claimed, "owners IS NOT NULL", f"{field.name}_taken").drop("owners")
         inserted = screening.rows_with_outcome(verdicts, [INSERTED])
-        parents = {field.parent: tables[field.parent].unionByName(inserted[field.parent]) for field in table.foreign_keys}
-        effect = f"decode(changed_columns, NULL, '{INSERTED}', '', '{UNCHANGED}', '{UPDATED}')"
-        return screening.refuse_orphans(rows, table, parents).withColumn("outcome", F.expr(f"coalesce(outcome, {effect})"))
+        parent_names = [field.parent for field in table.foreign_keys]
+        parents = {name: tables[name].unionByName(inserted[name]) for name in parent_names}
+        effect = F.expr(f"decode(changed_columns, NULL, '{INSERTED}', '', '{UNCHANGED}', '{UPDATED}')")
+        return screening.refuse_orphans(rows, table, parents).withColumn("outcome", F.coalesce("outcome", effect))
 
     verdicts = screening.judge_parents_first(store.spark, judge)
     merged = {
@@ -90,7 +91,9 @@ def merge_summary(load: Load) -> DataFrame:
     )
     after = union_all(
         rows.select(
-            F.lit(name).alias("table_name"), F.count("*").alias("rows_after"), total(CONTROL_COLUMNS[name]).alias("sum_after")
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("rows_after"),
+            total(CONTROL_COLUMNS[name]).alias("sum_after"),
         )
         for name, rows in load.tables().items()
     )

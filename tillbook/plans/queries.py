@@ -49,7 +49,8 @@ def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the shops' CSV exports, and say what became of each."""
-    return export_loads.export_summary(export_loads.load_exports(csv_lines(spark, data_dir), _new_store(spark), "exports"))
+    load = export_loads.load_exports(csv_lines(spark, data_dir), _new_store(spark), "exports")
+    return export_loads.export_summary(load)
 
 
 def refresh_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +89,8 @@ def consistent_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a tenth of the customers with their related rows as a store, and list its rows."""
     load = _new_store(spark).publish("sample", sample.consistent_sample(stored(spark, data_dir)))
     return union_all(
-        rows.selectExpr(f"'{name}' AS table_name", f"{TABLES[name].key} AS row_key") for name, rows in load.tables().items()
+        rows.selectExpr(f"'{name}' AS table_name", f"{TABLES[name].key} AS row_key")
+        for name, rows in load.tables().items()
     )
 
 

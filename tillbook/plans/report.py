@@ -32,9 +32,11 @@ _TITLES = {
     "cohort_insights": "Signup cohorts",
 }
 
+_CHECK_NAME = f"if(e.check = '{ITEMS_CHECK}', 'orders_without_items', 'payment_mismatches')"
+
 # How an entry `e` of each list fills the columns (item, detail, n, amount) of the flat report.
 _FLAT_ENTRIES = {
-    "validations": (f"if(e.check = '{ITEMS_CHECK}', 'orders_without_items', 'payment_mismatches')", "e.status", "e.details", "NULL"),
+    "validations": (_CHECK_NAME, "e.status", "e.details", "NULL"),
     "top_products": ("e.product_id", "e.name", "NULL", "e.revenue"),
     "high_value_customers": ("e.user_id", "e.segment", "NULL", "e.revenue"),
     "anomalies": ("e.order_id", "e.payment_status", "NULL", "e.amount"),

@@ -6,7 +6,8 @@ verdicts AS (
     SELECT export_id, CASE
         WHEN export_id NOT IN (SELECT export_id FROM csv_headers GROUP BY ALL HAVING count(*) = 5) THEN 'missing_file'
         WHEN export_id IN (SELECT export_id FROM csv_split WHERE line_no >= 0 AND fields IS NULL) THEN 'broken_quoting'
-        WHEN export_id IN (SELECT export_id FROM csv_headers WHERE NOT list_has_all(header || ['discount_amount'], names))
+        WHEN export_id IN (SELECT export_id FROM csv_headers
+                           WHERE NOT list_has_all(header || ['discount_amount'], names))
             THEN 'missing_column'
         WHEN export_id IN (SELECT export_id FROM cells WHERE value IS NULL OR NOT CASE
             WHEN ends_with(column_name, '_date')
@@ -24,6 +25,6 @@ verdicts AS (
     FROM (SELECT DISTINCT export_id FROM csv_lines)
 )
 SELECT v.export_id, outcome, count(*) FILTER (is_key) AS rows_loaded,
-       coalesce(sum(try_cast(value AS DECIMAL(18, 2))) FILTER (column_name = 'total_amount'), 0)::DECIMAL(28, 2) AS revenue
+       sum(if(column_name = 'total_amount', try_cast(value AS DECIMAL(18, 2)), 0))::DECIMAL(28, 2) AS revenue
 FROM verdicts v LEFT JOIN cells ON cells.export_id = v.export_id AND outcome = 'accepted'
 GROUP BY ALL

@@ -126,8 +126,8 @@ class MergeTable:
 
 def newest(columns: Columns, by: str = "record_no") -> dict[str, tuple[str, str]]:
     """`MergeTable` values that are taken from the row with the highest `by`. A null `by` loses to any other."""
-    winner = f"struct({by})"
-    return {name: (kind, f"max_by({name}, {winner})") for name, kind in columns.items()} | {by: ("bigint", f"max({by})")}
+    values = {name: (kind, f"max_by({name}, struct({by}))") for name, kind in columns.items()}
+    return values | {by: ("bigint", f"max({by})")}
 
 
 def summed(columns: Columns) -> dict[str, tuple[str, str]]:

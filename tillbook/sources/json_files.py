@@ -16,7 +16,8 @@ def _with_sorted_keys(value: Column, data_type: DataType) -> Column:
         return F.transform(value, lambda element: _with_sorted_keys(element, data_type.elementType))
     if isinstance(data_type, MapType):
         keys = F.sort_array(F.map_keys(value))
-        return F.map_from_arrays(keys, F.transform(keys, lambda key: _with_sorted_keys(value[key], data_type.valueType)))
+        values = F.transform(keys, lambda key: _with_sorted_keys(value[key], data_type.valueType))
+        return F.map_from_arrays(keys, values)
     return value
 
 

@@ -59,7 +59,7 @@ def table_records(lines: DataFrame, table: Table) -> DataFrame:
 def scan_fields(lines: DataFrame) -> DataFrame:
     """One row per readable record and business column. An empty or absent field is null."""
     records = _bound_records(lines).where("fields IS NOT NULL").withColumn("declared", _declared_columns())
-    cells = records.selectExpr(*FILE, "line_no", "fields", "inline(arrays_zip(declared, positions)) AS (name, position)")
+    cells = records.selectExpr("*", "inline(arrays_zip(declared, positions)) AS (name, position)")
     return cells.selectExpr(*FILE, "line_no", "name AS column_name", "nullif(get(fields, position), '') AS field_value")
 
 

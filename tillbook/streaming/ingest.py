@@ -22,7 +22,8 @@ def append_new_records(log: BatchLog, batch_no: int, records: DataFrame) -> None
     distinct = without_copies(records)
     if batch_no:
         oldest = records.agg(F.min("received_at")).scalar()
-        distinct = distinct.join(log.read(before=batch_no).where(F.col("received_at") >= oldest), "record_no", "left_anti")
+        recent = log.read(before=batch_no).where(F.col("received_at") >= oldest)
+        distinct = distinct.join(recent, "record_no", "left_anti")
     log.append(batch_no, distinct)
 
 

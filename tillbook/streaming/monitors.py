@@ -48,7 +48,7 @@ class FailureRate(StreamJob):
         block = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
         return (
             well_formed(feeds["payments"].withColumn("block", block), PAYMENTS)
-            .select("record_no", "received_at", "block", "payment_method", (F.col("status") != SUCCEEDED).alias("failed"))
+            .selectExpr("record_no", "received_at", "block", "payment_method", f"status != '{SUCCEEDED}' AS failed")
             .withWatermark("received_at", self._disorder)
             .dropDuplicates(["record_no", "received_at", "block"])
             .dropDuplicates(["record_no", "received_at"])
@@ -120,8 +120,9 @@ class UnpaidOrders(StreamJob):
         opened_at = F.col("opened_at")
         falls_due = (opened_at >= shifted(tick.before, -self._term)) & (opened_at < shifted(tick.now, -self._term))
         suspects = self._orders.unmerged(batch_no + 1).where(falls_due).select("order_id")
-        due = self._orders.rows_for(suspects, batch_no + 1).where(falls_due).withColumn("due_at", shifted(opened_at, self._term))
-        self.alerts.append(batch_no, due.where("paid_at IS NULL OR paid_at > due_at").selectExpr("*", "opening.*"))
+        due = self._orders.rows_for(suspects, batch_no + 1).where(falls_due)
+        unpaid = due.withColumn("due_at", shifted(opened_at, self._term)).where("paid_at IS NULL OR paid_at > due_at")
+        self.alerts.append(batch_no, unpaid.selectExpr("*", "opening.*"))
 
     def result(self) -> DataFrame:
         """The alerts raised so far."""
@@ -171,12 +172,20 @@ class OrderBursts(StreamJob):
 
     def _join_pieces(self, pieces: DataFrame) -> DataFrame:
         """Merge a customer's stretches of time that lie within the gap of each other."""
-        extent = [F.expr(figure) for figure in ("min(first_at) AS first_at", "max(last_at) AS last_at", "sum(record_count) AS record_count")]
+        extent = [
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            F.sum("record_count").alias("record_count"),
+        ]
         slots = pieces.groupBy("user_id", self._slot("last_at").alias("slot")).agg(*extent)
         in_time = Window.partitionBy("user_id").orderBy("slot")
         follows_pause = F.col("first_at") > shifted(F.lag("last_at").over(in_time), self._gap)
-        numbered = slots.withColumn("follows_pause", follows_pause).withColumn("span_no", F.count_if("follows_pause").over(in_time))
-        return numbered.groupBy("user_id", "span_no").agg(*extent)
+        return (
+            slots.withColumn("follows_pause", follows_pause)
+            .withColumn("span_no", F.count_if("follows_pause").over(in_time))
+            .groupBy("user_id", "span_no")
+            .agg(*extent)
+        )
 
     def _bursts(self, spans: DataFrame) -> DataFrame:
         """The spans that have at least two distinct orders, with that count."""

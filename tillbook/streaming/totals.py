@@ -94,13 +94,15 @@ class TopProducts(StreamJob):
         leaders = top_k_per_group(sales, ["received_day"], self._k, "revenue", "product_id").selectExpr(
             "received_day", "struct(rank_no, product_id, revenue) AS leader"
         )
-        rankings = union_all([leaders, days], pad=True).groupBy("received_day").agg(F.collect_list("leader").alias("leaders"))
+        by_day = union_all([leaders, days], pad=True).groupBy("received_day")
+        rankings = by_day.agg(F.collect_list("leader").alias("leaders"))
         self._ranking.merge(batch_no, rankings.withColumn("batch_no", F.lit(batch_no)))
 
     def result(self) -> DataFrame:
         """The ranking of every day, with the names of the products that the catalogue knows."""
         leaders = self._ranking.read().selectExpr("received_day", "inline(leaders)")
-        return leaders.join(self._names, "product_id", "left").select("received_day", "rank_no", "product_id", "name", "revenue")
+        named = leaders.join(self._names, "product_id", "left")
+        return named.select("received_day", "rank_no", "product_id", "name", "revenue")
 
 
 class PaymentMismatches(StreamJob):
@@ -114,9 +116,8 @@ class PaymentMismatches(StreamJob):
         self._payments = MergeTable(
             spark, f"{folder}/payments", PAYMENTS.types("payment_id"), newest(PAYMENTS.types("order_id", "amount"))
         )
-        self._balances = MergeTable(
-            spark, f"{folder}/balances", order, newest(order_total) | summed({"payments": "bigint", "paid_amount": AMOUNT})
-        )
+        balance = newest(order_total) | summed({"payments": "bigint", "paid_amount": AMOUNT})
+        self._balances = MergeTable(spark, f"{folder}/balances", order, balance)
         issue = {"issue": "string", **order_total, "paid_amount": AMOUNT, "difference": AMOUNT}
         self._issues = MergeTable(spark, f"{folder}/issues", order, newest(issue, by="version"))
 
@@ -128,7 +129,8 @@ class PaymentMismatches(StreamJob):
     def apply_batch(self, batch: DataFrame, batch_no: int) -> None:
         self._payments.merge(batch_no, batch.where("payment_id IS NOT NULL"))
         ordered = batch.where("payment_id IS NULL").selectExpr("*", "0 AS payments", "0 AS paid_amount")
-        paid = self._payments.changes(batch_no).selectExpr("order_id", "sign AS payments", "sign * amount AS paid_amount")
+        changes = self._payments.changes(batch_no)
+        paid = changes.selectExpr("order_id", "sign AS payments", "sign * amount AS paid_amount")
         self._balances.merge(batch_no, union_all([ordered, paid], pad=True))
 
         # An order's earlier issue is withdrawn by a row without one, which a current issue outranks in turn.
