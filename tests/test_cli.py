@@ -1,9 +1,12 @@
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
+from tests.frames import arrow_table, record
 from tests.small_shop import CSV, write_files
 from tillbook.cli import main
+from tillbook.schema import ORDERS
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -40,6 +43,20 @@ def test_any_ready_made_query_runs_on_a_store(shop_store, tmp_path, capsys):
     assert "Stored orders without any line." in capsys.readouterr().out
 
 
+def test_a_stream_starts_from_the_store_and_resumes(shop_store, tmp_path, capsys):
+    command = ["stream", "order-upsert", "--source", str(tmp_path), "--out", str(tmp_path / "out")]
+    assert main(command) == 1
+
+    (tmp_path / "orders").mkdir()
+    for number in (1, 2):
+        arrival = record(number, f"N{number},U1,2025-01-01,completed,standard,0,10,USD")
+        pq.write_table(arrow_table(ORDERS.delivery_types(), [arrival]), tmp_path / f"orders/{number}.parquet")
+        capsys.readouterr()
+        assert main([*command, "--store", shop_store.folder]) == 0
+    shown = capsys.readouterr().out
+    assert [shown.count(key) for key in ("O5", "N1", "N2")] == [1, 1, 1]
+
+
 def test_absent_and_rejected_input_give_exit_code_one(store, tmp_path, capsys):
     assert main(["report", "--store", store.folder, "--out", str(tmp_path)]) == 1
     source = write_files(tmp_path / "in", users=CSV["users"].replace("false", "no"))

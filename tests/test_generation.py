@@ -81,8 +81,9 @@ def test_orders_follow_from_their_lines(made):
     assert_shares(per_user[users.segment != "vip"], range(6))
 
 
-def test_a_discount_never_makes_a_total_negative(spark):
-    shop = Shop(spark, user_count=50_000, product_count=50_000)
+def test_a_discount_never_makes_a_total_negative(spark, monkeypatch):
+    monkeypatch.setattr("tillbook.generation.shop.BASE_PRICE_CENTS", (1_00, 2_00))
+    shop = Shop(spark)
     lines = shop.order_items().groupBy("order_id").sum("line_total").toDF("order_id", "lines_total")
     over_discounted = shop.orders().join(lines, "order_id").where("discount_amount > lines_total")
     assert set(rows(over_discounted, "total_amount")) == {(0,)}

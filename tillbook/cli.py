@@ -18,12 +18,27 @@ from tillbook.plans.report import report_on_store
 from tillbook.session import build_session
 from tillbook.sources import datasets
 from tillbook.sources.csv_files import UnreadableCsv
-from tillbook.sources.store import Store
+from tillbook.sources.store import NoLoad, Store
+from tillbook.streaming.ingest import OrderUpsert, PaymentIngest
+from tillbook.streaming.monitors import FailureRate, OrderBursts, UnpaidOrders
+from tillbook.streaming.totals import DailyRevenue, PaymentMismatches, TopProducts
 
 log = logging.getLogger("tillbook")
 
 _QUERY_PACKAGES = ("quality", "analytics", "graphs", "models", "sources", "plans", "streaming", "generation")
 
+# Each streaming job with the stored tables that it looks things up in.
+_STREAM_JOBS = {
+    "payment-ingest": (PaymentIngest, []),
+    "order-upsert": (OrderUpsert, []),
+    "daily-revenue": (DailyRevenue, ["users"]),
+    "top-products": (TopProducts, ["products"]),
+    "payment-mismatches": (PaymentMismatches, []),
+    "failure-rate": (FailureRate, []),
+    "unpaid-orders": (UnpaidOrders, []),
+    "order-bursts": (OrderBursts, []),
+}
+
 _OPTIONS = {
     "--store": {"required": True, "help": "the store folder"},
     "--source": {"required": True, "help": "the folder that holds the input"},
@@ -80,6 +95,19 @@ def _delete(spark: SparkSession, args: Namespace) -> None:
     deletes.removed_rows(load).groupBy("table_name", "cause").count().show()
 
 
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Let a streaming job catch up with an inbox of delivered records. Run it again whenever more have arrived."""
+    job_class, lookups = _STREAM_JOBS[args.name]
+    if (lookups or job_class is OrderUpsert) and not args.store:
+        raise NoLoad(f"{args.name} needs a --store")
+    tables = datasets.stored(spark, args.store) if args.store else {}
+    job = job_class(spark, f"{args.out}/{args.name}", *(tables[name] for name in lookups))
+    if job_class is OrderUpsert:
+        job.initialize(tables["orders"])
+    job.catch_up(args.source)
+    job.result().show()
+
+
 def _analyse(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a store or a data folder, and export the result as CSV and JSON."""
     export = exports.export_result(ready_made_queries()[args.name](spark, args.source), args.out, args.name)
@@ -116,6 +144,10 @@ def _parser() -> ArgumentParser:
     add("merge", _merge, "--source", "--store", "--run-id")
     add("delete", _delete, "--source", "--store", "--run-id")
 
+    stream = add("stream", _stream, "--source", "--out")
+    stream.add_argument("name", choices=_STREAM_JOBS)
+    stream.add_argument("--store", help="the store to look users and products up in, or to take the first orders from")
+
     queries = ready_made_queries()
     analyse = add("analyse", _analyse, "--source", "--out")
     analyse.add_argument("name", choices=queries, metavar="name", help="one of the queries below")

@@ -36,8 +36,26 @@ SHIPPING_METHODS = ("standard", "express", "priority")
 PAYMENT_METHODS = ("card", "ach", "paypal", "wallet")
 PAYMENT_STATUSES = (SUCCEEDED, FAILED, "refunded")
 CURRENCY = "USD"
+
+# The inclusive ranges of generated values, and the chances of generated events. Days follow a first date.
+SIGNUP_DAYS = (date(2023, 1, 1), 640)
+LOYALTY_SCORES = (100, 980)
+ACTIVE_USER_CHANCE = 0.9
+BASE_PRICE_CENTS = (25_00, 480_00)
+BASE_STOCK = (20, 500)
+ACTIVE_BASE_CHANCE = 0.95
+VARIANT_PRICE_FACTORS = (0.8, 1.25)
+MIN_VARIANT_CENTS = 12_00
+VARIANT_STOCK = (15, 420)
 MAX_ORDERS, MAX_VIP_ORDERS = 5, 7
+ORDER_DAYS = (date(2023, 6, 1), 450)
+DISCOUNT_CENTS = (0, 45_00)
 MAX_LINES = 4
+QUANTITIES = (1, 3)
+OUTRIGHT_SUCCESS_CHANCE = 0.92
+UNSUCCESSFUL_SHARES = (0.1, 0.9)
+MAX_PAYMENT_DELAY_DAYS = 5
+TRANSACTION_NUMBERS = (100_000, 999_999)
 
 _BASE_NAMES = [name for names in BASE_PRODUCTS.values() for name in names]
 _BASE_CATEGORIES = [category for category, names in BASE_PRODUCTS.items() for _ in names]
@@ -78,10 +96,10 @@ class Shop:
             last.alias("last_name"),
             F.lower(F.format_string("%s.%s%d@example.com", first, last, "no")).alias("email"),
             draw.choice("country", COUNTRIES).alias("country"),
-            draw.day("signup", date(2023, 1, 1), 640).alias("signup_date"),
+            draw.day("signup", *SIGNUP_DAYS).alias("signup_date"),
             self._segment().alias("segment"),
-            draw.chance("user is active", 0.9).alias("is_active"),
-            draw.integer("loyalty", 100, 980).alias("loyalty_score"),
+            draw.chance("user is active", ACTIVE_USER_CHANCE).alias("is_active"),
+            draw.integer("loyalty", *LOYALTY_SCORES).alias("loyalty_score"),
         )
 
     def products(self) -> DataFrame:
@@ -89,7 +107,7 @@ class Shop:
         draw, is_base = self._draws("no"), F.col("no") <= len(_BASE_NAMES)
         base_index = F.expr("int(base_no - 1)")
         suffixes = F.transform("variants", lambda number: self._draws(number).choice("suffix", VARIANT_SUFFIXES))
-        stock = F.when(is_base, draw.integer("stock", 20, 500)).otherwise(draw.integer("stock", 15, 420))
+        stock = F.when(is_base, draw.integer("stock", *BASE_STOCK)).otherwise(draw.integer("stock", *VARIANT_STOCK))
         return self._catalogue.select(
             _key("PRD", "no").alias("product_id"),
             F.concat_ws(" ", F.get(F.lit(_BASE_NAMES), base_index), suffixes).alias("name"),
@@ -97,7 +115,7 @@ class Shop:
             from_cents("cents").alias("price"),
             F.lit(CURRENCY).alias("currency"),
             stock.alias("inventory_count"),
-            (~is_base | draw.chance("product is active", 0.95)).alias("is_active"),
+            (~is_base | draw.chance("product is active", ACTIVE_BASE_CHANCE)).alias("is_active"),
         )
 
     def order_items(self) -> DataFrame:
@@ -127,17 +145,17 @@ class Shop:
     def payments(self) -> DataFrame:
         """One payment per order. One that does not succeed covers only part of the total."""
         draw = self._draws("no")
-        outright = (F.col("status") != CANCELLED) & draw.chance("paid outright", 0.92)
+        outright = (F.col("status") != CANCELLED) & draw.chance("paid outright", OUTRIGHT_SUCCESS_CHANCE)
         outcome = F.when(outright, SUCCEEDED).otherwise(draw.choice("payment status", PAYMENT_STATUSES))
-        share = F.when(outcome == SUCCEEDED, 1.0).otherwise(draw.fraction("paid share", 0.1, 0.9))
+        share = F.when(outcome == SUCCEEDED, 1.0).otherwise(draw.fraction("paid share", *UNSUCCESSFUL_SHARES))
         return self._orders.select(
             _key("PAY", "no").alias("payment_id"),
             _key("ORD", "no").alias("order_id"),
-            draw.day("payment delay", F.col("order_date"), 5).alias("payment_date"),
+            draw.day("payment delay", F.col("order_date"), MAX_PAYMENT_DELAY_DAYS).alias("payment_date"),
             from_cents(F.rint(F.col("total_cents") * share).cast("bigint")).alias("amount"),
             outcome.alias("status"),
             draw.choice("method", PAYMENT_METHODS).alias("payment_method"),
-            F.concat(F.lit("TXN"), draw.integer("transaction", 100_000, 999_999)).alias("transaction_reference"),
+            F.concat(F.lit("TXN"), draw.integer("transaction", *TRANSACTION_NUMBERS)).alias("transaction_reference"),
         )
 
     def tables(self) -> Tables:
@@ -166,21 +184,23 @@ class Shop:
         draw = self._draws("no")
         most_orders = F.when(self._segment() == "vip", MAX_VIP_ORDERS).otherwise(MAX_ORDERS)
         orders = _children(self._numbers(self.user_count), draw.integer("orders", 0, most_orders), MAX_VIP_ORDERS)
-        lines = _children(orders, draw.integer("lines", 1, MAX_LINES), MAX_LINES).withColumns(
-            {"product_no": draw.integer("product", 1, self.product_count), "quantity": draw.integer("quantity", 1, 3)}
+        return (
+            _children(orders, draw.integer("lines", 1, MAX_LINES), MAX_LINES)
+            .withColumn("product_no", draw.integer("product", 1, self.product_count))
+            .withColumn("quantity", draw.integer("quantity", *QUANTITIES))
+            .join(self._catalogue.selectExpr("no AS product_no", "cents"), "product_no")
         )
-        return lines.join(self._catalogue.selectExpr("no AS product_no", "cents"), "product_no")
 
     @cached_property
     def _orders(self) -> DataFrame:
         """`(no, order_date, status, discount_cents, total_cents)` of every order."""
         draw = self._draws("no")
-        discount = draw.integer("discount", 0, 45_00)
+        discount = draw.integer("discount", *DISCOUNT_CENTS)
         order_no = F.expr(f"{_parent_no(MAX_LINES)} AS no")
         baskets = self._lines.groupBy(order_no).agg(F.expr("sum(cents * quantity) AS cents"))
         return baskets.select(
             "no",
-            draw.day("order date", date(2023, 6, 1), 450).alias("order_date"),
+            draw.day("order date", *ORDER_DAYS).alias("order_date"),
             draw.weighted("order status", ORDER_STATUSES).alias("status"),
             discount.alias("discount_cents"),
             F.greatest(F.col("cents") - discount, F.lit(0)).alias("total_cents"),
@@ -194,10 +214,10 @@ class Shop:
         """
 
         def repriced(cents: Column, variant_no: Column) -> Column:
-            factor = self._draws(variant_no).fraction("variant price", 0.8, 1.25)
-            return F.greatest(F.rint(cents * factor).cast("bigint"), F.lit(12_00))
+            factor = self._draws(variant_no).fraction("variant price", *VARIANT_PRICE_FACTORS)
+            return F.greatest(F.rint(cents * factor).cast("bigint"), F.lit(MIN_VARIANT_CENTS))
 
-        base_cents = self._draws("base_no").integer("base price", 25_00, 480_00)
+        base_cents = self._draws("base_no").integer("base price", *BASE_PRICE_CENTS)
         return (
             self._numbers(self.product_count)
             .withColumn("ancestry", self._ancestry())

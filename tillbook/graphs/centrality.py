@@ -30,9 +30,7 @@ def _hops(edges: DataFrame, nodes: DataFrame, bulk: BulkBaskets | None) -> list[
     ends = nodes.selectExpr("product_id", "struct(node, neighbours, strength) AS end")
     numbered = lookup(lookup(edges, ends.toDF("a", "end_a"), "a"), ends.toDF("b", "end_b"), "b")
     both_ways = numbered.selectExpr("stack(2, end_a, end_b.node, end_b, end_a.node) AS (start, target)", "weight")
-    direct = both_ways.selectExpr(
-        "start.node AS source", "target", "weight / start.strength AS share", "start.neighbours AS fan_out"
-    )
+    direct = _arcs(both_ways, "start.node", "target", "weight / start.strength", "start.neighbours")
     if bulk is None:
         return [direct]
 
@@ -40,11 +38,14 @@ def _hops(edges: DataFrame, nodes: DataFrame, bulk: BulkBaskets | None) -> list[
     hubs = materialize(members.select("order_id").distinct().withColumn("hub", -1 - F.monotonically_increasing_id()))
     spokes = materialize(lookup(lookup(members, hubs, "order_id"), nodes, "product_id"))
     hub_counts = spokes.groupBy("node", "strength").agg(F.count("*").alias("hubs"))
-    to_hub = lookup(spokes, hub_counts, ["node", "strength"]).selectExpr("node", "hub", "1 / strength", "hubs")
-    own_part = hub_counts.selectExpr("node", "node", "-hubs / strength", "1")
-    from_hub = spokes.selectExpr("hub AS source", "node AS target", "1D AS share", "basket_size AS fan_out")
-    stay = nodes.selectExpr("node", "node", "1D", "1")
-    return [direct.union(to_hub).union(own_part), from_hub.union(stay)]
+    to_hub = _arcs(lookup(spokes, hub_counts, ["node", "strength"]), "node", "hub", "1 / strength", "hubs")
+    own_part = _arcs(hub_counts, "node", "node", "-hubs / strength")
+    from_hub = _arcs(spokes, "hub", "node", fan_out="basket_size")
+    return [union_all([direct, to_hub, own_part]), union_all([from_hub, _arcs(nodes, "node", "node")])]
+
+
+def _arcs(rows: DataFrame, source: str, target: str, share: str = "1D", fan_out: str = "1") -> DataFrame:
+    return rows.selectExpr(f"{source} AS source", f"{target} AS target", f"{share} AS share", f"{fan_out} AS fan_out")
 
 
 def _nodes(edges: DataFrame, bulk: BulkBaskets | None) -> DataFrame:

@@ -17,7 +17,7 @@ from tillbook.operators.running import running_by_range, sum_before
 from tillbook.session import in_parallel, together
 from tillbook.sources.scratch import materialize
 
-# The shape of the model, chosen by backtests on the quarters before October 2024.
+# The shape of the model: favourites per buyer, neighbours per product, and how the evidence is weighed.
 FAVOURITES = 3
 NEIGHBOURS = 10
 _FAVOURITE_LIFT = 3
@@ -38,39 +38,51 @@ def product_recommendations(
     with the catalogue, and yet the top `k` are exact: a product outside the buyer's neighbourhoods scores by
     popularity alone, so only the `k` most popular products that the buyer lacks can compete.
     """
-    lines = dated_lines(orders, order_items).withColumn("past", F.col("order_date") < cutoff)
-    history = materialize(
-        lookup(lines, products.select("product_id"), "product_id", "left_semi")
-        .groupBy("user_id", "product_id")
-        .agg(F.count_if("past").alias("times"), F.expr("any(NOT past) AS later"))
-    )
+    history = materialize(_history(products, orders, order_items, cutoff))
     past = history.where("times > 0").drop("later")
-    buyers = past.groupBy("user_id").agg(F.sum("times").alias("volume"))
+    volumes = past.groupBy("user_id").agg(F.sum("times").alias("volume"))
     spark = products.sparkSession
-    purchases, demand = in_parallel(spark, materialize, [lookup(past, buyers, "user_id"), _demand(past)])
+    purchases, demand = in_parallel(spark, materialize, [lookup(past, volumes, "user_id"), _demand(past)])
     offers, affinities = together(
         spark, lambda: materialize(_offers(products, demand)), lambda: _affinities(purchases, demand)
     )
 
-    # From here on an offer goes by its place. A single purchase may be an accident, so it counts half.
+    chosen = top_k_per_group(_scored_candidates(purchases, offers, affinities, k), ["user_id"], k, "score", "place")
+    return (
+        lookup(chosen, offers, "place")
+        .join(history.where("later"), ["user_id", "product_id"], "left")
+        .selectExpr("user_id", "rank_no", "product_id", "later IS TRUE AS bought_later")
+    )
+
+
+def _history(products: DataFrame, orders: DataFrame, order_items: DataFrame, cutoff: date) -> DataFrame:
+    """How many `times` a user ordered a product before the cutoff, and whether they did so `later`."""
+    lines = dated_lines(orders, order_items).withColumn("past", F.col("order_date") < cutoff)
+    return (
+        lookup(lines, products.select("product_id"), "product_id", "left_semi")
+        .groupBy("user_id", "product_id")
+        .agg(F.count_if("past").alias("times"), F.expr("any(NOT past) AS later"))
+    )
+
+
+def _scored_candidates(purchases: DataFrame, offers: DataFrame, affinities: DataFrame, k: int) -> DataFrame:
+    """`(user_id, place, score)` of the offers that a buyer lacks and that could be among their best `k`."""
     neighbours = materialize(lookup(affinities, offers, "product_id").drop("product_id"))
+    # A single purchase may be an accident, so it counts half.
     taste = f"{_TASTE_WEIGHT} * affinity * (double(times) - 0.5) / (volume + {_BUYER_SHRINKAGE})"
     related = lookup(purchases.withColumnRenamed("product_id", "bought_id"), neighbours, "bought_id").selectExpr(
         "user_id", "place", "popularity", f"bigint({taste} / {_TASTE_UNIT}) AS taste"
     )
-    known = lookup(history, offers, "product_id").select("user_id", "place", "times", "later")
-    candidates = (
-        union_all([related, _popular_candidates(purchases, offers, k), known], pad=True)
+    owned = lookup(purchases, offers, "product_id").select("user_id", "place")
+    return (
+        union_all([related, _popular_candidates(purchases, offers, k), owned], pad=True)
         .groupBy("user_id", "place")
         .agg(
             F.expr(f"max(popularity) + zeroifnull(sum(taste)) * {_TASTE_UNIT} AS score"),
-            F.expr("any(times > 0) IS TRUE AS owned"),
-            F.expr("any(later) IS TRUE AS bought_later"),
+            F.expr("any(popularity IS NULL) AS owned"),
         )
-        .where("score IS NOT NULL AND NOT owned")
+        .where("NOT owned")
     )
-    chosen = top_k_per_group(candidates, ["user_id"], k, "score", "place")
-    return lookup(chosen, offers, "place").select("user_id", "rank_no", "product_id", "bought_later")
 
 
 def _demand(purchases: DataFrame) -> DataFrame:
@@ -92,7 +104,7 @@ def _affinities(purchases: DataFrame, demand: DataFrame) -> DataFrame:
     """`(bought_id, product_id, affinity)` for each product's nearest neighbours."""
     repeats = lookup(purchases.where("times > 1"), demand, "product_id")
     standouts = repeats.where(f"times > {_FAVOURITE_LIFT} * volume * share").selectExpr(
-        "user_id", "product_id AS favourite", "times - volume * share AS excess", "volume - times AS other_volume"
+        "user_id", "product_id AS favourite", "times - volume * share AS excess"
     )
     favourites = top_k_per_group(standouts, ["user_id"], FAVOURITES, "excess", "favourite")
     pairs = materialize(

@@ -3,6 +3,8 @@
 Each writes to a new scratch folder, so the inputs stay as they are, and returns what it reads back from there.
 """
 
+from importlib.resources import as_file
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.joins import union_all
@@ -27,8 +29,8 @@ def cohort_clv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the SQL file for sales by country and category, and export its result."""
-    sql_file = f"file://{exports.STATEMENTS / 'sales_by_country_category.sql'}"
-    return exports.export_sql_file(spark, data_dir, scratch_folder(spark, "export"), sql_file).read()
+    with as_file(exports.STATEMENTS / "sales_by_country_category.sql") as path:
+        return exports.export_sql_file(spark, data_dir, scratch_folder(spark, "export"), f"file://{path}").read()
 
 
 def default_sql_export(spark: SparkSession, data_dir: str) -> DataFrame:

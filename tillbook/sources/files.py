@@ -2,13 +2,19 @@
 
 import re
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 COMPLETE_MARK = "_SUCCESS"
 
 
-def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path objects for `path`."""
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -22,8 +28,13 @@ def folders_holding(spark: SparkSession, parent: str, entry: str) -> list[str]:
     """The sorted names of the folders in `parent` that contain the relative path `entry`."""
     literal_parent = re.sub(r"([*?\[\]{}\\])", r"\\\1", parent)
     file_system, pattern = _locate(spark, f"{literal_parent}/*/{entry}")
-    matches = file_system.globStatus(pattern) or []
-    return sorted(match.getPath().toString().removesuffix(f"/{entry}").rpartition("/")[2] for match in matches)
+    matches = file_system.globStatus(pattern)
+    if not matches:
+        return []
+    # The paths cross over from the JVM as one text, because a long-running stream has thousands of them.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+    listing = _java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(re.findall(rf"([^/]+)/{re.escape(entry)}(?:,|}}$)", listing))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
