@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward, small_shop
+from tests.frames import TINY_JOBS
 from tillbook.schema import Tables
 from tillbook.session import build_session, changed_settings
 from tillbook.sources.store import Store
@@ -17,9 +18,9 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.default.parallelism": "2",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         # The tests run many tiny jobs, which end before the optimizing compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -33,6 +34,13 @@ def settings(spark: SparkSession) -> Callable:
     return partial(changed_settings, spark)
 
 
+@pytest.fixture(scope="module")
+def tiny_jobs(settings: Callable) -> Iterator[None]:
+    """For modules about what jobs write and how they restart, where planning would take longer than the work."""
+    with settings(TINY_JOBS):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]

@@ -17,6 +17,14 @@ _ARROW_TYPES = {
     "decimal(18,2)": pa.decimal128(18, 2),
 }
 
+# Settings under which Spark spends the least time on a job over a handful of rows.
+TINY_JOBS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.shuffle.partitions": 1,
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+}
+
 START = datetime(2025, 1, 1, tzinfo=UTC)
 
 

@@ -8,7 +8,7 @@ from tests.small_shop import CSV, write_files
 from tillbook.cli import main
 from tillbook.schema import ORDERS
 
-pytestmark = pytest.mark.usefixtures("spark")
+pytestmark = pytest.mark.usefixtures("tiny_jobs")
 
 
 def test_a_generated_shop_loads_reports_and_exports(store, tmp_path):

@@ -10,6 +10,8 @@ from tillbook.plans.full_refresh import LoadRejected, load_csv_folder
 from tillbook.schema import TABLES
 from tillbook.sources.provenance import table_row_counts
 
+pytestmark = pytest.mark.usefixtures("tiny_jobs")
+
 
 def with_columns(text: str, positions: list[int]) -> str:
     return "\r\n".join(",".join([*line.split(","), "note"][i] for i in positions) for line in text.splitlines())

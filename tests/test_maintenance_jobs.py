@@ -15,6 +15,8 @@ from tillbook.plans.sample import consistent_sample
 from tillbook.sources.datasets import csv_lines, stored
 from tillbook.sources.incremental import MergeTable
 
+pytestmark = pytest.mark.usefixtures("tiny_jobs")
+
 
 @pytest.fixture(scope="module")
 def dirty(spark):

@@ -7,6 +7,7 @@ from importlib import import_module
 import pytest
 
 from tests.compare import assert_matches_sql
+from tests.frames import TINY_JOBS
 from tillbook.plain_sql import statements
 from tillbook.session import BROADCAST_KEYS, HOT_GROUP_ROWS, PAIR_TILE_SIZE
 
@@ -32,14 +33,18 @@ AS_IF_HUGE = {
 @pytest.fixture(scope="module", params=["supplied", "awkward", "empty"])
 def comparisons(request, spark, settings, data_root, awkward_dir, empty_dir) -> Iterator[dict[str, Future]]:
     """The selected comparisons on one data folder. They run side by side, since each alone leaves Spark idle."""
-    data_dir = {"supplied": f"{data_root}/sf0.001", "awkward": awkward_dir, "empty": empty_dir}[request.param]
+    data_dir, changes = {
+        "supplied": (f"{data_root}/sf0.001", {}),
+        "awkward": (awkward_dir, AS_IF_HUGE),
+        "empty": (empty_dir, TINY_JOBS),
+    }[request.param]
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
 
     def compare(name: str) -> None:
         query, sql = CASES[name]
         assert_matches_sql(query(spark, data_dir), data_dir, sql)
 
-    with settings(AS_IF_HUGE if request.param == "awkward" else {}), ThreadPoolExecutor(max_workers=6) as pool:
+    with settings(changes), ThreadPoolExecutor(max_workers=6) as pool:
         names = [params["name"] for params in selected if params["comparisons"] == request.param]
         yield {name: pool.submit(compare, name) for name in names}
         pool.shutdown(cancel_futures=True)

@@ -9,6 +9,8 @@ from tillbook.plans.exports import export_cohort_clv, export_sql_file, run_sql
 from tillbook.plans.report import report_on_store, write_report
 from tillbook.sources.store import NoLoad
 
+pytestmark = pytest.mark.usefixtures("tiny_jobs")
+
 
 def lines_of(folder: str) -> list[str]:
     return [line for part in sorted(Path(folder).glob("part-*")) for line in part.read_text().splitlines()]

@@ -2,6 +2,8 @@
 
 from decimal import Decimal
 
+import pytest
+
 from tests.frames import frame, rows
 from tillbook.analytics import lifetime_value
 from tillbook.analytics.payments import payment_anomalies
@@ -10,6 +12,8 @@ from tillbook.plans.deletes import cascade_delete, restricted_delete
 from tillbook.quality import audits
 from tillbook.sources.provenance import table_row_counts
 
+pytestmark = pytest.mark.usefixtures("tiny_jobs")
+
 REQUEST = {"target_table": "string", "target_key": "string"}
 
 

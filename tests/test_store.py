@@ -9,6 +9,8 @@ from tillbook.sources.datasets import stored
 from tillbook.sources.provenance import content_fingerprints, manifest
 from tillbook.sources.store import NoLoad, Store
 
+pytestmark = pytest.mark.usefixtures("tiny_jobs")
+
 
 def failing(table):
     """The table with a first column that raises in the middle of the job that writes it."""

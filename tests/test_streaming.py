@@ -18,6 +18,8 @@ from tillbook.streaming.job import StreamJob
 from tillbook.streaming.monitors import FailureRate, OrderBursts, UnpaidOrders
 from tillbook.streaming.totals import DailyRevenue, PaymentMismatches, TopProducts
 
+pytestmark = pytest.mark.usefixtures("tiny_jobs")
+
 ANY_ORDER = {
     "stream_ingest_payments": PaymentIngest,
     "stream_upsert_orders": OrderUpsert,
