@@ -13,6 +13,7 @@ from tests.compare import connect
 from tests.frames import rows
 from tillbook.models import queries
 from tillbook.models.anomalies import payment_anomaly_scores
+from tillbook.models.clusters import customer_clusters
 from tillbook.models.customers import churn_forecast, customer_value_forecast
 from tillbook.models.demand import category_demand_forecast
 from tillbook.models.payment_failures import payment_failure_forecast
@@ -73,6 +74,11 @@ def test_clusters_are_tight_and_settled(spark, supplied):
     assert distances[np.arange(len(own)), own].sum() <= 0.38 * (points**2).to_numpy().sum()
 
 
+def test_fewer_buyers_than_clusters_each_get_their_own(shop):
+    assert rows(customer_clusters(shop["orders"]), "user_id", "cluster_no") == [("U1", 2), ("U2", 3), ("U5", 1)]
+    assert rows(customer_clusters(shop["orders"].where("user_id = 'U1'")), "cluster_no") == [(1,)]
+
+
 def test_recommendations_beat_the_best_sellers(spark, supplied):
     ((best_seller_hits,),) = connect(supplied).execute(
         f"""

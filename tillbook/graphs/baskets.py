@@ -22,24 +22,39 @@ MASK_BITS = 63
 
 @dataclass(frozen=True)
 class BulkBaskets:
-    """`members` has `(order_id, product_id, basket_size, bit, mask)`, and `masks` has `(product_id, mask)`.
+    """The `orders` that have more distinct products than fit into a tile.
 
+    `members` has `(order_id, product_id, basket_size, bit, mask)`, and `masks` has `(product_id, mask)`.
     `bit` is the basket's own bit, a lower one for a wider basket, and null beyond the widest `MASK_BITS`.
     """
 
+    orders: DataFrame
     members: DataFrame
     masks: DataFrame
 
     @classmethod
-    def from_lines(cls, lines: DataFrame) -> "BulkBaskets":
-        members = materialize(lines.distinct())
-        sizes = members.groupBy("order_id").agg(F.count("*").alias("basket_size"))
-        widest = top_k(sizes, MASK_BITS, "basket_size", "order_id")
+    def find(cls, lines: DataFrame) -> "BulkBaskets | None":
+        """The bulk baskets among `(order_id, product_id)` lines, if there are any."""
+        tile_size = PAIR_TILE_SIZE.get(lines.sparkSession)
+
+        def oversized(rows: DataFrame) -> DataFrame:
+            sizes = rows.groupBy("order_id").agg(F.count("*").alias("basket_size"))
+            return materialize(sizes.where(F.col("basket_size") > tile_size))
+
+        # Counting lines is cheap, and leaves only a few orders whose distinct products have to be counted.
+        long_orders = oversized(lines)
+        if long_orders.isEmpty():
+            return None
+        members = materialize(lookup(lines, long_orders, "order_id", "left_semi").distinct())
+        orders = oversized(members)
+        if orders.isEmpty():
+            return None
+
+        widest = top_k(orders, MASK_BITS, "basket_size", "order_id")
         bits = F.broadcast(widest.selectExpr("order_id", "shiftleft(1L, rank_no - 1) AS bit"))
-        baskets = materialize(sizes.join(bits, "order_id", "left"))
-        members = lookup(members, baskets, "order_id")
+        members = lookup(members, materialize(orders.join(bits, "order_id", "left")), "order_id")
         masks = materialize(members.groupBy("product_id").agg(F.zeroifnull(F.bit_or("bit")).alias("mask")))
-        return cls(lookup(members, masks, "product_id"), masks)
+        return cls(orders, lookup(members, masks, "product_id"), masks)
 
     def unmasked_pairs(self) -> DataFrame:
         """`(a, b)` once per bulk basket that holds both and has no bit."""
@@ -90,15 +105,12 @@ class Baskets:
     @classmethod
     def from_lines(cls, order_items: DataFrame) -> "Baskets":
         lines = order_items.select("order_id", "product_id")
-        oversized = lines.groupBy("order_id").count().where(F.col("count") > PAIR_TILE_SIZE.get(lines.sparkSession))
-        bulk_orders = materialize(oversized.select("order_id"))
-        bulk_count, bulk = bulk_orders.count(), None
-        if bulk_count:
-            bulk = BulkBaskets.from_lines(lookup(lines, bulk_orders, "order_id", "left_semi"))
-            lines = lookup(lines, bulk_orders, "order_id", "left_anti")
+        bulk = BulkBaskets.find(lines)
+        if bulk:
+            lines = lookup(lines, bulk.orders, "order_id", "left_anti")
         gathered = lines.groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("products"))
         ordinary = materialize(gathered.select("products"))
-        return cls(ordinary.count() + bulk_count, ordinary, bulk)
+        return cls(ordinary.count() + (bulk.orders.count() if bulk else 0), ordinary, bulk)
 
     def product_counts(self) -> DataFrame:
         """`(product_id, baskets)`."""

@@ -46,8 +46,9 @@ def _standardized(buyers: DataFrame) -> dict[str, str]:
 
 def _best_centres(cells: DataFrame, k: int, seed: int) -> list[list[float]]:
     """The centres of the best of several starts, since k-means only finds a local optimum."""
-    if cells.isEmpty():
-        return [[0.0] * len(_TRAITS)]
+    first_cells = cells.select(*_TRAITS).take(k + 1)
+    if len(first_cells) <= k:
+        return [list(cell) for cell in first_cells] or [[0.0] * len(_TRAITS)]
     points = VectorAssembler(inputCols=list(_TRAITS), outputCol="features").transform(cells)
 
     def fit(start: int) -> tuple[float, list[list[float]]]:

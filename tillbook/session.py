@@ -41,7 +41,7 @@ HOT_GROUP_ROWS = Setting("spark.tillbook.hotGroupRows", 100_000)
 """A group with more rows than this is ordered by several tasks instead of one."""
 
 PAIR_TILE_SIZE = Setting("spark.tillbook.pairTileSize", 256)
-"""An order with more lines than this is a bulk order, whose products are never gathered in one place."""
+"""An order with more distinct products than this is a bulk order, which is never gathered in one place."""
 
 BROADCAST_KEYS = Setting("spark.tillbook.broadcastKeys", 5_000_000)
 """The most 8-byte key hashes that are broadcast to filter a table; more than that are shuffled."""

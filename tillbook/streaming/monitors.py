@@ -21,15 +21,21 @@ from tillbook.streaming.job import StreamJob
 class FailureRate(StreamJob):
     """The share of unsuccessful payment records per method, over 24-hour windows that start every 6 hours.
 
-    State is released once the feed is `disorder` past a window, so records may be that far out of order.
+    State is released once the feed is `disorder` past a window, so records may be that far out of order. Spark's
+    watermark starts in 1970 and drops what lies behind it. `state_partitions` is fixed by the first run, and is
+    the session's number of shuffle partitions unless it is given.
     """
 
     inputs = (PAYMENTS,)
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, disorder: str = "1 day"):
+    def __init__(self, spark: SparkSession, folder: str, disorder: str = "1 day", state_partitions: int | None = None):
         super().__init__(spark, folder)
         self._disorder = disorder
+        # Updates never wait for the watermark, so a batch without data would have nothing to write.
+        self._settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        if state_partitions:
+            self._settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         self._windows = MergeTable(
             spark,
             f"{folder}/windows",
@@ -38,8 +44,7 @@ class FailureRate(StreamJob):
         )
 
     def start(self, feeds: Tables, **trigger: str | bool) -> StreamingQuery:
-        # Updates never wait for the watermark, so a batch without data would have nothing to write.
-        with changed_settings(self.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        with changed_settings(self.spark, self._settings):
             return super().start(feeds, **trigger)
 
     def prepare(self, feeds: Tables) -> DataFrame:

@@ -46,7 +46,8 @@ def stream_payment_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of unsuccessful payments per method and sliding window."""
-    return _backfill(FailureRate(spark, scratch_folder(spark, "failure-rate")), data_dir)
+    cores = spark.sparkContext.defaultParallelism
+    return _backfill(FailureRate(spark, scratch_folder(spark, "failure-rate"), state_partitions=cores), data_dir)
 
 
 def stream_unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
