@@ -117,6 +117,15 @@ def test_json_is_exact_with_sorted_keys_and_explicit_nulls(spark, tmp_path):
     assert rows(inspect_json_export(spark, path, table.schema)) == [(*row, "amount,day,text") for row in rows(table)]
 
 
+@pytest.mark.parametrize("foreign", ["out.csv", "out.csv/notes.txt"])
+def test_an_export_replaces_nothing_but_an_earlier_export(spark, tmp_path, foreign):
+    (tmp_path / foreign).parent.mkdir(exist_ok=True)
+    (tmp_path / foreign).write_text("precious")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), str(tmp_path), "out")
+    assert (tmp_path / foreign).read_text() == "precious"
+
+
 def test_nested_values_are_sorted_in_json_and_become_json_in_csv(spark, tmp_path):
     nested = spark.sql("SELECT map('b', 1, 'a', NULL) AS `z.z`, array(struct(1 AS y, 2 AS x), NULL) AS items")
     (json_part,), (csv_part,) = (part_files(write(nested, str(tmp_path), "out")) for write in (write_json, write_csv))

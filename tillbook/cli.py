@@ -157,7 +157,7 @@ def _parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 if its input is absent or rejected."""
+    """Run one command. The exit code is 1 if its input is absent or rejected, or its output is in use."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
@@ -167,7 +167,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         log.error("%s, and nothing was loaded", rejection)
         rejection.violations().show(truncate=60)
         return 1
-    except (FileNotFoundError, UnreadableCsv) as error:
+    except (FileNotFoundError, FileExistsError, UnreadableCsv) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -1,6 +1,6 @@
 """Daily demand per category."""
 
-from datetime import date, timedelta
+from datetime import date
 from statistics import fmean, median
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,6 @@ from tillbook.analytics.products import dated_lines
 from tillbook.operators.joins import lookup
 from tillbook.sources.scratch import materialize
 
-_HISTORY_WEEKS = 52
 _TREND_WEEKS = 26
 _HALF_LIFE_WEEKS = 8
 
@@ -24,8 +23,7 @@ def category_demand_forecast(
     shop. The forecast is the shop's weekly trend, times the weekday's share of a week, times the category's
     recent share of the shop.
     """
-    in_reach = F.col("order_date").between(cutoff - timedelta(weeks=_HISTORY_WEEKS), cutoff + timedelta(days=days - 1))
-    lines = dated_lines(orders.where(in_reach), order_items.where("quantity > 0"))
+    lines = dated_lines(orders, order_items.where("quantity > 0"))
     sales = materialize(
         lookup(lines, products.select("product_id", "category"), "product_id")
         .groupBy("category", F.datediff("order_date", F.lit(cutoff)).alias("day"))
@@ -37,7 +35,7 @@ def category_demand_forecast(
 
     level, slope = _weekly_trend(history)
     all_recent_units, *weekday_shares = history.selectExpr(
-        f"coalesce(sum({recent_units}), 1)",
+        f"greatest(sum({recent_units}), 1)",
         *(f"zeroifnull(sum(if(weekday = {weekday}, units, 0)) / sum(units))" for weekday in range(7)),
     ).first()
     shares = history.groupBy("category").agg((F.expr(f"sum({recent_units})") / all_recent_units).alias("share"))

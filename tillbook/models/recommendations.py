@@ -1,4 +1,4 @@
-"""Recommending products that a buyer has not bought yet, with an item-based nearest-neighbour model.
+"""Recommending products that a buyer has not bought yet, with an item-based neighbourhood model.
 
 Ordering a product again and again reveals a taste. Two products are neighbours if the fans of one buy the other
 far more often than chance would have it. Pairing each purchase with its buyer's few favourites, and not with
@@ -17,10 +17,13 @@ from tillbook.operators.running import running_by_range, sum_before
 from tillbook.session import in_parallel, together
 from tillbook.sources.scratch import materialize
 
-# The shape of the model: favourites per buyer, neighbours per product, and how the evidence is weighed.
-FAVOURITES = 3
-NEIGHBOURS = 10
-_FAVOURITE_LIFT = 3
+# A favourite makes up this much of a buyer's lines, and several times more than of everyone's. Since shares and
+# affinities add up to 1 at most, these floors also bound a buyer's favourites and a product's neighbours.
+MIN_FAVOURITE_SHARE = 0.05
+MIN_FAVOURITE_LIFT = 3
+MIN_AFFINITY = 0.01
+
+# How taste is weighed against popularity, and how many lines of doubt are added to a buyer's or product's evidence.
 _TASTE_WEIGHT = 3
 _BUYER_SHRINKAGE = 3
 _PRODUCT_SHRINKAGE = 30
@@ -101,12 +104,10 @@ def _offers(products: DataFrame, demand: DataFrame) -> DataFrame:
 
 
 def _affinities(purchases: DataFrame, demand: DataFrame) -> DataFrame:
-    """`(bought_id, product_id, affinity)` for each product's nearest neighbours."""
+    """`(bought_id, product_id, affinity)` for each product's neighbours."""
     repeats = lookup(purchases.where("times > 1"), demand, "product_id")
-    standouts = repeats.where(f"times > {_FAVOURITE_LIFT} * volume * share").selectExpr(
-        "user_id", "product_id AS favourite", "times - volume * share AS excess"
-    )
-    favourites = top_k_per_group(standouts, ["user_id"], FAVOURITES, "excess", "favourite")
+    stands_out = f"times >= {MIN_FAVOURITE_SHARE} * volume AND times > {MIN_FAVOURITE_LIFT} * volume * share"
+    favourites = repeats.where(stands_out).selectExpr("user_id", "product_id AS favourite")
     pairs = materialize(
         lookup(purchases, favourites, "user_id")
         .where("product_id != favourite")
@@ -129,8 +130,8 @@ def _affinities(purchases: DataFrame, demand: DataFrame) -> DataFrame:
     affinity = f"(observed - {expected} - sqrt({expected} + 1)) / (a.observed + {_PRODUCT_SHRINKAGE})"
     both = lookup(pairs.where("observed > 1"), margins.toDF("bought_id", "a"), "bought_id")
     both = lookup(both, margins.toDF("product_id", "b"), "product_id")
-    arcs = both.where(f"{affinity} > 0").selectExpr("bought_id", "product_id", f"{affinity} AS affinity")
-    return top_k_per_group(arcs, ["bought_id"], NEIGHBOURS, "affinity", "product_id").drop("rank_no")
+    arcs = both.selectExpr("bought_id", "product_id", f"{affinity} AS affinity")
+    return arcs.where(F.col("affinity") >= MIN_AFFINITY)
 
 
 def _popular_candidates(purchases: DataFrame, offers: DataFrame, k: int) -> DataFrame:

@@ -10,6 +10,7 @@ from tillbook.analytics.revenue import with_lines_and_payments
 from tillbook.functions.dates import month_label
 from tillbook.operators.joins import lookup
 from tillbook.schema import Tables, conform, ddl
+from tillbook.sources.files import output_path
 
 _TABLE = "order_facts.parquet"
 
@@ -40,7 +41,8 @@ def order_facts(tables: Tables) -> DataFrame:
 def publish_order_facts(tables: Tables, out_dir: str) -> None:
     """Write the whole table into `out_dir`. Rebalancing gives a small month one file and a large month many."""
     facts = order_facts(tables).hint("rebalance", "order_month")
-    facts.write.option("partitionOverwriteMode", "static").parquet(f"{out_dir}/{_TABLE}", "overwrite", "order_month")
+    path = output_path(facts.sparkSession, out_dir, _TABLE)
+    facts.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy="order_month")
 
 
 def rewrite_month(tables: Tables, out_dir: str, month: date | None) -> None:
@@ -54,7 +56,7 @@ def rewrite_month(tables: Tables, out_dir: str, month: date | None) -> None:
         first = month.replace(day=1)
         in_month, folder = F.col("order_date").between(first, F.last_day(F.lit(first))), first.isoformat()[:7]
     facts = order_facts({**tables, "orders": tables["orders"].where(in_month)}).drop("order_month")
-    facts.write.parquet(f"{out_dir}/{_TABLE}/order_month={folder}", "overwrite")
+    facts.write.parquet(output_path(facts.sparkSession, out_dir, f"{_TABLE}/order_month={folder}"), mode="overwrite")
 
 
 def read_order_facts(spark: SparkSession, out_dir: str) -> DataFrame:

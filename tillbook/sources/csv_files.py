@@ -10,6 +10,7 @@ from tillbook.functions.csv_text import has_odd_quotes, split_fields
 from tillbook.operators.records import bind_columns
 from tillbook.operators.running import running, sum_before
 from tillbook.schema import Table
+from tillbook.sources.files import output_path
 from tillbook.sources.scratch import materialize
 
 ROWS_PER_FILE = 2_000_000
@@ -39,7 +40,7 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> str:
     """
     nested = [field.name for field in rows.schema if isinstance(field.dataType, ArrayType | MapType | StructType)]
     flat = rows.withColumns({column: F.to_json(f"`{column}`") for column in nested})
-    path = f"{folder}/{name}.csv"
+    path = output_path(rows.sparkSession, folder, f"{name}.csv")
     flat.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path, mode="overwrite")
     return path
 

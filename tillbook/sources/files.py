@@ -1,6 +1,7 @@
 """Listings and small text files on any file system that Spark can reach."""
 
 import re
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -24,11 +25,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def _matching(spark: SparkSession, parent: str, pattern: str) -> Sequence[JavaObject]:
+    literal_parent = re.sub(r"([*?\[\]{}\\])", r"\\\1", parent)
+    file_system, glob = _locate(spark, f"{literal_parent}/{pattern}")
+    return file_system.globStatus(glob) or []
+
+
 def folders_holding(spark: SparkSession, parent: str, entry: str) -> list[str]:
     """The sorted names of the folders in `parent` that contain the relative path `entry`."""
-    literal_parent = re.sub(r"([*?\[\]{}\\])", r"\\\1", parent)
-    file_system, pattern = _locate(spark, f"{literal_parent}/*/{entry}")
-    matches = file_system.globStatus(pattern)
+    matches = _matching(spark, parent, f"*/{entry}")
     if not matches:
         return []
     # The paths cross over from the JVM as one text, because a long-running stream has thousands of them.
@@ -90,8 +95,18 @@ def read_parquet(spark: SparkSession, schema: str, folders: list[str]) -> DataFr
     return rows if folders else rows.where("false")
 
 
+def output_path(spark: SparkSession, folder: str, name: str) -> str:
+    """The path of an output within `folder`. Raises if anything but an earlier output of Spark would be replaced."""
+    path = f"{folder}/{name}"
+    file_system, location = _locate(spark, path)
+    written_by_spark = _matching(spark, path, "{part-*,*=*,_*,.*}")
+    if file_system.isFile(location) or len(_matching(spark, path, "*")) > len(written_by_spark):
+        raise FileExistsError(f"{path} is not an earlier output and will not be replaced")
+    return path
+
+
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write `rows` to `<folder>/<name>.parquet`, replacing an earlier table of that name, and read them back."""
-    path = f"{folder}/{name}.parquet"
+    path = output_path(rows.sparkSession, folder, f"{name}.parquet")
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
+from tillbook.sources.files import output_path
+
 _OPTIONS = {"ignoreNullFields": "false"}
 
 
@@ -29,7 +31,7 @@ def to_json_lines(rows: DataFrame) -> DataFrame:
 
 def write_json(rows: DataFrame, folder: str, name: str) -> str:
     """Write one object per line to `<folder>/<name>.json`, replacing an earlier export, and return the path."""
-    path = f"{folder}/{name}.json"
+    path = output_path(rows.sparkSession, folder, f"{name}.json")
     to_json_lines(rows).write.mode("overwrite").text(path)
     return path
 
