@@ -128,6 +128,17 @@ def test_the_demand_forecast_beats_the_mean_of_the_last_four_weeks(spark, data_r
     assert errors[0] <= 0.85 * errors[1]
 
 
+def test_one_huge_order_does_not_bend_the_demand_forecast(spark, supplied):
+    products, orders, lines = stored(spark, supplied, "products", "orders", "order_items").values()
+    recent = orders.where("order_date BETWEEN '2024-09-20' AND '2024-09-30'")
+    huge_line = lines.join(recent, "order_id", "left_semi").limit(1).withColumn("quantity", F.lit(10**6))
+    usual, disturbed = (
+        np.array(rows(category_demand_forecast(products, orders, known, CUTOFF)))[:, -1]
+        for known in (lines, lines.unionByName(huge_line))
+    )
+    assert np.abs(disturbed - usual).sum() < 0.1 * usual.sum()
+
+
 @pytest.mark.parametrize(
     ("model", "inputs", "observed"),
     [

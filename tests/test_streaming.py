@@ -12,6 +12,7 @@ from tests import awkward
 from tests.compare import assert_matches_sql
 from tests.frames import START, arrow_table, record, rows
 from tillbook.plain_sql import statements
+from tillbook.schema import PAYMENTS
 from tillbook.sources.datasets import stored
 from tillbook.streaming.ingest import OrderUpsert, PaymentIngest
 from tillbook.streaming.job import StreamJob
@@ -140,3 +141,17 @@ def test_a_malformed_record_is_quarantined_once_with_its_reason(spark, tmp_path)
     for _ in range(2):
         feed(job, inbox, orders=[order(1, "A", 0, "1e3")] * 2)
     assert rows(job.quarantine.read()) == [(*order(1, "A", 0, "1e3"), "total_amount")]
+
+
+def test_a_backlog_can_be_taken_in_bounded_batches_whose_files_can_be_skipped_by_time(spark, tmp_path):
+    (tmp_path / "payments").mkdir()
+    for number in range(3):
+        arrival = arrow_table(PAYMENTS.delivery_types(), [payment(0, "A", 0), payment(number, "A", number)])
+        pq.write_table(arrival, tmp_path / f"payments/{number}.parquet")
+    job = PaymentIngest(spark, str(tmp_path / "job"))
+    job.catch_up(str(tmp_path), maxFilesPerTrigger=1)
+
+    assert job.log.batch_numbers() == [0, 1, 2]
+    assert rows(job.log.read(), "record_no") == [(0,), (1,), (2,)]
+    written = pq.read_metadata(next(Path(job.log.folder).glob("batch_0/*.parquet")))
+    assert written.row_group(0).column(written.schema.names.index("received_at")).statistics.min == START

@@ -49,7 +49,8 @@ def top_products_by_category(products: DataFrame, orders: DataFrame, order_items
     leaders = top_k_per_group(sales, group, k, "revenue", "product_id")
 
     before = sales.withColumn("month", F.add_months("month", 1))
-    leaders = leaders.join(before.withColumnRenamed("revenue", "revenue_before"), [*group, "product_id"], "left")
+    own_revenue = before.withColumnRenamed("revenue", "revenue_before")
+    leaders = materialize(leaders.join(own_revenue, [*group, "product_id"], "left"))
     rivals = before.withColumnsRenamed({"product_id": "rival_id", "revenue": "rival_revenue"})
     previous_ranks = (
         lookup(rivals, leaders, group)

@@ -1,4 +1,4 @@
-"""Daily demand per category."""
+"""Daily demand per category. Days and weeks are numbered from the cutoff, so the past is negative."""
 
 from datetime import date
 from statistics import fmean, median
@@ -12,6 +12,7 @@ from tillbook.sources.scratch import materialize
 
 _TREND_WEEKS = 26
 _HALF_LIFE_WEEKS = 8
+_EXCEPTIONAL_FACTOR = 3
 
 
 def category_demand_forecast(
@@ -30,21 +31,15 @@ def category_demand_forecast(
         .agg(F.sum("quantity").alias("units"))
     )
     history = sales.where("day < 0").selectExpr("*", "floor(day / 7) AS week", "pmod(day, 7) AS weekday")
-    # Whole-numbered weights keep the sums exact, whatever the order in which they are taken.
-    recent_units = f"units * rint(1000 * pow(2, week / {_HALF_LIFE_WEEKS}))"
-
-    level, slope = _weekly_trend(history)
-    all_recent_units, *weekday_shares = history.selectExpr(
-        f"greatest(sum({recent_units}), 1)",
-        *(f"zeroifnull(sum(if(weekday = {weekday}, units, 0)) / sum(units))" for weekday in range(7)),
-    ).first()
-    shares = history.groupBy("category").agg((F.expr(f"sum({recent_units})") / all_recent_units).alias("share"))
+    weekly_units = dict(history.groupBy("week").sum("units").collect())
+    level, slope = _trend(weekly_units)
+    category_shares, weekday_shares = _shares(history.where(~F.col("week").isin(_exceptional_weeks(weekly_units))))
 
     shop_week = F.greatest(F.floor(F.col("day") / 7) * slope + level, F.lit(0))
     predicted = shop_week * F.get(F.lit(weekday_shares), F.col("day") % 7) * F.zeroifnull("share")
     calendar = products.select("category").distinct().withColumn("day", F.expr(f"explode(sequence(0, {days - 1}))"))
     return (
-        calendar.join(shares, "category", "left")
+        calendar.join(category_shares, "category", "left")
         .join(sales, ["category", "day"], "left")
         .select(
             "category",
@@ -55,18 +50,34 @@ def category_demand_forecast(
     )
 
 
-def _weekly_trend(history: DataFrame) -> tuple[float, float]:
+def _trend(weekly_units: dict[int, int]) -> tuple[float, float]:
     """The shop's units in the first week from the cutoff, and their growth per week.
 
-    The line runs through the medians of the earlier and the later half of the weeks, which a week of
+    The line runs through the medians of the earlier and the later half of the recent weeks, which a week of
     promotions does not move.
     """
-    weeks = history.where(F.col("week") >= -_TREND_WEEKS).groupBy("week").agg(F.sum("units"))
-    units = dict(weeks.collect())
-    series = [units.get(week, 0) for week in range(min(units, default=-1), 0)]
+    first_week = max(min(weekly_units, default=-1), -_TREND_WEEKS)
+    series = [weekly_units.get(week, 0) for week in range(first_week, 0)]
     half = len(series) // 2
     if half < 2:
         return fmean(series), 0.0
     earlier, later = median(series[-2 * half : -half]), median(series[-half:])
     slope = (later - earlier) / half
     return later + slope * (half + 1) / 2, slope
+
+
+def _exceptional_weeks(weekly_units: dict[int, int]) -> list[int]:
+    """The weeks far above the recent ones. One huge order would otherwise decide the rhythm and the mix."""
+    recent = [weekly_units[week] for week in sorted(weekly_units)[-_TREND_WEEKS:]]
+    return [week for week, units in weekly_units.items() if units > _EXCEPTIONAL_FACTOR * median(recent)]
+
+
+def _shares(history: DataFrame) -> tuple[DataFrame, list[float]]:
+    """Each category's `share` of the units, with recent weeks counting most, and the shares of the weekdays."""
+    # Whole-numbered weights keep the sums exact, whatever the order in which they are taken.
+    recent_units = f"sum(units * rint(1000 * pow(2, week / {_HALF_LIFE_WEEKS})))"
+    all_recent_units, *weekday_shares = history.selectExpr(
+        f"greatest({recent_units}, 1)",
+        *(f"zeroifnull(sum(if(weekday = {weekday}, units, 0)) / sum(units))" for weekday in range(7)),
+    ).first()
+    return history.groupBy("category").agg((F.expr(recent_units) / all_recent_units).alias("share")), weekday_shares

@@ -18,6 +18,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Spark's default, INT96, has no statistics, so a filter on time could not skip any file.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Loads and streams cycle through more generated classes than the default hundred, and would recompile them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column costs more than planning the query does.

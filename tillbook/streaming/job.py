@@ -44,9 +44,10 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(self, inbox_dir: str) -> None:
-        """Process what has arrived in the inbox since the last run, and stop."""
-        self.start({table.name: open_feed(self.spark, inbox_dir, table) for table in self.inputs}).awaitTermination()
+    def catch_up(self, inbox_dir: str, **options: str | int) -> None:
+        """Process what has arrived in the inbox since the last run, and stop. `options` are those of `open_feed`."""
+        feeds = {table.name: open_feed(self.spark, inbox_dir, table, **options) for table in self.inputs}
+        self.start(feeds).awaitTermination()
 
     def prepare(self, feeds: Tables) -> DataFrame:
         """The one stream that batches are cut from: by default, the typed well-formed records of the only input."""
