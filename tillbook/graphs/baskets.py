@@ -98,7 +98,6 @@ class BulkBaskets:
 class Baskets:
     """`ordinary` has one sorted `products` array per basket. `bulk` is None if no order is that large."""
 
-    count: int
     ordinary: DataFrame
     bulk: BulkBaskets | None
 
@@ -109,8 +108,11 @@ class Baskets:
         if bulk:
             lines = lookup(lines, bulk.orders, "order_id", "left_anti")
         gathered = lines.groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("products"))
-        ordinary = materialize(gathered.select("products"))
-        return cls(ordinary.count() + (bulk.orders.count() if bulk else 0), ordinary, bulk)
+        return cls(materialize(gathered.select("products")), bulk)
+
+    def count(self) -> int:
+        """The number of baskets."""
+        return self.ordinary.count() + (self.bulk.orders.count() if self.bulk else 0)
 
     def product_counts(self) -> DataFrame:
         """`(product_id, baskets)`."""

@@ -1,5 +1,7 @@
 """Products that are often ordered together. All counts are exact, and baskets of every size count."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ def products_bought_together(order_items: DataFrame, min_baskets: int = 3) -> Da
         "together",
         "together / baskets_a AS confidence_a_to_b",
         "together / baskets_b AS confidence_b_to_a",
-        f"double(together) * {baskets.count} / (double(baskets_a) * baskets_b) AS lift",
+        f"double(together) * {baskets.count()} / (double(baskets_a) * baskets_b) AS lift",
     )
 
 
@@ -35,9 +37,14 @@ def frequent_bundles(order_items: DataFrame, max_size: int = 4, min_baskets: int
     By default that is one order in 100,000, and at least ten. Bundles grow by one product at a time, and only
     frequent ones grow further (Agrawal and Srikant, "Fast Algorithms for Mining Association Rules", 1994).
     """
-    baskets = Baskets.from_lines(order_items)
+    basket_count = order_items.select("order_id").distinct().count()
     if min_baskets is None:
-        min_baskets = max(MIN_BUNDLE_BASKETS, -(-baskets.count // BASKETS_PER_REQUIRED_HIT))
+        min_baskets = max(MIN_BUNDLE_BASKETS, ceil(basket_count / BASKETS_PER_REQUIRED_HIT))
+
+    # A product on too few lines is in no frequent bundle, so the long tail of the catalogue is never paired.
+    line_counts = order_items.groupBy("product_id").count()
+    common = materialize(line_counts.where(F.col("count") >= min_baskets))
+    baskets = Baskets.from_lines(lookup(order_items, common, "product_id", "left_semi"))
     pairs = materialize(baskets.frequent_pairs(min_baskets))
 
     growers = [_OrdinaryGrower(baskets)] + ([_BulkGrower(baskets, pairs)] if baskets.bulk else [])
@@ -50,7 +57,7 @@ def frequent_bundles(order_items: DataFrame, max_size: int = 4, min_baskets: int
         "array_join(bundle, ',') AS product_ids",
         "size(bundle) AS bundle_size",
         "count AS basket_count",
-        f"try_divide(count, {baskets.count}) AS support",
+        f"try_divide(count, {basket_count}) AS support",
     )
 
 

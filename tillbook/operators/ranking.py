@@ -20,7 +20,7 @@ def top_k_per_group(rows: DataFrame, keys: Sequence[str], k: int, by: str, ties:
     """Like `top_k`, within each group.
 
     Spark turns the filter on the row number into a group limit that runs before the shuffle as well, so
-    however large a group is, each task sends on at most `k` of its rows.
+    however large a group is, each task sends on at most `k` of its rows. By default it does so up to k = 1,000.
     """
     order = Window.partitionBy(*keys).orderBy(F.desc(by), ties)
     return rows.withColumn("rank_no", F.row_number().over(order)).where(F.col("rank_no") <= k)
