@@ -21,6 +21,11 @@ def ddl(columns: Columns) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
 
+def quoted(name: str) -> str:
+    """Any column name as a Spark SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def conform(rows: DataFrame, columns: Columns) -> DataFrame:
     """Exactly these columns of `rows`, in this order and with these types."""
     return rows.selectExpr(*(f"cast({name} AS {kind}) AS {name}" for name, kind in columns.items()))

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -48,6 +49,9 @@ PAIR_TILE_SIZE = Setting("spark.tillbook.pairTileSize", 256)
 BROADCAST_KEYS = Setting("spark.tillbook.broadcastKeys", 5_000_000)
 """The most 8-byte key hashes that are broadcast to filter a table; more than that are shuffled."""
 
+LEDGER_SCAN_BYTES = Setting("spark.tillbook.ledgerScanBytes", 64 * 2**20)
+"""A larger ledger is searched only in the key ranges that a batch touches; a smaller one is quicker to read whole."""
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Leave `master` out under spark-submit."""
@@ -78,7 +82,7 @@ def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Itera
     """
     items = list(items)
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
 
 

@@ -1,10 +1,16 @@
-"""Listings and small text files on any file system that Spark can reach."""
+"""Listings, small files, and outputs that appear together, on any file system that Spark can reach."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from uuid import uuid4
 
+import pyarrow as pa
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tillbook.session import in_parallel
 
 COMPLETE_MARK = "_SUCCESS"
 
@@ -13,7 +19,7 @@ def _java_class(spark: SparkSession, name: str) -> JavaClass:
     return getattr(spark._jvm, name)
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path objects for `path`."""
     location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -21,16 +27,27 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def _matching(spark: SparkSession, parent: str, pattern: str) -> Sequence[JavaObject]:
     literal_parent = re.sub(r"([*?\[\]{}\\])", r"\\\1", parent)
-    file_system, glob = _locate(spark, f"{literal_parent}/{pattern}")
+    file_system, glob = locate(spark, f"{literal_parent}/{pattern}")
     return file_system.globStatus(glob) or []
 
 
+def file_names(spark: SparkSession, parent: str, pattern: str) -> list[str]:
+    """The sorted names of the files in `parent` that match a glob pattern."""
+    return sorted(match.getPath().getName() for match in _matching(spark, parent, pattern) if match.isFile())
+
+
 def folders_holding(spark: SparkSession, parent: str, entry: str) -> list[str]:
     """The sorted names of the folders in `parent` that contain the relative path `entry`."""
     matches = _matching(spark, parent, f"*/{entry}")
@@ -44,7 +61,7 @@ def folders_holding(spark: SparkSession, parent: str, entry: str) -> list[str]:
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(f"{path} does not exist")
     stream = file_system.open(location)
@@ -56,7 +73,7 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file, replacing its earlier content."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(bytearray(content))
@@ -76,14 +93,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.mkdirs(location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder within one file system."""
-    file_system, location = _locate(spark, source)
-    if not file_system.rename(location, _locate(spark, target)[1]):
+    file_system, location = locate(spark, source)
+    if not file_system.rename(location, locate(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
 
 
@@ -105,10 +122,17 @@ def read_parquet(spark: SparkSession, schema: str, folders: list[str]) -> DataFr
     return rows if folders else rows.where("false")
 
 
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """Rows in memory as a table of one partition. They reach Spark as Arrow, so no executor has to run Python."""
+    fields = StructType.fromDDL(schema)
+    columns = {name: [row[index] for row in rows] for index, name in enumerate(fields.names)}
+    return spark.createDataFrame(pa.table(columns), fields).coalesce(1)
+
+
 def output_path(spark: SparkSession, folder: str, name: str) -> str:
     """The path of an output within `folder`. Raises if anything but an earlier output of Spark would be replaced."""
     path = f"{folder}/{name}"
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     written_by_spark = _matching(spark, path, "{part-*,*=*,_*,.*}")
     if file_system.isFile(location) or len(_matching(spark, path, "*")) > len(written_by_spark):
         raise FileExistsError(f"{path} is not an earlier output and will not be replaced")
@@ -120,3 +144,33 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     path = output_path(rows.sparkSession, folder, f"{name}.parquet")
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def replacing_together(spark: SparkSession, folder: str, names: Sequence[str]) -> Iterator[str]:
+    """A folder to write the outputs `names` into. They take their places in `folder` only if the block succeeds.
+
+    Earlier outputs are kept below `<folder>/_replaced`, and are put back if a rename fails.
+    """
+    targets, attempt = [output_path(spark, folder, name) for name in names], uuid4().hex
+    pending, replaced = f"{folder}/_pending/{attempt}", f"{folder}/_replaced/{attempt}"
+    yield pending
+    with ExitStack() as undo:
+        for name, target in zip(names, targets):
+            if exists(spark, target):
+                make_folder(spark, replaced)
+                move(spark, target, f"{replaced}/{name}")
+                undo.callback(move, spark, f"{replaced}/{name}", target)
+            move(spark, f"{pending}/{name}", target)
+            undo.callback(move, spark, target, f"{pending}/{name}")
+        undo.pop_all()
+
+
+def publish_tables(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write each table as `<name>.parquet` of a new `folder`, which appears by one rename, and read them back."""
+    if exists(spark, folder):
+        raise FileExistsError(f"{folder} exists already")
+    pending = f"{folder.rstrip('/')}.pending-{uuid4().hex}"
+    in_parallel(spark, lambda name: tables[name].write.parquet(f"{pending}/{name}.parquet"), tables)
+    move(spark, pending, folder)
+    return {name: spark.read.schema(rows.schema).parquet(f"{folder}/{name}.parquet") for name, rows in tables.items()}

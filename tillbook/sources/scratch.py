@@ -1,11 +1,21 @@
 """Working data, kept in the shared folder that `spark.checkpoint.dir` names so that it outlives any executor."""
 
 import tempfile
-from functools import cache
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache, wraps
+from typing import ParamSpec
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.sources import files
+
+Arguments = ParamSpec("Arguments")
+
+_tables_of_scope: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("tables_of_scope")
+
 
 @cache
 def _local_root() -> str:
@@ -34,6 +44,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     folder = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(folder)
+    _tables_of_scope.get([]).append((rows.sparkSession, folder))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -43,3 +54,31 @@ def materialize_in_order(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(_shared_root(rows.sparkSession))
     return rows.checkpoint()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """At the end of the block, remove the tables that `materialize` wrote within it. Nothing else is ever removed."""
+    made: list[tuple[SparkSession, str]] = []
+    outer_scope = _tables_of_scope.set(made)
+    try:
+        yield
+    finally:
+        _tables_of_scope.reset(outer_scope)
+        for spark, folder in made:
+            file_system, location = files.locate(spark, folder)
+            file_system.delete(location, True)
+
+
+def leaving_one_table(job: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a job write its result to a scratch table, and release all others that it wrote on the way."""
+
+    @wraps(job)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        with scratch_scope():
+            result = materialize(job(*args, **kwargs))
+            kept = _tables_of_scope.get().pop()
+        _tables_of_scope.get([]).append(kept)
+        return result
+
+    return run
