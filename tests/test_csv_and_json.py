@@ -14,9 +14,9 @@ from tests.frames import frame, rows
 from tillbook.functions.csv_text import split_fields
 from tillbook.operators.records import convert_naming_failures
 from tillbook.schema import ORDERS, Field, Table
-from tillbook.session import HOT_GROUP_ROWS
-from tillbook.sources import csv_files
-from tillbook.sources.csv_files import UnreadableCsv, read_csv_export, read_csv_input, write_csv
+from tillbook.sources import csv_inputs
+from tillbook.sources.csv_files import read_csv_export, write_csv
+from tillbook.sources.csv_inputs import UnreadableCsv, read_csv_input, scan_csv_input
 from tillbook.sources.json_files import inspect_json_export, read_json_export, write_json
 
 NOTES = Table("notes", (Field("a"), Field("b"), Field("c")))
@@ -54,8 +54,35 @@ def test_one_big_input_is_split_among_tasks_despite_quoted_line_breaks(spark, se
     path.write_bytes("".join(lines).encode("utf-8-sig"))
 
     many_tasks = {"spark.sql.files.maxPartitionBytes": 3000, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings({**many_tasks, HOT_GROUP_ROWS.key: 100}):
-        assert rows(read_csv_input(spark, str(path), NOTES)) == [(*row, None) for row in values]
+    with settings(many_tasks):
+        scanned = scan_csv_input(spark, str(path), NOTES)
+    assert rows(scanned.readable_records()) == [(*row, None) for row in values]
+    assert scanned.record_count() == len(values)
+
+
+def test_one_quoted_line_break_shuffles_only_its_own_block(spark, settings, tmp_path):
+    values = [(f"{number:05d}", "two\nlines" if number == 1500 else "one line", "x") for number in range(3000)]
+    path = tmp_path / "notes.csv"
+    path.write_text("".join(csv_record(row) + "\n" for row in [("a", "b", "c"), *values]))
+    with settings({"spark.sql.files.maxPartitionBytes": 3000}):
+        scanned = scan_csv_input(spark, str(path), NOTES)
+    assert path.stat().st_size > 15 * 3000 and len(scanned.files[0].quotes_before_block) == 1
+    assert rows(scanned.records, "a", "b", "c") == values
+
+
+def test_each_file_is_bound_by_its_own_header_which_may_hold_a_line_break(spark, tmp_path):
+    texts = ["a,b,c\n1,2,3\n", "c,b,a\r\n6,5,4\r\n", '"sent\nby",b,a\nx,8,7\n', ""]
+    for index, text in enumerate(texts):
+        (tmp_path / f"{index}.csv").write_bytes(text.encode())
+    assert rows(read_csv_input(spark, str(tmp_path), NOTES), *"abc") == [(*"123",), (*"456",), ("7", "8", None)]
+
+
+@pytest.mark.parametrize("lines", [3, 50])
+def test_an_open_quote_is_a_broken_record_at_any_size(spark, tmp_path, monkeypatch, lines):
+    monkeypatch.setattr(csv_inputs, "MAX_RECORD_BYTES", 100)
+    (tmp_path / "notes.csv").write_text('a,b,c\n1,2,3\n"' + "long\n" * lines)
+    (_, broken), whole = rows(read_csv_input(spark, str(tmp_path), NOTES), "a", "broken_record")
+    assert broken.startswith('"long') and len(broken) < 100 and whole == ("1", None)
 
 
 def test_fields_bind_by_exact_name_and_the_last_of_two_wins(spark, tmp_path):
@@ -70,9 +97,8 @@ def test_a_record_that_looks_like_the_header_is_still_a_record(spark, tmp_path):
     assert rows(read_csv_input(spark, str(tmp_path), NOTES), "a") == [("1",), ("a",)]
 
 
-@pytest.mark.parametrize("contents", [[""], ["a\né"], ["a,b,c\n", "c,b,a\n"], ['a,"b\n'], ['a,b,c\n"' + "long\n" * 50]])
-def test_unreadable_inputs_are_refused(spark, tmp_path, monkeypatch, contents):
-    monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", 100)
+@pytest.mark.parametrize("contents", [[""], ["a\né"], ["a,b,c\n", "\n1,2,3\n"], ["a,b,c\r1,2,3\r"]])
+def test_unreadable_inputs_are_refused(spark, tmp_path, contents):
     for index, text in enumerate(contents):
         (tmp_path / f"{index}.csv").write_text(text, encoding="latin-1")
     with pytest.raises(UnreadableCsv):

@@ -4,9 +4,12 @@ from pathlib import Path
 
 import pytest
 
-from tests.frames import rows
+from tests.frames import delivery, frame, record, rows
 from tests.small_shop import CSV, write_files
-from tillbook.plans.full_refresh import LoadRejected, load_csv_folder
+from tillbook.plans.deletes import apply_delete_requests
+from tillbook.plans.full_refresh import LoadRejected, load_csv_folder, records_read
+from tillbook.plans.merge import merge_delivery
+from tillbook.plans.screening import load_with_quarantine
 from tillbook.schema import TABLES
 from tillbook.sources.provenance import table_row_counts
 
@@ -30,6 +33,7 @@ def test_columns_may_be_reordered_added_or_defaulted(spark, shop, store, tmp_pat
         assert rows(table) == rows(expected[name])
     counts = '{"order_items.csv": 6, "orders.csv": 5, "payments.csv": 6, "products.csv": 4, "users.csv": 5}'
     assert rows(load.manifest(), "run_id", "row_counts_json", "producer") == [("first", counts, "nightly")]
+    assert records_read(load) == {"users": 5, "products": 4, "orders": 5, "order_items": 6, "payments": 6}
     assert load_csv_folder(spark, source, store.folder, "first") == load == store.current()
 
 
@@ -96,3 +100,29 @@ def test_header_only_inputs_replace_everything_with_nothing(spark, shop, store,
     source = write_files(tmp_path / "in", **{name: text.splitlines()[0] for name, text in CSV.items()})
     load_csv_folder(spark, source, store.folder, "second")
     assert dict(rows(table_row_counts(store.current().tables()))) == dict.fromkeys(TABLES, 0)
+
+
+@pytest.mark.parametrize("extra_name", ['size 5"', 'the "size"'])
+def test_a_stray_quote_in_a_header_rejects_the_load(spark, store, tmp_path, extra_name):
+    payments = CSV["payments"].replace("transaction_reference", f"transaction_reference,{extra_name}")
+    with pytest.raises(LoadRejected) as rejection:
+        load_csv_folder(spark, write_files(tmp_path / "in", payments=payments), store.folder, "first")
+    assert rows(rejection.value.violations(), "table_name", "rule") == [("payments", "quoting")]
+
+
+@pytest.mark.parametrize(("job", "user_count"), [("refresh", 1), ("merge", 6), ("delete", 4)])
+def test_no_job_publishes_the_rows_of_a_load_rejected_under_its_id(spark, shop, store, tmp_path, job, user_count):
+    store.publish("day1", shop)
+    source = write_files(tmp_path / "in", users=CSV["users"].replace("U2,Ben", "U1,Rejected"))
+    with pytest.raises(LoadRejected):
+        load_csv_folder(spark, source, store.folder, "day2")
+
+    newcomer = delivery(spark, users=[record(1, "U6,Fay,Tam,u6@example.com,US,2025-01-01,vip,true,100")])
+    requests = frame(spark, {"target_table": "string", "target_key": "string"}, [("users", "U3")])
+    load = {
+        "refresh": lambda: load_with_quarantine(newcomer, store, "day2"),
+        "merge": lambda: merge_delivery(shop, newcomer, store, "day2"),
+        "delete": lambda: apply_delete_requests(requests, store, "day2"),
+    }[job]()
+    names = rows(load.tables()["users"], "first_name")
+    assert load == store.current() and len(names) == user_count and ("Rejected",) not in names

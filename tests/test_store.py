@@ -42,6 +42,12 @@ def test_a_stopped_load_starts_afresh_once_another_has_finished(shop, store):
     assert store.current().tables()["users"].count() == 5
 
 
+def test_a_stopped_load_is_not_resumed_by_another_job(shop, store):
+    with pytest.raises(Exception, match="cut off"):
+        store.publish("day2", {**shop, "users": shop["users"].limit(1), "orders": failing(shop["orders"])}, job="merge")
+    assert store.publish("day2", shop, job="delete").tables()["users"].count() == 5
+
+
 def test_a_folder_without_a_load_cannot_be_opened(spark, tmp_path):
     with pytest.raises(NoLoad):
         stored(spark, str(tmp_path))

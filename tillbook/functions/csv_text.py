@@ -4,16 +4,24 @@ Spark's CSV reader repairs broken quoting silently and binds fields by position.
 first and avoid the second, so it splits records with these expressions.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear and off the call stack, however long a field is.
 _FIELD = '"(?:[^"]++|"")*+"|[^",]*+'
+_RECORD = f"(?:{_FIELD})(?:,(?:{_FIELD}))*+"
+
+
+def is_well_quoted(record: str) -> bool:
+    """The opposite of `has_broken_quoting`, for one record in memory."""
+    return re.fullmatch(_RECORD, record) is not None
 
 
 def has_broken_quoting(record: str) -> Column:
     """Whether the named column has a quote in an unquoted field, text after a closing quote, or an open quote."""
-    whole_record = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+    whole_record = rf"\A{_RECORD}\z"
     return F.expr(f"""contains({record}, '"') AND {record} NOT RLIKE r'{whole_record}'""")
 
 

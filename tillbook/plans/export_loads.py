@@ -41,7 +41,7 @@ def load_exports(lines: DataFrame, store: Store, run_id: str) -> Load:
         name: convert(lookup(rows.drop("broken"), accepted, "export_id", "left_semi"), TABLES[name])
         for name, rows in records.items()
     }
-    return store.publish(run_id, {**tables, _VERDICTS: verdicts}, parts=accepted)
+    return store.publish(run_id, {**tables, _VERDICTS: verdicts}, parts=accepted, job="exports")
 
 
 def export_summary(load: Load) -> DataFrame:

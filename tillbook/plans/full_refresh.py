@@ -1,9 +1,11 @@
 """Replace the content of a store with five CSV inputs, entirely or not at all.
 
 The inputs are parsed and written once, as a load that nobody can see yet. The checks run on those very files,
-and only if they pass does the load get its manifest.
+and only if they pass does the load get its manifest. Such an attempt is never resumed, by this job or another.
 """
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,17 +15,20 @@ from tillbook.quality import constraints
 from tillbook.schema import TABLES, Table, Tables
 from tillbook.session import in_parallel
 from tillbook.sources import files
-from tillbook.sources.csv_files import read_csv_input
+from tillbook.sources.csv_inputs import CsvInput, scan_csv_input
 from tillbook.sources.provenance import manifest
 from tillbook.sources.store import DEFAULT_PRODUCER, Load, Store
 
+_RECORDS_READ = "records_read.json"
+
 
 class LoadRejected(Exception):
-    """The inputs break a constraint. `records` has the text that was read."""
+    """The inputs break a constraint. `records` has the text that was read, and `records_read` counts it."""
 
-    def __init__(self, records: Tables):
+    def __init__(self, records: Tables, records_read: dict[str, int]):
         super().__init__("the inputs break the constraints of the store")
         self.records = records
+        self.records_read = records_read
 
     def violations(self) -> DataFrame:
         """Every breach, as `constraints.violations` lists them. Unreadable records have the rule `quoting`."""
@@ -36,6 +41,14 @@ class LoadRejected(Exception):
         return union_all([constraints.violations(readable), quoting], pad=True)
 
 
+def input_paths(spark: SparkSession, source_dir: str) -> dict[Table, str]:
+    """The five `<table>.csv` in `source_dir`. Raises `FileNotFoundError` if any is absent."""
+    paths = {table: f"{source_dir}/{table.file_name}" for table in TABLES.values()}
+    if absent := [path for path in paths.values() if not files.exists(spark, path)]:
+        raise FileNotFoundError(f"missing input: {', '.join(absent)}")
+    return paths
+
+
 def load_csv_folder(
     spark: SparkSession, source_dir: str, store_dir: str, run_id: str, producer: str = DEFAULT_PRODUCER
 ) -> Load:
@@ -43,25 +56,29 @@ def load_csv_folder(
     store = Store(spark, store_dir)
     if finished := store.find(run_id):
         return finished
-    paths = {table: f"{source_dir}/{table.file_name}" for table in TABLES.values()}
-    if absent := [path for path in paths.values() if not files.exists(spark, path)]:
-        raise FileNotFoundError(f"missing input: {', '.join(absent)}")
-    load = store.begin(run_id)
+    paths = input_paths(spark, source_dir)
+    load = store.begin(run_id, job=None)
 
-    def write(table: Table) -> DataFrame:
-        # Nothing is kept from an earlier attempt under this id, since its inputs may have been corrected.
-        records = read_csv_input(spark, paths[table], table)
-        convert(records, table).drop("broken_record").write.parquet(load.path(table.name), mode="overwrite")
-        return records
+    def write(table: Table) -> CsvInput:
+        scanned = scan_csv_input(spark, paths[table], table)
+        convert(scanned.readable_records(), table).drop("broken_record").write.parquet(load.path(table.name))
+        return scanned
 
-    records = dict(zip(TABLES, in_parallel(spark, write, paths)))
-    written = load.tables()
+    inputs = dict(zip(TABLES, in_parallel(spark, write, paths)))
+    counts, written = {name: scanned.record_count() for name, scanned in inputs.items()}, load.tables()
+    files.write_text(spark, load.path(_RECORDS_READ), json.dumps(counts))
     if not _is_valid(written):
-        raise LoadRejected(records)
+        load.reject()
+        raise LoadRejected({name: scanned.readable_records() for name, scanned in inputs.items()}, counts)
     load.finish(manifest(written, run_id, producer))
     return load
 
 
+def records_read(load: Load) -> dict[str, int]:
+    """How many data records each input of a full refresh had, by table name."""
+    return json.loads(files.read_text(load.spark, load.path(_RECORDS_READ)))
+
+
 def _is_valid(tables: Tables) -> bool:
     """Unusable text was written as null, and Parquet's statistics rule nulls out without reading any rows."""
     incomplete = union_all(

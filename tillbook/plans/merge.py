@@ -75,7 +75,7 @@ def merge_delivery(tables: Tables, delivery: Tables, store: Store, run_id: str)
         for name, changed in screening.rows_with_outcome(verdicts, [INSERTED, UPDATED]).items()
     }
     accounts = screening.account_for_records(delivery, verdicts, [INSERTED, UPDATED, UNCHANGED])
-    return store.publish(run_id, {**merged, **accounts})
+    return store.publish(run_id, {**merged, **accounts}, job="merge")
 
 
 def merge_summary(load: Load) -> DataFrame:

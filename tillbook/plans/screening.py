@@ -44,7 +44,7 @@ def load_with_quarantine(delivery: Tables, store: Store, run_id: str) -> Load:
 
     verdicts = judge_parents_first(store.spark, judge)
     tables = rows_with_outcome(verdicts, [LOADED])
-    return store.publish(run_id, {**tables, **account_for_records(delivery, verdicts, [LOADED])})
+    return store.publish(run_id, {**tables, **account_for_records(delivery, verdicts, [LOADED])}, job="screening")
 
 
 def lineage(load: Load) -> DataFrame:

@@ -1,20 +1,21 @@
-"""Headed UTF-8 CSV files. A CSV input is one file, or a folder of files that share a header."""
-
-import csv
+"""Headed UTF-8 CSV exports."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
-
-from tillbook.functions.csv_text import has_odd_quotes, split_fields
-from tillbook.operators.records import bind_columns
-from tillbook.operators.running import running, sum_before
-from tillbook.schema import Table
+from pyspark.sql.types import (
+    ArrayType,
+    MapType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+    VariantType,
+)
+
+from tillbook.schema import quoted
 from tillbook.sources.files import output_path
-from tillbook.sources.scratch import materialize
 
 ROWS_PER_FILE = 2_000_000
-MAX_RECORD_BYTES = 64 * 2**20
 
 # RFC 4180, and no trimming. Spark's own defaults escape with a backslash and drop outer spaces.
 _DIALECT = {
@@ -26,20 +27,24 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-_WITHOUT_CR = r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"
-
 
-class UnreadableCsv(ValueError):
-    """An input that cannot be divided into a header and records."""
+def _as_field(column: StructField, alone: bool) -> Column:
+    value = F.col(quoted(column.name))
+    if isinstance(column.dataType, ArrayType | MapType | StructType | VariantType):
+        value = F.to_json(value)
+    if alone:
+        is_time = isinstance(column.dataType, TimestampType | TimestampNTZType)
+        value = F.when(value.isNull(), "").otherwise(F.to_csv(F.struct(value)) if is_time else value.cast("string"))
+    return value.alias(column.name)
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> str:
     """Write `rows` to `<folder>/<name>.csv`, replacing an earlier export of that name, and return the path.
 
-    Every file starts with the header. A null is an empty field, and a nested value is written as JSON.
+    Every file starts with the header. A nested value is written as JSON. A null is an empty field, which is quoted
+    if it is the only one, because readers skip empty lines.
     """
-    nested = [field.name for field in rows.schema if isinstance(field.dataType, ArrayType | MapType | StructType)]
-    flat = rows.withColumns({column: F.to_json(f"`{column}`") for column in nested})
+    flat = rows.select(*(_as_field(column, alone=len(rows.schema) == 1) for column in rows.schema))
     path = output_path(rows.sparkSession, folder, f"{name}.csv")
     flat.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path, mode="overwrite")
     return path
@@ -49,83 +54,3 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType | str) ->
     """Read back what `write_csv` wrote. An empty field is the empty string in a text column, else null."""
     reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
     return reader.csv(path).fillna("")
-
-
-def read_csv_input(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """The records of someone else's CSV input as text, bound to the columns of `table` by header name.
-
-    Unknown columns, surplus fields and empty lines are ignored; of two columns with one name the last wins. A
-    record with broken quoting has its text in `broken_record` and no values. Files are read as plain lines, so
-    that even a single huge file is shared among many tasks.
-    """
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.xxhash64("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line"),
-        has_odd_quotes("value").alias("odd"),
-    )
-    header = _header_line(spark, path)
-    positions = {name: position for position, name in enumerate(_header_names(header, path))}
-    is_header = F.expr(_WITHOUT_CR) == header
-    body = lines.where(~is_header) if _is_plain(lines, is_header, path) else _assemble_records(lines, path)
-
-    records = body.selectExpr(f"{_WITHOUT_CR} AS record").where("record != ''")
-    bound = records.withColumn("fields", split_fields("record")).selectExpr(
-        *(f"get(fields, {positions[name]}) AS {name}" for name in table.columns if name in positions),
-        "if(fields IS NULL, record, NULL) AS broken_record",
-    )
-    return bind_columns(bound, table).selectExpr(*table.columns, "broken_record")
-
-
-def _header_line(spark: SparkSession, path: str) -> str:
-    first = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0").first()
-    if first is None or first.value in ("", "\r"):
-        raise UnreadableCsv(f"{path} has no header")
-    return first.value.removesuffix("\r")
-
-
-def _header_names(header: str, path: str) -> list[str]:
-    try:
-        return next(csv.reader([header], strict=True))
-    except csv.Error as error:
-        raise UnreadableCsv(f"the header of {path} is not valid CSV: {error}") from error
-
-
-def _is_plain(lines: DataFrame, is_header: Column, path: str) -> bool:
-    """Whether every line is a whole record, and only the first of each file looks like the header.
-
-    Such an input needs no shuffle. Raises if a file is not UTF-8 or starts with another header.
-    """
-    per_file = lines.withColumn("is_header", is_header).groupBy("file").agg(
-        F.expr("min_by(is_header, position) FILTER (WHERE block = 0) AS headed"),
-        F.expr("every(is_valid_utf8(line)) AS utf8"),
-        F.expr("count_if(is_header) = 1 AND NOT any(odd) AS plain"),
-    )
-    headed, utf8, plain = per_file.selectExpr("every(headed)", "every(utf8)", "every(plain)").first()
-    if not utf8:
-        raise UnreadableCsv(f"{path} is not UTF-8")
-    if not headed:
-        raise UnreadableCsv(f"the files of {path} have different headers")
-    return plain
-
-
-def _assemble_records(lines: DataFrame, path: str) -> DataFrame:
-    """All but the first line of each file, with the lines of records that have quoted line breaks rejoined.
-
-    Lines with an odd number of quotes open and close such records in turn, so counting the ones before a
-    line tells whether it belongs to one, and to which.
-    """
-    measures = {"line_no": sum_before(F.lit(1)), "odd_before": sum_before(F.col("odd").cast("int"))}
-    counted = running(lines, ["file"], ["block", "position"], measures).where("line_no > 0")
-    record_no = F.expr("if(odd OR odd_before % 2 = 1, odd_before DIV 2, NULL)")
-    placed = materialize(counted.select("file", "line_no", "line", record_no.alias("record_no")))
-    wrapped = placed.where("record_no IS NOT NULL").groupBy("file", "record_no")
-
-    sizes = wrapped.agg(F.sum(F.octet_length("line") + 1).alias("bytes"))
-    if not sizes.where(F.col("bytes") > MAX_RECORD_BYTES).isEmpty():
-        raise UnreadableCsv(f"{path} has a quote that stays open for more than {MAX_RECORD_BYTES} bytes")
-
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
-    rejoined = wrapped.agg(F.array_join(in_order["line"], "\n").alias("line"))
-    return placed.where("record_no IS NULL").select("line").unionByName(rejoined.select("line"))

@@ -4,10 +4,13 @@
 
 A load is never changed, and its manifest is written last. Until then the load does not exist for readers,
 which is what makes replacing five tables at once atomic. A store takes one writer at a time.
+
+An unfinished load records which job began it, and after which load. Only that job can resume it, and only while
+the store has not moved on. Any other attempt under the same run id gets a folder of its own, with a higher number.
 """
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +22,7 @@ from tillbook.sources import files, provenance
 MANIFEST = "load_manifest"
 DEFAULT_PRODUCER = "tillbook"
 
+_ATTEMPT, _REJECTED = "_ATTEMPT", "_REJECTED"
 _RUN_ID = r"[A-Za-z0-9][A-Za-z0-9._-]*"
 
 
@@ -56,6 +60,15 @@ class Load:
         """Write the manifest, and thereby make this the load that readers see."""
         files.write_once(manifest, self.path(MANIFEST))
 
+    def reject(self) -> None:
+        """Mark this unfinished load as one that must never be resumed."""
+        files.write_text(self.spark, self.path(_REJECTED), "")
+
+    def is_attempt(self, description: str) -> bool:
+        """Whether this load was begun with that description, and has not been rejected."""
+        begun, rejected = (files.exists(self.spark, self.path(mark)) for mark in (_ATTEMPT, _REJECTED))
+        return begun and not rejected and files.read_text(self.spark, self.path(_ATTEMPT)) == description
+
 
 @dataclass(frozen=True)
 class Store:
@@ -81,11 +94,20 @@ class Store:
         """The finished load with this id, if there is one."""
         return next((load for load in self.loads() if load.run_id == run_id), None)
 
-    def begin(self, run_id: str) -> Load:
-        """The next load, which nobody sees before it is finished."""
+    def begin(self, run_id: str, job: str | None) -> Load:
+        """The next load, which nobody sees before it is finished: a stopped attempt of `job`, or else an empty one."""
         if not re.fullmatch(_RUN_ID, run_id):
             raise ValueError(f"a run id consists of letters, digits, '.', '_' and '-', unlike {run_id!r}")
-        return Load(self.spark, self.folder, max((load.number for load in self.loads()), default=0) + 1, run_id)
+        latest = max((load.number for load in self.loads()), default=0)
+        description = f"{job} after load {latest}"
+        load = Load(self.spark, self.folder, latest + 1, run_id)
+        while files.exists(self.spark, load.path("")):
+            if load.is_attempt(description):
+                return load
+            load = replace(load, number=load.number + 1)
+        if job:
+            files.write_text(self.spark, load.path(_ATTEMPT), description)
+        return load
 
     def publish(
         self,
@@ -94,17 +116,18 @@ class Store:
         producer: str = DEFAULT_PRODUCER,
         loaded_at: datetime | None = None,
         parts: DataFrame | None = None,
+        job: str | None = "publish",
     ) -> Load:
         """Write the five tables, and any others in `tables`, as the next load. Nothing is checked here.
 
-        Calling again with the same id writes only what a stopped attempt left undone, and nothing at all once
-        the load is finished. For `parts`, see `provenance.manifest`.
+        Calling again with the same id and `job` writes only what a stopped attempt left undone; without a `job` it
+        starts afresh. A finished load is never written again. For `parts`, see `provenance.manifest`.
         """
         if absent := TABLES.keys() - set(tables):
             raise ValueError(f"a load needs the tables {sorted(absent)} too")
         if finished := self.find(run_id):
             return finished
-        load = self.begin(run_id)
+        load = self.begin(run_id, job)
 
         def write(name: str) -> DataFrame:
             rows = tables[name]
