@@ -1,3 +1,4 @@
+import csv
 import json
 from pathlib import Path
 
@@ -5,8 +6,10 @@ import pytest
 from pyspark.errors import AnalysisException, ParseException
 
 from tests.frames import rows
-from tillbook.plans.exports import export_cohort_clv, export_sql_file, run_sql
+from tillbook.plans import exports
+from tillbook.plans.exports import export_cohort_clv, export_result, export_sql_file, export_sql_folder, run_sql
 from tillbook.plans.report import report_on_store, write_report
+from tillbook.sources import files
 from tillbook.sources.store import NoLoad
 
 pytestmark = pytest.mark.usefixtures("tiny_jobs")
@@ -117,3 +120,57 @@ def test_sql_neither_changes_the_store_nor_the_session(spark, shop_store):
         run_sql(spark, tables, "INSERT OVERWRITE users SELECT * FROM users LIMIT 0")
     run_sql(spark, tables, "SELECT * FROM users")
     assert spark.catalog.listTables() == []
+
+
+@pytest.mark.parametrize(
+    ("query", "expected"),
+    [
+        (
+            "SELECT o.status, p.status, 'x' AS Status_2 "
+            "FROM orders o JOIN payments p USING (order_id) WHERE amount = 25",
+            [{"status": "cancelled", "status_3": "refunded", "Status_2": "x"}],
+        ),
+        ("SELECT user_id, NULL AS note FROM users WHERE user_id = 'U1'", [{"user_id": "U1", "note": None}]),
+        (
+            "SELECT nullif(segment, 'consumer') AS s FROM users ORDER BY user_id",
+            [{"s": segment} for segment in (None, "vip", "business", None, None)],
+        ),
+        ("SELECT make_interval(0, 0, 0, 2) AS `a.``b`", [{"a.`b": "2 days"}]),
+    ],
+)
+def test_a_result_of_any_shape_has_the_same_rows_in_both_formats(spark, shop, tmp_path, query, expected):
+    export = export_result(run_sql(spark, shop, query), str(tmp_path), "result")
+    from_csv = [
+        {name: value or None for name, value in entry.items()}
+        for part in sorted(Path(export.csv_path).glob("part-*"))
+        for entry in csv.DictReader(part.read_text().splitlines())
+    ]
+    assert from_csv == [json.loads(line) for line in lines_of(export.json_path)] == expected
+
+
+@pytest.mark.parametrize("failing_step", ["write_csv", "write_json", "move"])
+def test_a_failing_write_leaves_both_earlier_exports_intact(spark, tmp_path, monkeypatch, failing_step):
+    first, move = export_result(spark.range(1), str(tmp_path), "result"), files.move
+
+    def fail(*arguments):
+        if failing_step != "move" or ("_pending" in arguments[1] and arguments[1].endswith(".json")):
+            raise OSError("disk full")
+        move(*arguments)
+
+    monkeypatch.setattr(files if failing_step == "move" else exports, failing_step, fail)
+    with pytest.raises(OSError, match="disk full"):
+        export_result(spark.range(5, 6), str(tmp_path), "result")
+    assert (set(lines_of(first.csv_path)), lines_of(first.json_path)) == ({"id", "0"}, ['{"id":0}'])
+
+
+def test_a_failing_file_of_a_batch_keeps_its_export_and_stops_no_other(spark, shop_store, tmp_path):
+    out = tmp_path / "out"
+    (tmp_path / "a.sql").write_text("SELECT count(*) AS n FROM users")
+    export_sql_folder(spark, shop_store.folder, str(tmp_path), str(out))
+
+    (tmp_path / "a.sql").write_text("SELECT 1 DIV (loyalty_score - 100) AS n FROM users")
+    (tmp_path / "b.sql").write_text("SELECT order_id FROM orders")
+    export_sql_folder(spark, shop_store.folder, str(tmp_path), str(out))
+    (_, no_count, error), succeeded = rows(spark.read.parquet(str(out / "export_log.parquet")))
+    assert (no_count, succeeded) == (None, ("b", 5, None)) and "DIVIDE_BY_ZERO" in error
+    assert lines_of(str(out / "a.json")) == ['{"n":5}']

@@ -1,14 +1,27 @@
-"""Exporting a result as CSV and JSON: the cohort lifetime values, or whatever a SQL file asks for."""
+"""Exporting a result as CSV and JSON: the cohort lifetime values, or whatever SQL files ask for."""
 
 import re
 from dataclasses import dataclass
 from importlib.resources import files as package_files
+from itertools import count
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    CalendarIntervalType,
+    DataType,
+    MapType,
+    NullType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from tillbook.analytics.lifetime_value import cohort_clv
-from tillbook.schema import TABLES, Tables
+from tillbook.schema import TABLES, Tables, quoted
 from tillbook.session import in_parallel
 from tillbook.sources import files
 from tillbook.sources.csv_files import write_csv
@@ -20,6 +33,10 @@ from tillbook.sources.store import MANIFEST
 STATEMENTS = package_files("tillbook.plans") / "statements"
 """Spark SQL files that come with the library."""
 
+BATCH_LOG = "export_log"
+"""The table in which a run over a folder of SQL files records each file's outcome."""
+
+_BATCH_LOG_SCHEMA = "query_name string, row_count bigint, error string"
 _COMMENT = r"--[^\n]*+|/\*(?:(?!\*/).)*+\*/"
 _QUOTED = r"""'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+"|`[^`]*+`"""
 # Group 1 takes the text in which a semicolon means nothing.
@@ -28,27 +45,56 @@ _FINAL_SEMICOLON = re.compile(rf"({_QUOTED}|{_COMMENT})|;(?=(?:\s|{_COMMENT})*+\
 
 @dataclass(frozen=True)
 class Export:
-    """Where a result was written."""
+    """Where a result was written, and the evaluated `rows` that both files were written from."""
 
     spark: SparkSession
     schema: StructType
     csv_path: str
     json_path: str
+    rows: DataFrame
 
     def read(self) -> DataFrame:
         """The exported rows, from the JSON files, which unlike CSV tell a null from an empty text."""
         return read_json_export(self.spark, self.json_path, self.schema)
 
 
+def _distinct_names(names: list[str]) -> list[str]:
+    """Repeats of a name, in any case, get the first free suffix of `_2`, `_3` and so on."""
+    taken, seen, distinct = {name.lower() for name in names}, set(), []
+    for name in names:
+        if name.lower() in seen or not name:
+            name = next(f"{name}_{number}" for number in count(2) if f"{name}_{number}".lower() not in taken | seen)
+        seen.add(name.lower())
+        distinct.append(name)
+    return distinct
+
+
+def _exportable(kind: DataType) -> DataType:
+    """The type with distinct field names at every level, and with text in place of what a file cannot hold."""
+    if isinstance(kind, StructType):
+        types = (_exportable(field.dataType) for field in kind)
+        return StructType(list(map(StructField, _distinct_names(kind.names), types)))
+    if isinstance(kind, ArrayType):
+        return ArrayType(_exportable(kind.elementType))
+    if isinstance(kind, MapType):
+        return MapType(StringType(), _exportable(kind.valueType))
+    return StringType() if isinstance(kind, NullType | CalendarIntervalType) else kind
+
+
 def export_result(result: DataFrame, out_dir: str, name: str) -> Export:
     """Write `<name>.csv` and `<name>.json` into `out_dir`, replacing an earlier export, also with no rows.
 
-    The result is computed once and before anything is replaced, so both formats hold the same rows in the same
-    order, and a query that fails leaves the earlier export as it was.
+    The result may have any shape, and is computed once, so both formats hold the same rows in the same order under
+    the same distinct names. If the query or either write fails, both earlier files stay as they were.
     """
-    spark, rows = result.sparkSession, materialize_in_order(result)
-    paths = in_parallel(spark, lambda write: write(rows, out_dir, name), [write_csv, write_json])
-    return Export(spark, result.schema, *paths)
+    spark, schema, outputs = result.sparkSession, _exportable(result.schema), [f"{name}.csv", f"{name}.json"]
+    if schema.simpleString() != result.schema.simpleString():
+        columns = (F.col(quoted(field.name)).cast(field.dataType).alias(field.name) for field in schema)
+        result = result.toDF(*schema.names).select(*columns)
+    with files.replacing_together(spark, out_dir, outputs) as pending:
+        rows = materialize_in_order(result)
+        in_parallel(spark, lambda write: write(rows, pending, name), [write_csv, write_json])
+    return Export(spark, schema, *(f"{out_dir}/{output}" for output in outputs), rows)
 
 
 def write_cohort_clv(tables: Tables, out_dir: str) -> Export:
@@ -84,3 +130,27 @@ def export_sql_file(spark: SparkSession, store_dir: str, out_dir: str, sql_file:
     tables = stored(spark, store_dir, *TABLES, MANIFEST)
     query = files.read_text(spark, sql_file) if sql_file else (STATEMENTS / "cohort_clv.sql").read_text("utf-8")
     return export_result(run_sql(spark, tables, query), out_dir, "query_result")
+
+
+def export_sql_folder(spark: SparkSession, store_dir: str, sql_dir: str, out_dir: str) -> dict[str, Export | Exception]:
+    """Run every `<name>.sql` of a folder on one load, export each result as `<name>`, and say how each went.
+
+    A file that fails keeps its earlier export and stops no other. `export_log.parquet` in `out_dir` gets each file's
+    `query_name` with its `row_count` or its `error`.
+    """
+    tables = stored(spark, store_dir, *TABLES, MANIFEST)
+    if not files.exists(spark, sql_dir):
+        raise FileNotFoundError(f"{sql_dir} does not exist")
+    outcomes: dict[str, Export | Exception] = {}
+    log = []
+    for name in (file.removesuffix(".sql") for file in files.file_names(spark, sql_dir, "*.sql")):
+        try:
+            result = run_sql(spark, tables, files.read_text(spark, f"{sql_dir}/{name}.sql"))
+            outcomes[name] = export = export_result(result, out_dir, name)
+        except (PySparkException, Py4JJavaError, OSError, UnicodeDecodeError) as error:
+            outcomes[name] = error
+            log.append((name, None, str(error).split("\n\tat ")[0].strip()))
+        else:
+            log.append((name, export.rows.count(), None))
+    files.write_table(files.small_table(spark, log, _BATCH_LOG_SCHEMA), out_dir, BATCH_LOG)
+    return outcomes
