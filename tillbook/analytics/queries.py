@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.analytics import lifetime_value, payments, prices, products, retention, revenue, rfm, sketches
+from tillbook.analytics import conversion, lifetime_value, payments, prices, products, retention, revenue, rfm, sketches
 from tillbook.sources.datasets import delivered, stored
 from tillbook.sources.files import write_table
 from tillbook.sources.scratch import scratch_folder
@@ -146,3 +146,8 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_order_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of order value per cohort."""
     return sketches.order_quantiles(**stored(spark, data_dir, "users", "orders"))
+
+
+def signup_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment, the share of customers who have ordered by each day after signup."""
+    return conversion.signup_conversion(**stored(spark, data_dir, "users", "orders"))

@@ -12,12 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.generation.dataset import write_dataset
 from tillbook.generation.shop import Shop
 from tillbook.plans import deletes, exports, merge
+from tillbook.plans.consolidation import consolidate_csv_parts
 from tillbook.plans.full_refresh import LoadRejected, load_csv_folder
+from tillbook.plans.pseudonyms import publish_pseudonymized
 from tillbook.plans.refresh import refresh
+from tillbook.plans.repair import repair_delivery
 from tillbook.plans.report import report_on_store
 from tillbook.session import build_session
-from tillbook.sources import datasets
-from tillbook.sources.csv_files import UnreadableCsv
+from tillbook.sources import datasets, files
+from tillbook.sources.csv_inputs import UnreadableCsv
+from tillbook.sources.scratch import scratch_scope
 from tillbook.sources.store import NoLoad, Store
 from tillbook.streaming.ingest import OrderUpsert, PaymentIngest
 from tillbook.streaming.monitors import FailureRate, OrderBursts, UnpaidOrders
@@ -49,9 +53,15 @@ _OPTIONS = {
     "--products": {"type": int, "default": Shop.product_count},
     "--top": {"type": int, "default": 5, "help": "the length of the rankings"},
     "--sql": {"help": "a file with one Spark SQL query (default: lifetime value by signup cohort)"},
+    "--sql-dir": {"required": True, "help": "a folder of files with one Spark SQL query each"},
+    "--key-file": {"required": True, "help": "a file whose bytes are the secret key"},
 }
 
 
+class _QueriesFailed(Exception):
+    """Some files of a batch gave no export."""
+
+
 def _generate(spark: SparkSession, args: Namespace) -> None:
     """Write the five CSV tables of an invented shop."""
     counts = write_dataset(Shop(spark, args.seed, args.users, args.products), args.out)
@@ -75,6 +85,31 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     log.info("wrote %s and %s", export.csv_path, export.json_path)
 
 
+def _batch(spark: SparkSession, args: Namespace) -> None:
+    """Run a folder of SQL files on one load and export every result as CSV and JSON."""
+    outcomes = exports.export_sql_folder(spark, args.store, args.sql_dir, args.out)
+    if failed := [name for name, outcome in outcomes.items() if isinstance(outcome, Exception)]:
+        raise _QueriesFailed(f"{', '.join(failed)} failed; see {args.out}/{exports.BATCH_LOG}.parquet")
+    log.info("exported %d results to %s", len(outcomes), args.out)
+
+
+def _consolidate(spark: SparkSession, args: Namespace) -> None:
+    """Merge CSV part files of differing layouts into five uniform CSV tables."""
+    consolidate_csv_parts(spark, args.source, args.out).show(truncate=False)
+
+
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Write a raw delivery with its harmless formatting faults repaired into a new folder."""
+    faults = repair_delivery(spark, datasets.delivered(spark, args.source), args.out)
+    faults.selectExpr("count(*) AS faults", "count(new_value) AS repaired").show()
+
+
+def _pseudonymize(spark: SparkSession, args: Namespace) -> None:
+    """Publish a copy of a store in which keyed tokens replace customer identifiers."""
+    load = publish_pseudonymized(spark, args.store, args.out, files.read_bytes(spark, args.key_file), args.run_id)
+    load.manifest().show(truncate=False, vertical=True)
+
+
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Load the valid rows of a raw delivery, then write the report and the cohort export."""
     load = refresh(spark, datasets.delivered(spark, args.source), args.store, args.out, args.run_id)
@@ -140,6 +175,10 @@ def _parser() -> ArgumentParser:
     add("ingest", _ingest, "--source", "--store", "--run-id")
     add("report", _report, "--store", "--out", "--top")
     add("query", _query, "--store", "--out", "--sql")
+    add("batch", _batch, "--store", "--sql-dir", "--out")
+    add("consolidate", _consolidate, "--source", "--out")
+    add("repair", _repair, "--source", "--out")
+    add("pseudonymize", _pseudonymize, "--store", "--out", "--key-file", "--run-id")
     add("refresh", _refresh, "--source", "--store", "--out", "--run-id")
     add("merge", _merge, "--source", "--store", "--run-id")
     add("delete", _delete, "--source", "--store", "--run-id")
@@ -157,17 +196,18 @@ def _parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 if its input is absent or rejected, or its output is in use."""
+    """Run one command. The exit code is 1 if its input is absent or rejected, or an output cannot be written."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    try:
-        args.job(build_session(), args)
-    except LoadRejected as rejection:
-        log.error("%s, and nothing was loaded", rejection)
-        rejection.violations().show(truncate=60)
-        return 1
-    except (FileNotFoundError, FileExistsError, UnreadableCsv) as error:
-        log.error("%s", error)
-        return 1
+    with scratch_scope():
+        try:
+            args.job(build_session(), args)
+        except LoadRejected as rejection:
+            log.error("%s, and nothing was loaded", rejection)
+            rejection.violations().show(truncate=60)
+            return 1
+        except (FileNotFoundError, FileExistsError, UnreadableCsv, _QueriesFailed) as error:
+            log.error("%s", error)
+            return 1
     return 0

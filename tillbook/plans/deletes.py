@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup, union_all
 from tillbook.schema import ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, TABLES, USERS, Table, Tables
+from tillbook.sources.files import publish_tables
 from tillbook.sources.scratch import materialize
 from tillbook.sources.store import Load, Store
 
@@ -75,9 +76,10 @@ def restricted_delete(tables: Tables, requests: DataFrame) -> Deletion:
     return Deletion({**tables, "products": catalogue}, account)
 
 
-def publish_deletion(deletion: Deletion, store: Store, run_id: str) -> Load:
-    """Publish the tables that a cascading deletion kept, all together and with its account."""
-    return store.publish(run_id, {**deletion.kept, _REMOVED: deletion.account})
+def publish_deletion(deletion: Deletion, out_dir: str) -> DataFrame:
+    """Publish the tables that a deletion kept as a new data folder, all together, and return the account in it."""
+    tables = {f"shop_{name}": rows for name, rows in deletion.kept.items()}
+    return publish_tables(deletion.account.sparkSession, out_dir, {**tables, _REMOVED: deletion.account})[_REMOVED]
 
 
 def apply_delete_requests(requests: DataFrame, store: Store, run_id: str) -> Load:
@@ -89,7 +91,8 @@ def apply_delete_requests(requests: DataFrame, store: Store, run_id: str) -> Loa
     removed_products = restricted.account.where("deletable").selectExpr(
         "'products' AS table_name", "product_id AS row_key", "'requested' AS cause"
     )
-    return publish_deletion(Deletion(restricted.kept, cascaded.account.unionByName(removed_products)), store, run_id)
+    account = cascaded.account.unionByName(removed_products)
+    return store.publish(run_id, {**restricted.kept, _REMOVED: account}, job="delete")
 
 
 def removed_rows(load: Load) -> DataFrame:

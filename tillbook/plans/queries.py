@@ -6,10 +6,13 @@ Each writes to a new scratch folder, so the inputs stay as they are, and returns
 from importlib.resources import as_file
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillbook.functions.money import total
 from tillbook.operators.joins import union_all
-from tillbook.plans import deletes, export_loads, exports, merge, order_facts, report, sample, screening
+from tillbook.plans import deletes, export_loads, exports, merge, order_facts, repair, report, sample, screening
 from tillbook.plans.cohort_totals import CohortTotals
+from tillbook.plans.pseudonyms import publish_pseudonymized
 from tillbook.plans.refresh import refresh
 from tillbook.schema import TABLES
 from tillbook.sources.datasets import csv_lines, delete_requests, delivered, stored
@@ -75,8 +78,9 @@ def merge_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the requested users and orders with all that hangs on them, and list the removed rows."""
-    deletion = deletes.cascade_delete(stored(spark, data_dir), delete_requests(spark, data_dir))
-    return deletes.removed_rows(deletes.publish_deletion(deletion, _new_store(spark), "deletion"))
+    tables = stored(spark, data_dir, "users", "orders", "order_items", "payments")
+    deletion = deletes.cascade_delete(tables, delete_requests(spark, data_dir))
+    return deletes.publish_deletion(deletion, scratch_folder(spark, "deletion"))
 
 
 def restricted_delete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,3 +114,26 @@ def incremental_cohort_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     records = delivered(spark, data_dir, "users", "orders")
     totals.apply_delivery(1, records["users"], records["orders"])
     return totals.read()
+
+
+def repair_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the delivery with its harmless formatting faults repaired, and list every fault."""
+    return repair.repair_delivery(spark, delivered(spark, data_dir), scratch_folder(spark, "repaired"))
+
+
+def pseudonymized_store(spark: SparkSession, data_dir: str, key: bytes = b"demo") -> DataFrame:
+    """Publish a copy with tokens under a demonstration key, and show each customer as an analyst would see them."""
+    copy = publish_pseudonymized(spark, data_dir, scratch_folder(spark, "store"), key, "pseudonymized").tables()
+    references = copy["payments"].groupBy("order_id").agg(F.min("transaction_reference").alias("reference"))
+    activity = (
+        copy["orders"]
+        .join(references, "order_id", "left")
+        .groupBy("user_id")
+        .agg(
+            F.count("*").alias("order_count"),
+            total("total_amount").alias("revenue"),
+            F.min("reference").alias("lowest_reference"),
+        )
+    )
+    customers = copy["users"].select("user_id", "first_name", "last_name", "email", "signup_date")
+    return customers.join(activity, "user_id", "left").fillna(0)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.quality import audits, constraints
+from tillbook.quality import audits, constraints, drift
 from tillbook.quality.hot_keys import hot_keys
 from tillbook.quality.profile import profile_columns
 from tillbook.schema import Kind
@@ -84,3 +84,8 @@ def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users, orders and products that hold at least 0.5% of their child rows."""
     return hot_keys(stored(spark, data_dir, "orders", "order_items", "payments"))
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each delivered category and number has moved from its distribution in the store."""
+    return drift.delivery_drift(stored(spark, data_dir), delivered(spark, data_dir))
