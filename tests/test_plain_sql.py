@@ -9,7 +9,7 @@ import pytest
 from tests.compare import assert_matches_sql
 from tests.frames import TINY_JOBS
 from tillbook.plain_sql import statements
-from tillbook.session import BROADCAST_KEYS, HOT_GROUP_ROWS, PAIR_TILE_SIZE
+from tillbook.session import BROADCAST_KEYS, HOT_GROUP_ROWS, LEDGER_SCAN_BYTES, PAIR_TILE_SIZE
 
 PACKAGES = [f"tillbook.{name}" for name in ("streaming", "graphs", "plans", "analytics", "quality", "sources")]
 CASES = {
@@ -23,6 +23,7 @@ AS_IF_HUGE = {
     HOT_GROUP_ROWS.key: 5,
     PAIR_TILE_SIZE.key: 2,
     BROADCAST_KEYS.key: 10,
+    LEDGER_SCAN_BYTES.key: 0,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": 3,

@@ -1,7 +1,7 @@
 """Batch boundaries, arrival order and crashes do not change what the streaming jobs return."""
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -27,10 +27,10 @@ ANY_ORDER = {
     "stream_daily_revenue": DailyRevenue,
     "stream_top_products": TopProducts,
     "stream_payment_mismatches": PaymentMismatches,
-}
-TIME_ORDER = {
     "stream_failure_rate": FailureRate,
     "stream_unpaid_orders": UnpaidOrders,
+}
+TIME_ORDER = {
     "stream_order_bursts": OrderBursts,
 }
 JOBS = ANY_ORDER | TIME_ORDER
@@ -83,6 +83,7 @@ def eventful_runs(spark, awkward_dir, tmp_path_factory):
                     feed(crash_after_writing(new_job()), folder / "inbox", **batch)
             else:
                 feed(new_job(), folder / "inbox", **batch)
+        new_job().finish()
         return new_job()
 
     with ThreadPoolExecutor(len(JOBS)) as pool:
@@ -118,9 +119,32 @@ def test_an_alert_waits_for_its_deadline_and_comes_once(spark, tmp_path):
     feed(job, inbox, orders=[order(1, "A", 0), order(2, "B", 0), order(3, "C", 5 * DAY)])
     assert rows(job.result()) == []
     feed(job, inbox, payments=[payment(1, "A", 5 * DAY), payment(2, "B", 5 * DAY + 1)])
-    assert rows(job.result(), "order_id") == [("B",)]
+    assert rows(job.alerts.read()) == []
     feed(job, inbox, orders=[order(4, "B", 6 * DAY), order(5, "", 20 * DAY)])
-    assert rows(job.result(), "order_id") == [("B",), ("C",)]
+    assert rows(job.result(), "order_id") == [("B",)]
+    for _ in range(2):
+        job.finish()
+    assert rows(job.alerts.read(), "order_id") == rows(job.result(), "order_id") == [("B",), ("C",)]
+
+
+@pytest.mark.parametrize("leader", ["orders", "payments"])
+def test_alerts_are_the_same_when_one_feed_runs_days_ahead(spark, awkward_dir, tmp_path, leader):
+    job, inputs = UnpaidOrders(spark, str(tmp_path / "job")), awkward.build_rows(seed=7)
+    feeds = {name: sorted(inputs[f"raw_{name}"], key=lambda row: row[-1]) for name in ("orders", "payments")}
+    cuts = {name: len(records) * (9 if name == leader else 2) // 10 for name, records in feeds.items()}
+    feed(job, tmp_path / "inbox", **{name: feeds[name][:cut] for name, cut in cuts.items()})
+    feed(job, tmp_path / "inbox", **{name: feeds[name][cut:] for name, cut in cuts.items()})
+    job.finish()
+    assert_matches_sql(job.alerts.read(), awkward_dir, statements("tillbook.streaming")["stream_unpaid_orders"])
+
+
+def test_failure_rates_count_records_from_long_ago_and_days_late(spark, tmp_path):
+    job, inbox = FailureRate(spark, str(tmp_path / "job")), tmp_path / "inbox"
+    in_1965 = (datetime(1965, 1, 1, 7, tzinfo=UTC) - START) / timedelta(minutes=1)
+    feed(job, inbox, payments=[payment(1, "A", in_1965), payment(2, "B", 10 * DAY)])
+    feed(job, inbox, payments=[payment(3, "C", DAY), payment(1, "A", in_1965)])
+    windows = rows(job.result(), "window_start", "record_count")
+    assert [count for _, count in windows] == [1] * 12 and windows[0][0] == datetime(1964, 12, 31, 12, tzinfo=UTC)
 
 
 def test_a_burst_spans_batches_and_is_written_once_it_is_over(spark, tmp_path):
@@ -132,8 +156,9 @@ def test_a_burst_spans_batches_and_is_written_once_it_is_over(spark, tmp_path):
     feed(job, inbox, orders=[order(4, "C", 90.001)])
     assert rows(job.finished.read()) == rows(job.result()) == burst
 
-    with pytest.raises(StreamingQueryException, match="into the past"):
-        feed(job, inbox, orders=[order(5, "D", 75)])
+    feed(job, inbox, orders=[order(5, "D", 75), order(3, "B", 60), order(6, "E", 100)])
+    assert rows(job.set_aside.read(), "record_no", "reason") == [(5, "out_of_order")]
+    assert rows(job.result(), "order_count", "record_count") == [(2, 2), (2, 3)]
 
 
 def test_a_malformed_record_is_quarantined_once_with_its_reason(spark, tmp_path):

@@ -3,11 +3,14 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.session import BROADCAST_KEYS
 
+_MAX_RANGES = 128
+_DROPPED_CHARACTERS = (*range(12), 16, 24, 32, 2**30)
+
 
 def union_all(frames: Iterable[DataFrame], pad: bool = False) -> DataFrame:
     """All rows of frames that have the same columns or, with `pad`, get nulls for the ones they lack."""
@@ -46,6 +49,23 @@ def matching_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return _join_on_hashes(rows, wanted, "left_semi")
 
 
+def covering_ranges(wanted: DataFrame, column: str) -> Column:
+    """A condition that holds for every value of `wanted` in a column, as a bounded number of ranges.
+
+    Parquet can skip files, row groups and pages by it, which it cannot do for a join. Values share a range if they
+    differ only in their last characters, of which as few are ignored as the bound allows.
+    """
+    values = wanted.where(f"{column} IS NOT NULL").selectExpr(f"{column} AS value", f"string({column}) AS text")
+    stems = [F.expr(f"left(text, length(text) - {count})") for count in _DROPPED_CHARACTERS]
+    sizes = values.agg(*(F.approx_count_distinct(stem, 0.1) for stem in stems)).first()
+    stem = next(stem for stem, size in zip(stems, sizes) if size <= _MAX_RANGES)
+    bounds = values.groupBy(stem).agg(F.min("value"), F.max("value")).collect()
+    conditions = [F.col(column).isNull(), *(F.col(column).between(low, high) for _, low, high in bounds)]
+    while len(conditions) > 1:
+        conditions = [*conditions[2:], conditions[0] | conditions[1]]
+    return conditions[0]
+
+
 def _can_broadcast(keys: DataFrame) -> bool:
     return keys.count() <= BROADCAST_KEYS.get(keys.sparkSession)
 

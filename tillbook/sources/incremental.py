@@ -11,8 +11,9 @@ from math import inf
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import matching_keys, split_by_keys
+from tillbook.operators.joins import covering_ranges, matching_keys, split_by_keys
 from tillbook.schema import Columns, conform, ddl
+from tillbook.session import LEDGER_SCAN_BYTES
 from tillbook.sources import files
 
 
@@ -39,6 +40,10 @@ class BatchLog:
         """The rows of all batches, or of those numbered below `before`."""
         return self.read_batches(*(number for number in self.batch_numbers() if number < before))
 
+    def size(self, *batch_numbers: int) -> int:
+        """The bytes of these batches."""
+        return sum(files.total_bytes(self.spark, self._path(number)) for number in batch_numbers)
+
     def _path(self, batch_no: int) -> str:
         return f"{self.folder}/batch_{batch_no}"
 
@@ -50,6 +55,9 @@ class MergeTable:
     `max_by(status, record_no)`. The aggregates must be associative, because a batch writes only its own rows
     and the merge happens on reading. Every `compact_every` batches the merged rows become a new snapshot,
     which bounds the work of a read. Folders from before the last two snapshots are no longer read.
+
+    Files are sorted by key, and a snapshot's files hold separate ranges. A lookup pushes the ranges of the wanted
+    keys into the scan, so a small batch reads a small part of a large table.
     """
 
     def __init__(
@@ -69,7 +77,7 @@ class MergeTable:
 
     def initialize(self, rows: DataFrame) -> None:
         """Set the content before batch 0. `rows` must have one row per key."""
-        self._snapshots.append(0, rows)
+        self._write_snapshot(0, rows)
 
     def batch_numbers(self) -> list[int]:
         """The batches that have been merged, ascending."""
@@ -78,8 +86,8 @@ class MergeTable:
     def merge(self, batch_no: int, rows: DataFrame) -> None:
         """Merge a batch, which may have many rows per key. Batch numbers must ascend."""
         if len(self._layout(batch_no)[1]) >= self._compact_every:
-            self._snapshots.append(batch_no, self.read(before=batch_no))
-        self._updates.append(batch_no, self._merged(rows))
+            self._write_snapshot(batch_no, self.read(before=batch_no))
+        self._updates.append(batch_no, self._merged(rows).sortWithinPartitions(self._keys))
 
     def read(self, before: float = inf) -> DataFrame:
         """The table as it is, or as it was before a batch. Rows that no batch touched are not shuffled."""
@@ -91,8 +99,8 @@ class MergeTable:
         return untouched.unionByName(self._merged(touched.unionByName(updates)))
 
     def rows_for(self, wanted: DataFrame, before: float = inf) -> DataFrame:
-        """At least the rows that match `wanted` in its columns, which are some or all of the key columns."""
-        return self._merged(matching_keys(self.unmerged(before), wanted))
+        """At least the rows that match `wanted` in its columns, which are the first or all of the key columns."""
+        return self._merged(self._versions(wanted, before))
 
     def updates(self, batch_no: int) -> DataFrame:
         """What one batch contributed, with one row per key."""
@@ -112,9 +120,18 @@ class MergeTable:
         after = update.selectExpr("*", "1 AS sign")
         if not any(self._layout(batch_no)):
             return after
-        earlier = matching_keys(self.unmerged(batch_no), update.select(*self._keys))
+        earlier = self._versions(update.select(*self._keys), batch_no)
         return self._merged(earlier.selectExpr("*", "explode(array(-1, 1)) AS sign").unionByName(after), ["sign"])
 
+    def _write_snapshot(self, number: int, rows: DataFrame) -> None:
+        self._snapshots.append(number, rows.orderBy(self._keys))
+
+    def _versions(self, wanted: DataFrame, before: float) -> DataFrame:
+        rows, (snapshot, pending) = self.unmerged(before), self._layout(before)
+        if self._snapshots.size(*snapshot) + self._updates.size(*pending) > LEDGER_SCAN_BYTES.get(rows.sparkSession):
+            rows = rows.where(covering_ranges(wanted, self._keys[0]))
+        return matching_keys(rows, wanted)
+
     def _merged(self, rows: DataFrame, more_keys: Sequence[str] = ()) -> DataFrame:
         return rows.groupBy(*self._keys, *more_keys).agg(*map(F.expr, self._merges))
 

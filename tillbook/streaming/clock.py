@@ -1,12 +1,13 @@
 """The time of a stream, for jobs that act when a deadline passes without any record of their own."""
 
 from datetime import timedelta
+from math import inf
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.sources import files
+from tillbook.sources.incremental import MergeTable
 
 _DAWN_MICROS = -(2**60)
 
@@ -21,29 +22,26 @@ def shifted(moment: Column | str, span: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(moment) + micros(span))
 
 
-class OutOfOrderFeed(ValueError):
-    """A batch has records from before the end of the previous one, so final answers may already be wrong."""
+class Progress(NamedTuple):
+    """The `received_at` that every feed has reached, and the one that any has."""
 
+    settled: Column
+    latest: Column
 
-class Tick(NamedTuple):
-    """The latest `received_at` before a batch and after it."""
 
-    before: Column
-    now: Column
+class LatestArrivals:
+    """A table of the latest `received_at` of each of a job's feeds. A late record never sets it back."""
 
+    def __init__(self, spark: SparkSession, folder: str, feeds: int = 1):
+        self._table = MergeTable(spark, folder, {"feed": "string"}, {"micros": ("bigint", "max(micros)")})
+        self._feeds = feeds
 
-class ArrivalClock:
-    """Follows a feed whose batches come in order of `received_at`. Equal times may straddle two batches."""
+    def record(self, batch_no: int, batch: DataFrame, feed: str = "''") -> None:
+        """Take in a batch. `feed` is the SQL for which feed a row came from."""
+        self._table.merge(batch_no, batch.selectExpr(f"{feed} AS feed", "unix_micros(received_at) AS micros"))
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._folder = folder
-
-    def advance(self, batch: DataFrame, batch_no: int) -> Tick:
-        before = int(files.read_text(self._spark, f"{self._folder}/{batch_no - 1}")) if batch_no else _DAWN_MICROS
-        first, last = batch.selectExpr("min(unix_micros(received_at))", "max(unix_micros(received_at))").first()
-        if first is not None and first < before:
-            raise OutOfOrderFeed(f"batch {batch_no} reaches {timedelta(microseconds=before - first)} into the past")
-        now = before if last is None else last
-        files.write_text(self._spark, f"{self._folder}/{batch_no}", str(now))
-        return Tick(F.timestamp_micros(F.lit(before)), F.timestamp_micros(F.lit(now)))
+    def progress(self, before: float = inf) -> Progress:
+        """Where the feeds stand now, or stood before a batch. A feed without any record has reached no time at all."""
+        times = [row.micros for row in self._table.read(before).collect()]
+        times += [_DAWN_MICROS] * (self._feeds - len(times))
+        return Progress(*(F.timestamp_micros(F.lit(pick(times))) for pick in (min, max)))

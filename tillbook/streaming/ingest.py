@@ -13,18 +13,22 @@ from tillbook.sources.incremental import BatchLog, MergeTable, newest
 from tillbook.streaming.job import StreamJob
 
 
-def append_new_records(log: BatchLog, batch_no: int, records: DataFrame) -> None:
-    """Append the records that the log does not have yet, each once.
+def unlogged_records(log: BatchLog, batch_no: int, records: DataFrame) -> DataFrame:
+    """The records that the log did not have before this batch, each once.
 
     Copies share their `received_at`, so only the files that reach into the batch's span of time are searched.
     The log is its own memory: no state grows, and no copy comes too late to be recognised.
     """
     distinct = without_copies(records)
-    if batch_no:
-        oldest = records.agg(F.min("received_at")).scalar()
-        recent = log.read(before=batch_no).where(F.col("received_at") >= oldest)
-        distinct = distinct.join(recent, "record_no", "left_anti")
-    log.append(batch_no, distinct)
+    if not batch_no:
+        return distinct
+    oldest = records.agg(F.min("received_at")).scalar()
+    return distinct.join(log.read(before=batch_no).where(F.col("received_at") >= oldest), "record_no", "left_anti")
+
+
+def append_new_records(log: BatchLog, batch_no: int, records: DataFrame) -> None:
+    """Append the `unlogged_records`."""
+    log.append(batch_no, unlogged_records(log, batch_no, records))
 
 
 def _quarantine(spark: SparkSession, folder: str, table: Table) -> BatchLog:

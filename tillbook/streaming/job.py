@@ -27,7 +27,6 @@ class StreamJob(ABC):
     """
 
     inputs: ClassVar[tuple[Table, ...]]
-    output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -37,8 +36,7 @@ class StreamJob(ABC):
         """Start on streams of delivered records. Without a `trigger`, stop once all that has arrived is done."""
         return (
             self.prepare(feeds)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.apply_batch)
+            .writeStream.foreachBatch(self.apply_batch)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**(trigger or {"availableNow": True}))
             .start()
@@ -58,6 +56,9 @@ class StreamJob(ABC):
     def apply_batch(self, batch: DataFrame, batch_no: int) -> None:
         """Bring the outputs up to date with one batch."""
 
+    def finish(self) -> None:
+        """Declare that the feeds have ended, so that nothing waits for one of them any longer."""
+
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's answer so far, read from its outputs."""

@@ -1,73 +1,50 @@
-"""Streams that watch arrival times: failure rates, unpaid orders and bursts. Their feeds come in time order."""
+"""Streams that watch arrival times: failure rates, unpaid orders and bursts. A late record stops none."""
 
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.dates import period_number
 from tillbook.operators.joins import lookup, union_all
-from tillbook.operators.records import convert, well_formed, with_bad_columns
+from tillbook.operators.records import convert, with_bad_columns
 from tillbook.quality.audits import PAYMENT_TERM_DAYS
 from tillbook.schema import ORDERS, PAYMENTS, SUCCEEDED, Tables
-from tillbook.session import changed_settings
-from tillbook.sources.incremental import BatchLog, MergeTable, newest
-from tillbook.streaming.clock import ArrivalClock, micros, shifted
-from tillbook.streaming.ingest import append_new_records
+from tillbook.session import together
+from tillbook.sources.incremental import BatchLog, MergeTable, summed
+from tillbook.streaming.clock import LatestArrivals, micros, shifted
+from tillbook.streaming.ingest import append_new_records, unlogged_records
 from tillbook.streaming.job import StreamJob
 
 
 class FailureRate(StreamJob):
     """The share of unsuccessful payment records per method, over 24-hour windows that start every 6 hours.
 
-    State is released once the feed is `disorder` past a window, so records may be that far out of order. Spark's
-    watermark starts in 1970 and drops what lies behind it. `state_partitions` is fixed by the first run, and is
-    the session's number of shuffle partitions unless it is given.
+    There is no watermark. Each record is logged once and then added to its windows, however late it comes.
     """
 
     inputs = (PAYMENTS,)
-    output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, disorder: str = "1 day", state_partitions: int | None = None):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._disorder = disorder
-        # Updates never wait for the watermark, so a batch without data would have nothing to write.
-        self._settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-        if state_partitions:
-            self._settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        event = {"record_no": "bigint", "received_at": "timestamp"} | PAYMENTS.types("status", "payment_method")
+        self._events = BatchLog(spark, f"{folder}/events", event)
         self._windows = MergeTable(
             spark,
             f"{folder}/windows",
             {"window_start": "timestamp", "payment_method": "string"},
-            newest({"failures": "bigint"}, by="record_count"),
-        )
-
-    def start(self, feeds: Tables, **trigger: str | bool) -> StreamingQuery:
-        with changed_settings(self.spark, self._settings):
-            return super().start(feeds, **trigger)
-
-    def prepare(self, feeds: Tables) -> DataFrame:
-        # Streaming deduplication shuffles every row. Salting a first pass with the file block spreads a flood of
-        # copies of one record over many tasks.
-        block = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
-        return (
-            well_formed(feeds["payments"].withColumn("block", block), PAYMENTS)
-            .selectExpr("record_no", "received_at", "block", "payment_method", f"status != '{SUCCEEDED}' AS failed")
-            .withWatermark("received_at", self._disorder)
-            .dropDuplicates(["record_no", "received_at", "block"])
-            .dropDuplicates(["record_no", "received_at"])
-            .groupBy(F.window("received_at", "24 hours", "6 hours"), "payment_method")
-            .agg(F.count("*").alias("record_count"), F.count_if("failed").alias("failures"))
-            .withColumn("window_start", F.col("window.start"))
+            summed({"record_count": "bigint", "failures": "bigint"}),
         )
 
     def apply_batch(self, batch: DataFrame, batch_no: int) -> None:
-        if batch_no in self._windows.batch_numbers():
-            # The figures were written before a failure, but Spark's state advances only if the batch is run.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self._windows.merge(batch_no, batch)
+        append_new_records(self._events, batch_no, batch.select(*self._events.columns))
+        counts = self._events.read_batches(batch_no).select(
+            F.window("received_at", "24 hours", "6 hours")["start"].alias("window_start"),
+            "payment_method",
+            F.lit(1).alias("record_count"),
+            (F.col("status") != SUCCEEDED).cast("int").alias("failures"),
+        )
+        self._windows.merge(batch_no, counts)
 
     def result(self) -> DataFrame:
         """Every window with a record, including the unfinished ones."""
@@ -77,14 +54,19 @@ class FailureRate(StreamJob):
 
 
 class UnpaidOrders(StreamJob):
-    """One alert for each order that has no successful payment within `term` of its first arrival."""
+    """One alert for each order that has no successful payment within `term` of its first arrival.
+
+    A deadline passes once both feeds have gone beyond it, so either may be any time ahead of the other. A late order
+    gets its alert in the batch that brings it. A late record cannot take an alert out of the log, but `result`
+    reflects it.
+    """
 
     inputs = (ORDERS, PAYMENTS)
 
     def __init__(self, spark: SparkSession, folder: str, term: timedelta = timedelta(days=PAYMENT_TERM_DAYS)):
         super().__init__(spark, folder)
         self._term = term
-        self._clock = ArrivalClock(spark, f"{folder}/clock")
+        self._arrivals = LatestArrivals(spark, f"{folder}/arrivals", feeds=len(self.inputs))
         self._orders = MergeTable(
             spark,
             f"{folder}/orders",
@@ -105,12 +87,14 @@ class UnpaidOrders(StreamJob):
         # Malformed records and unsuccessful payments move the clock too, so they stay in, without an order.
         orders, payments = (convert(with_bad_columns(feeds[table.name], table), table) for table in self.inputs)
         openings = orders.selectExpr(
+            "'orders' AS feed",
             "received_at",
             "if(bad_columns = '', order_id, NULL) AS order_id",
             "received_at AS opened_at",
             "struct(received_at, record_no, user_id, total_amount) AS opening",
         )
         settlements = payments.selectExpr(
+            "'payments' AS feed",
             "received_at",
             f"if(bad_columns = '' AND status = '{SUCCEEDED}', order_id, NULL) AS order_id",
             "received_at AS paid_at",
@@ -118,20 +102,36 @@ class UnpaidOrders(StreamJob):
         return union_all([openings, settlements], pad=True)
 
     def apply_batch(self, batch: DataFrame, batch_no: int) -> None:
-        tick = self._clock.advance(batch, batch_no)
-        self._orders.merge(batch_no, batch.where("order_id IS NOT NULL"))
+        together(
+            self.spark,
+            lambda: self._arrivals.record(batch_no, batch, "feed"),
+            lambda: self._orders.merge(batch_no, batch.where("order_id IS NOT NULL")),
+        )
+        before, now = (self._arrivals.progress(number).settled for number in (batch_no, batch_no + 1))
+        self._raise_alerts(2 * batch_no, batch_no, before, now)
 
-        # Each deadline passes in exactly one batch, and every payment up to it has arrived by then.
-        opened_at = F.col("opened_at")
-        falls_due = (opened_at >= shifted(tick.before, -self._term)) & (opened_at < shifted(tick.now, -self._term))
-        suspects = self._orders.unmerged(batch_no + 1).where(falls_due).select("order_id")
-        due = self._orders.rows_for(suspects, batch_no + 1).where(falls_due)
-        unpaid = due.withColumn("due_at", shifted(opened_at, self._term)).where("paid_at IS NULL OR paid_at > due_at")
-        self.alerts.append(batch_no, unpaid.selectExpr("*", "opening.*"))
+    def finish(self) -> None:
+        """Let the deadlines pass that only the feed which ended earlier has held back."""
+        for batch_no in self._orders.batch_numbers()[-1:]:
+            self._raise_alerts(2 * batch_no + 1, batch_no, *self._arrivals.progress())
 
     def result(self) -> DataFrame:
-        """The alerts raised so far."""
-        return self.alerts.read()
+        """The alerts raised so far, as corrected by any records that came after them."""
+        alerted = self._orders.rows_for(self.alerts.read().select("order_id"))
+        return self._overdue(alerted, self._arrivals.progress().latest)
+
+    def _overdue(self, orders: DataFrame, now: Column) -> DataFrame:
+        due = orders.selectExpr("*", "opening.*").withColumn("due_at", shifted("opened_at", self._term))
+        unpaid = due.where(F.col("due_at") < now).where("paid_at IS NULL OR paid_at > due_at")
+        return unpaid.select(*self.alerts.columns)
+
+    def _raise_alerts(self, entry_no: int, batch_no: int, since: Column, now: Column) -> None:
+        """Log the orders that fell due from `since` to `now`, and those that the batch brought after their deadline."""
+        window = [shifted(moment, -self._term) for moment in (since, now)]
+        waiting = self._orders.unmerged(batch_no + 1).where(F.col("opened_at").between(*window))
+        suspects = waiting.unionByName(self._orders.updates(batch_no).where(F.col("opened_at") < window[0]))
+        overdue = self._overdue(self._orders.rows_for(suspects.select("order_id"), batch_no + 1), now)
+        self.alerts.append(entry_no, overdue.join(self.alerts.read(before=entry_no), "order_id", "left_anti"))
 
 
 class OrderBursts(StreamJob):
@@ -140,6 +140,9 @@ class OrderBursts(StreamJob):
     A session window would take all records of a busy account, and the ids of all its orders, through one task.
     Here time is cut into slots as long as the gap. The records of one slot always belong together, so bursts
     are found on one row per customer and slot, and their orders are counted afterwards by an ordinary aggregate.
+
+    A finished burst is written once and never revised. A record from before the end of an earlier batch might belong
+    to one, so it goes to `set_aside` with its reason.
     """
 
     inputs = (ORDERS,)
@@ -147,23 +150,29 @@ class OrderBursts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)):
         super().__init__(spark, folder)
         self._gap = gap
-        self._clock = ArrivalClock(spark, f"{folder}/clock")
+        self._arrivals = LatestArrivals(spark, f"{folder}/arrivals")
         event = {"record_no": "bigint", "received_at": "timestamp"} | ORDERS.types("order_id", "user_id")
         span = {"user_id": "string", "first_at": "timestamp", "last_at": "timestamp"}
         self._events = BatchLog(spark, f"{folder}/events", event)
+        self.set_aside = BatchLog(spark, f"{folder}/set_aside", event | {"reason": "string"})
         self._spans = BatchLog(spark, f"{folder}/spans", span | {"record_count": "bigint", "is_open": "boolean"})
         self.finished = BatchLog(spark, f"{folder}/bursts", span | {"order_count": "bigint", "record_count": "bigint"})
 
     def apply_batch(self, batch: DataFrame, batch_no: int) -> None:
-        tick = self._clock.advance(batch, batch_no)
-        append_new_records(self._events, batch_no, batch.select(*self._events.columns))
+        self._arrivals.record(batch_no, batch)
+        before, now = (self._arrivals.progress(number).latest for number in (batch_no, batch_no + 1))
+        events, is_late = batch.select(*self._events.columns), F.col("received_at") < before
+        append_new_records(self._events, batch_no, events.where(~is_late))
+        if not (late := events.where(is_late)).isEmpty():
+            unseen = unlogged_records(self._events, batch_no, late)
+            append_new_records(self.set_aside, batch_no, unseen.withColumn("reason", F.lit("out_of_order")))
 
         pieces = self._events.read_batches(batch_no).selectExpr(
             "user_id", "received_at AS first_at", "received_at AS last_at", "1L AS record_count"
         )
         if batch_no:
             pieces = pieces.unionByName(self._spans.read_batches(batch_no - 1).where("is_open").drop("is_open"))
-        spans = self._join_pieces(pieces).withColumn("is_open", shifted("last_at", self._gap) >= tick.now)
+        spans = self._join_pieces(pieces).withColumn("is_open", shifted("last_at", self._gap) >= now)
         self._spans.append(batch_no, spans)
         self.finished.append(batch_no, self._bursts(self._spans.read_batches(batch_no).where("NOT is_open")))
 

@@ -5,7 +5,6 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import union_all
 from tillbook.schema import Tables
 from tillbook.session import in_parallel
 from tillbook.sources import files
@@ -16,17 +15,17 @@ from tillbook.streaming.job import StreamJob
 def replay(job: StreamJob, delivery: Tables, min_batches: int = 3, rows_per_batch: int = 1_000_000_000) -> DataFrame:
     """Feed the job every record, unchanged, in consecutive slices of arrival time, and return its result.
 
-    Each slice is one batch of as many files as it needs. The job stops after a slice and resumes from its
-    saved progress for the next, just as it does when a scheduler runs it.
+    Each feed is cut on its own, and each slice is one batch of as many files as it needs. The job stops after a
+    slice and resumes from its saved progress for the next, just as it does when a scheduler runs it.
     """
     spark, names = job.spark, [table.name for table in job.inputs]
     folder = scratch_folder(spark, "replay")
-    arrivals = union_all(delivery[name].selectExpr("unix_seconds(received_at) AS second") for name in names)
-    slices = max(min_batches, ceil(arrivals.count() / rows_per_batch))
-    cuts = arrivals.approxQuantile("second", [index / slices for index in range(1, slices)], 0.01 / slices)
-    slice_no = F.expr(f"size(filter(array({', '.join(map(str, cuts))}), cut -> cut < unix_seconds(received_at)))")
+    slices = max(min_batches, ceil(sum(delivery[name].count() for name in names) / rows_per_batch))
 
     def stage(name: str) -> None:
+        arrivals = delivery[name].selectExpr("unix_seconds(received_at) AS second")
+        cuts = arrivals.approxQuantile("second", [index / slices for index in range(1, slices)], 0.01 / slices)
+        slice_no = F.expr(f"size(filter(array({', '.join(map(str, cuts))}), cut -> cut < unix_seconds(received_at)))")
         delivery[name].withColumn("slice", slice_no).write.parquet(f"{folder}/waiting/{name}", partitionBy="slice")
         files.make_folder(spark, f"{folder}/inbox/{name}")
 
@@ -38,4 +37,5 @@ def replay(job: StreamJob, delivery: Tables, min_batches: int = 3, rows_per_batc
             files.move(spark, f"{folder}/waiting/{drop}", f"{folder}/inbox/{drop}")
         if drops:
             job.catch_up(f"{folder}/inbox")
+    job.finish()
     return job.result()
