@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import connect
+from tests.compare import assert_matches_sql, connect
 from tests.frames import rows
 from tillbook.models import queries
 from tillbook.models.anomalies import payment_anomaly_scores
@@ -18,6 +18,7 @@ from tillbook.models.customers import churn_forecast, customer_value_forecast
 from tillbook.models.demand import category_demand_forecast
 from tillbook.models.payment_failures import payment_failure_forecast
 from tillbook.models.recommendations import product_recommendations
+from tillbook.models.regression import fit_count, fit_probability, with_log_odds
 from tillbook.sources.datasets import stored
 
 CUTOFF = queries.QUARTER_CUTOFF
@@ -62,6 +63,48 @@ def test_payment_failures_are_ranked_and_calibrated(spark, supplied):
     assert payments.failure_probability.mean() == pytest.approx(payments.unsuccessful.mean(), abs=0.04)
 
 
+# Per query: the columns that say what really happened, and SQL for them. The 90 days end on 30 December, exclusive.
+NEXT_ORDERS = "FROM shop_orders AS o WHERE o.user_id = u.user_id AND order_date BETWEEN '2024-10-01' AND '2024-12-29'"
+OUTCOMES = {
+    "customer_value_forecast": (
+        ["user_id", "actual_revenue"],
+        f"""SELECT user_id, (SELECT coalesce(sum(total_amount), 0) {NEXT_ORDERS})::DECIMAL(28, 2) AS actual_revenue
+            FROM shop_users AS u WHERE signup_date < '2024-10-01'""",
+    ),
+    "churn_model": (
+        ["user_id", "churned"],
+        f"""SELECT user_id, NOT EXISTS ({NEXT_ORDERS}) AS churned FROM shop_users AS u
+            SEMI JOIN (FROM shop_orders WHERE order_date BETWEEN '2024-04-04' AND '2024-09-30') USING (user_id)""",
+    ),
+    "payment_failure_model": (
+        ["payment_id", "unsuccessful"],
+        """SELECT payment_id, p.status <> 'succeeded' AS unsuccessful
+           FROM shop_payments AS p JOIN shop_orders USING (order_id) JOIN shop_users USING (user_id)
+           WHERE payment_date >= '2024-10-01'""",
+    ),
+}
+
+
+@pytest.mark.parametrize("name", OUTCOMES)
+def test_the_outcomes_that_a_model_is_judged_by_are_the_real_ones(spark, supplied, name):
+    columns, sql = OUTCOMES[name]
+    assert_matches_sql(getattr(queries, name)(spark, supplied).select(columns), supplied, sql)
+
+
+def test_a_handful_of_examples_is_fitted_and_predictions_are_not_clipped(spark):
+    x, examples = F.col("id"), spark.range(2)
+    predictions = [fit_probability(examples, [x], x > 0), fit_count(examples, [x], 1 + 2 * x)]
+    (low, _), (high, _), (_, far_out) = spark.range(0, 21, 10).select(predictions).collect()
+    assert low < 0.5 < high and far_out > 2 * 3
+
+
+def test_a_rare_value_moves_the_odds_and_an_unseen_one_does_not(spark):
+    examples = spark.range(20_000).selectExpr("if(id < 99, 'rare', 'usual') AS method", "id < 99 OR id % 10 = 0 AS bad")
+    asked = spark.sql("SELECT method, method AS name FROM VALUES ('rare'), ('unseen') AS methods(method)")
+    odds = dict(rows(with_log_odds(asked, examples, ["method"], "bad"), "name", "method"))
+    assert odds["rare"] > 2 and odds["unseen"] == 0
+
+
 def test_clusters_are_tight_and_settled(spark, supplied):
     buyers = table(queries.customer_clusters(spark, supplied))
     points = np.log1p(buyers[["recency_days", "order_count", "revenue"]].astype(float).clip(lower=0))
@@ -95,7 +138,10 @@ def test_recommendations_beat_the_best_sellers(spark, supplied):
         SELECT count(*) FROM offered JOIN purchases USING (user_id, product_id)
         """
     ).fetchall()
-    assert table(queries.product_recommendations(spark, supplied)).bought_later.sum() > 1.1 * best_seller_hits
+    offered = table(queries.product_recommendations(spark, supplied))
+    later = set(connect(supplied).execute(f"SELECT user_id, product_id FROM ({PURCHASES}) WHERE NOT past").fetchall())
+    assert list(offered.bought_later) == [offer in later for offer in zip(offered.user_id, offered.product_id)]
+    assert offered.bought_later.sum() > 1.1 * best_seller_hits
 
 
 def test_every_buyer_gets_five_qualifying_products_or_all_that_qualify(spark, awkward_dir):

@@ -10,26 +10,24 @@ from tillbook.session import in_parallel
 from tillbook.sources.scratch import materialize
 
 _TRAITS = ("revenue", "order_count", "recency_days")
-_CELLS_PER_DEVIATION = 16
 _STARTS = 4
 
 
 def customer_clusters(orders: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
     """Group buyers by k-means on their log-scaled, standardized recency, frequency and revenue.
 
-    Clusters are numbered from 1 by ascending revenue. For fitting, buyers are pooled into the cells of a fine
-    grid, each weighing as much as it has buyers, so the cost of an iteration does not grow with the shop.
+    Clusters are numbered from 1 by ascending revenue. They are fitted on all distinct points, each weighing as much
+    as it has buyers.
     """
     buyers = materialize(buyer_profiles(orders))
     point = _standardized(buyers)
-    cell = [F.expr(f"floor({axis} * {_CELLS_PER_DEVIATION}) AS {name}_cell") for name, axis in point.items()]
-    mean_point = [F.expr(f"avg({axis}) AS {name}") for name, axis in point.items()]
-    cells = materialize(buyers.groupBy(*cell).agg(F.count("*").alias("buyers"), *mean_point))
+    axes = [F.expr(f"{axis} AS {name}") for name, axis in point.items()]
+    points = materialize(buyers.select(axes).groupBy(*point).agg(F.count("*").alias("buyers")))
 
     def squared_distance(centre: list[float]) -> str:
         return " + ".join(f"pow({axis} - ({position!r}D), 2)" for axis, position in zip(point.values(), centre))
 
-    centres = sorted(_best_centres(cells, k, seed))
+    centres = sorted(_best_centres(points, k, seed))
     distances = f"array({', '.join(map(squared_distance, centres))})"
     return buyers.withColumn("cluster_no", F.expr(f"int(array_position({distances}, array_min({distances})))"))
 
@@ -44,15 +42,15 @@ def _standardized(buyers: DataFrame) -> dict[str, str]:
     }
 
 
-def _best_centres(cells: DataFrame, k: int, seed: int) -> list[list[float]]:
+def _best_centres(points: DataFrame, k: int, seed: int) -> list[list[float]]:
     """The centres of the best of several starts, since k-means only finds a local optimum."""
-    first_cells = cells.select(*_TRAITS).take(k + 1)
-    if len(first_cells) <= k:
-        return [list(cell) for cell in first_cells] or [[0.0] * len(_TRAITS)]
-    points = VectorAssembler(inputCols=list(_TRAITS), outputCol="features").transform(cells)
+    first_points = points.select(*_TRAITS).take(k + 1)
+    if len(first_points) <= k:
+        return [list(point) for point in first_points] or [[0.0] * len(_TRAITS)]
+    vectors = VectorAssembler(inputCols=list(_TRAITS), outputCol="features").transform(points)
 
     def fit(start: int) -> tuple[float, list[list[float]]]:
-        model = KMeans(k=k, seed=seed + start, weightCol="buyers", maxIter=50, tol=0.005).fit(points)
+        model = KMeans(k=k, seed=seed + start, weightCol="buyers", maxIter=50, tol=0.005).fit(vectors)
         return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
 
-    return min(in_parallel(cells.sparkSession, fit, range(_STARTS)))[1]
+    return min(in_parallel(points.sparkSession, fit, range(_STARTS)))[1]

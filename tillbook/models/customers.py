@@ -17,6 +17,7 @@ RECENT_BUYER_DAYS = 180
 
 _WINDOW_DAYS = (30, 90, 180, 365)
 _PRIOR_ORDERS = 5
+_PLACEHOLDER_SIGNUP = date(1970, 1, 1)
 
 
 def _standing(users: DataFrame, orders: DataFrame, day: date) -> DataFrame:
@@ -43,8 +44,9 @@ def _standing(users: DataFrame, orders: DataFrame, day: date) -> DataFrame:
 
 
 def _features() -> list[Column]:
-    # Placeholder signup dates lie decades back; the cap keeps them from bending the fit.
-    tenure = "least(greatest(days_since_signup, days_since_first, 0), 1000)"
+    # A placeholder signup date says nothing about tenure, so it is a feature of its own.
+    unknown_signup = f"signup_date <=> DATE '{_PLACEHOLDER_SIGNUP}'"
+    tenure = f"greatest(if({unknown_signup}, NULL, days_since_signup), days_since_first, 0)"
     silence = f"coalesce(days_since_last, {tenure})"
     expressions = [
         "ln(1 + orders)",
@@ -54,7 +56,8 @@ def _features() -> list[Column]:
         f"ln(7 + {silence})",
         # The orders that the customer's earlier pace would have brought during their silence.
         f"ln(1 + {silence} * orders / (30 + greatest({tenure} - {silence}, 0)))",
-        "least(greatest(loyalty_score / 1000, 0), 1)",
+        unknown_signup,
+        "asinh(loyalty_score / 1000)",
         "segment = 'vip'",
         "segment = 'business'",
     ]

@@ -1,18 +1,20 @@
 """Daily demand per category. Days and weeks are numbered from the cutoff, so the past is negative."""
 
 from datetime import date
-from statistics import fmean, median
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.analytics.products import dated_lines
 from tillbook.operators.joins import lookup
+from tillbook.sources.files import small_table
 from tillbook.sources.scratch import materialize
 
-_TREND_WEEKS = 26
 _HALF_LIFE_WEEKS = 8
-_EXCEPTIONAL_FACTOR = 3
+_REWEIGHTINGS = 30
+# A week that lies this share of the usual week off the trend is trusted half.
+_TOLERANCE = 0.25
 
 
 def category_demand_forecast(
@@ -32,8 +34,10 @@ def category_demand_forecast(
     )
     history = sales.where("day < 0").selectExpr("*", "floor(day / 7) AS week", "pmod(day, 7) AS weekday")
     weekly_units = dict(history.groupBy("week").sum("units").collect())
-    level, slope = _trend(weekly_units)
-    category_shares, weekday_shares = _shares(history.where(~F.col("week").isin(_exceptional_weeks(weekly_units))))
+    level, slope, trust = _trend(weekly_units)
+    # There is one row per week, so the calendar bounds this broadcast.
+    weeks = F.broadcast(small_table(sales.sparkSession, list(trust.items()), "week bigint, trust double"))
+    category_shares, weekday_shares = _shares(history.join(weeks, "week"))
 
     shop_week = F.greatest(F.floor(F.col("day") / 7) * slope + level, F.lit(0))
     predicted = shop_week * F.get(F.lit(weekday_shares), F.col("day") % 7) * F.zeroifnull("share")
@@ -50,34 +54,31 @@ def category_demand_forecast(
     )
 
 
-def _trend(weekly_units: dict[int, int]) -> tuple[float, float]:
-    """The shop's units in the first week from the cutoff, and their growth per week.
+def _trend(weekly_units: dict[int, int]) -> tuple[float, float, dict[int, float]]:
+    """The shop's units in the first week from the cutoff, their growth per week, and how far each week is trusted.
 
-    The line runs through the medians of the earlier and the later half of the recent weeks, which a week of
-    promotions does not move.
+    The line is fitted to all weeks. A week's weight decays with its age, and falls with its distance from the line,
+    so that a promotion or one huge order hardly moves it. A slight ridge on the slope keeps one week solvable.
     """
-    first_week = max(min(weekly_units, default=-1), -_TREND_WEEKS)
-    series = [weekly_units.get(week, 0) for week in range(first_week, 0)]
-    half = len(series) // 2
-    if half < 2:
-        return fmean(series), 0.0
-    earlier, later = median(series[-2 * half : -half]), median(series[-half:])
-    slope = (later - earlier) / half
-    return later + slope * (half + 1) / 2, slope
-
-
-def _exceptional_weeks(weekly_units: dict[int, int]) -> list[int]:
-    """The weeks far above the recent ones. One huge order would otherwise decide the rhythm and the mix."""
-    recent = [weekly_units[week] for week in sorted(weekly_units)[-_TREND_WEEKS:]]
-    return [week for week, units in weekly_units.items() if units > _EXCEPTIONAL_FACTOR * median(recent)]
+    weeks = np.arange(min(weekly_units, default=-1), 0)
+    units = np.array([weekly_units.get(week, 0) for week in weeks], float)
+    recency, design = 2.0 ** (weeks / _HALF_LIFE_WEEKS), np.column_stack([np.ones(len(weeks)), weeks])
+    usual = np.quantile(units, 0.5, weights=recency, method="inverted_cdf")
+    line = np.array([usual, 0.0])
+    for _ in range(_REWEIGHTINGS):
+        trust = 1 / (1 + ((units - design @ line) / (_TOLERANCE * usual + 1)) ** 2)
+        weighted = design.T * recency * trust
+        line = np.linalg.solve(weighted @ design + np.diag([0.0, 1.0]), weighted @ units)
+    return float(line[0]), float(line[1]), {week: float(trust[week]) for week in weekly_units}
 
 
 def _shares(history: DataFrame) -> tuple[DataFrame, list[float]]:
     """Each category's `share` of the units, with recent weeks counting most, and the shares of the weekdays."""
-    # Whole-numbered weights keep the sums exact, whatever the order in which they are taken.
-    recent_units = f"sum(units * rint(1000 * pow(2, week / {_HALF_LIFE_WEEKS})))"
+    # Whole numbers keep the sums exact, whatever the order in which they are taken.
+    trusted = "rint(1000 * trust * units)"
+    recent_units = f"sum(rint(1000 * trust * units * pow(2, week / {_HALF_LIFE_WEEKS})))"
     all_recent_units, *weekday_shares = history.selectExpr(
         f"greatest({recent_units}, 1)",
-        *(f"zeroifnull(sum(if(weekday = {weekday}, units, 0)) / sum(units))" for weekday in range(7)),
+        *(f"nvl(try_divide(sum(if(weekday = {day}, {trusted}, 0)), sum({trusted})), 0)" for day in range(7)),
     ).first()
     return history.groupBy("category").agg((F.expr(recent_units) / all_recent_units).alias("share")), weekday_shares

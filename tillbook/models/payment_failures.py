@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.models.regression import fit_probability, indicators
+from tillbook.models.regression import fit_probability, with_log_odds
 from tillbook.operators.joins import lookup
 from tillbook.schema import SUCCEEDED
 from tillbook.sources.scratch import materialize
@@ -14,7 +14,7 @@ _CATEGORIES = ("payment_method", "order_status", "shipping_method", "segment", "
 
 _MEASURES = {
     "order_size": "ln(1 + greatest(total_amount, 0))",
-    "loyalty": "least(greatest(loyalty_score / 1000, 0), 1)",
+    "loyalty": "asinh(loyalty_score / 1000)",
     "delay": "ln(1 + greatest(datediff(payment_date, order_date), 0))",
 }
 
@@ -28,8 +28,8 @@ def payment_failure_forecast(users: DataFrame, orders: DataFrame, payments: Data
     measures = [f"{expression} AS {name}" for name, expression in _MEASURES.items()]
     examples = materialize(context.selectExpr("payment_id", "payment_date", "unsuccessful", *_CATEGORIES, *measures))
 
-    past = examples.where(F.col("payment_date") < cutoff)
-    probability = fit_probability(past, [*indicators(past, _CATEGORIES), *map(F.col, _MEASURES)], F.col("unsuccessful"))
-    return examples.where(F.col("payment_date") >= cutoff).select(
-        "payment_id", "unsuccessful", probability.alias("failure_probability")
-    )
+    is_past = F.col("payment_date") < cutoff
+    rated = with_log_odds(examples, examples.where(is_past), _CATEGORIES, "unsuccessful")
+    features = [F.col(name) for name in (*_CATEGORIES, *_MEASURES)]
+    probability = fit_probability(rated.where(is_past), features, F.col("unsuccessful"))
+    return rated.where(~is_past).select("payment_id", "unsuccessful", probability.alias("failure_probability"))

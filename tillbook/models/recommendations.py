@@ -1,8 +1,8 @@
-"""Recommending products that a buyer has not bought yet, with an item-based neighbourhood model.
+"""Recommending products that a buyer has not bought yet, by their taste for learned groups of products.
 
-Ordering a product again and again reveals a taste. Two products are neighbours if the fans of one buy the other
-far more often than chance would have it. Pairing each purchase with its buyer's few favourites, and not with
-all their other purchases, also keeps the work linear however much one account buys.
+Each buyer has one signature: the product that says most about them. Every purchase is paired with its buyer's
+signature, each product joins the product that these pairs tie it to most firmly, and the connected products form a
+group. A buyer's taste for a group then follows from all their purchases. Every step is linear in the purchases.
 """
 
 from datetime import date
@@ -11,25 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.analytics.products import dated_lines
-from tillbook.operators.joins import lookup, union_all
+from tillbook.operators.components import connected_components
+from tillbook.operators.joins import lookup
 from tillbook.operators.ranking import top_k_per_group
-from tillbook.operators.running import running_by_range, sum_before
-from tillbook.session import in_parallel, together
+from tillbook.operators.running import running, sum_before
 from tillbook.sources.scratch import materialize
 
-# A favourite makes up this much of a buyer's lines, and several times more than of everyone's. Since shares and
-# affinities add up to 1 at most, these floors also bound a buyer's favourites and a product's neighbours.
-MIN_FAVOURITE_SHARE = 0.05
-MIN_FAVOURITE_LIFT = 3
-MIN_AFFINITY = 0.01
+# Every buyer starts with so many purchases' worth of the general taste, and every group with so many purchases.
+_GENERAL_TASTE = 8
+_GROUP_SHRINKAGE = 10
 
-# How taste is weighed against popularity, and how many lines of doubt are added to a buyer's or product's evidence.
-_TASTE_WEIGHT = 3
-_BUYER_SHRINKAGE = 3
-_PRODUCT_SHRINKAGE = 30
+# Two products belong together only if they meet so many times more often than by chance.
+_MIN_LIFT = 1.5
 
-# Tastes are summed as whole numbers of this unit, so that the ranking does not depend on summation order.
-_TASTE_UNIT = 1e-12
+# Pair weights are summed as whole numbers of this unit, so that the groups do not depend on summation order.
+_WEIGHT_UNIT = 1e-3
 
 
 def product_recommendations(
@@ -37,25 +33,23 @@ def product_recommendations(
 ) -> DataFrame:
     """`k` active products for everyone who bought before the cutoff, and whether they bought them afterwards.
 
-    A product's score is its popularity plus its affinity to what the buyer has bought. Buyers are never crossed
-    with the catalogue, and yet the top `k` are exact: a product outside the buyer's neighbourhoods scores by
-    popularity alone, so only the `k` most popular products that the buyer lacks can compete.
+    A product's score is its number of buyers times the buyer's taste for its group, which is at least the general
+    taste. Buyers are never crossed with the catalogue, and yet the top `k` are exact: only the `k` most popular
+    products that a buyer lacks can compete, in the whole catalogue and in each group that they have bought from.
     """
     history = materialize(_history(products, orders, order_items, cutoff))
-    past = history.where("times > 0").drop("later")
-    volumes = past.groupBy("user_id").agg(F.sum("times").alias("volume"))
-    spark = products.sparkSession
-    purchases, demand = in_parallel(spark, materialize, [lookup(past, volumes, "user_id"), _demand(past)])
-    offers, affinities = together(
-        spark, lambda: materialize(_offers(products, demand)), lambda: _affinities(purchases, demand)
-    )
-
-    chosen = top_k_per_group(_scored_candidates(purchases, offers, affinities, k), ["user_id"], k, "score", "place")
-    return (
-        lookup(chosen, offers, "place")
-        .join(history.where("later"), ["user_id", "product_id"], "left")
-        .selectExpr("user_id", "rank_no", "product_id", "later IS TRUE AS bought_later")
+    purchases = history.where("times > 0").drop("later")
+    sales = [F.sum("times").alias("sold"), F.count("*").alias("buyers")]
+    demand = materialize(purchases.groupBy("product_id").agg(*sales))
+    grouped = demand.join(product_groups(purchases, demand), "product_id", "left")
+    catalogue = materialize(
+        products.join(grouped, "product_id", "left").selectExpr(
+            "product_id", "is_active", "zeroifnull(buyers) AS buyers", "coalesce(group, product_id) AS group"
+        )
     )
+    lacking = _candidates(purchases, catalogue, k).join(history, ["user_id", "product_id"], "left")
+    chosen = top_k_per_group(lacking.where("zeroifnull(times) = 0"), ["user_id"], k, "score", "product_id")
+    return chosen.selectExpr("user_id", "rank_no", "product_id", "later IS TRUE AS bought_later")
 
 
 def _history(products: DataFrame, orders: DataFrame, order_items: DataFrame, cutoff: date) -> DataFrame:
@@ -68,79 +62,60 @@ def _history(products: DataFrame, orders: DataFrame, order_items: DataFrame, cut
     )
 
 
-def _scored_candidates(purchases: DataFrame, offers: DataFrame, affinities: DataFrame, k: int) -> DataFrame:
-    """`(user_id, place, score)` of the offers that a buyer lacks and that could be among their best `k`."""
-    neighbours = materialize(lookup(affinities, offers, "product_id").drop("product_id"))
-    # A single purchase may be an accident, so it counts half.
-    taste = f"{_TASTE_WEIGHT} * affinity * (double(times) - 0.5) / (volume + {_BUYER_SHRINKAGE})"
-    related = lookup(purchases.withColumnRenamed("product_id", "bought_id"), neighbours, "bought_id").selectExpr(
-        "user_id", "place", "popularity", f"bigint({taste} / {_TASTE_UNIT}) AS taste"
-    )
-    owned = lookup(purchases, offers, "product_id").select("user_id", "place")
-    return (
-        union_all([related, _popular_candidates(purchases, offers, k), owned], pad=True)
-        .groupBy("user_id", "place")
-        .agg(
-            F.expr(f"max(popularity) + zeroifnull(sum(taste)) * {_TASTE_UNIT} AS score"),
-            F.expr("any(popularity IS NULL) AS owned"),
-        )
-        .where("NOT owned")
-    )
-
-
-def _demand(purchases: DataFrame) -> DataFrame:
-    """Each bought product's `share` of all lines, and its `popularity`: its share of the one-off purchases."""
-    lines, one_offs = F.sum("times"), F.count_if(F.col("times") == 1)
-    return purchases.groupBy("product_id").agg(
-        (lines / purchases.agg(lines).scalar()).alias("share"),
-        F.try_divide(one_offs, purchases.agg(one_offs).scalar()).alias("popularity"),
+def product_groups(purchases: DataFrame, demand: DataFrame) -> DataFrame:
+    """`(product_id, group)` for the products that belong together with another."""
+    volumes = purchases.groupBy("user_id").agg(F.sum("times").alias("volume"))
+    # A single purchase may be an accident, so it counts half here, and a signature bought once counts little.
+    surprise = (F.col("times") - 0.5) * F.log(F.expr("times / volume / sold") * demand.agg(F.sum("sold")).scalar())
+    signatures = (
+        lookup(lookup(purchases, volumes, "user_id"), demand, "product_id")
+        .groupBy("user_id")
+        .agg(F.max(F.struct(surprise, "product_id", "times")).alias("signature"))
     )
-
-
-def _offers(products: DataFrame, demand: DataFrame) -> DataFrame:
-    """The active products with their `popularity` and their `place` by it, from 0."""
-    active = products.where("is_active").join(demand, "product_id", "left").select("product_id", "popularity").fillna(0)
-    return running_by_range(active, [], [F.desc("popularity"), "product_id"], {"place": sum_before(F.lit(1))})
-
-
-def _affinities(purchases: DataFrame, demand: DataFrame) -> DataFrame:
-    """`(bought_id, product_id, affinity)` for each product's neighbours."""
-    repeats = lookup(purchases.where("times > 1"), demand, "product_id")
-    stands_out = f"times >= {MIN_FAVOURITE_SHARE} * volume AND times > {MIN_FAVOURITE_LIFT} * volume * share"
-    favourites = repeats.where(stands_out).selectExpr("user_id", "product_id AS favourite")
     pairs = materialize(
-        lookup(purchases, favourites, "user_id")
-        .where("product_id != favourite")
+        lookup(purchases, signatures, "user_id")
+        .where("product_id != signature.product_id")
         .selectExpr(
-            "stack(2, favourite, product_id, times, product_id, favourite, 0L) AS (bought_id, product_id, by_fans)",
-            "times",
+            "stack(2, product_id, signature.product_id, signature.product_id, product_id) AS (a, b)",
+            f"bigint(times * (1 - 0.9D / signature.times) / {_WEIGHT_UNIT}D) AS weight",
         )
-        .groupBy("bought_id", "product_id")
-        .agg(F.sum("times").alias("observed"), F.sum("by_fans").alias("by_fans"))
-    )
-    margins = (
-        pairs.groupBy(F.expr("bought_id AS product_id"))
-        .agg(F.sum("observed").alias("observed"), F.sum("by_fans").alias("by_fans"))
-        .join(demand, "product_id")
-        .selectExpr("product_id", "struct(observed, by_fans, share) AS margin")
+        .groupBy("a", "b")
+        .agg(F.sum("weight").alias("weight"))
     )
 
-    # Only what exceeds chance by more than one standard deviation counts, which a single sighting never does.
-    expected = "(a.by_fans * b.share + b.by_fans * a.share)"
-    affinity = f"(observed - {expected} - sqrt({expected} + 1)) / (a.observed + {_PRODUCT_SHRINKAGE})"
-    both = lookup(pairs.where("observed > 1"), margins.toDF("bought_id", "a"), "bought_id")
-    both = lookup(both, margins.toDF("product_id", "b"), "product_id")
-    arcs = both.selectExpr("bought_id", "product_id", f"{affinity} AS affinity")
-    return arcs.where(F.col("affinity") >= MIN_AFFINITY)
+    margins = pairs.groupBy("a").sum("weight")
+    observed = F.col("weight") * _WEIGHT_UNIT
+    expected = F.col("of_a") / pairs.agg(F.sum("weight")).scalar() * F.col("of_b") * _WEIGHT_UNIT
+    ties = (
+        lookup(lookup(pairs, margins.toDF("a", "of_a"), "a"), margins.toDF("b", "of_b"), "b")
+        .select("a", "b", observed.alias("observed"), expected.alias("expected"))
+        .where(f"observed > {_MIN_LIFT} * (expected + 0.5)")
+        .groupBy("a")
+        .agg(F.expr("max(struct(observed * ln(observed / expected) - observed + expected, b)).b"))
+    )
+    return connected_components(ties).toDF("product_id", "group")
 
 
-def _popular_candidates(purchases: DataFrame, offers: DataFrame, k: int) -> DataFrame:
-    """`(user_id, place, popularity)`, including the `k` most popular offers that each buyer lacks.
+def _candidates(purchases: DataFrame, catalogue: DataFrame, k: int) -> DataFrame:
+    """`(user_id, product_id, score)`, including the `k` best active products that each buyer lacks.
 
-    A buyer with n purchases finds those among the first n + k places, and each is at most `k` places behind
-    the start of the list or behind a product that they have. That makes `k` rows per purchase at most.
+    A shelf holds the active products of one group by popularity, and the null shelf holds all of them. The first `k`
+    that a buyer lacks are each at most `k` places behind the start or behind a product that the buyer has, and among
+    the first n + k if the buyer has n from that shelf. That makes a bounded number of rows per purchase.
     """
-    owned = lookup(purchases, offers, "product_id").where(f"place < volume + {k}")
-    anchors = owned.select("user_id", "place").unionByName(purchases.selectExpr("user_id", "-1L AS place").distinct())
-    places = anchors.selectExpr("user_id", f"explode(sequence(place + 1, place + {k})) AS place")
-    return lookup(places, offers, "place").drop("product_id")
+    shelved = catalogue.withColumn("shelf", F.expr("explode(array(group, NULL))"))
+    by_popularity = [F.desc("is_active"), F.desc("buyers"), "product_id"]
+    shelves = materialize(running(shelved, ["shelf"], by_popularity, {"place": sum_before(F.lit(1))}))
+    owned, visit = lookup(purchases, shelves, "product_id"), ["user_id", "shelf"]
+
+    general_taste = _GENERAL_TASTE / catalogue.agg(F.sum("buyers") + 1).scalar()
+    visits = owned.groupBy(visit).agg(F.count("*").alias("bought"), F.sum("times").alias("times"))
+    tastes = lookup(visits, shelves.groupBy("shelf").agg(F.sum("buyers").alias("demand")), "shelf").withColumn(
+        "taste", general_taste + F.expr(f"if(shelf IS NULL, 0, (times - bought / 2) / (demand + {_GROUP_SHRINKAGE}))")
+    )
+    behind_owned = lookup(owned.select(*visit, "place"), tastes, visit).where(f"place < bought + {k} - 1")
+    places = behind_owned.unionByName(tastes.withColumn("place", F.lit(-1))).selectExpr(
+        *visit, "taste", f"explode(sequence(place + 1, place + {k})) AS place"
+    )
+    offered = lookup(places, shelves.where("is_active"), ["shelf", "place"])
+    return offered.groupBy("user_id", "product_id").agg(F.expr("max(taste * buyers) AS score"))

@@ -10,9 +10,11 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import lookup
 from tillbook.sources.scratch import materialize
 
-_MIN_ROWS_PER_FEATURE = 3
+# A value's rate is taken as if it had so many more examples with the overall rate.
+_RATE_SHRINKAGE = 50
 
 # Weights are cut off above the noise of summation order, so that the same examples give the same predictions.
 _WEIGHT_PLACES = 4
@@ -28,27 +30,32 @@ def fit_count(examples: DataFrame, features: Sequence[Column], count: Column) ->
     return _fit(examples, features, count, "poisson", without_examples=0.0)
 
 
-def indicators(examples: DataFrame, columns: Sequence[str], min_share: float = 0.01) -> list[Column]:
-    """One feature for each value of the text `columns` that is on at least `min_share` of the examples.
+def with_log_odds(rows: DataFrame, examples: DataFrame, columns: Sequence[str], outcome: str) -> DataFrame:
+    """Replace the text `columns` of `rows` by how far each value moves the log-odds of `outcome` among the examples.
 
-    That is at most `1 / min_share` values per column. Rare and unseen values fall back to the intercept.
+    Every value counts, however many there are. A rare one is pulled towards the overall rate, and an unseen one is 0.
     """
-    cells = examples.unpivot([], list(columns), "name", "value").groupBy("name", "value").count()
-    common = cells.where(F.col("count") >= examples.agg(F.count("*") * min_share).scalar())
-    return [F.col(name) == value for name, value, _ in sorted(common.collect())]
+    overall = examples.select((F.count_if(outcome) + 1) / (F.count("*") + 2)).first()[0]
+    rate = (F.count_if(outcome) + _RATE_SHRINKAGE * overall) / (F.count("*") + _RATE_SHRINKAGE)
+    cells = examples.unpivot([outcome], list(columns), "name", "value").groupBy("name", "value")
+    effects = materialize(cells.agg(F.log(rate / (1 - rate) * (1 - overall) / overall).alias("effect")))
+    for name in columns:
+        of_column = effects.where(F.col("name") == name).selectExpr(f"value AS {name}", "effect")
+        rows = lookup(rows, of_column, name, "left").withColumn(name, F.zeroifnull("effect")).drop("effect")
+    return rows
 
 
 def _fit(
     examples: DataFrame, features: Sequence[Column], label: Column, family: str, without_examples: float
 ) -> Column:
-    """With too few examples, or with one outcome only, the prediction is their mean."""
+    """If no feature varies, or the outcome does not, the prediction is the mean outcome."""
     inputs = {f"x{index}": feature.cast("double") for index, feature in enumerate(features)}
     table = materialize(examples.withColumns({**inputs, "label": label.cast("double")}).selectExpr(*inputs, "label"))
     rows, mean, lowest, highest, *spreads = table.selectExpr(
         "count(*)", "avg(label)", "min(label)", "max(label)", *(f"max({name}) - min({name})" for name in inputs)
     ).first()
     varying = [name for name, spread in zip(inputs, spreads) if spread]
-    if not varying or lowest == highest or rows < _MIN_ROWS_PER_FEATURE * len(varying):
+    if not varying or lowest == highest:
         return F.lit(mean if rows else without_examples)
 
     # A ridge worth one example keeps collinear and separating features solvable, and vanishes as data grows.
@@ -56,7 +63,4 @@ def _fit(
     model = estimator.fit(VectorAssembler(inputCols=varying, outputCol="features").transform(table))
     intercept, *weights = (round(float(weight), _WEIGHT_PLACES) for weight in [model.intercept, *model.coefficients])
     linear = sum((inputs[name] * weight for name, weight in zip(varying, weights)), intercept)
-    if family == "binomial":
-        return 1 / (1 + F.exp(-linear))
-    # An exponential must not run away on a customer who lies far outside the examples.
-    return F.least(F.exp(linear), F.lit(2 * highest))
+    return 1 / (1 + F.exp(-linear)) if family == "binomial" else F.exp(linear)
