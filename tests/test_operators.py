@@ -8,13 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.frames import frame, rows
-from tillbook.graphs import baskets
 from tillbook.graphs.bundles import frequent_bundles, products_bought_together
 from tillbook.graphs.centrality import product_centrality
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import matching_keys
 from tillbook.operators.running import group_sum, max_before, running, sum_before
-from tillbook.session import BROADCAST_KEYS, HOT_GROUP_ROWS, PAIR_TILE_SIZE
+from tillbook.session import BROADCAST_KEYS, HOT_GROUP_ROWS, LEDGER_SCAN_BYTES, PAIR_TILE_SIZE
 from tillbook.sources.incremental import MergeTable, newest, summed
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -47,13 +46,12 @@ def test_components_join_long_chains_stars_and_cycles(spark):
     assert rows(connected_components(frame(spark, {"a": "bigint", "b": "bigint"}, links))) == sorted(expected.items())
 
 
-def test_bundles_are_exact_across_ordinary_masked_and_tiled_baskets(spark, settings, monkeypatch):
+def test_bundles_are_exact_across_ordinary_and_bulk_baskets(spark, settings):
     random = Random(4)
     orders = [[f"P{random.randrange(14)}" for _ in range(random.choice([1, 4, 6, 9, 30]))] for _ in range(40)]
     counts = Counter(bundle for order in orders for n in (3, 4, 5) for bundle in combinations(sorted(set(order)), n))
     lines = frame(spark, LINE, [(str(number), product) for number, order in enumerate(orders) for product in order])
 
-    monkeypatch.setattr(baskets, "MASK_BITS", 10)
     with settings({PAIR_TILE_SIZE.key: 6}):
         found = rows(frequent_bundles(lines, max_size=5, min_baskets=7), "product_ids", "basket_count")
     assert found == sorted((",".join(bundle), n) for bundle, n in counts.items() if n >= 7)
@@ -72,6 +70,48 @@ def test_orders_that_hold_the_whole_catalogue_are_never_paired_up(spark):
     assert sum(row[2] for row in figures) == pytest.approx(1)
 
 
+def test_pairs_and_neighbours_are_exact_for_many_overlapping_bulk_baskets(spark, settings):
+    random = Random(6)
+    orders = [{f"P{start + random.randrange(12)}" for _ in range(random.choice([2, 9, 9]))} for start in range(150)]
+    together = Counter(pair for order in orders for pair in combinations(sorted(order), 2))
+    lines = frame(spark, LINE, [(str(number), product) for number, order in enumerate(orders) for product in order])
+    with settings({PAIR_TILE_SIZE.key: 3}):
+        pairs = rows(products_bought_together(lines), "product_a", "product_b", "together")
+        neighbours = rows(product_centrality(lines, iterations=0), "product_id", "neighbours")
+    assert pairs == sorted((*pair, n) for pair, n in together.items() if n >= 3)
+    assert dict(neighbours) == Counter(product for pair in together for product in pair)
+
+
+def test_hundreds_of_bulk_orders_are_never_paired_up(spark):
+    # Listing the pairs of these 200 orders would take 2.5 billion rows.
+    numbers = spark.range(200 * 5_000, numPartitions=8)
+    lines = numbers.selectExpr("string(id % 200) AS order_id", "string(id) AS product_id")
+    assert products_bought_together(lines).isEmpty() and frequent_bundles(lines).isEmpty()
+    assert rows(product_centrality(lines, iterations=1).groupBy("neighbours").count()) == [(4_999, 1_000_000)]
+
+
+def rows_scanned(result) -> int:
+    """How many rows the file scans of an evaluated, non-adaptive plan have read."""
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(index).metrics().apply("numOutputRows").value() for index in range(leaves.size()))
+
+
+@pytest.mark.parametrize("as_snapshot", [True, False])
+def test_a_small_batch_reads_a_small_part_of_a_large_ledger(spark, settings, tmp_path, as_snapshot):
+    def entries(numbers):
+        return numbers.selectExpr("'ORD-' || id AS key", "1L AS n")
+
+    ledger = MergeTable(spark, str(tmp_path), {"key": "string"}, summed({"n": "bigint"}))
+    history = entries(spark.range(1_000_000, 2_500_000))
+    with settings({"spark.sql.shuffle.partitions": 1, "spark.sql.adaptive.enabled": "false", LEDGER_SCAN_BYTES.key: 0}):
+        ledger.initialize(history) if as_snapshot else ledger.merge(0, history)
+        corrected, new = spark.range(1_000_007, 2_500_000, 600_000), spark.range(2_500_000, 2_501_000)
+        ledger.merge(1, entries(corrected.union(new)))
+        changes = ledger.changes(1).groupBy("sign", "n").count()
+        assert sorted(changes.collect()) == [(-1, 1, 3), (1, 1, 1000), (1, 2, 3)]
+    assert 1000 < rows_scanned(changes) < 150_000
+
+
 @pytest.mark.parametrize(("limit", "broadcast"), [(10, True), (9, False)])
 def test_keys_are_broadcast_only_up_to_the_limit(spark, settings, capsys, limit, broadcast):
     with settings({BROADCAST_KEYS.key: limit, "spark.sql.autoBroadcastJoinThreshold": -1}):

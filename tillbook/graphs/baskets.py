@@ -1,9 +1,8 @@
-"""The set of distinct products of each order, in a form that can be paired exactly at any basket size.
+"""The set of distinct products of each order, in a form whose pairs can be counted exactly at any basket size.
 
-An ordinary basket is a short array, and pairing it costs a bounded amount per line. A bulk basket, which
-might hold the whole catalogue, stays one row per product. The widest bulk baskets are not paired at all:
-each product carries one bit for each of them that it is in, and two products share as many of these baskets
-as their masks have bits in common.
+An ordinary basket is a short array, and pairing it costs a bounded amount per line. A bulk basket, which might
+hold the whole catalogue, stays one row per product. Its products are paired only as far as other bulk baskets hold
+them too, and any pair's bulk baskets are counted by a membership join.
 """
 
 from dataclasses import dataclass
@@ -11,26 +10,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import lookup
-from tillbook.operators.pairs import pairs_in_array, tiled_pairs
-from tillbook.operators.ranking import top_k
+from tillbook.operators.joins import lookup, union_all
+from tillbook.operators.pairs import pairs_between, pairs_in_array, tiled_pairs
+from tillbook.operators.running import group_sum, running, sum_before
 from tillbook.session import PAIR_TILE_SIZE
 from tillbook.sources.scratch import materialize
 
-MASK_BITS = 63
-
 
 @dataclass(frozen=True)
 class BulkBaskets:
     """The `orders` that have more distinct products than fit into a tile.
 
-    `members` has `(order_id, product_id, basket_size, bit, mask)`, and `masks` has `(product_id, mask)`.
-    `bit` is the basket's own bit, a lower one for a wider basket, and null beyond the widest `MASK_BITS`.
+    `members` has `(order_id, product_id, basket_size, wider, baskets)`. The last two count the product's bulk
+    baskets: those that come before this one by size, and all of them.
     """
 
     orders: DataFrame
     members: DataFrame
-    masks: DataFrame
 
     @classmethod
     def find(cls, lines: DataFrame) -> "BulkBaskets | None":
@@ -49,70 +45,73 @@ class BulkBaskets:
         orders = oversized(members)
         if orders.isEmpty():
             return None
+        counts = {"wider": sum_before(F.lit(1)), "baskets": group_sum(F.lit(1))}
+        widest_first = [F.desc("basket_size"), "order_id"]
+        ranked = running(lookup(members, orders, "order_id"), ["product_id"], widest_first, counts)
+        return cls(orders, materialize(ranked))
 
-        widest = top_k(orders, MASK_BITS, "basket_size", "order_id")
-        bits = F.broadcast(widest.selectExpr("order_id", "shiftleft(1L, rank_no - 1) AS bit"))
-        members = lookup(members, materialize(orders.join(bits, "order_id", "left")), "order_id")
-        masks = materialize(members.groupBy("product_id").agg(F.zeroifnull(F.bit_or("bit")).alias("mask")))
-        return cls(orders, lookup(members, masks, "product_id"), masks)
-
-    def unmasked_pairs(self) -> DataFrame:
-        """`(a, b)` once per bulk basket that holds both and has no bit."""
-        return tiled_pairs(self.members.where("bit IS NULL"), "order_id", F.col("product_id")).drop("order_id")
+    def candidate_pairs(self, at_least: int) -> DataFrame:
+        """`(a, b)`, possibly repeated, including every pair that shares `at_least` bulk baskets.
 
-    def pairs_sharing_bits(self, at_least: int) -> DataFrame:
-        """`(a, b)`, possibly repeated, including every pair whose masks have `at_least` bits in common.
-
-        In the narrowest basket that such a pair shares, both products are in enough wider ones. Only products
-        like that are paired, so the widest baskets of all produce nothing.
+        In the narrowest basket that such a pair shares, both products are in enough wider ones. Only products like
+        that are paired, so each product's widest baskets produce nothing.
         """
-        eligible = self.members.where(f"bit_count(mask & (bit - 1)) >= {at_least - 1}")
+        eligible = self.members.where(F.col("wider") >= at_least - 1)
         return tiled_pairs(eligible, "order_id", F.col("product_id")).drop("order_id")
 
-    def with_shared_bits(self, pairs: DataFrame) -> DataFrame:
-        """Add `shared_bits`, the number of the widest baskets that hold both `a` and `b`."""
-        masked = pairs
-        for side in ("a", "b"):
-            masked = lookup(masked, self.masks.toDF(side, f"mask_{side}"), side, "left")
-        return masked.selectExpr(*pairs.columns, "zeroifnull(bit_count(mask_a & mask_b)) AS shared_bits")
+    def shared_by(self, pairs: DataFrame) -> DataFrame:
+        """`(a, b)` of distinct `pairs`, once for each bulk basket that holds both. The rarer product is followed."""
+        counts = self.members.where("wider = 0").select("product_id", "baskets")
+        oriented = lookup(lookup(pairs, counts.toDF("a", "of_a"), "a"), counts.toDF("b", "of_b"), "b").selectExpr(
+            "a", "b", "if(of_a <= of_b, a, b) AS rarer", "if(of_a <= of_b, b, a) AS product_id"
+        )
+        members = self.members.select("order_id", "product_id")
+        visits = lookup(oriented, members.toDF("order_id", "rarer"), "rarer")
+        return lookup(visits, members, members.columns, "left_semi").select("a", "b")
 
-    def partners_by_mask(self) -> DataFrame:
-        """`(product_id, partners)`: how many other products share at least one bit with the product.
+    def partners(self) -> DataFrame:
+        """`(product_id, partners)`: how many other products share a bulk basket with the product.
 
-        A partner is counted in the widest basket that holds both. Within a basket, the products that are in the
-        same wider baskets are alike, so classes of products are compared and not the products themselves.
+        Products that are in the very same bulk baskets form a class. A class's widest basket is counted by its size,
+        and only its other baskets are searched, for classes that the widest does not hold.
         """
-        members = self.members.where("bit IS NOT NULL").selectExpr("product_id", "bit", "mask & (bit - 1) AS wider")
-        classes = members.groupBy("bit", "wider").agg(F.count("*").alias("n"))
-        strangers = tiled_pairs(classes, "bit", F.struct("wider", "n")).where("a.wider & b.wider = 0")
-        met_here = (
-            strangers.selectExpr("bit", "stack(2, a.wider, b.n, b.wider, a.n) AS (wider, n)")
-            .unionByName(classes.where("wider = 0").withColumn("n", F.col("n") - 1))
-            .groupBy("bit", "wider")
-            .agg(F.sum("n").alias("n"))
+        checksums = ", ".join(f"bit_xor(xxhash64({salt}, order_id))" for salt in (0, 1))
+        products = materialize(
+            self.members.groupBy("product_id").agg(
+                F.expr(f"concat_ws(':', {checksums}) AS class"),
+                F.expr("min_by(order_id, wider) AS widest"),
+                F.expr("max(basket_size) - 1 AS in_widest"),
+            )
         )
-        return lookup(members, met_here, ["bit", "wider"]).groupBy("product_id").agg(F.sum("n").alias("partners"))
+        classed = lookup(self.members, products, "product_id")
+        classes = materialize(classed.groupBy("order_id", "class", "widest").agg(F.count("*").alias("n")))
+        searching = classes.where("order_id != widest").select("order_id", "class", "widest")
+        met = pairs_between(searching, classes.selectExpr("order_id", "class AS other", "n"), "order_id")
+        in_widest = classes.selectExpr("order_id AS widest", "class AS other")
+        elsewhere = lookup(met.drop("order_id"), in_widest, in_widest.columns, "left_anti").distinct()
+        more = elsewhere.groupBy("class").agg(F.sum("n").alias("more"))
+        return lookup(products, more, "class", "left").selectExpr("product_id", "in_widest + nvl(more, 0) AS partners")
 
 
 @dataclass(frozen=True)
 class Baskets:
-    """`ordinary` has one sorted `products` array per basket. `bulk` is None if no order is that large."""
+    """`ordinary` has `order_id` and a sorted array of `products`. `bulk` is None if no order is that large."""
 
     ordinary: DataFrame
     bulk: BulkBaskets | None
 
     @classmethod
-    def from_lines(cls, order_items: DataFrame) -> "Baskets":
+    def from_lines(cls, order_items: DataFrame, min_lines: int = 1) -> "Baskets":
+        """Products on fewer than `min_lines` lines are left out, since they cannot be in that many baskets."""
         lines = order_items.select("order_id", "product_id")
+        if min_lines > 1:
+            common = materialize(lines.groupBy("product_id").count().where(F.col("count") >= min_lines))
+            lines = lookup(lines, common, "product_id", "left_semi")
         bulk = BulkBaskets.find(lines)
         if bulk:
             lines = lookup(lines, bulk.orders, "order_id", "left_anti")
         gathered = lines.groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("products"))
-        return cls(materialize(gathered.select("products")), bulk)
-
-    def count(self) -> int:
-        """The number of baskets."""
-        return self.ordinary.count() + (self.bulk.orders.count() if self.bulk else 0)
+        return cls(materialize(gathered), bulk)
 
     def product_counts(self) -> DataFrame:
         """`(product_id, baskets)`."""
@@ -123,11 +122,13 @@ class Baskets:
 
     def frequent_pairs(self, min_baskets: int) -> DataFrame:
         """`(a, b, together)` with `a < b` for exactly the pairs that share at least `min_baskets` baskets."""
-        sightings = pairs_in_array(self.ordinary, "products").withColumn("n", F.lit(1))
-        if self.bulk:
-            sightings = sightings.unionByName(self.bulk.unmasked_pairs().withColumn("n", F.lit(1)))
-            sightings = sightings.unionByName(self.bulk.pairs_sharing_bits(min_baskets).withColumn("n", F.lit(0)))
-        pairs = sightings.groupBy("a", "b").agg(F.sum("n").alias("together"))
+
+        def summed(*parts: DataFrame) -> DataFrame:
+            return union_all(parts, pad=True).groupBy("a", "b").agg(F.sum("together").alias("together"))
+
+        once = F.lit(1).alias("together")
+        sightings = [pairs_in_array(self.ordinary, "products").select("*", once)]
         if self.bulk:
-            pairs = self.bulk.with_shared_bits(pairs).selectExpr("a", "b", "together + shared_bits AS together")
-        return pairs.where(F.col("together") >= min_baskets)
+            candidates = materialize(summed(*sightings, self.bulk.candidate_pairs(min_baskets)))
+            sightings = [candidates, self.bulk.shared_by(candidates).select("*", once)]
+        return summed(*sightings).where(F.col("together") >= min_baskets)

@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 from tillbook.graphs.baskets import Baskets
 from tillbook.operators.joins import lookup, union_all
+from tillbook.operators.pairs import pairs_in_array
 from tillbook.sources.scratch import materialize
 
 MIN_BUNDLE_BASKETS = 10
 BASKETS_PER_REQUIRED_HIT = 100_000
 
 
+def _basket_count(order_items: DataFrame) -> int:
+    return order_items.select("order_id").distinct().count()
+
+
 def _with_product_counts(pairs: DataFrame, baskets: Baskets) -> DataFrame:
     counts = baskets.product_counts()
     return lookup(lookup(pairs, counts.toDF("a", "baskets_a"), "a"), counts.toDF("b", "baskets_b"), "b")
@@ -20,14 +25,14 @@ def _with_product_counts(pairs: DataFrame, baskets: Baskets) -> DataFrame:
 
 def products_bought_together(order_items: DataFrame, min_baskets: int = 3) -> DataFrame:
     """The pairs of products that share at least `min_baskets` orders, with confidence and lift."""
-    baskets = Baskets.from_lines(order_items)
+    baskets = Baskets.from_lines(order_items, min_lines=min_baskets)
     return _with_product_counts(baskets.frequent_pairs(min_baskets), baskets).selectExpr(
         "a AS product_a",
         "b AS product_b",
         "together",
         "together / baskets_a AS confidence_a_to_b",
         "together / baskets_b AS confidence_b_to_a",
-        f"double(together) * {baskets.count()} / (double(baskets_a) * baskets_b) AS lift",
+        f"double(together) * {_basket_count(order_items)} / (double(baskets_a) * baskets_b) AS lift",
     )
 
 
@@ -37,17 +42,14 @@ def frequent_bundles(order_items: DataFrame, max_size: int = 4, min_baskets: int
     By default that is one order in 100,000, and at least ten. Bundles grow by one product at a time, and only
     frequent ones grow further (Agrawal and Srikant, "Fast Algorithms for Mining Association Rules", 1994).
     """
-    basket_count = order_items.select("order_id").distinct().count()
+    basket_count = _basket_count(order_items)
     if min_baskets is None:
         min_baskets = max(MIN_BUNDLE_BASKETS, ceil(basket_count / BASKETS_PER_REQUIRED_HIT))
 
-    # A product on too few lines is in no frequent bundle, so the long tail of the catalogue is never paired.
-    line_counts = order_items.groupBy("product_id").count()
-    common = materialize(line_counts.where(F.col("count") >= min_baskets))
-    baskets = Baskets.from_lines(lookup(order_items, common, "product_id", "left_semi"))
+    baskets = Baskets.from_lines(order_items, min_lines=min_baskets)
     pairs = materialize(baskets.frequent_pairs(min_baskets))
 
-    growers = [_OrdinaryGrower(baskets)] + ([_BulkGrower(baskets, pairs)] if baskets.bulk else [])
+    growers = [_OrdinaryGrower(baskets, pairs)] + ([_BulkGrower(baskets, pairs)] if baskets.bulk else [])
     levels = [pairs.selectExpr("array(a, b) AS bundle")]
     for _ in range(3, max_size + 1):
         grown = union_all(grower.grow(levels[-1].select("bundle")) for grower in growers)
@@ -62,23 +64,25 @@ def frequent_bundles(order_items: DataFrame, max_size: int = 4, min_baskets: int
 
 
 class _OrdinaryGrower:
-    """Extends a bundle with the products that follow it in its own, short basket."""
+    """Joins two frequent bundles of one short basket that differ only in their last products, if those pair often."""
 
-    def __init__(self, baskets: Baskets):
-        start = baskets.ordinary.where("size(products) > 2").selectExpr("array() AS bundle", "products AS rest")
-        self._occurrences = self._extended(self._extended(start))
+    def __init__(self, baskets: Baskets, pairs: DataFrame):
+        self._pairs = pairs.select("a", "b")
+        start = baskets.ordinary.where("size(products) > 2").withColumn("stem", F.array())
+        self._occurrences = self._extended(start)
 
     def grow(self, frequent: DataFrame) -> DataFrame:
         """One `bundle` row per basket and extension of a frequent bundle."""
-        extensible = self._occurrences.where("size(rest) > 0")
-        self._occurrences = self._extended(lookup(extensible, frequent, "bundle", "left_semi"))
+        surviving = lookup(self._occurrences, frequent, "bundle", "left_semi")
+        by_stem = surviving.groupBy("order_id", F.expr("slice(bundle, 1, size(bundle) - 1) AS stem"))
+        endings = by_stem.agg(F.sort_array(F.collect_list("b")).alias("products")).where("size(products) > 1")
+        self._occurrences = lookup(self._extended(materialize(endings)), self._pairs, ["a", "b"], "left_semi")
         return self._occurrences.select("bundle")
 
     @staticmethod
-    def _extended(occurrences: DataFrame) -> DataFrame:
-        return occurrences.selectExpr("*", "posexplode(rest) AS (position, product)").selectExpr(
-            "concat(bundle, array(product)) AS bundle", "slice(rest, position + 2, size(rest)) AS rest"
-        )
+    def _extended(endings: DataFrame) -> DataFrame:
+        pairs = pairs_in_array(endings, "products", "order_id", "stem")
+        return pairs.selectExpr("order_id", "a", "b", "concat(stem, array(a, b)) AS bundle")
 
 
 class _BulkGrower:

@@ -7,9 +7,10 @@ from tillbook.graphs.baskets import Baskets, BulkBaskets
 from tillbook.operators.joins import lookup, union_all
 from tillbook.operators.pagerank import pack_arcs, pagerank
 from tillbook.operators.pairs import pairs_in_array
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import leaving_one_table, materialize
 
 
+@leaving_one_table
 def product_centrality(order_items: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each product's distinct `neighbours` and PageRank `score`. Two products are as close as they share orders.
 
@@ -54,12 +55,12 @@ def _nodes(edges: DataFrame, bulk: BulkBaskets | None) -> DataFrame:
     if bulk is None:
         parts = [edges.selectExpr(ends, "1L AS partners", "weight")]
     else:
-        listed = edges.select("a", "b").unionByName(bulk.unmasked_pairs()).distinct()
+        only_ordinary = edges.join(bulk.shared_by(edges), ["a", "b"], "left_anti")
         parts = [
             edges.selectExpr(ends, "weight"),
             bulk.members.selectExpr("product_id", "basket_size - 1 AS weight"),
-            bulk.with_shared_bits(listed).where("shared_bits = 0").selectExpr(ends, "1L AS partners"),
-            bulk.partners_by_mask(),
+            only_ordinary.selectExpr(ends, "1L AS partners"),
+            bulk.partners(),
         ]
     summed = union_all(parts, pad=True).groupBy("product_id")
     return summed.agg(F.sum("partners").alias("neighbours"), F.sum("weight").alias("strength")).where("strength > 0")

@@ -47,3 +47,14 @@ def tiled_pairs(rows: DataFrame, group: str, member: Column) -> DataFrame:
         .selectExpr(group, "least(this, that) AS a", "greatest(this, that) AS b")
     )
     return pairs_in_array(tiles, "members", group).unionByName(between)
+
+
+def pairs_between(left: DataFrame, right: DataFrame, group: str) -> DataFrame:
+    """Join two tables that may both have many rows per `group`, with a tile of the left rows in each unit of work."""
+    spark, cell = left.sparkSession, [group, "tile"]
+    tile_counts = left.groupBy(group).agg(F.ceil(F.count("*") / PAIR_TILE_SIZE.get(spark)).alias("tiles"))
+    dealt = lookup(left, tile_counts, group).withColumn("tile", F.pmod(F.xxhash64(*left.columns), F.col("tiles")))
+    copied = lookup(right, tile_counts, group).withColumn("tile", F.expr("explode(sequence(0L, tiles - 1))"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt, copied = (side.drop("tiles").repartition(tasks, *cell) for side in (dealt, copied))
+    return copied.join(dealt.hint("merge"), cell).drop("tile")
