@@ -1,6 +1,8 @@
 """The properties of the physical plans on which scaling rests."""
 
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +11,8 @@ from tillbook.analytics import queries as analytics
 from tillbook.analytics.lifetime_value import cohort_clv
 from tillbook.operators.joins import lookup
 from tillbook.operators.ranking import top_k_per_group
+from tillbook.quality import queries as quality
+from tillbook.session import in_parallel
 from tillbook.sources import scratch
 from tillbook.sources.datasets import stored
 
@@ -69,3 +73,23 @@ def test_working_data_goes_to_the_shared_folder(spark, settings, tmp_path):
     with may_change_core_settings, settings({"spark.checkpoint.dir": tmp_path}):
         assert scratch.materialize(spark.range(3)).count() == 3
     assert list(tmp_path.rglob("*.parquet"))
+
+
+def test_hot_keys_take_two_scans_per_table_and_no_single_task(spark, awkward_dir, plan_of):
+    plan = plan_of(quality.approx_hot_keys(spark, awkward_dir))
+    assert plan.count("FileScan") == 6 and "SinglePartition" not in plan
+
+
+def test_a_job_can_release_its_own_working_tables_and_no_others(spark):
+    def is_stored(table) -> bool:
+        return all(Path(urlparse(file).path).exists() for file in table.inputFiles())
+
+    earlier, working = scratch.materialize(spark.range(3)), []
+
+    @scratch.leaving_one_table
+    def job():
+        working.extend(in_parallel(spark, scratch.materialize, [earlier, earlier]))
+        return working[0].union(working[1])
+
+    assert job().count() == 6
+    assert is_stored(earlier) and not any(map(is_stored, working))

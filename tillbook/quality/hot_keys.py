@@ -1,33 +1,36 @@
 """Finding the parents that hold a large share of their child rows, which is where joins will be skewed."""
 
-from pyspark.sql import DataFrame
+from math import ceil
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import union_all
-from tillbook.schema import TABLES, Tables
+from tillbook.schema import TABLES, Table, Tables
+
+_BUCKETS_PER_HOT_KEY = 50
 
 
 def hot_keys(tables: Tables, min_share: float = 0.005) -> DataFrame:
-    """The foreign key values on at least `min_share` of their table's rows, without shuffling the keys.
+    """The foreign key values on at least `min_share` of their table's rows, in two scans of each table.
 
-    A frequent-items summary of fixed size names candidates and cannot miss a hot value. A second scan counts
-    just those, so `rows_estimate` is in fact exact.
+    The first counts rows by a hash of the key, into a fixed number of buckets that many tasks add up. A hot key makes
+    its bucket hot, so the second counts only the keys of hot buckets. `rows_estimate` is therefore exact.
     """
-    return union_all(
-        _hot_values(rows, field.name, min_share).select(F.lit(f"{name}.{field.name}").alias("foreign_key"), "*")
-        for name, rows in tables.items()
-        for field in TABLES[name].foreign_keys
-    )
-
-
-def _hot_values(rows: DataFrame, column: str, min_share: float) -> DataFrame:
-    summary = rows.freqItems([column], min_share).toDF("values")
-    # The summary holds at most 1 / min_share values, whatever the size of the table.
-    candidates = F.broadcast(summary.select(F.explode("values").alias("key_value")))
-    counts = rows.join(candidates, F.col(column) == F.col("key_value"), "left").groupBy("key_value").count()
+    buckets = ceil(_BUCKETS_PER_HOT_KEY / min_share)
+    keys = union_all(_key_values(rows, TABLES[name]) for name, rows in tables.items() if TABLES[name].foreign_keys)
+    keys, bucket = keys.withColumn("bucket", F.pmod(F.xxhash64("key_value"), F.lit(buckets))), ["foreign_key", "bucket"]
+    sizes = keys.groupBy(bucket).count().withColumn("table_rows", F.sum("count").over(Window.partitionBy(bucket[0])))
+    # At most 1 / min_share buckets of a foreign key are hot, whatever the size of the table.
+    hot_buckets = F.broadcast(sizes.where(f"count >= {min_share} * table_rows"))
     return (
-        counts.selectExpr("sum(count) AS table_rows", "collect_list(struct(key_value, count)) AS counts")
-        .selectExpr("table_rows", "inline(counts) AS (key_value, rows_estimate)")
+        keys.join(hot_buckets, bucket)
+        .groupBy("foreign_key", "key_value", "table_rows")
+        .agg(F.count("*").alias("rows_estimate"))
         .where(f"key_value IS NOT NULL AND rows_estimate >= {min_share} * table_rows")
-        .select("key_value", "table_rows", "rows_estimate")
     )
+
+
+def _key_values(rows: DataFrame, table: Table) -> DataFrame:
+    entries = ", ".join(f"'{table.name}.{field.name}', {field.name}" for field in table.foreign_keys)
+    return rows.selectExpr(f"stack({len(table.foreign_keys)}, {entries}) AS (foreign_key, key_value)")
