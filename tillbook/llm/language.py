@@ -70,12 +70,17 @@ class LanguageModel:
     def evidence(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each text: its logits, the share of its longest subwords seen in training, and if it has a letter."""
         letters, offsets = _letters(texts)
-        sizes = np.diff(offsets)
-        buckets = list(_subwords(letters))
-        rows = sum(self.embeddings.take(each, axis=0) for each in buckets)
-        means = np.column_stack([segment_sums(column, offsets) for column in rows.T])
-        means /= np.maximum(sizes * _LONGEST_SUBWORD, 1)[:, None]
-        return means @ self.output, segment_sums(self.seen[buckets[-1]], offsets) / np.maximum(sizes, 1), sizes > 0
+        sizes, padded = np.diff(offsets), np.pad(letters, (_LONGEST_SUBWORD, 0))
+        sums = np.zeros((len(texts), self.embeddings.shape[1] + 1))
+        # Sums are taken window by window, so that a very long text never has all its embeddings in memory.
+        for start in range(0, len(letters), _SLICE_BYTES):
+            window = padded[start : start + _LONGEST_SUBWORD + _SLICE_BYTES]
+            buckets = [each[_LONGEST_SUBWORD:] for each in _subwords(window)]
+            rows = sum(self.embeddings.take(each, axis=0) for each in buckets) / _LONGEST_SUBWORD
+            bounds = np.clip(offsets - start, 0, len(rows))
+            sums += np.column_stack([segment_sums(column, bounds) for column in (*rows.T, self.seen[buckets[-1]])])
+        means = sums / np.maximum(sizes, 1)[:, None]
+        return means[:, :-1] @ self.output, means[:, -1], sizes > 0
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """`identify` for texts in memory."""

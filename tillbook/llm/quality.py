@@ -40,6 +40,9 @@ FEATURES = (
 )
 """Each is a share of a text's characters or words."""
 
+FLAWS = ("symbols", "emphasis", "capitals", "one_character_words", "stutters", "repeated_pairs", "repeated_phrases")
+"""More of these never makes a text better. Saying so keeps a small sample from teaching the opposite."""
+
 # Shares are taken as if every text had this much plain text more, so that one odd string cannot condemn a short one.
 _PLAIN_CHARACTERS, _PLAIN_WORDS = 60, 10
 _USUAL_SHORT_WORDS, _USUAL_PUNCTUATION = 0.3, 0.03
@@ -107,13 +110,15 @@ class QualityModel:
 
 
 def _descend(gradient: Callable[[np.ndarray], np.ndarray], start: np.ndarray, ridge: float) -> np.ndarray:
-    """Adam with a falling step size. The ridge spares the constant."""
+    """Adam with a falling step size, projected so that no flaw gets a positive weight. The constant has no ridge."""
+    highest = np.append(np.where(np.isin(FEATURES, FLAWS), 0, np.inf), np.inf)
     weights, mean, square = start.copy(), np.zeros_like(start), np.zeros_like(start)
     for step in range(1, _STEPS + 1):
         slope = gradient(weights) + ridge * np.append(weights[:-1], 0)
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         size = 0.1 * (1 - step / (_STEPS + 1))
         weights -= size * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+        weights = np.minimum(weights, highest)
     return weights
 
 

@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -15,20 +16,22 @@ from tillbook.sources import files
 from tillbook.sources.scratch import scratch_folder
 
 _ARCHIVE = "tillbook-tasks.zip"
+_shipping = Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make Tillbook importable on every executor, including later ones. An archive from `--py-files` already is."""
     package = Path(__file__).resolve().parents[1]
-    if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{scratch_folder(spark, 'code')}/{_ARCHIVE}"
-    files.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
+    with _shipping:
+        if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        path = f"{scratch_folder(spark, 'code')}/{_ARCHIVE}"
+        files.write_bytes(spark, path, content.getvalue())
+        spark.sparkContext.addPyFile(path)
 
 
 def whole_text(text: Column | str = "text") -> Column:
