@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.llm import queries
 from tillbook.llm.decontamination import drop_contaminated
 from tillbook.llm.jaccard import drop_near_duplicates
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import leaving_one_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,5 +52,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written as Parquet to the shared folder, and read back."""
     docs = queries.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = leaving_one_table(stage)(spark, docs, sf_dir)
     return docs
