@@ -68,6 +68,7 @@ def test_decoding_finds_the_best_choice_without_contradictions():
         ("<ul><li>a<li>b<ul><li>c</ul></ul></div></b>d", "a\nb\nc\nd"),
         ("<p>a<span hidden>x</span>b<button>x</button><div style='display: none'><p>x</div>c", "ab\nc"),
         ("<div><b>a</div>b<p>c<span class='ad'>d</span> e", "a\nb\ncd e"),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\N{REPLACEMENT CHARACTER}", id="endless references"),
     ],
 )
 def test_markup_becomes_blocks_of_visible_text(markup, text):

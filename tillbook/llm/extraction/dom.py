@@ -50,6 +50,7 @@ _CLOSES = {
 _TAG_CUES = {tag: CUE_BITS[name] for name, (tags, _) in CUES.items() for tag in tags.split()}
 _WORD_CUES = {word: CUE_BITS[name] for name, (_, words) in CUES.items() for word in words.split()}
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ENDLESS_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _DESCRIBES_STATE = re.compile(r"(?<![^\s_-])(?:has|no|with|without|category|tag)[-_]\S*")
 
 
@@ -197,7 +198,8 @@ class _TreeBuilder(HTMLParser):
 def parse(html: str) -> list[Node]:
     """The nodes of a page, the root first. Scripts, styles, controls and hidden elements leave no text."""
     builder = _TreeBuilder()
-    # Browsers read `<![...]>` as a comment, whereas some versions of Python's parser raise an error.
-    builder.feed(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}").replace("<![", "<!-["))
+    # Python's parser can raise on `<![...]>`, which browsers read as a comment, and on thousands of digits after `&#`.
+    tamed = _ENDLESS_REFERENCE.sub(r"&#\1", html.replace("<![", "<!-["))
+    builder.feed(tamed.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
     builder.close()
     return builder.nodes
