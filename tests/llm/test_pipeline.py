@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.frames import rows
 from tests.llm.corpus import documents, odd_rows, with_clashing_columns
+from tillbook.llm.__main__ import main
 from tillbook.llm.queries import read_table
 from tillbook.sources.scratch import materialize
 
@@ -50,3 +51,10 @@ def test_empty_tables_run_through(spark, supplied, tmp_path):
     for name in INPUTS:
         read_table(spark, supplied, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert rows(corpus_pipeline.run(spark, str(tmp_path))) == []
+
+
+def test_the_command_line_writes_a_result(spark, supplied, tmp_path):
+    main(["contamination", supplied, f"{tmp_path}/out"])
+    found = pd.read_parquet(f"{tmp_path}/out").merge(pd.read_parquet(f"{supplied}/documents.parquet"))
+    items = pd.read_parquet(f"{supplied}/benchmark.parquet").text.str.upper()
+    assert list(found.contaminated) == [any(item in text.upper() for item in items) for text in found.text]
