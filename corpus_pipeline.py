@@ -3,14 +3,19 @@
 A stage takes `(spark, docs, sf_dir)`, where `sf_dir` is a data folder as `tillbook.llm.queries` describes it. The
 filters return the rows that they keep with all their columns, whatever those are called, and an empty input gives
 an empty output. Texts of any length are processed whole.
+
+As a script, it takes a data folder and a new folder for the packed pieces.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.llm import queries
 from tillbook.llm.decontamination import drop_contaminated
 from tillbook.llm.jaccard import drop_near_duplicates
-from tillbook.sources.scratch import leaving_one_table
+from tillbook.session import build_session
+from tillbook.sources.scratch import leaving_one_table, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,3 +59,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = leaving_one_table(stage)(spark, docs, sf_dir)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
+    parser.add_argument("source", help="the data folder")
+    parser.add_argument("out", help="the Parquet folder to create")
+    args = parser.parse_args()
+    with scratch_scope():
+        run(build_session(), args.source).write.parquet(args.out)
