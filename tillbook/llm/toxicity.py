@@ -63,7 +63,7 @@ _STEM_LETTERS = 5
 _NEAR_WORDS = 5
 # The share of its documents that a strong or a mild abusive term makes toxic, and the log-odds that a term is either.
 _STRONG, _MILD, _PRIOR_LOG_ODDS = 0.9, 0.4, -6.0
-_MIN_TOXIC_DOCS = 2
+_MIN_TOXIC_VOTES, _MAX_VOTES_PER_TEXT = 2, 6
 _FOLDS = 3
 _SLICE_BYTES = 2 << 20
 
@@ -97,14 +97,25 @@ class _Terms:
         return pc.is_in(self.words, pa.array(listed, pa.string())).to_numpy(zero_copy_only=False)[self.kinds]
 
 
+def _votes(terms: np.ndarray, kinds: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, the votes that its text casts for its term, and whether it is the one word that carries them.
+
+    A text votes once for each different spelling that it has of a term, so several forms of one stem say more than
+    one word repeated. The bound keeps a single text from settling a term.
+    """
+    _, first, ballot = np.unique(owners * (terms.max(initial=0) + 1) + terms, return_index=True, return_inverse=True)
+    _, spelled = np.unique(ballot * (kinds.max(initial=0) + 1) + kinds, return_index=True)
+    return np.minimum(np.bincount(ballot[spelled]), _MAX_VOTES_PER_TEXT)[ballot], first[ballot] == np.arange(len(terms))
+
+
 def _evidence(toxic: Numbers, clean: Numbers, base_rate: float, effect: float) -> Numbers:
-    """The log-likelihood ratio of a term's document counts if it has this `effect`, against having none."""
+    """The log-likelihood ratio of a term's votes if it has this `effect`, against having none."""
     return toxic * log(1 + effect * (1 - base_rate) / base_rate) + clean * log(1 - effect)
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Words, and stems ending in `…`, with the numbers of toxic and clean training documents that hold them."""
+    """Words, and stems ending in `…`, with the votes of the toxic and the clean training documents that hold them."""
 
     terms: pa.Array
     toxic: np.ndarray
@@ -112,16 +123,18 @@ class Lexicon:
     base_rate: float
     insults: Sequence[str]
 
-    def _beliefs(self, spellings: pa.Array, kinds: np.ndarray, own_label: np.ndarray | None) -> np.ndarray:
+    def _beliefs(self, spellings: pa.Array, found: _Terms, own_labels: np.ndarray | None) -> np.ndarray:
         """For each word of the texts, the probabilities that it is strongly and that it is mildly abusive."""
-        entries = pc.index_in(spellings, self.terms).fill_null(-1).to_numpy()[kinds]
+        entries = pc.index_in(spellings, self.terms).fill_null(-1).to_numpy()[found.kinds]
         listed = np.flatnonzero(entries >= 0)
         toxic, clean = self.toxic[entries[listed]], self.clean[entries[listed]]
-        if own_label is not None:
-            toxic, clean = toxic - own_label[listed], clean - (1 - own_label[listed])
+        if own_labels is not None:
+            owners = np.searchsorted(found.offsets, listed, "right") - 1
+            own_votes, _ = _votes(entries[listed], found.kinds[listed], owners)
+            toxic, clean = toxic - own_votes * own_labels[owners], clean - own_votes * (1 - own_labels[owners])
         strong, mild = (_evidence(toxic, clean, self.base_rate, effect) for effect in (_STRONG, _MILD))
-        counts = (toxic >= _MIN_TOXIC_DOCS) & (mild > 0)
-        beliefs = np.zeros((2, len(kinds)), np.float32)
+        counts = (toxic >= _MIN_TOXIC_VOTES) & (mild > 0)
+        beliefs = np.zeros((2, len(entries)), np.float32)
         beliefs[:, listed] = sigmoid(np.array([strong, mild]) + _PRIOR_LOG_ODDS) * counts
         return beliefs
 
@@ -137,7 +150,7 @@ class Lexicon:
         abuse = terms.among(self.insults).astype(np.float32)
         found = {"insult_hits": total(abuse), "insult_density": total(abuse) / size}
         for kind, spellings in (("word", terms.words), ("stem", terms.stems)):
-            strong, mild = self._beliefs(spellings, terms.kinds, None if labels is None else labels[owner])
+            strong, mild = self._beliefs(spellings, terms, labels)
             peak = np.zeros(len(texts), np.float32)
             np.maximum.at(peak, owner, strong)
             found |= {f"{kind}_hits": total(strong), f"{kind}_density": total(strong) / size}
@@ -190,13 +203,13 @@ class ToxicityModel:
 
 
 def _count_terms(rows: pa.RecordBatch) -> pa.RecordBatch:
-    """For each word and stem, how many of these toxic and clean documents hold it."""
+    """For each word and stem, the votes of these toxic and clean documents."""
     terms, labels = _Terms.of(rows["text"]), rows["toxic"].to_numpy()
     coded = pa.concat_arrays([terms.words, terms.stems]).dictionary_encode()
-    term = coded.indices.to_numpy().astype(np.int64).reshape(2, len(terms.words))[:, terms.kinds]
-    pairs = np.sort((term * len(rows) + owners_of(np.diff(terms.offsets))).ravel())
-    term, row = np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], len(rows))
-    toxic, clean = (np.bincount(term[labels[row] == label], minlength=len(coded.dictionary)) for label in (1, 0))
+    kinds = np.concatenate([terms.kinds, terms.kinds + len(terms.words)])
+    term, owners = coded.indices.to_numpy()[kinds], np.tile(owners_of(np.diff(terms.offsets)), 2)
+    votes, carries = _votes(term, kinds, owners)
+    toxic, clean = (np.bincount(term, votes * carries * (labels[owners] == label)).astype(np.int64) for label in (1, 0))
     return pa.record_batch({"term": coded.dictionary, "toxic": toxic, "clean": clean})
 
 
@@ -205,9 +218,9 @@ def _learn_lexicon(examples: DataFrame, size: int, insults: Sequence[str]) -> Le
     base_rate = (toxic_docs + 0.5) / (all_docs + 1)
     parts = map_texts(examples.select("text", "toxic"), _count_terms, "term string, toxic long, clean long", 4 << 20)
     counts = parts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    # A term is listed if it would count once a clean document has taken back its own contribution.
+    # A term is listed if it would count once a clean document has taken back its vote.
     evidence = _evidence(F.col("toxic"), F.col("clean") - 1, base_rate, _MILD)
-    telling = counts.where((F.col("toxic") >= _MIN_TOXIC_DOCS) & (evidence > 0))
+    telling = counts.where((F.col("toxic") >= _MIN_TOXIC_VOTES) & (evidence > 0))
     best = telling.orderBy(evidence.desc(), "term").limit(size).toArrow()
     terms = best["term"].combine_chunks().cast(pa.string())
     return Lexicon(terms, best["toxic"].to_numpy(), best["clean"].to_numpy(), base_rate, insults)
