@@ -13,21 +13,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.backoff.automaton import ROOT, Automaton
-from tillbook.llm.backoff.grams import Tokens, is_first, pack, parcels_by_shard, unpack
+from tillbook.llm.backoff.grams import Presence, Tokens, is_first, pack, parcels_by_shard, unpack
 from tillbook.llm.backoff.training import BLOCK_BYTES, NgramModel, text_bytes
 from tillbook.llm.tasks import ship_package, whole_text
 from tillbook.llm.words import segment_sums
 
 
+def _wanted_keys(tokens: Tokens, presence: Presence, order: int) -> np.ndarray:
+    """The distinct n-grams of a block that the model may have, ascending."""
+    wanted = np.concatenate([keys for _, keys in presence.likely_grams(tokens, order)])
+    wanted.sort()
+    return wanted[is_first(wanted)]
+
+
 def _answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
-    """For each request, the rows of this shard that it asks for."""
-    grams, answers = unpack(shard["parcel"], 3), []
+    """For each request, the numbers of its keys in their order, with a count of 0 for a key that the shard lacks.
+
+    The keys themselves would be most of an answer, and the block can work them out again.
+    """
+    grams, answers = np.pad(unpack(shard["parcel"], 3), ((0, 0), (1, 0))), []
     for request in requests["parcel"]:
         (keys,) = unpack([request], 0)
-        places = np.searchsorted(grams[0], keys)
-        inside = places < grams.shape[1]
-        answers.append(pack(*grams[:, places[inside][grams[0, places[inside]] == keys[inside]]]))
-    return pa.table({"block": requests["asker"], "parcel": pa.array(answers, pa.binary())})
+        found = grams[:, np.searchsorted(grams[0], keys, "right") - 1]
+        answers.append(pack(np.zeros_like(keys), *(found[1:] * (found[0] == keys))))
+    return pa.table({"block": requests["asker"], "shard": requests["shard"], "parcel": pa.array(answers, pa.binary())})
+
+
+def _answered_grams(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
+    grams = unpack(answers.sort_by("shard")["parcel"], 3)
+    grams[0] = keys
+    return grams.compress(grams[1] > 0, axis=1)
 
 
 def score_texts(docs: DataFrame, model: NgramModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -44,15 +59,14 @@ def score_texts(docs: DataFrame, model: NgramModel, block_bytes: int = BLOCK_BYT
     shards, smoothing, denominator = model.shards, model.smoothing, model.tokens + model.vocabulary + 1
 
     def ask(block: pa.Table) -> pa.Table:
-        tokens = Tokens.of(block["text"].combine_chunks())
-        wanted = np.concatenate([keys for _, keys in presence.value.likely_grams(tokens, smoothing.order)])
-        wanted.sort()
-        requests = pa.Table.from_batches([parcels_by_shard(shards, wanted[is_first(wanted)])])
+        wanted = _wanted_keys(Tokens.of(block["text"].combine_chunks()), presence.value, smoothing.order)
+        requests = pa.Table.from_batches([parcels_by_shard(shards, wanted)])
         return requests.append_column("asker", pa.repeat(block["block"][0], len(requests)))
 
     def walk(block: pa.Table, answers: pa.Table) -> pa.Table:
         tokens = Tokens.of(block["text"].combine_chunks())
-        automaton, labels = Automaton.compile(unpack(answers["parcel"], 3), tokens, denominator, smoothing)
+        grams = _answered_grams(_wanted_keys(tokens, presence.value, smoothing.order), answers)
+        automaton, labels = Automaton.compile(grams, tokens, denominator, smoothing)
 
         def per_text(values: np.ndarray, dtype: type) -> np.ndarray:
             values[tokens.offsets[:-1]] = 0
@@ -75,6 +89,6 @@ def score_texts(docs: DataFrame, model: NgramModel, block_bytes: int = BLOCK_BYT
     requests = texts.applyInArrow(ask, "shard int, parcel binary, asker long")
     requests = requests.withColumn("replica", F.col("asker") % replicas).groupBy(replica)
     replicated = model.table.selectExpr("*", f"explode(sequence(0L, {replicas - 1})) AS replica").groupBy(replica)
-    answers = requests.cogroup(replicated).applyInArrow(_answer, "block long, parcel binary")
+    answers = requests.cogroup(replicated).applyInArrow(_answer, "block long, shard int, parcel binary")
     schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
     return texts.cogroup(answers.groupBy("block")).applyInArrow(walk, schema)

@@ -17,7 +17,7 @@ from tillbook.llm.backoff.grams import BEGIN, Presence, Tokens, parcels_by_shard
 from tillbook.llm.tasks import map_groups, map_texts
 from tillbook.operators.joins import union_all
 from tillbook.session import changed_settings
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import leaving_one_table, materialize
 
 BLOCK_BYTES = 8 << 20
 """A task works on about so much text at once, and the model has one shard for so much training text."""
@@ -126,13 +126,19 @@ def train_model(docs: DataFrame, smoothing: Smoothing = Smoothing(), block_bytes
         first, sums = sum_by_key(keys, *columns)
         return pa.Table.from_batches([parcels_by_shard(shards, keys[first], *sums)])
 
-    parts, totals = [], []
-    # Each pass ends in a stored table, so Spark can release its shuffle files at once.
-    with changed_settings(docs.sparkSession, _FREE_SHUFFLE_FILES):
+    @leaving_one_table
+    def count_all_lengths() -> DataFrame:
+        nonlocal presence
+        parts = []
         for length in range(1, smoothing.order + 1):
             parts.append(_count(docs, length, presence, shards, smoothing.min_count if length > 1 else 1, block_bytes))
             summaries = _summaries(parts[-1], len(presence.bits)).collect()
             presence = presence.with_patches((row.start, row.patch) for row in summaries)
             totals.append((sum(row.tokens for row in summaries), sum(row.grams for row in summaries)))
-        table = materialize(map_groups(union_all(parts), ["shard"], merge_shard, _PARCELS))
+        return map_groups(union_all(parts), ["shard"], merge_shard, _PARCELS)
+
+    totals: list[tuple[int, int]] = []
+    # Each pass ends in a stored table, so Spark can release its shuffle files at once.
+    with changed_settings(docs.sparkSession, _FREE_SHUFFLE_FILES):
+        table = count_all_lengths()
     return NgramModel(table, shards, presence, *totals[0], smoothing)
