@@ -31,6 +31,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     return rows.join(table.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
+def broadcast_if_few(numbers: DataFrame) -> DataFrame:
+    """A table of one numeric key, marked for broadcast if a count shows that it is small enough."""
+    return F.broadcast(numbers) if _can_broadcast(numbers) else numbers
+
+
 def split_by_keys(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split a large table into the rows that may match `wanted` in its columns and those that certainly do not.
 

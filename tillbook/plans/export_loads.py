@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import total
-from tillbook.operators.joins import lookup, union_all
+from tillbook.operators.joins import broadcast_if_few, lookup, union_all
 from tillbook.operators.records import convert
 from tillbook.quality.constraints import violations
 from tillbook.schema import TABLES, Table, Tables
@@ -37,8 +37,10 @@ def load_exports(lines: DataFrame, store: Store, run_id: str) -> Load:
     verdicts = materialize(findings.groupBy("export_id").agg(first_outcome.alias("outcome")))
 
     accepted = verdicts.where("outcome = 'accepted'").select("export_id")
+    # Without a shuffle by export, a writing task gets one split of the staged records however large an export is.
+    wanted = broadcast_if_few(accepted)
     tables = {
-        name: convert(lookup(rows.drop("broken"), accepted, "export_id", "left_semi"), TABLES[name])
+        name: convert(lookup(rows.drop("broken"), wanted, "export_id", "left_semi"), TABLES[name])
         for name, rows in records.items()
     }
     return store.publish(run_id, {**tables, _VERDICTS: verdicts}, parts=accepted, job="exports")
