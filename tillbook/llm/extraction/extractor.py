@@ -82,8 +82,8 @@ def fit_extractor(
     pages: DataFrame,
     sample_pages: int = 200,
     sample_page_bytes: int = 200_000,
-    layouts: int = 700,
-    boosting: Boosting = Boosting(trees=60, depth=6, share=0.5),
+    layouts: int = 1500,
+    boosting: Boosting = Boosting(trees=80, depth=6, share=0.4),
 ) -> Extractor:
     """Learn from a crawl with an `html` column, which need have no labels and may be empty.
 
