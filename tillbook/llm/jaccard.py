@@ -15,8 +15,7 @@ from tillbook.llm.chosen_path import ChosenPath, candidate_groups
 from tillbook.llm.links import link_blocks, merge_copies, sum_up_links
 from tillbook.llm.shingles import Shingles
 from tillbook.llm.tasks import lists_of, map_texts, whole_text
-from tillbook.operators.joins import lookup
-from tillbook.session import BROADCAST_KEYS
+from tillbook.operators.joins import broadcast_if_few, lookup
 from tillbook.sources.scratch import materialize
 
 _BLOCK_DOCS, _BLOCK_BYTES = 256, 2 << 20
@@ -39,9 +38,8 @@ def _sign(texts: DataFrame, shingle_words: int) -> DataFrame:
 
 def _rows_with_ids(rows: DataFrame, id_column: str, ids: DataFrame, how: str) -> DataFrame:
     """A semi or anti join with the one column of `ids`, which are broadcast if a count shows that they are few."""
-    few = ids.count() <= BROADCAST_KEYS.get(rows.sparkSession)
-    ids = ids.toDF("id").alias("wanted")
-    return rows.alias("given").join(F.broadcast(ids) if few else ids, F.expr(f"given.{id_column} = wanted.id"), how)
+    wanted = broadcast_if_few(ids.toDF("id")).alias("wanted")
+    return rows.alias("given").join(wanted, F.expr(f"given.{id_column} = wanted.id"), how)
 
 
 def _assign_blocks(groups: DataFrame, sets: DataFrame) -> DataFrame:
