@@ -57,7 +57,6 @@ def test_one_big_input_is_split_among_tasks_despite_quoted_line_breaks(spark, se
     with settings(many_tasks):
         scanned = scan_csv_input(spark, str(path), NOTES)
     assert rows(scanned.readable_records()) == [(*row, None) for row in values]
-    assert scanned.record_count() == len(values)
 
 
 def test_one_quoted_line_break_shuffles_only_its_own_block(spark, settings, tmp_path):
@@ -66,7 +65,7 @@ def test_one_quoted_line_break_shuffles_only_its_own_block(spark, settings, tmp_
     path.write_text("".join(csv_record(row) + "\n" for row in [("a", "b", "c"), *values]))
     with settings({"spark.sql.files.maxPartitionBytes": 3000}):
         scanned = scan_csv_input(spark, str(path), NOTES)
-    assert path.stat().st_size > 15 * 3000 and len(scanned.files[0].quotes_before_block) == 1
+    assert path.stat().st_size > 15 * 3000 and len(scanned.files[0].wrapped_blocks) == 1
     assert rows(scanned.records, "a", "b", "c") == values
 
 
@@ -77,11 +76,12 @@ def test_each_file_is_bound_by_its_own_header_which_may_hold_a_line_break(spark,
     assert rows(read_csv_input(spark, str(tmp_path), NOTES), *"abc") == [(*"123",), (*"456",), ("7", "8", None)]
 
 
-@pytest.mark.parametrize("lines", [3, 50])
-def test_an_open_quote_is_a_broken_record_at_any_size(spark, tmp_path, monkeypatch, lines):
+@pytest.mark.parametrize(("lines", "block_bytes", "ending"), [(3, 9999, ""), (50, 9999, ""), (90, 40, 'end",y,z\n')])
+def test_an_open_quote_is_broken_at_any_size(spark, settings, tmp_path, monkeypatch, lines, block_bytes, ending):
     monkeypatch.setattr(csv_inputs, "MAX_RECORD_BYTES", 100)
-    (tmp_path / "notes.csv").write_text('a,b,c\n1,2,3\n"' + "long\n" * lines)
-    (_, broken), whole = rows(read_csv_input(spark, str(tmp_path), NOTES), "a", "broken_record")
+    (tmp_path / "notes.csv").write_text('a,b,c\n1,2,3\n"' + "long\n" * lines + ending)
+    with settings({"spark.sql.files.maxPartitionBytes": block_bytes}):
+        (_, broken), whole = rows(read_csv_input(spark, str(tmp_path), NOTES), "a", "broken_record")
     assert broken.startswith('"long') and len(broken) < 100 and whole == ("1", None)
 
 

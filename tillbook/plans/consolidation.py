@@ -28,11 +28,12 @@ def consolidate_csv_parts(spark: SparkSession, source_dir: str, out_dir: str) ->
 
         def merge(table: Table) -> list[tuple]:
             scanned = scan_csv_input(spark, paths[table], table)
-            broken = scanned.records.where("broken_record IS NOT NULL").select("file").distinct()
-            faults = {row.file: BROKEN_QUOTING for row in broken.collect()}
+            tallies = scanned.records.groupBy("file").agg(F.count("*"), F.count("broken_record")).collect()
+            counts = {key: records for key, records, _ in tallies}
+            faults = {key: BROKEN_QUOTING for key, _, broken in tallies if broken}
             write_csv(scanned.records.where(~F.col("file").isin(*faults)).select(table.columns), pending, table.name)
-            verdicts = ((file, file.fault or faults.get(file.key)) for file in scanned.files)
-            return [(table.name, file.name, 0 if fault else file.records - 1, fault) for file, fault in verdicts]
+            verdicts = ((file.name, file.key, file.fault or faults.get(file.key)) for file in scanned.files)
+            return [(table.name, name, 0 if fault else counts.get(key, 0), fault) for name, key, fault in verdicts]
 
         entries = [entry for entries in in_parallel(spark, merge, paths) for entry in entries]
         write_csv(small_table(spark, entries, _FILE_LOG_SCHEMA), pending, _FILE_LOG)

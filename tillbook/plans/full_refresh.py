@@ -6,7 +6,7 @@ and only if they pass does the load get its manifest. Such an attempt is never r
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import union_all
@@ -15,7 +15,7 @@ from tillbook.quality import constraints
 from tillbook.schema import TABLES, Table, Tables
 from tillbook.session import in_parallel
 from tillbook.sources import files
-from tillbook.sources.csv_inputs import CsvInput, scan_csv_input
+from tillbook.sources.csv_inputs import read_csv_input
 from tillbook.sources.provenance import manifest
 from tillbook.sources.store import DEFAULT_PRODUCER, Load, Store
 
@@ -59,17 +59,18 @@ def load_csv_folder(
     paths = input_paths(spark, source_dir)
     load = store.begin(run_id, job=None)
 
-    def write(table: Table) -> CsvInput:
-        scanned = scan_csv_input(spark, paths[table], table)
-        convert(scanned.readable_records(), table).drop("broken_record").write.parquet(load.path(table.name))
-        return scanned
+    def write(table: Table) -> tuple[DataFrame, int]:
+        text, seen = read_csv_input(spark, paths[table], table), Observation()
+        typed = convert(text.observe(seen, F.count("*").alias("records")), table)
+        typed.drop("broken_record").write.parquet(load.path(table.name))
+        return text, seen.get["records"]
 
-    inputs = dict(zip(TABLES, in_parallel(spark, write, paths)))
-    counts, written = {name: scanned.record_count() for name, scanned in inputs.items()}, load.tables()
+    records, counts = (dict(zip(TABLES, results)) for results in zip(*in_parallel(spark, write, paths)))
+    written = load.tables()
     files.write_text(spark, load.path(_RECORDS_READ), json.dumps(counts))
     if not _is_valid(written):
         load.reject()
-        raise LoadRejected({name: scanned.readable_records() for name, scanned in inputs.items()}, counts)
+        raise LoadRejected(records, counts)
     load.finish(manifest(written, run_id, producer))
     return load
 

@@ -9,42 +9,49 @@ import csv
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.csv_text import has_odd_quotes, is_well_quoted, split_fields
-from tillbook.operators.joins import lookup
 from tillbook.schema import Table
-from tillbook.sources.scratch import materialize
 
 MAX_RECORD_BYTES = 64 * 2**20
-"""A quote that stays open for longer counts as never closed."""
+"""A quote that stays open for about this long counts as never closed."""
 
 MAX_HEADER_CHARACTERS = 2**16
 
 NOT_UTF8, NO_HEADER, BROKEN_QUOTING = "not_utf8", "no_header", "broken_quoting"
 
 _WITHOUT_CR = r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"
-_RECORD_COUNT = r"count_if(line NOT IN ('', '\r')) AS records"
+_HEADER = f"left({_WITHOUT_CR}, {MAX_HEADER_CHARACTERS})"
 
 
 class UnreadableCsv(ValueError):
     """An input that cannot be divided into a header and records."""
 
 
+class WrappedBlock(NamedTuple):
+    """A block that holds part of a record of several lines, and what the blocks before it in its file hold."""
+
+    block: int
+    odd_before: int
+    open_bytes: int
+
+
 @dataclass
 class CsvFile:
-    """One file of an input. `key` names it in the `file` column of the records, and `records` includes the header."""
+    """One file of an input. `key` names it in the `file` column of the records, and is None if it is empty."""
 
     name: str
     key: int | None = None
     is_utf8: bool = True
     header: str = ""
     header_position: int | None = None
-    records: int = 0
-    quotes_before_block: dict[int, int] = field(default_factory=dict)
+    wrapped_blocks: list[WrappedBlock] = field(default_factory=list)
+    plain_blocks: int = 0
 
     @property
     def fault(self) -> str | None:
@@ -71,10 +78,6 @@ class CsvInput:
     files: list[CsvFile]
     records: DataFrame
 
-    def record_count(self) -> int:
-        """The data records of all files, as counted before any was parsed."""
-        return sum(max(file.records - 1, 0) for file in self.files)
-
     def readable_records(self) -> DataFrame:
         """`records` without `file`. Raises `UnreadableCsv` unless every file with content is UTF-8 and has a header."""
         for file in [file for file in self.files if file.key is not None] or [CsvFile("")]:
@@ -94,8 +97,12 @@ def scan_csv_input(spark: SparkSession, path: str, table: Table) -> CsvInput:
     text = spark.read.text(path, lineSep="\n")
     lines = _numbered_lines(text)
     files = _inspect_blocks(lines)
-    if any(file.quotes_before_block for file in files):
+    if any(file.wrapped_blocks for file in files):
         lines = _rejoin_records(lines, files)
+    if unfinished := {file.header_position: file for file in files if file.header.count('"') % 2}:
+        headers = lines.where(_one_of("position", unfinished))
+        for position, header in headers.selectExpr("position", _HEADER).collect():
+            unfinished[position].header = header
     listed = {unquote(location.rpartition("/")[2]) for location in text.inputFiles()}
     empty = [CsvFile(name) for name in sorted(listed - {file.name for file in files})]
     return CsvInput(path, files + empty, _bind(lines, files, table))
@@ -132,10 +139,10 @@ def _inspect_blocks(lines: DataFrame) -> list[CsvFile]:
     figures = [
         "min(position) AS position",
         "first(name) AS name",
-        f"min_by(left(line, {MAX_HEADER_CHARACTERS}), position) FILTER (WHERE block = 0) AS first_line",
+        f"min_by({_HEADER}, position) FILTER (WHERE block = 0) AS header",
         "count_if(odd) AS odd_lines",
         "every(utf8) AS utf8",
-        _RECORD_COUNT,
+        "sum(octet_length(line) + 1) AS bytes",
     ]
     blocks_by_file: dict[int, list[Row]] = defaultdict(list)
     for block in sorted(lines.groupBy("file", "block").agg(*map(F.expr, figures)).collect()):
@@ -144,49 +151,47 @@ def _inspect_blocks(lines: DataFrame) -> list[CsvFile]:
     files = []
     for key, blocks in blocks_by_file.items():
         first, is_utf8 = blocks[0], all(block.utf8 for block in blocks)
-        file, odd_lines = CsvFile(unquote(first.name), key, is_utf8, first.first_line.removesuffix("\r")), 0
-        file.header_position = first.position
+        file, odd_lines, open_bytes = CsvFile(unquote(first.name), key, is_utf8, first.header, first.position), 0, 0
         for block in blocks:
             if block.odd_lines or odd_lines % 2:
-                file.quotes_before_block[block.block] = odd_lines
+                file.wrapped_blocks.append(WrappedBlock(block.block, odd_lines, open_bytes))
+                open_bytes = 0 if block.odd_lines else open_bytes + block.bytes
             else:
-                file.records += block.records
+                file.plain_blocks += 1
             odd_lines += block.odd_lines
         files.append(file)
     return files
 
 
 def _rejoin_records(lines: DataFrame, files: list[CsvFile]) -> DataFrame:
-    """`(file, position, line)` with one whole record per row. Completes the headers and counts of `files`."""
-    starts = [f"({file.key}L, {block}L, {n}L)" for file in files for block, n in file.quotes_before_block.items()]
-    blocks = lines.sparkSession.sql(f"FROM VALUES {', '.join(starts)} AS starts(file, block, odd_before) SELECT *")
+    """`(file, position, line)` with one whole record per row. Only the wrapped blocks are shuffled.
+
+    Of a record that runs on for too long only the opening line is kept, whose open quote then marks it as broken.
+    """
+    listed = ", ".join("({}L, {}L, {}L, {}L)".format(f.key, *block) for f in files for block in f.wrapped_blocks)
+    blocks = lines.sparkSession.sql(f"VALUES {listed}").toDF("file", *WrappedBlock._fields)
     marked = lines.join(F.broadcast(blocks), ["file", "block"], "left")
 
     earlier = Window.partitionBy("file", "block").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
-    placed = materialize(
+    offset = F.col("open_bytes") + F.zeroifnull(F.sum(F.octet_length("line") + 1).over(earlier))
+    opened_at = F.zeroifnull(F.max(F.when(F.col("odd"), F.col("offset"))).over(earlier))
+    placed = (
         marked.where("odd_before IS NOT NULL")
-        .withColumn("n", F.col("odd_before") + F.count_if("odd").over(earlier))
-        .withColumn("inside", F.expr("n % 2 = 1"))
-        .selectExpr("file", "block", "position", "line", "inside", "if(odd OR inside, n DIV 2, NULL) AS no")
+        .withColumns({"n": F.col("odd_before") + F.count_if("odd").over(earlier), "offset": offset})
+        .withColumn("too_far", F.expr("n % 2 = 1") & (F.col("offset") - opened_at > MAX_RECORD_BYTES))
     )
-    # Of a record that is too long only the opening line is kept. Its open quote then marks it as broken.
-    parts, record = placed.where("no IS NOT NULL"), ["file", "no"]
-    sizes = parts.groupBy(record).agg(F.sum(F.octet_length("line") + 1).alias("bytes"))
     rejoined = (
-        lookup(parts, sizes.where(F.col("bytes") > MAX_RECORD_BYTES), record, "left")
-        .where("bytes IS NULL OR NOT inside")
-        .groupBy(record)
-        .agg(F.sort_array(F.collect_list(F.struct("block", "position", "line"))).alias("parts"))
-        .selectExpr("file", "parts[0].position AS position", r"array_join(parts.line, '\n') AS line")
+        placed.where("odd OR n % 2 = 1")
+        .groupBy("file", F.expr("n DIV 2"))
+        .agg(
+            F.expr("sort_array(collect_list(if(too_far, NULL, struct(block, position, line)))) AS parts"),
+            F.expr("any(too_far) AS cut"),
+        )
+        .selectExpr("file", "parts[0].position", r"if(cut, parts[0].line, array_join(parts.line, '\n'))")
     )
-    records = placed.where("no IS NULL").select(rejoined.columns).unionByName(rejoined)
-
-    by_key, is_header = {file.key: file for file in files}, _one_of("position", (f.header_position for f in files))
-    header = f"max(left({_WITHOUT_CR}, {MAX_HEADER_CHARACTERS})) FILTER (WHERE {is_header}) AS header"
-    for found in records.groupBy("file").agg(F.expr(_RECORD_COUNT), F.expr(header)).collect():
-        by_key[found.file].records += found.records
-        by_key[found.file].header = found.header or by_key[found.file].header
-    return marked.where("odd_before IS NULL").select(records.columns).unionByName(records)
+    records = placed.where("NOT odd AND n % 2 = 0").select("file", "position", "line").union(rejoined)
+    plain = marked.where("odd_before IS NULL").select(records.columns)
+    return records.union(plain) if any(file.plain_blocks for file in files) else records
 
 
 def _bind(lines: DataFrame, files: list[CsvFile], table: Table) -> DataFrame:
