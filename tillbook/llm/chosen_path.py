@@ -1,7 +1,7 @@
 """Candidates for a set similarity join by chosen paths (Christiani, Pagh and Sivertsen, ICDE 2018).
 
-A run splits all sets recursively. Each bucket samples `1 / threshold` positions of the MinHash signature on average,
-and a set goes to the child bucket of its token at each. A similar pair therefore stays together in at least one
+A run splits all sets recursively. Each bucket samples a little over `1 / threshold` positions of the MinHash
+signature, and a set goes to the child bucket of its token at each. A similar pair thus stays together in at least one
 child on average, while other pairs are soon parted. Splitting ends when a bucket is small, or when its members are
 so alike that it would not shrink. Runs are repeated until a pair at the threshold is found with the target recall.
 
@@ -10,7 +10,7 @@ All runs advance together, several levels per shuffle, and only `(path, node)` r
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from math import ceil, comb, floor, log2
+from math import ceil, comb, log2
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ from tillbook.sources.scratch import materialize
 _PAIRS_AT_ONCE = 1 << 16
 _PROBES = 16
 _DENSE_SHARE = 0.75
+_UNLUCKY_PAIRS = 0.01
 _MEAN_AGREEMENT = f"""try_divide(
     size(filter(zip_with(flatten(probes), flatten(slice(probes, 2, size(probes))), (a, b) -> a <=> b), same -> same)),
     {SIGNATURE_LENGTH} * (size(probes) - 1))"""
@@ -49,7 +50,7 @@ class ChosenPath:
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
             raise ValueError("threshold must be above 0 and at most 1, and recall between 0 and 1")
-        if not self.min_agreement():
+        if not min(self.min_agreement(), self._least_agreement(_UNLUCKY_PAIRS)):
             raise ValueError(f"{SIGNATURE_LENGTH} sampled tokens cannot reach this recall at so low a threshold")
 
     def depth(self, sets: int) -> int:
@@ -61,14 +62,21 @@ class ChosenPath:
         n, p = SIGNATURE_LENGTH, self.threshold
         return np.array([comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1)])
 
+    def _least_agreement(self, exceptions: float) -> int:
+        return int(np.searchsorted(self._agreement_chances().cumsum(), exceptions))
+
     def min_agreement(self) -> int:
         """The positions in which a candidate pair must agree. This uses up a hundredth of the allowed misses."""
-        return int(np.searchsorted(self._agreement_chances().cumsum(), (1 - self.recall) / 100))
+        return self._least_agreement((1 - self.recall) / 100)
+
+    def branching(self) -> float:
+        """The mean number of positions that a bucket samples. It allows for signatures that understate a similarity."""
+        return SIGNATURE_LENGTH / self._least_agreement(_UNLUCKY_PAIRS)
 
     def runs(self, depth: int) -> int:
         """How many independent runs reach the target recall, from the survival chance of the branching process."""
         agreement, survival = np.arange(SIGNATURE_LENGTH + 1) / SIGNATURE_LENGTH, 1.0
-        always, sometimes = divmod(1 / self.threshold, 1)
+        always, sometimes = divmod(self.branching(), 1)
         for _ in range(depth):
             lost = 1 - agreement * survival
             survival = 1 - lost**always * (1 - sometimes + sometimes * lost)
@@ -79,9 +87,9 @@ class ChosenPath:
         return runs
 
 
-def _descend(members: DataFrame, levels: int, threshold: float) -> DataFrame:
+def _descend(members: DataFrame, levels: int, branching: float) -> DataFrame:
     """`(path, node)` of the buckets that lie `levels` below those of `(path, node, signature)`."""
-    always, sometimes = floor(1 / threshold), 1 / threshold % 1
+    always, sometimes = int(branching), branching % 1
     for _ in range(levels):
         branches = F.sequence(F.lit(1), always + (draw("path") < sometimes).cast("int"))
         position = f"int(pmod(xxhash64(branch, path), {SIGNATURE_LENGTH}))"
@@ -146,7 +154,7 @@ def candidate_groups(sets: DataFrame, search: ChosenPath) -> DataFrame:
     small, whole = [], []
     while True:
         levels = min(max(depth, 2), max_depth - depth)
-        buckets, depth = _with_sizes(_descend(members, levels, search.threshold)), depth + levels
+        buckets, depth = _with_sizes(_descend(members, levels, search.branching())), depth + levels
         small.append(buckets.where(F.col("size") <= search.small_bucket))
         large = buckets.where(F.col("size") > search.small_bucket)
         if depth == max_depth or large.isEmpty():
