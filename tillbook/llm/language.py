@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.characters import Kind, kinds_of
@@ -176,14 +176,16 @@ def _sample(docs: DataFrame, counts: dict[str, int], size: int) -> DataFrame:
 
 
 def _passages(sample: DataFrame, per_language: int) -> pa.Table:
-    """At most so many `(label, passage)` of each language, from anywhere in its documents."""
+    """About so many `(label, passage)` of each language. A document's share grows with the root of its length."""
     cut = F.regexp_extract_all("text", F.lit(rf"(?s).{{1,{_PASSAGE_CHARACTERS}}}\S{{0,20}}"), 0)
-    sized = sample.select("label", "draw", F.sqrt(F.length("text")).alias("damping"), cut.alias("passages"))
-    passages = sized.select("label", "draw", "damping", F.posexplode("passages").alias("place", "passage"))
-    order = Window.partitionBy("label").orderBy(draw("draw", "place") * F.col("damping"), "passage")
-    ranked = passages.select("label", "passage", F.row_number().over(order).alias("rank"))
-    chosen = ranked.where(F.col("rank") <= per_language).toArrow()
-    return chosen.sort_by([("label", "ascending"), ("rank", "ascending")])
+    sized = sample.select("label", "draw", cut.alias("passages")).withColumn("share", F.sqrt(F.size("passages")))
+    totals = sized.groupBy("label").agg(F.sum("share").alias("all_shares"))
+    chosen = (
+        sized.join(F.broadcast(totals), "label")
+        .select("*", F.posexplode("passages").alias("place", "passage"))
+        .where(draw("draw", "place") * F.col("share") * F.col("all_shares") < per_language)
+    )
+    return chosen.select("label", "passage").toArrow().sort_by([("label", "ascending"), ("passage", "ascending")])
 
 
 def fit_language_model(
@@ -191,7 +193,7 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the rows of `(doc_id, text, lang)` that have an id, a `lang` and a letter.
 
-    About `sample_docs` documents are drawn, equally many of each language. Three quarters give at most
+    About `sample_docs` documents are drawn, equally many of each language. Three quarters give about
     `sample_passages` short passages to train on, and the rest calibrate. Repeated rows count once. If no row has a
     `lang`, every text is `und` with score 0, and only those without a letter are rejected.
     """
