@@ -13,10 +13,11 @@ from tillbook.operators.joins import union_all
 from tillbook.operators.records import convert
 from tillbook.quality import constraints
 from tillbook.schema import TABLES, Table, Tables
-from tillbook.session import in_parallel
+from tillbook.session import in_parallel, together
 from tillbook.sources import files
 from tillbook.sources.csv_inputs import read_csv_input
 from tillbook.sources.provenance import manifest
+from tillbook.sources.scratch import materialize
 from tillbook.sources.store import DEFAULT_PRODUCER, Load, Store
 
 _RECORDS_READ = "records_read.json"
@@ -59,32 +60,29 @@ def load_csv_folder(
     paths = input_paths(spark, source_dir)
     load = store.begin(run_id, job=None)
 
-    def write(table: Table) -> tuple[DataFrame, int]:
+    def write(table: Table) -> tuple[DataFrame, int, int]:
+        """The text of the input's records, their number, and how many of them have unusable text."""
         text, seen = read_csv_input(spark, paths[table], table), Observation()
-        typed = convert(text.observe(seen, F.count("*").alias("records")), table)
-        typed.drop("broken_record").write.parquet(load.path(table.name))
-        return text, seen.get["records"]
+        is_malformed = F.expr(" OR ".join(f"{column} IS NULL" for column in table.columns))
+        typed = convert(text, table).drop("broken_record")
+        counted = typed.observe(seen, F.count("*").alias("records"), F.count_if(is_malformed).alias("malformed"))
+        counted.write.parquet(load.path(table.name))
+        return text, seen.get["records"], seen.get["malformed"]
 
-    records, counts = (dict(zip(TABLES, results)) for results in zip(*in_parallel(spark, write, paths)))
-    written = load.tables()
+    records, counts, malformed = (dict(zip(TABLES, results)) for results in zip(*in_parallel(spark, write, paths)))
     files.write_text(spark, load.path(_RECORDS_READ), json.dumps(counts))
-    if not _is_valid(written):
-        load.reject()
-        raise LoadRejected(records, counts)
-    load.finish(manifest(written, run_id, producer))
-    return load
+    if not any(malformed.values()):
+        written = load.tables()
+        keys_hold, description = together(
+            spark, lambda: constraints.keys_hold(written), lambda: materialize(manifest(written, run_id, producer))
+        )
+        if keys_hold:
+            load.finish(description)
+            return load
+    load.reject()
+    raise LoadRejected(records, counts)
 
 
 def records_read(load: Load) -> dict[str, int]:
     """How many data records each input of a full refresh had, by table name."""
     return json.loads(files.read_text(load.spark, load.path(_RECORDS_READ)))
-
-
-def _is_valid(tables: Tables) -> bool:
-    """Unusable text was written as null, and Parquet's statistics rule nulls out without reading any rows."""
-    incomplete = union_all(
-        rows.where(" OR ".join(f"{column} IS NULL" for column in rows.columns)).select() for rows in tables.values()
-    )
-    if not incomplete.isEmpty():
-        return False
-    return constraints.repeated_identifiers(tables).unionByName(constraints.orphans(tables)).isEmpty()

@@ -84,6 +84,21 @@ def repeated_identifiers(tables: Tables, scope: Sequence[str] = ()) -> DataFrame
     return count_values(identifiers).where("n_rows > 1")
 
 
+def keys_hold(tables: Tables) -> bool:
+    """Whether `repeated_identifiers` and `orphans` would both find nothing, in one scan of each table and one shuffle.
+
+    That is so if every value of a key or unique column, wherever it is used, identifies exactly one row.
+    """
+
+    def uses(table: Table) -> DataFrame:
+        fields = [table.fields[0], *table.unique_fields, *table.foreign_keys]
+        entries = ", ".join(f"'{field.name}', {field.name}, {int(not field.parent)}" for field in fields)
+        return tables[table.name].selectExpr(f"stack({len(fields)}, {entries}) AS (column_name, value, identifies)")
+
+    values = union_all(uses(TABLES[name]) for name in tables).where("value != ''").groupBy("column_name", "value")
+    return values.agg(F.sum("identifies").alias("n_rows")).where("n_rows != 1").count() == 0
+
+
 def violations(tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
     """Everything that forbids a load, as `(table_name, rule, column_name, value, n_rows)`.
 

@@ -1,7 +1,6 @@
 """Headed UTF-8 CSV exports."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     ArrayType,
     MapType,
@@ -28,14 +27,16 @@ _DIALECT = {
 }
 
 
-def _as_field(column: StructField, alone: bool) -> Column:
-    value = F.col(quoted(column.name))
+def _as_field(column: StructField, alone: bool) -> str:
+    """The SQL for what is written of a column."""
+    value = name = quoted(column.name)
     if isinstance(column.dataType, ArrayType | MapType | StructType | VariantType):
-        value = F.to_json(value)
+        value = f"to_json({name})"
     if alone:
         is_time = isinstance(column.dataType, TimestampType | TimestampNTZType)
-        value = F.when(value.isNull(), "").otherwise(F.to_csv(F.struct(value)) if is_time else value.cast("string"))
-    return value.alias(column.name)
+        text = f"to_csv(struct({name}))" if is_time else f"string({value})"
+        value = f"if({name} IS NULL, '', {text})"
+    return f"{value} AS {name}"
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> str:
@@ -44,7 +45,7 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> str:
     Every file starts with the header. A nested value is written as JSON. A null is an empty field, which is quoted
     if it is the only one, because readers skip empty lines.
     """
-    flat = rows.select(*(_as_field(column, alone=len(rows.schema) == 1) for column in rows.schema))
+    flat = rows.selectExpr(*(_as_field(column, alone=len(rows.schema) == 1) for column in rows.schema))
     path = output_path(rows.sparkSession, folder, f"{name}.csv")
     flat.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path, mode="overwrite")
     return path
