@@ -2,11 +2,11 @@
 
 import logging
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.generation.shop import Shop
 from tillbook.schema import TABLES, Tables
-from tillbook.session import in_parallel
+from tillbook.session import in_parallel, together
 from tillbook.sources.csv_files import read_csv_export, write_csv
 
 log = logging.getLogger(__name__)
@@ -14,15 +14,21 @@ log = logging.getLogger(__name__)
 
 def write_dataset(shop: Shop, out_dir: str) -> dict[str, int]:
     """Write `<table>.csv` for all five tables, replacing earlier ones, and count the rows of each by reading it."""
-    tables = shop.tables()
-
-    def write(name: str) -> tuple[str, int]:
-        path = write_csv(tables[name], out_dir, name)
-        rows = read_csv_export(shop.spark, path, TABLES[name].schema).count()
-        log.info("%s holds %d rows", path, rows)
-        return TABLES[name].file_name, rows
-
-    return dict(in_parallel(shop.spark, write, TABLES))
+    spark = shop.spark
+
+    def write(name: str, rows: DataFrame) -> tuple[str, int]:
+        path = write_csv(rows, out_dir, name)
+        count = read_csv_export(spark, path, TABLES[name].schema).count()
+        log.info("%s holds %d rows", path, count)
+        return TABLES[name].file_name, count
+
+    sales, users, products = together(
+        spark,
+        lambda: in_parallel(spark, lambda table: write(*table), shop.sales().items()),
+        lambda: write("users", shop.users()),
+        lambda: write("products", shop.products()),
+    )
+    return dict([users, products, *sales])
 
 
 def read_dataset(spark: SparkSession, folder: str) -> Tables:

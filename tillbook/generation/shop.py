@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.draws import Draws
 from tillbook.functions.money import from_cents
 from tillbook.schema import CANCELLED, FAILED, PROCESSING, SUCCEEDED, VARIANT_SUFFIXES, Tables
+from tillbook.sources.scratch import materialize
 
 # Invented names.
 FIRST_NAMES = ("Anouk", "Bram", "Cleo", "Dario", "Esme", "Farid", "Greta", "Hiro", "Ines", "Joss")
@@ -120,7 +121,32 @@ class Shop:
 
     def order_items(self) -> DataFrame:
         """One to four lines per order, each of any product at its catalogue price."""
-        return self._lines.select(
+        return self._order_items_of(self._lines)
+
+    def orders(self) -> DataFrame:
+        """The orders. A total is the order's lines less its discount, but never negative."""
+        return self._orders_of(self._totals_of(self._lines))
+
+    def payments(self) -> DataFrame:
+        """One payment per order. One that does not succeed covers only part of the total."""
+        return self._payments_of(self._totals_of(self._lines))
+
+    def sales(self) -> Tables:
+        """Orders, lines and payments together. The priced lines behind all three are computed here, once."""
+        lines = materialize(self._lines)
+        totals = self._totals_of(lines)
+        return {
+            "orders": self._orders_of(totals),
+            "order_items": self._order_items_of(lines),
+            "payments": self._payments_of(totals),
+        }
+
+    def tables(self) -> Tables:
+        """All five tables."""
+        return {"users": self.users(), "products": self.products(), **self.sales()}
+
+    def _order_items_of(self, lines: DataFrame) -> DataFrame:
+        return lines.select(
             _key("ITM", "no").alias("order_item_id"),
             _key("ORD", _parent_no(MAX_LINES)).alias("order_id"),
             _key("PRD", "product_no").alias("product_id"),
@@ -129,9 +155,8 @@ class Shop:
             from_cents(F.expr("cents * quantity")).alias("line_total"),
         )
 
-    def orders(self) -> DataFrame:
-        """The orders. A total is the order's lines less its discount, but never negative."""
-        return self._orders.select(
+    def _orders_of(self, totals: DataFrame) -> DataFrame:
+        return totals.select(
             _key("ORD", "no").alias("order_id"),
             _key("USR", _parent_no(MAX_VIP_ORDERS)).alias("user_id"),
             "order_date",
@@ -142,13 +167,12 @@ class Shop:
             F.lit(CURRENCY).alias("currency"),
         )
 
-    def payments(self) -> DataFrame:
-        """One payment per order. One that does not succeed covers only part of the total."""
+    def _payments_of(self, totals: DataFrame) -> DataFrame:
         draw = self._draws("no")
         outright = (F.col("status") != CANCELLED) & draw.chance("paid outright", OUTRIGHT_SUCCESS_CHANCE)
         outcome = F.when(outright, SUCCEEDED).otherwise(draw.choice("payment status", PAYMENT_STATUSES))
         share = F.when(outcome == SUCCEEDED, 1.0).otherwise(draw.fraction("paid share", *UNSUCCESSFUL_SHARES))
-        return self._orders.select(
+        return totals.select(
             _key("PAY", "no").alias("payment_id"),
             _key("ORD", "no").alias("order_id"),
             draw.day("payment delay", F.col("order_date"), MAX_PAYMENT_DELAY_DAYS).alias("payment_date"),
@@ -158,16 +182,6 @@ class Shop:
             F.concat(F.lit("TXN"), draw.integer("transaction", *TRANSACTION_NUMBERS)).alias("transaction_reference"),
         )
 
-    def tables(self) -> Tables:
-        """All five tables."""
-        return {
-            "users": self.users(),
-            "products": self.products(),
-            "orders": self.orders(),
-            "order_items": self.order_items(),
-            "payments": self.payments(),
-        }
-
     def _draws(self, row_no: Column | str) -> Draws:
         return Draws(self.seed, F.col(row_no) if isinstance(row_no, str) else row_no)
 
@@ -191,13 +205,12 @@ class Shop:
             .join(self._catalogue.selectExpr("no AS product_no", "cents"), "product_no")
         )
 
-    @cached_property
-    def _orders(self) -> DataFrame:
+    def _totals_of(self, lines: DataFrame) -> DataFrame:
         """`(no, order_date, status, discount_cents, total_cents)` of every order."""
         draw = self._draws("no")
         discount = draw.integer("discount", *DISCOUNT_CENTS)
         order_no = F.expr(f"{_parent_no(MAX_LINES)} AS no")
-        baskets = self._lines.groupBy(order_no).agg(F.expr("sum(cents * quantity) AS cents"))
+        baskets = lines.groupBy(order_no).agg(F.expr("sum(cents * quantity) AS cents"))
         return baskets.select(
             "no",
             draw.day("order date", *ORDER_DAYS).alias("order_date"),
