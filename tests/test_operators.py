@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.frames import frame, rows
+from tests.frames import TINY_JOBS, frame, rows
 from tillbook.graphs.bundles import frequent_bundles, products_bought_together
 from tillbook.graphs.centrality import product_centrality
 from tillbook.operators.components import connected_components
@@ -143,3 +143,15 @@ def test_a_merge_table_is_the_same_before_and_after_compaction(spark, tmp_path):
         signed = {(*before[key], -1) for key in keys if key in before} | {(*state[key], 1) for key in keys}
         assert set(rows(table().changes(batch_no), "key", "label", "record_no", "n", "sign")) == signed
     assert sorted(path.name for path in (tmp_path / "snapshots").iterdir()) == ["batch_2", "batch_4"]
+
+
+def test_small_batches_are_compacted_without_rewriting_a_large_table(spark, settings, tmp_path):
+    table = MergeTable(spark, str(tmp_path), {"id": "bigint"}, summed({"n": "bigint"}), compact_every=2)
+    with settings(TINY_JOBS):
+        table.initialize(spark.range(50_000).withColumn("n", F.lit(0)))
+        for batch_no in (0, 1, 2, 2, 3, 4):
+            table.merge(batch_no, spark.range(batch_no + 1).withColumn("n", F.lit(1)))
+        assert rows(table.read().where("n > 0")) == [(0, 5), (1, 4), (2, 3), (3, 2), (4, 1)]
+        assert rows(table.changes(4).where("id = 0"), "sign", "n") == [(-1, 4), (1, 5)]
+    assert [path.name for path in (tmp_path / "snapshots").iterdir()] == ["batch_0"]
+    assert sorted(path.name for path in (tmp_path / "digests").iterdir()) == ["batch_2", "batch_4"]

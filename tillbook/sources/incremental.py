@@ -7,15 +7,18 @@ and a batch that is offered again after a restart is recognised by its number an
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from math import inf
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import covering_ranges, matching_keys, split_by_keys
+from tillbook.operators.joins import covering_ranges, matching_keys, split_by_keys, union_all
 from tillbook.schema import Columns, conform, ddl
 from tillbook.session import LEDGER_SCAN_BYTES
 from tillbook.sources import files
 
+_REWRITE_AT_SHARE = 0.25
+
 
 @dataclass(frozen=True)
 class BatchLog:
@@ -48,13 +51,21 @@ class BatchLog:
         return f"{self.folder}/batch_{batch_no}"
 
 
+class _Layout(NamedTuple):
+    """The parts of a `MergeTable`: at most one snapshot, at most one digest of later batches, and the batches since."""
+
+    snapshot: list[int]
+    digest: list[int]
+    updates: list[int]
+
+
 class MergeTable:
     """A table with one row per key, where a batch's rows are merged into the rows that have their key.
 
     `values` gives each other column's type and the SQL aggregate that merges it, such as `sum(revenue)` or
     `max_by(status, record_no)`. The aggregates must be associative, because a batch writes only its own rows
-    and the merge happens on reading. Every `compact_every` batches the merged rows become a new snapshot,
-    which bounds the work of a read. Folders from before the last two snapshots are no longer read.
+    and the merge happens on reading. Every `compact_every` batches, all that came after the snapshot is merged
+    into one digest. Only when that has grown to a quarter of the snapshot is the whole table written anew.
 
     Files are sorted by key, and a snapshot's files hold separate ranges. A lookup pushes the ranges of the wanted
     keys into the scan, so a small batch reads a small part of a large table.
@@ -73,11 +84,12 @@ class MergeTable:
         self._merges = [f"cast({merge} AS {kind}) AS {name}" for name, (kind, merge) in values.items()]
         self._compact_every = compact_every
         self._snapshots = BatchLog(spark, f"{folder}/snapshots", columns)
+        self._digests = BatchLog(spark, f"{folder}/digests", columns)
         self._updates = BatchLog(spark, f"{folder}/updates", columns)
 
     def initialize(self, rows: DataFrame) -> None:
         """Set the content before batch 0. `rows` must have one row per key."""
-        self._write_snapshot(0, rows)
+        self._snapshots.append(0, rows.orderBy(self._keys))
 
     def batch_numbers(self) -> list[int]:
         """The batches that have been merged, ascending."""
@@ -85,18 +97,23 @@ class MergeTable:
 
     def merge(self, batch_no: int, rows: DataFrame) -> None:
         """Merge a batch, which may have many rows per key. Batch numbers must ascend."""
-        if len(self._layout(batch_no)[1]) >= self._compact_every:
-            self._write_snapshot(batch_no, self.read(before=batch_no))
+        layout = self._layout(batch_no)
+        if len(layout.updates) >= self._compact_every:
+            settled_bytes, recent_bytes = self._sizes(layout)
+            if recent_bytes >= _REWRITE_AT_SHARE * settled_bytes:
+                self._snapshots.append(batch_no, self.read(before=batch_no).orderBy(self._keys))
+            else:
+                self._digests.append(batch_no, self._merged(self._parts(layout)[1]).orderBy(self._keys))
         self._updates.append(batch_no, self._merged(rows).sortWithinPartitions(self._keys))
 
     def read(self, before: float = inf) -> DataFrame:
         """The table as it is, or as it was before a batch. Rows that no batch touched are not shuffled."""
-        snapshot, pending = self._layout(before)
-        settled, updates = self._snapshots.read_batches(*snapshot), self._updates.read_batches(*pending)
-        if not snapshot:
-            return self._merged(updates)
-        touched, untouched = split_by_keys(settled, updates.select(*self._keys))
-        return untouched.unionByName(self._merged(touched.unionByName(updates)))
+        layout = self._layout(before)
+        settled, recent = self._parts(layout)
+        if not layout.snapshot:
+            return self._merged(recent)
+        touched, untouched = split_by_keys(settled, recent.select(*self._keys))
+        return untouched.unionByName(self._merged(touched.unionByName(recent)))
 
     def rows_for(self, wanted: DataFrame, before: float = inf) -> DataFrame:
         """At least the rows that match `wanted` in its columns, which are the first or all of the key columns."""
@@ -108,8 +125,7 @@ class MergeTable:
 
     def unmerged(self, before: float = inf) -> DataFrame:
         """The rows that `read` would merge. Filters on them reach the Parquet scan."""
-        snapshot, pending = self._layout(before)
-        return self._snapshots.read_batches(*snapshot).unionByName(self._updates.read_batches(*pending))
+        return union_all(self._parts(self._layout(before)))
 
     def changes(self, batch_no: int) -> DataFrame:
         """The rows that a batch touched: with `sign` -1 as they were before it, with `sign` 1 as they are after.
@@ -123,22 +139,34 @@ class MergeTable:
         earlier = self._versions(update.select(*self._keys), batch_no)
         return self._merged(earlier.selectExpr("*", "explode(array(-1, 1)) AS sign").unionByName(after), ["sign"])
 
-    def _write_snapshot(self, number: int, rows: DataFrame) -> None:
-        self._snapshots.append(number, rows.orderBy(self._keys))
+    def _parts(self, layout: _Layout) -> tuple[DataFrame, DataFrame]:
+        """The rows of the snapshot, and all later ones."""
+        recent = self._updates.read_batches(*layout.updates)
+        if layout.digest:
+            recent = recent.unionByName(self._digests.read_batches(*layout.digest))
+        return self._snapshots.read_batches(*layout.snapshot), recent
+
+    def _sizes(self, layout: _Layout) -> tuple[int, int]:
+        """The bytes of both `_parts`."""
+        recent_bytes = self._digests.size(*layout.digest) + self._updates.size(*layout.updates)
+        return self._snapshots.size(*layout.snapshot), recent_bytes
 
     def _versions(self, wanted: DataFrame, before: float) -> DataFrame:
-        rows, (snapshot, pending) = self.unmerged(before), self._layout(before)
-        if self._snapshots.size(*snapshot) + self._updates.size(*pending) > LEDGER_SCAN_BYTES.get(rows.sparkSession):
+        layout = self._layout(before)
+        rows = union_all(self._parts(layout))
+        if sum(self._sizes(layout)) > LEDGER_SCAN_BYTES.get(rows.sparkSession):
             rows = rows.where(covering_ranges(wanted, self._keys[0]))
         return matching_keys(rows, wanted)
 
     def _merged(self, rows: DataFrame, more_keys: Sequence[str] = ()) -> DataFrame:
         return rows.groupBy(*self._keys, *more_keys).agg(*map(F.expr, self._merges))
 
-    def _layout(self, before: float) -> tuple[list[int], list[int]]:
-        """The snapshot, if any, and the later batches that make up the table. Snapshot n precedes batch n."""
+    def _layout(self, before: float) -> _Layout:
+        """A snapshot or digest with the number n holds the batches before n."""
         snapshot = [number for number in self._snapshots.batch_numbers() if number <= before][-1:]
-        return snapshot, [number for number in self.batch_numbers() if max(snapshot, default=0) <= number < before]
+        digest = [number for number in self._digests.batch_numbers() if max([0, *snapshot]) < number <= before][-1:]
+        first = max([0, *snapshot, *digest])
+        return _Layout(snapshot, digest, [number for number in self.batch_numbers() if first <= number < before])
 
 
 def newest(columns: Columns, by: str = "record_no") -> dict[str, tuple[str, str]]:

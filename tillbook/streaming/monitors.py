@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import period_number
-from tillbook.operators.joins import lookup, union_all
+from tillbook.operators.joins import lookup, matching_keys, union_all
 from tillbook.operators.records import convert, with_bad_columns
 from tillbook.quality.audits import PAYMENT_TERM_DAYS
 from tillbook.schema import ORDERS, PAYMENTS, SUCCEEDED, Tables
@@ -129,9 +129,11 @@ class UnpaidOrders(StreamJob):
         """Log the orders that fell due from `since` to `now`, and those that the batch brought after their deadline."""
         window = [shifted(moment, -self._term) for moment in (since, now)]
         waiting = self._orders.unmerged(batch_no + 1).where(F.col("opened_at").between(*window))
-        suspects = waiting.unionByName(self._orders.updates(batch_no).where(F.col("opened_at") < window[0]))
-        overdue = self._overdue(self._orders.rows_for(suspects.select("order_id"), batch_no + 1), now)
-        self.alerts.append(entry_no, overdue.join(self.alerts.read(before=entry_no), "order_id", "left_anti"))
+        late = self._orders.updates(batch_no).where(F.col("opened_at") < window[0])
+        suspects = waiting.unionByName(late).select("order_id")
+        overdue = self._overdue(self._orders.rows_for(suspects, batch_no + 1), now)
+        alerted = matching_keys(self.alerts.read(before=entry_no), suspects)
+        self.alerts.append(entry_no, overdue.join(alerted, "order_id", "left_anti"))
 
 
 class OrderBursts(StreamJob):
