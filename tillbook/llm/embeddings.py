@@ -110,7 +110,8 @@ def describe(nodes: DataFrame, pivots: np.ndarray, nearest: int) -> DataFrame:
 def _in_blocks(entries: DataFrame, lists: list[str], block_size: int) -> DataFrame:
     """Give each entry a `block` of its list, and all blocks of that list as `others`."""
     sizes = entries.groupBy(*lists).agg(F.ceil(F.count("*") / block_size).alias("blocks")).where("blocks > 1")
-    return lookup(entries, sizes, lists, "left").selectExpr(
+    # Stored, the long lists have a known size. If they are few, Spark then spares the entries a shuffle.
+    return lookup(entries, materialize(sizes), lists, "left").selectExpr(
         *entries.columns, "pmod(xxhash64(node), nvl(blocks, 1)) AS block", "sequence(0L, nvl(blocks, 1) - 1) AS others"
     )
 
