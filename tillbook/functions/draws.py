@@ -1,45 +1,49 @@
 """Reproducible random draws.
 
 `rand(seed)` changes with the partitioning. These draws are hashes of a seed, a label and a row number, so
-they are the same on any cluster and after any task retry.
+they are the same on any cluster and after any task retry. They are SQL text, because a generator needs dozens of
+them, and building each from column objects takes longer than generating a small table.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from itertools import accumulate
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 _MANTISSA_BITS = 53
 
 
+def text_array(texts: Iterable[str]) -> str:
+    """An array of plain texts."""
+    return f"array({', '.join(map(repr, texts))})"
+
+
 @dataclass(frozen=True)
 class Draws:
-    """The draws of one row. Draws with different labels are independent; ranges include both ends."""
+    """The draws of the row that `row_no` numbers. Different labels are independent; ranges include both ends."""
 
     seed: int
-    row_no: Column
+    row_no: str
 
-    def fraction(self, label: str, low: float = 0.0, high: float = 1.0) -> Column:
-        bits = F.xxhash64(F.lit(f"{self.seed}/{label}"), self.row_no.cast("bigint"))
-        return F.shiftrightunsigned(bits, 64 - _MANTISSA_BITS) * ((high - low) / 2**_MANTISSA_BITS) + low
+    def fraction(self, label: str, low: float = 0.0, high: float = 1.0) -> str:
+        bits = f"shiftrightunsigned(xxhash64('{self.seed}/{label}', bigint({self.row_no})), {64 - _MANTISSA_BITS})"
+        return f"({bits} * {(high - low) / 2**_MANTISSA_BITS!r}D + {low!r}D)"
 
-    def integer(self, label: str, low: int, high: int | Column) -> Column:
-        return F.floor(self.fraction(label) * (high - low + 1)) + low
+    def integer(self, label: str, low: int, high: int | str) -> str:
+        return f"(floor({self.fraction(label)} * ({high} - {low} + 1)) + {low})"
 
-    def chance(self, label: str, probability: float) -> Column:
-        return self.fraction(label) < probability
+    def chance(self, label: str, probability: float) -> str:
+        return f"({self.fraction(label)} < {probability!r}D)"
 
-    def day(self, label: str, first: date | Column, days: int) -> Column:
-        return F.date_add(F.lit(first), self.integer(label, 0, days).cast("int"))
+    def day(self, label: str, first: date | str, days: int) -> str:
+        start = f"DATE '{first}'" if isinstance(first, date) else first
+        return f"date_add({start}, int({self.integer(label, 0, days)}))"
 
-    def choice(self, label: str, options: Sequence[str]) -> Column:
-        return F.get(F.lit(list(options)), self.integer(label, 0, len(options) - 1).cast("int"))
+    def choice(self, label: str, options: Sequence[str]) -> str:
+        return f"get({text_array(options)}, int({self.integer(label, 0, len(options) - 1)}))"
 
-    def weighted(self, label: str, shares: Mapping[str, float]) -> Column:
-        draw = self.fraction(label)
+    def weighted(self, label: str, shares: Mapping[str, float]) -> str:
         *options, last = shares
         bounds = accumulate(shares.values())
-        return F.coalesce(*(F.when(draw < bound, option) for option, bound in zip(options, bounds)), F.lit(last))
+        cases = " ".join(f"WHEN {self.chance(label, bound)} THEN {option!r}" for option, bound in zip(options, bounds))
+        return f"CASE {cases} ELSE {last!r} END"

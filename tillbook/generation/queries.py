@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.generation.dataset import read_dataset, write_dataset
 from tillbook.generation.shop import Shop
+from tillbook.session import in_parallel
 from tillbook.sources.datasets import stored
 from tillbook.sources.scratch import scratch_folder
 
@@ -14,7 +15,7 @@ def _rows_in(spark: SparkSession, data_dir: str, name: str) -> int:
 
 
 def _shop_like(spark: SparkSession, data_dir: str) -> Shop:
-    users, products = (_rows_in(spark, data_dir, name) for name in ("users", "products"))
+    users, products = in_parallel(spark, lambda name: _rows_in(spark, data_dir, name), ["users", "products"])
     return Shop(spark, user_count=users, product_count=products)
 
 

@@ -10,12 +10,11 @@ from datetime import date
 from functools import cached_property
 from math import ceil, log2
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.draws import Draws
-from tillbook.functions.money import from_cents
-from tillbook.schema import CANCELLED, FAILED, PROCESSING, SUCCEEDED, VARIANT_SUFFIXES, Tables
+from tillbook.functions.draws import Draws, text_array
+from tillbook.schema import CANCELLED, FAILED, PROCESSING, SUCCEEDED, VARIANT_SUFFIXES, Kind, Tables
 from tillbook.sources.scratch import materialize
 
 # Invented names.
@@ -63,14 +62,18 @@ _BASE_CATEGORIES = [category for category, names in BASE_PRODUCTS.items() for _
 _ROWS_PER_TASK = 1_000_000
 
 
-def _key(prefix: str, number: str) -> Column:
-    return F.expr(f"'{prefix}-' || if({number} < 10000, lpad(string({number}), 5, '0'), string({number}))")
+def _key(prefix: str, number: str) -> str:
+    return f"'{prefix}-' || if({number} < 10000, lpad(string({number}), 5, '0'), string({number}))"
 
 
-def _children(parents: DataFrame, count: Column, most: int) -> DataFrame:
+def _money(cents: str) -> str:
+    return f"cast({cents} * 0.01 AS {Kind.MONEY.value})"
+
+
+def _children(parents: DataFrame, count: str, most: int) -> DataFrame:
     """The `no` of `count` children for each parent's `no`. A parent owns a block of `most` numbers."""
-    slots = F.slice(F.lit(list(range(1, most + 1))), 1, count.cast("int"))
-    return parents.withColumn("slot", F.explode(slots)).selectExpr(f"(no - 1) * {most} + slot AS no")
+    slots = parents.selectExpr("no", f"explode(slice(sequence(1, {most}), 1, int({count}))) AS slot")
+    return slots.selectExpr(f"(no - 1) * {most} + slot AS no")
 
 
 def _parent_no(most: int) -> str:
@@ -91,32 +94,31 @@ class Shop:
         """Customers. The number in each email makes it unique."""
         draw = self._draws("no")
         first, last = draw.choice("first name", FIRST_NAMES), draw.choice("last name", LAST_NAMES)
-        return self._numbers(self.user_count).select(
-            _key("USR", "no").alias("user_id"),
-            first.alias("first_name"),
-            last.alias("last_name"),
-            F.lower(F.format_string("%s.%s%d@example.com", first, last, "no")).alias("email"),
-            draw.choice("country", COUNTRIES).alias("country"),
-            draw.day("signup", *SIGNUP_DAYS).alias("signup_date"),
-            self._segment().alias("segment"),
-            draw.chance("user is active", ACTIVE_USER_CHANCE).alias("is_active"),
-            draw.integer("loyalty", *LOYALTY_SCORES).alias("loyalty_score"),
+        return self._numbers(self.user_count).selectExpr(
+            f"{_key('USR', 'no')} AS user_id",
+            f"{first} AS first_name",
+            f"{last} AS last_name",
+            f"lower(concat({first}, '.', {last}, no, '@example.com')) AS email",
+            f"{draw.choice('country', COUNTRIES)} AS country",
+            f"{draw.day('signup', *SIGNUP_DAYS)} AS signup_date",
+            f"{self._segment()} AS segment",
+            f"{draw.chance('user is active', ACTIVE_USER_CHANCE)} AS is_active",
+            f"{draw.integer('loyalty', *LOYALTY_SCORES)} AS loyalty_score",
         )
 
     def products(self) -> DataFrame:
         """The base products, followed by repriced variants of any earlier product, variants included."""
-        draw, is_base = self._draws("no"), F.col("no") <= len(_BASE_NAMES)
-        base_index = F.expr("int(base_no - 1)")
-        suffixes = F.transform("variants", lambda number: self._draws(number).choice("suffix", VARIANT_SUFFIXES))
-        stock = F.when(is_base, draw.integer("stock", *BASE_STOCK)).otherwise(draw.integer("stock", *VARIANT_STOCK))
-        return self._catalogue.select(
-            _key("PRD", "no").alias("product_id"),
-            F.concat_ws(" ", F.get(F.lit(_BASE_NAMES), base_index), suffixes).alias("name"),
-            F.get(F.lit(_BASE_CATEGORIES), base_index).alias("category"),
-            from_cents("cents").alias("price"),
-            F.lit(CURRENCY).alias("currency"),
-            stock.alias("inventory_count"),
-            (~is_base | draw.chance("product is active", ACTIVE_BASE_CHANCE)).alias("is_active"),
+        draw, is_base = self._draws("no"), f"no <= {len(_BASE_NAMES)}"
+        suffixes = f"transform(variants, step -> {self._draws('step').choice('suffix', VARIANT_SUFFIXES)})"
+        stock = f"if({is_base}, {draw.integer('stock', *BASE_STOCK)}, {draw.integer('stock', *VARIANT_STOCK)})"
+        return self._catalogue.selectExpr(
+            f"{_key('PRD', 'no')} AS product_id",
+            f"concat_ws(' ', get({text_array(_BASE_NAMES)}, int(base_no - 1)), {suffixes}) AS name",
+            f"get({text_array(_BASE_CATEGORIES)}, int(base_no - 1)) AS category",
+            f"{_money('cents')} AS price",
+            f"'{CURRENCY}' AS currency",
+            f"{stock} AS inventory_count",
+            f"NOT {is_base} OR {draw.chance('product is active', ACTIVE_BASE_CHANCE)} AS is_active",
         )
 
     def order_items(self) -> DataFrame:
@@ -146,64 +148,64 @@ class Shop:
         return {"users": self.users(), "products": self.products(), **self.sales()}
 
     def _order_items_of(self, lines: DataFrame) -> DataFrame:
-        return lines.select(
-            _key("ITM", "no").alias("order_item_id"),
-            _key("ORD", _parent_no(MAX_LINES)).alias("order_id"),
-            _key("PRD", "product_no").alias("product_id"),
+        return lines.selectExpr(
+            f"{_key('ITM', 'no')} AS order_item_id",
+            f"{_key('ORD', _parent_no(MAX_LINES))} AS order_id",
+            f"{_key('PRD', 'product_no')} AS product_id",
             "quantity",
-            from_cents("cents").alias("unit_price"),
-            from_cents(F.expr("cents * quantity")).alias("line_total"),
+            f"{_money('cents')} AS unit_price",
+            f"{_money('cents * quantity')} AS line_total",
         )
 
     def _orders_of(self, totals: DataFrame) -> DataFrame:
-        return totals.select(
-            _key("ORD", "no").alias("order_id"),
-            _key("USR", _parent_no(MAX_VIP_ORDERS)).alias("user_id"),
+        return totals.selectExpr(
+            f"{_key('ORD', 'no')} AS order_id",
+            f"{_key('USR', _parent_no(MAX_VIP_ORDERS))} AS user_id",
             "order_date",
             "status",
-            self._draws("no").choice("shipping", SHIPPING_METHODS).alias("shipping_method"),
-            from_cents("discount_cents").alias("discount_amount"),
-            from_cents("total_cents").alias("total_amount"),
-            F.lit(CURRENCY).alias("currency"),
+            f"{self._draws('no').choice('shipping', SHIPPING_METHODS)} AS shipping_method",
+            f"{_money('discount_cents')} AS discount_amount",
+            f"{_money('total_cents')} AS total_amount",
+            f"'{CURRENCY}' AS currency",
         )
 
     def _payments_of(self, totals: DataFrame) -> DataFrame:
         draw = self._draws("no")
-        outright = (F.col("status") != CANCELLED) & draw.chance("paid outright", OUTRIGHT_SUCCESS_CHANCE)
-        outcome = F.when(outright, SUCCEEDED).otherwise(draw.choice("payment status", PAYMENT_STATUSES))
-        share = F.when(outcome == SUCCEEDED, 1.0).otherwise(draw.fraction("paid share", *UNSUCCESSFUL_SHARES))
-        return totals.select(
-            _key("PAY", "no").alias("payment_id"),
-            _key("ORD", "no").alias("order_id"),
-            draw.day("payment delay", F.col("order_date"), MAX_PAYMENT_DELAY_DAYS).alias("payment_date"),
-            from_cents(F.rint(F.col("total_cents") * share).cast("bigint")).alias("amount"),
-            outcome.alias("status"),
-            draw.choice("method", PAYMENT_METHODS).alias("payment_method"),
-            F.concat(F.lit("TXN"), draw.integer("transaction", *TRANSACTION_NUMBERS)).alias("transaction_reference"),
+        outright = f"status != '{CANCELLED}' AND {draw.chance('paid outright', OUTRIGHT_SUCCESS_CHANCE)}"
+        outcome = f"if({outright}, '{SUCCEEDED}', {draw.choice('payment status', PAYMENT_STATUSES)})"
+        share = f"if({outcome} = '{SUCCEEDED}', 1D, {draw.fraction('paid share', *UNSUCCESSFUL_SHARES)})"
+        return totals.selectExpr(
+            f"{_key('PAY', 'no')} AS payment_id",
+            f"{_key('ORD', 'no')} AS order_id",
+            f"{draw.day('payment delay', 'order_date', MAX_PAYMENT_DELAY_DAYS)} AS payment_date",
+            f"{_money(f'bigint(rint(total_cents * {share}))')} AS amount",
+            f"{outcome} AS status",
+            f"{draw.choice('method', PAYMENT_METHODS)} AS payment_method",
+            f"'TXN' || {draw.integer('transaction', *TRANSACTION_NUMBERS)} AS transaction_reference",
         )
 
-    def _draws(self, row_no: Column | str) -> Draws:
-        return Draws(self.seed, F.col(row_no) if isinstance(row_no, str) else row_no)
+    def _draws(self, row_no: str) -> Draws:
+        return Draws(self.seed, row_no)
 
     def _numbers(self, count: int) -> DataFrame:
         tasks = max(self.spark.sparkContext.defaultParallelism, ceil(count / _ROWS_PER_TASK))
         return self.spark.range(1, count + 1, numPartitions=tasks).toDF("no")
 
-    def _segment(self) -> Column:
+    def _segment(self) -> str:
         return self._draws("no").weighted("segment", SEGMENTS)
 
     @cached_property
     def _lines(self) -> DataFrame:
         """`(no, product_no, quantity, cents)` of every line."""
         draw = self._draws("no")
-        most_orders = F.when(self._segment() == "vip", MAX_VIP_ORDERS).otherwise(MAX_ORDERS)
+        most_orders = f"if({self._segment()} = 'vip', {MAX_VIP_ORDERS}, {MAX_ORDERS})"
         orders = _children(self._numbers(self.user_count), draw.integer("orders", 0, most_orders), MAX_VIP_ORDERS)
-        return (
-            _children(orders, draw.integer("lines", 1, MAX_LINES), MAX_LINES)
-            .withColumn("product_no", draw.integer("product", 1, self.product_count))
-            .withColumn("quantity", draw.integer("quantity", *QUANTITIES))
-            .join(self._catalogue.selectExpr("no AS product_no", "cents"), "product_no")
+        lines = _children(orders, draw.integer("lines", 1, MAX_LINES), MAX_LINES).selectExpr(
+            "no",
+            f"{draw.integer('product', 1, self.product_count)} AS product_no",
+            f"{draw.integer('quantity', *QUANTITIES)} AS quantity",
         )
+        return lines.join(self._catalogue.selectExpr("no AS product_no", "cents"), "product_no")
 
     def _totals_of(self, lines: DataFrame) -> DataFrame:
         """`(no, order_date, status, discount_cents, total_cents)` of every order."""
@@ -211,12 +213,12 @@ class Shop:
         discount = draw.integer("discount", *DISCOUNT_CENTS)
         order_no = F.expr(f"{_parent_no(MAX_LINES)} AS no")
         baskets = lines.groupBy(order_no).agg(F.expr("sum(cents * quantity) AS cents"))
-        return baskets.select(
+        return baskets.selectExpr(
             "no",
-            draw.day("order date", *ORDER_DAYS).alias("order_date"),
-            draw.weighted("order status", ORDER_STATUSES).alias("status"),
-            discount.alias("discount_cents"),
-            F.greatest(F.col("cents") - discount, F.lit(0)).alias("total_cents"),
+            f"{draw.day('order date', *ORDER_DAYS)} AS order_date",
+            f"{draw.weighted('order status', ORDER_STATUSES)} AS status",
+            f"{discount} AS discount_cents",
+            f"greatest(cents - {discount}, 0) AS total_cents",
         )
 
     @cached_property
@@ -225,30 +227,23 @@ class Shop:
 
         A product's parent is a draw like any other, so each row retraces its own ancestry without a join.
         """
-
-        def repriced(cents: Column, variant_no: Column) -> Column:
-            factor = self._draws(variant_no).fraction("variant price", *VARIANT_PRICE_FACTORS)
-            return F.greatest(F.rint(cents * factor).cast("bigint"), F.lit(MIN_VARIANT_CENTS))
-
+        factor = self._draws("step").fraction("variant price", *VARIANT_PRICE_FACTORS)
+        repriced = f"(cents, step) -> greatest(bigint(rint(cents * {factor})), {MIN_VARIANT_CENTS})"
         base_cents = self._draws("base_no").integer("base price", *BASE_PRICE_CENTS)
         return (
             self._numbers(self.product_count)
-            .withColumn("ancestry", self._ancestry())
+            .selectExpr("no", f"{self._ancestry()} AS ancestry")
             .selectExpr("no", "ancestry[0] AS base_no", "slice(ancestry, 2, size(ancestry)) AS variants")
-            .withColumn("cents", F.aggregate("variants", base_cents, repriced))
+            .selectExpr("*", f"aggregate(variants, {base_cents}, {repriced}) AS cents")
         )
 
-    def _ancestry(self) -> Column:
+    def _ancestry(self) -> str:
         """The product numbers from the base product down to `no`.
 
         A parent's number is on average half its child's. With 64 steps more than the catalogue has binary
         digits, the chance that a product has not reached its base is below 2 to the power of -64.
         """
-
-        def with_parent(path: Column, _: Column) -> Column:
-            oldest = path[0]
-            parent = self._draws(oldest).integer("parent", 1, oldest - 1)
-            return F.when(oldest > len(_BASE_NAMES), F.concat(F.array(parent), path)).otherwise(path)
-
+        parent = self._draws("path[0]").integer("parent", 1, "path[0] - 1")
+        with_parent = f"(path, unused) -> if(path[0] > {len(_BASE_NAMES)}, array({parent}) || path, path)"
         steps = 64 + ceil(log2(self.product_count + 1))
-        return F.aggregate(F.array_repeat(F.lit(0), steps), F.array("no").cast("array<bigint>"), with_parent)
+        return f"aggregate(array_repeat(0, {steps}), cast(array(no) AS array<bigint>), {with_parent})"
