@@ -45,6 +45,14 @@ def test_quality_is_learned_without_a_single_bad_example(spark, supplied):
     assert accepted[1] >= 0.99 and accepted[0] <= 0.1
 
 
+def test_quality_is_whatever_the_trusted_documents_are_like(spark, supplied):
+    docs, labels = (queries.read_table(spark, supplied, name) for name in ("documents", "labels"))
+    model = fit_quality(docs, labels.where("quality = 0"))
+    scored = table(docs.join(labels, "doc_id").select("quality", model.score().alias("score")))
+    accepted = (scored.score >= 0.5).groupby(scored.quality).mean()
+    assert model.prior < 0.3 and accepted[0] >= 0.7 and accepted[1] <= 0.01
+
+
 def test_the_class_prior_is_the_ratio_of_the_pure_tails():
     good, bad = np.array([0, 0, 1000, 3000, 6000]), np.array([7000, 2000, 1000, 0, 0])
     assert estimate_prior(good, 6 * good + 4 * bad) == pytest.approx(0.6)
@@ -78,6 +86,19 @@ def test_texts_without_letters_or_in_an_unknown_script_are_rejected(spark, with_
     assert found[21].language == "de" and not found[21].rejected
 
 
+def test_thirty_related_languages_are_told_apart():
+    random = Random(14)
+    syllables = [consonant + vowel for consonant in "bdfgklmnprstvz" for vowel in "aeiou"]
+    languages = {f"l{number}": random.sample(syllables, 25) for number in range(30)}
+
+    def passages(count: int) -> tuple[pa.Array, np.ndarray]:
+        made_up = ([random.choices(own, k=3) for _ in range(18)] for own in list(languages.values()) * count)
+        return pa.array([" ".join(map("".join, passage)) for passage in made_up]), np.tile(np.arange(30), count)
+
+    model, (texts, labels) = train(*passages(100), list(languages), steps=150), passages(10)
+    assert (model.evidence(texts)[0].argmax(axis=1) == labels).mean() >= 0.98
+
+
 def test_the_rejection_threshold_rises_until_the_accepted_texts_are_precise():
     random, model = np.random.default_rng(11), train(pa.array(["a"]), np.zeros(1, int), ["x", "y"], steps=0)
     margins = random.normal(0, 6, 5000)

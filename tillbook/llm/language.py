@@ -105,7 +105,11 @@ class LanguageModel:
 
 
 def train(passages: pa.Array, labels: np.ndarray, languages: list[str], steps: int, seed: int = 0) -> LanguageModel:
-    """Minimise cross-entropy by stochastic gradient descent, on random stretches so that short texts are learned."""
+    """Minimise cross-entropy by `steps` of stochastic gradient descent for each language.
+
+    Each step takes random stretches of some passages, so that short texts are learned too.
+    """
+    steps *= len(languages)
     letters, offsets = _letters(passages)
     buckets, sizes = np.column_stack(list(_subwords(letters))), np.diff(offsets)
     seen = np.bincount(buckets[:, -1], minlength=1 << _BUCKET_BITS) > 0
@@ -189,7 +193,7 @@ def _passages(sample: DataFrame, per_language: int) -> pa.Table:
 
 
 def fit_language_model(
-    docs: DataFrame, sample_docs: int = 6_000, sample_passages: int = 12_000, steps: int = 600, precision: float = 0.98
+    docs: DataFrame, sample_docs: int = 6_000, sample_passages: int = 12_000, steps: int = 150, precision: float = 0.98
 ) -> LanguageModel:
     """Learn from the rows of `(doc_id, text, lang)` that have an id, a `lang` and a letter.
 
