@@ -52,7 +52,7 @@ def test_a_stream_starts_from_the_store_and_resumes(shop_store, tmp_path, capsys
         arrival = record(number, f"N{number},U1,2025-01-01,completed,standard,0,10,USD")
         pq.write_table(arrow_table(ORDERS.delivery_types(), [arrival]), tmp_path / f"orders/{number}.parquet")
         capsys.readouterr()
-        assert main([*command, "--store", shop_store.folder]) == 0
+        assert main([*command, "--store", shop_store.folder, "--finish"]) == 0
     shown = capsys.readouterr().out
     assert [shown.count(key) for key in ("O5", "N1", "N2")] == [1, 1, 1]
 

@@ -140,6 +140,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     if job_class is OrderUpsert:
         job.initialize(tables["orders"])
     job.catch_up(args.source)
+    if args.finish:
+        job.finish()
     job.result().show()
 
 
@@ -186,6 +188,7 @@ def _parser() -> ArgumentParser:
     stream = add("stream", _stream, "--source", "--out")
     stream.add_argument("name", choices=_STREAM_JOBS)
     stream.add_argument("--store", help="the store to look users and products up in, or to take the first orders from")
+    stream.add_argument("--finish", action="store_true", help="the feeds have ended, so wait for none of them")
 
     queries = ready_made_queries()
     analyse = add("analyse", _analyse, "--source", "--out")

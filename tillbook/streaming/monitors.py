@@ -1,5 +1,6 @@
 """Streams that watch arrival times: failure rates, unpaid orders and bursts. A late record stops none."""
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,6 +17,8 @@ from tillbook.streaming.clock import LatestArrivals, micros, shifted
 from tillbook.streaming.ingest import append_new_records, unlogged_records
 from tillbook.streaming.job import StreamJob
 
+log = logging.getLogger(__name__)
+
 
 class FailureRate(StreamJob):
     """The share of unsuccessful payment records per method, over 24-hour windows that start every 6 hours.
@@ -166,6 +169,7 @@ class OrderBursts(StreamJob):
         events, is_late = batch.select(*self._events.columns), F.col("received_at") < before
         append_new_records(self._events, batch_no, events.where(~is_late))
         if not (late := events.where(is_late)).isEmpty():
+            log.warning("batch %d has late records; any new ones are in %s", batch_no, self.set_aside.folder)
             unseen = unlogged_records(self._events, batch_no, late)
             append_new_records(self.set_aside, batch_no, unseen.withColumn("reason", F.lit("out_of_order")))
 
