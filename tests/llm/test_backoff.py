@@ -68,6 +68,13 @@ def test_the_probabilities_after_any_context_add_up_to_one():
         assert sum(plain.chance((*context, outcome)) for outcome in outcomes) == pytest.approx(1)
 
 
+def test_scoring_shuffles_the_texts_only_once(spark, supplied, capsys):
+    docs = queries.read_table(spark, supplied, "documents")
+    score_texts(docs, train_model(docs, Smoothing(order=1))).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("- Exchange "), plan.count("ReusedExchange")) == (4, 1)
+
+
 def test_empty_tables_have_defined_scores(spark):
     model = train_model(documents(spark, []))
     assert rows(score_texts(documents(spark, [(1, "two words")]), model)) == [(1, 3, 0, 0.0, 0.0)]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.backoff.automaton import ROOT, Automaton
 from tillbook.llm.backoff.grams import Presence, Tokens, is_first, pack, parcels_by_shard, unpack
 from tillbook.llm.backoff.training import BLOCK_BYTES, NgramModel, text_bytes
-from tillbook.llm.tasks import ship_package, whole_text
+from tillbook.llm.tasks import numbered_groups, whole_text
 from tillbook.llm.words import segment_sums
 
 
@@ -53,7 +53,6 @@ def score_texts(docs: DataFrame, model: NgramModel, block_bytes: int = BLOCK_BYT
     probabilities alone. Repeated rows and rows without an id are scored like any other.
     """
     context = docs.sparkSession.sparkContext
-    ship_package(docs.sparkSession)
     blocks = max(ceil(text_bytes(docs) / block_bytes), context.defaultParallelism)
     presence = context.broadcast(model.presence)
     shards, smoothing, denominator = model.shards, model.smoothing, model.tokens + model.vocabulary + 1
@@ -82,13 +81,14 @@ def score_texts(docs: DataFrame, model: NgramModel, block_bytes: int = BLOCK_BYT
             }
         )
 
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block")
-    texts = docs.select(block, F.col("doc_id").cast("long"), whole_text().alias("text")).groupBy("block")
+    block = F.pmod(F.hash("doc_id", "text"), F.lit(blocks)).alias("block")
+    texts = numbered_groups(docs.select(block, F.col("doc_id").cast("long"), whole_text().alias("text")), "block")
     # A corpus larger than the training text would swamp the shards with requests, so they are then replicated.
-    replicas, replica = max(round(blocks / shards), 1), ["shard", "replica"]
-    requests = texts.applyInArrow(ask, "shard int, parcel binary, asker long")
-    requests = requests.withColumn("replica", F.col("asker") % replicas).groupBy(replica)
-    replicated = model.table.selectExpr("*", f"explode(sequence(0L, {replicas - 1})) AS replica").groupBy(replica)
-    answers = requests.cogroup(replicated).applyInArrow(_answer, "block long, shard int, parcel binary")
+    replicas = max(round(blocks / shards), 1)
+    requests = texts.applyInArrow(ask, "shard int, parcel binary, asker int")
+    requests = requests.withColumn("replica", F.expr(f"shard + asker % {replicas} * {shards}"))
+    replicated = model.table.selectExpr("*", f"explode(sequence(shard, {replicas * shards - 1}, {shards})) AS replica")
+    meetings = numbered_groups(requests, "replica").cogroup(numbered_groups(replicated, "replica"))
+    answers = meetings.applyInArrow(_answer, "block int, shard int, parcel binary")
     schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-    return texts.cogroup(answers.groupBy("block")).applyInArrow(walk, schema)
+    return texts.cogroup(numbered_groups(answers, "block")).applyInArrow(walk, schema)

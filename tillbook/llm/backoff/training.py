@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.backoff.grams import BEGIN, Presence, Tokens, parcels_by_shard, presence_patch, sum_by_key, unpack
-from tillbook.llm.tasks import map_groups, map_texts
+from tillbook.llm.tasks import map_texts, numbered_groups
 from tillbook.operators.joins import union_all
 from tillbook.session import changed_settings
 from tillbook.sources.scratch import leaving_one_table, materialize
@@ -92,8 +92,8 @@ def _count(docs: DataFrame, length: int, known: Presence, shards: int, min_count
         table = pa.Table.from_batches(parts)
         return table.append_column("counted", [np.arange(len(table)) < len(parts[0])])
 
-    partial_counts = map_texts(docs.select("text"), count_block, _PARCELS, block_bytes)
-    counted = materialize(map_groups(partial_counts, ["shard"], total_shard, f"{_PARCELS}, counted boolean"))
+    partial_counts = numbered_groups(map_texts(docs.select("text"), count_block, _PARCELS, block_bytes), "shard")
+    counted = materialize(partial_counts.applyInArrow(total_shard, f"{_PARCELS}, counted boolean"))
     shared.destroy()
     return counted
 
@@ -135,7 +135,7 @@ def train_model(docs: DataFrame, smoothing: Smoothing = Smoothing(), block_bytes
             summaries = _summaries(parts[-1], len(presence.bits)).collect()
             presence = presence.with_patches((row.start, row.patch) for row in summaries)
             totals.append((sum(row.tokens for row in summaries), sum(row.grams for row in summaries)))
-        return map_groups(union_all(parts), ["shard"], merge_shard, _PARCELS)
+        return numbered_groups(union_all(parts), "shard").applyInArrow(merge_shard, _PARCELS)
 
     totals: list[tuple[int, int]] = []
     # Each pass ends in a stored table, so Spark can release its shuffle files at once.

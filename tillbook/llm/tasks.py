@@ -8,7 +8,7 @@ from threading import Lock
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.words import SLICE_BYTES, text_slices
@@ -71,8 +71,17 @@ def map_groups(rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table
     Such groups are few bytes but much work, so an explicit partition count keeps them from being coalesced.
     """
     ship_package(rows.sparkSession)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys).groupBy(*keys).applyInArrow(compute, schema)
+    return rows.repartition(_shuffle_partitions(rows), *keys).groupBy(*keys).applyInArrow(compute, schema)
+
+
+def numbered_groups(rows: DataFrame, number: str) -> GroupedData:
+    """`rows` grouped by an int column that counts from 0. Dealing such groups in turn is more even than hashing."""
+    ship_package(rows.sparkSession)
+    return rows.repartitionById(_shuffle_partitions(rows), number).groupBy(number)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def struct_of(**fields: pa.Array | np.ndarray) -> pa.StructArray:
