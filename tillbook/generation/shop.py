@@ -127,19 +127,19 @@ class Shop:
 
     def orders(self) -> DataFrame:
         """The orders. A total is the order's lines less its discount, but never negative."""
-        return self._orders_of(self._totals_of(self._lines))
+        return self._orders_of(self._totals_of(self._baskets()))
 
     def payments(self) -> DataFrame:
         """One payment per order. One that does not succeed covers only part of the total."""
-        return self._payments_of(self._totals_of(self._lines))
+        return self._payments_of(self._totals_of(self._baskets()))
 
     def sales(self) -> Tables:
         """Orders, lines and payments together. The priced lines behind all three are computed here, once."""
-        lines = materialize(self._lines)
-        totals = self._totals_of(lines)
+        baskets = materialize(self._baskets())
+        totals = self._totals_of(baskets)
         return {
             "orders": self._orders_of(totals),
-            "order_items": self._order_items_of(lines),
+            "order_items": self._order_items_of(baskets.selectExpr("inline(lines)")),
             "payments": self._payments_of(totals),
         }
 
@@ -187,9 +187,11 @@ class Shop:
     def _draws(self, row_no: str) -> Draws:
         return Draws(self.seed, row_no)
 
+    def _tasks(self, rows: int) -> int:
+        return max(self.spark.sparkContext.defaultParallelism, ceil(rows / _ROWS_PER_TASK))
+
     def _numbers(self, count: int) -> DataFrame:
-        tasks = max(self.spark.sparkContext.defaultParallelism, ceil(count / _ROWS_PER_TASK))
-        return self.spark.range(1, count + 1, numPartitions=tasks).toDF("no")
+        return self.spark.range(1, count + 1, numPartitions=self._tasks(count)).toDF("no")
 
     def _segment(self) -> str:
         return self._draws("no").weighted("segment", SEGMENTS)
@@ -207,12 +209,16 @@ class Shop:
         )
         return lines.join(self._catalogue.selectExpr("no AS product_no", "cents"), "product_no")
 
-    def _totals_of(self, lines: DataFrame) -> DataFrame:
+    def _baskets(self) -> DataFrame:
+        """Every order's `no`, its `lines` and their sum in `cents`, on as many tasks as the users have."""
+        lines = self._lines.selectExpr(f"{_parent_no(MAX_LINES)} AS no", "struct(*) AS line")
+        by_order = lines.repartition(self._tasks(self.user_count), "no").groupBy("no")
+        return by_order.agg(F.expr("collect_list(line) AS lines"), F.expr("sum(line.cents * line.quantity) AS cents"))
+
+    def _totals_of(self, baskets: DataFrame) -> DataFrame:
         """`(no, order_date, status, discount_cents, total_cents)` of every order."""
         draw = self._draws("no")
         discount = draw.integer("discount", *DISCOUNT_CENTS)
-        order_no = F.expr(f"{_parent_no(MAX_LINES)} AS no")
-        baskets = lines.groupBy(order_no).agg(F.expr("sum(cents * quantity) AS cents"))
         return baskets.selectExpr(
             "no",
             f"{draw.day('order date', *ORDER_DAYS)} AS order_date",
