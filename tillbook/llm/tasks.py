@@ -39,6 +39,11 @@ def whole_text(text: Column | str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
+def _release_memory() -> None:
+    """Python workers outlive their tasks, so Arrow's allocator would hold on to its peak for the whole job."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_column(
     compute: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str, slice_bytes: int = SLICE_BYTES
 ) -> Column:
@@ -46,7 +51,9 @@ def text_column(
     ship_package(SparkSession.active())
 
     def per_text(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in text_slices(texts, slice_bytes)])
+        results = pa.concat_arrays([compute(texts[part]) for part in text_slices(texts, slice_bytes)])
+        _release_memory()
+        return results
 
     return F.arrow_udf(per_text, result_type)(whole_text(text))
 
@@ -61,6 +68,7 @@ def map_texts(
         for batch in batches:
             for part in text_slices(batch["text"], slice_bytes):
                 yield compute(batch[part])
+                _release_memory()
 
     return rows.withColumn("text", whole_text()).mapInArrow(per_slice, schema)
 
