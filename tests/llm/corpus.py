@@ -1,12 +1,16 @@
-"""Small corpora for the tests. Every text here is made up, including the garbled ones."""
+"""Small corpora and plain answers for the tests. Every text here is made up, including the garbled ones."""
 
-from collections.abc import Iterable
+import os
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 from random import Random
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 # Names that the operators use for their own columns.
 CLASHING_NAMES = """block class_id copies count draw features fingerprint found group held_out id label length matches
@@ -59,3 +63,27 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
 
 def table(result: DataFrame) -> pd.DataFrame:
     return result.toArrow().to_pandas()
+
+
+def library(name: str) -> Callable[[str], list[int]]:
+    """How a tokenizer's own library encodes a text."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    if name.endswith(".model"):
+        return SentencePieceProcessor(model_file=path).encode
+    tokenizer = Tokenizer.from_file(path)
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def classes_and_links(ids: list[int], links: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
+    """`(id, lowest id that links lead to, number of links)`, ascending."""
+    neighbours, lowest = defaultdict(set), {}
+    for first, second in links:
+        neighbours[first].add(second)
+        neighbours[second].add(first)
+    for start in sorted(ids):
+        waiting = [start]
+        while waiting:
+            if (reached := waiting.pop()) not in lowest:
+                lowest[reached] = start
+                waiting += neighbours[reached]
+    return [(each, lowest[each], len(neighbours[each])) for each in sorted(ids)]

@@ -3,8 +3,7 @@ import pyarrow as pa
 import pytest
 
 from tests.frames import rows
-from tests.llm.corpus import with_clashing_columns
-from tests.llm.test_jaccard import classes_and_links
+from tests.llm.corpus import classes_and_links, with_clashing_columns
 from tillbook.llm.embeddings import PivotIndex, link_vectors, measure_recall
 
 SCHEMA = pa.schema([("vec_id", pa.int64()), ("embedding", pa.list_(pa.float32())), ("label", pa.int32())])

@@ -1,4 +1,3 @@
-from collections import defaultdict
 from itertools import combinations
 from random import Random
 
@@ -6,28 +5,13 @@ import pandas as pd
 import pytest
 
 from tests.frames import rows
-from tests.llm.corpus import ODD_TEXTS, documents, edited, odd_rows, words
+from tests.llm.corpus import ODD_TEXTS, classes_and_links, documents, edited, odd_rows, words
 from tillbook.llm import jaccard, queries
 from tillbook.llm.chosen_path import ChosenPath
 from tillbook.llm.jaccard import drop_near_duplicates, similarity_join
 from tillbook.session import BROADCAST_KEYS
 
 
-def classes_and_links(ids: list[int], links: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
-    """`(id, lowest id that links lead to, number of links)`, ascending."""
-    neighbours, lowest = defaultdict(set), {}
-    for first, second in links:
-        neighbours[first].add(second)
-        neighbours[second].add(first)
-    for start in sorted(ids):
-        waiting = [start]
-        while waiting:
-            if (reached := waiting.pop()) not in lowest:
-                lowest[reached] = start
-                waiting += neighbours[reached]
-    return [(each, lowest[each], len(neighbours[each])) for each in sorted(ids)]
-
-
 def brute_force(texts: dict[int, str]) -> list[tuple[int, int, int]]:
     split = {doc_id: text.lower().split() for doc_id, text in texts.items()}
     sets = {doc_id: set(zip(*(found[step:] for step in range(5)))) or {tuple(found)} for doc_id, found in split.items()}

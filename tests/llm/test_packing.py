@@ -7,8 +7,7 @@ import numpy as np
 import pytest
 
 from tests.frames import rows
-from tests.llm.corpus import documents, odd_rows, table, words
-from tests.llm.test_tokens import library
+from tests.llm.corpus import documents, library, odd_rows, table, words
 from tillbook.llm import queries
 from tillbook.llm.bin_completion import best_fit_decreasing, lower_bound, pack
 from tillbook.llm.packing import assemble_sequences, cut_pieces, pack_pieces

@@ -1,32 +1,20 @@
 """The shortcut against the tokenizers' own libraries. The garbled texts are made up for the tests."""
 
-import os
 from collections import Counter
-from collections.abc import Callable
 from random import Random
 
 import pandas as pd
 import pyarrow as pa
 import pytest
-from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from tests.frames import rows
-from tests.llm.corpus import ODD_TEXTS, documents, odd_rows
+from tests.llm.corpus import ODD_TEXTS, documents, library, odd_rows
 from tillbook.llm import queries, tokens
 from tillbook.llm.tokens import ShortcutTokenizer, count_tokens, tokenizer_file
 
 PIECES = [*"  \n\n\t\r.,'<|>-1é▁\xa0\x85 \x1c\xadЖ漢ǅ\U0001f600", " the", "ing", "'s", "'ll", "<|endoftext|>", " " * 17]
 
 
-def library(name: str) -> Callable[[str], list[int]]:
-    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
-    if name.endswith(".model"):
-        return SentencePieceProcessor(model_file=path).encode
-    tokenizer = Tokenizer.from_file(path)
-    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
-
-
 @pytest.mark.parametrize("name", ["piece_bpe_32k.model", "byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_are_those_of_the_library_whether_remembered_or_not(spark, monkeypatch, name):
     random, encode, tokenizer = Random(1), library(name), ShortcutTokenizer.from_file(spark, tokenizer_file(name))
