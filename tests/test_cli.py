@@ -62,3 +62,16 @@ def test_absent_and_rejected_input_give_exit_code_one(store, tmp_path, capsys):
     source = write_files(tmp_path / "in", users=CSV["users"].replace("false", "no"))
     assert main(["ingest", "--source", source, "--store", store.folder]) == 1
     assert "is_active" in capsys.readouterr().out
+
+
+def test_the_preparing_and_exporting_commands_write_their_outputs(shop_store, awkward_dir, tmp_path):
+    (tmp_path / "key").write_text("made up for the test")
+    (tmp_path / "good.sql").write_text("SELECT count(*) AS n FROM users")
+    (tmp_path / "bad.sql").write_text("SELECT nothing FROM users")
+    store = ["--store", shop_store.folder]
+    assert main(["consolidate", "--source", write_files(tmp_path / "parts"), "--out", f"{tmp_path}/merged"]) == 0
+    assert main(["repair", "--source", awkward_dir, "--out", f"{tmp_path}/repaired"]) == 0
+    assert main(["pseudonymize", *store, "--key-file", f"{tmp_path}/key", "--out", f"{tmp_path}/copy"]) == 0
+    assert main(["batch", *store, "--sql-dir", str(tmp_path), "--out", f"{tmp_path}/out"]) == 1
+    outputs = ["merged/users.csv", "repaired/repair_log.parquet", "copy/*/load_manifest", "out/good.json"]
+    assert all(list(tmp_path.glob(f"{output}/_SUCCESS")) for output in outputs)
