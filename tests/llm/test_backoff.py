@@ -6,11 +6,12 @@ from random import Random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.frames import rows
 from tests.llm.corpus import documents, odd_rows, table, words
 from tillbook.llm import queries
-from tillbook.llm.backoff import Smoothing, score_texts, train_model
+from tillbook.llm.backoff import Smoothing, score_texts, train_and_score, train_model
 
 BEGIN, END = "begin mark", "end mark"
 
@@ -48,7 +49,9 @@ class PlainModel:
         return len(found) - 1, known, *(pytest.approx(score, rel=1e-9) for score in scores)
 
 
-@pytest.mark.parametrize("smoothing", [Smoothing(), Smoothing(order=4, min_count=1), Smoothing(order=1)])
+@pytest.mark.parametrize(
+    "smoothing", [Smoothing(), Smoothing(min_count=3), Smoothing(order=4, min_count=1), Smoothing(order=1)]
+)
 def test_the_automaton_gives_the_probabilities_of_the_definition(spark, smoothing):
     random = Random(9)
     made_up = [(100 + number, " ".join(words(random, random.randrange(60), 12))) for number in range(400)]
@@ -60,9 +63,40 @@ def test_the_automaton_gives_the_probabilities_of_the_definition(spark, smoothin
     assert rows(score_texts(documents(spark, scored), model, block_bytes=40_000)) == expected
 
 
-def test_the_probabilities_after_any_context_add_up_to_one():
+@pytest.mark.parametrize("smoothing", [Smoothing(), Smoothing(order=4, min_count=3), Smoothing(order=1)])
+def test_training_and_scoring_at_once_gives_the_probabilities_of_the_definition(spark, smoothing):
+    random = Random(11)
+    made_up = [(100 + number, " ".join(words(random, random.randrange(60), 12))) for number in range(400)]
+    docs = documents(spark, [*odd_rows(), *made_up, (999, " ".join(words(random, 30_000, 14)).upper())])
+    in_training = F.col("doc_id") < 250
+    training = [text for (text,) in rows(docs.where(in_training), "text")]
+    plain, total = PlainModel(training, smoothing), sum(len(tokens(text)) - 1 for text in training)
+    expected = [(doc_id, *plain.figures(text), total) for doc_id, text in rows(docs, "doc_id", "text")]
+    assert rows(train_and_score(docs, in_training, smoothing, block_bytes=20_000)) == expected
+
+
+def test_training_and_scoring_at_once_needs_no_training_rows(spark):
+    assert rows(train_and_score(documents(spark, [(1, "two words")]), F.lit(False))) == [(1, 3, 0, 0.0, 0.0, 0)]
+    assert rows(train_and_score(documents(spark, []), F.lit(True))) == []
+
+
+def test_word_sequences_seen_only_once_or_twice_count_in_the_scores(spark, tmp_path):
+    training = [(2, "a b c"), (3, "d e f"), (4, "d e f")]
+    documents(spark, training).write.parquet(f"{tmp_path}/documents.parquet")
+    # Twelve tokens of seven kinds, so add-one probabilities are twentieths. Every word has a single successor.
+    expected = []
+    for doc_id, seen in [(2, 1), (3, 2), (4, 2)]:
+        word, end, backoff = (seen + 1) / 20, 4 / 20, 0.75 / seen
+        first = (seen - 0.75) / 3 + 2 * 0.75 / 3 * word
+        later = [1 - backoff**2 * (1 - alone) for alone in (word, word, end)]
+        expected.append((doc_id, False, pytest.approx(sum(map(log10, [first, *later])))))
+    assert rows(queries.language_model_scores(spark, str(tmp_path)), "doc_id", "held_out", "score") == expected
+
+
+@pytest.mark.parametrize("smoothing", [Smoothing(), Smoothing(min_count=3)])
+def test_the_probabilities_after_any_context_add_up_to_one(smoothing):
     random = Random(10)
-    plain = PlainModel([" ".join(words(random, 30, 6)) for _ in range(30)], Smoothing())
+    plain = PlainModel([" ".join(words(random, 30, 6)) for _ in range(30)], smoothing)
     outcomes = [*(f"w{number}" for number in range(6)), END, "unknown"]
     for context in [(BEGIN,), ("w1", "w2"), ("unknown", "w3"), ("w0", "unknown")]:
         assert sum(plain.chance((*context, outcome)) for outcome in outcomes) == pytest.approx(1)

@@ -9,15 +9,17 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillbook.llm.backoff.automaton import ROOT, Automaton
 from tillbook.llm.backoff.grams import Presence, Tokens, is_first, pack, parcels_by_shard, unpack
-from tillbook.llm.backoff.training import BLOCK_BYTES, NgramModel, text_bytes
+from tillbook.llm.backoff.training import BLOCK_BYTES, NgramModel, Smoothing, text_bytes
 from tillbook.llm.tasks import numbered_groups, whole_text
 from tillbook.llm.words import segment_sums
 
+SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+
 
 def _wanted_keys(tokens: Tokens, presence: Presence, order: int) -> np.ndarray:
     """The distinct n-grams of a block that the model may have, ascending."""
@@ -45,6 +47,35 @@ def _answered_grams(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
     return grams.compress(grams[1] > 0, axis=1)
 
 
+def deal_blocks(docs: DataFrame, block_bytes: int, *more: Column) -> tuple[GroupedData, int]:
+    """`(block, doc_id, text, *more)` grouped into blocks of about `block_bytes`, and the number of blocks."""
+    blocks = max(ceil(text_bytes(docs) / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    block = F.pmod(F.hash("doc_id", "text"), F.lit(blocks)).alias("block")
+    texts = docs.select(block, F.col("doc_id").cast("long"), whole_text().alias("text"), *more)
+    return numbered_groups(texts, "block"), blocks
+
+
+def score_tokens(
+    doc_ids: pa.ChunkedArray, tokens: Tokens, grams: np.ndarray, denominator: int, smoothing: Smoothing
+) -> pa.Table:
+    """The `SCORES` of some texts, from those of their n-grams that the model has."""
+    automaton, labels = Automaton.compile(grams, tokens, denominator, smoothing)
+
+    def per_text(values: np.ndarray, dtype: type) -> np.ndarray:
+        values[tokens.offsets[:-1]] = 0
+        return segment_sums(values, tokens.offsets, dtype)
+
+    return pa.table(
+        {
+            "doc_id": doc_ids,
+            "n_tokens": np.diff(tokens.offsets) - 1,
+            "n_known": per_text(labels != ROOT, np.int64),
+            "base_score": per_text(automaton.weights[labels], np.float64),
+            "score": per_text(automaton.traverse(labels), np.float64),
+        }
+    )
+
+
 def score_texts(docs: DataFrame, model: NgramModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """`(doc_id, n_tokens, n_known, base_score, score)` for each row of `(doc_id, text)`.
 
@@ -52,9 +83,8 @@ def score_texts(docs: DataFrame, model: NgramModel, block_bytes: int = BLOCK_BYT
     training. `score` is the model's log10 probability of the whole text, and `base_score` the same from add-one word
     probabilities alone. Repeated rows and rows without an id are scored like any other.
     """
-    context = docs.sparkSession.sparkContext
-    blocks = max(ceil(text_bytes(docs) / block_bytes), context.defaultParallelism)
-    presence = context.broadcast(model.presence)
+    texts, blocks = deal_blocks(docs, block_bytes)
+    presence = docs.sparkSession.sparkContext.broadcast(model.presence)
     shards, smoothing, denominator = model.shards, model.smoothing, model.tokens + model.vocabulary + 1
 
     def ask(block: pa.Table) -> pa.Table:
@@ -65,24 +95,8 @@ def score_texts(docs: DataFrame, model: NgramModel, block_bytes: int = BLOCK_BYT
     def walk(block: pa.Table, answers: pa.Table) -> pa.Table:
         tokens = Tokens.of(block["text"].combine_chunks())
         grams = _answered_grams(_wanted_keys(tokens, presence.value, smoothing.order), answers)
-        automaton, labels = Automaton.compile(grams, tokens, denominator, smoothing)
-
-        def per_text(values: np.ndarray, dtype: type) -> np.ndarray:
-            values[tokens.offsets[:-1]] = 0
-            return segment_sums(values, tokens.offsets, dtype)
-
-        return pa.table(
-            {
-                "doc_id": block["doc_id"],
-                "n_tokens": np.diff(tokens.offsets) - 1,
-                "n_known": per_text(labels != ROOT, np.int64),
-                "base_score": per_text(automaton.weights[labels], np.float64),
-                "score": per_text(automaton.traverse(labels), np.float64),
-            }
-        )
+        return score_tokens(block["doc_id"], tokens, grams, denominator, smoothing)
 
-    block = F.pmod(F.hash("doc_id", "text"), F.lit(blocks)).alias("block")
-    texts = numbered_groups(docs.select(block, F.col("doc_id").cast("long"), whole_text().alias("text")), "block")
     # A corpus larger than the training text would swamp the shards with requests, so they are then replicated.
     replicas = max(round(blocks / shards), 1)
     requests = texts.applyInArrow(ask, "shard int, parcel binary, asker int")
@@ -90,5 +104,4 @@ def score_texts(docs: DataFrame, model: NgramModel, block_bytes: int = BLOCK_BYT
     replicated = model.table.selectExpr("*", f"explode(sequence(shard, {replicas * shards - 1}, {shards})) AS replica")
     meetings = numbered_groups(requests, "replica").cogroup(numbered_groups(replicated, "replica"))
     answers = meetings.applyInArrow(_answer, "block int, shard int, parcel binary")
-    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-    return texts.cogroup(numbered_groups(answers, "block")).applyInArrow(walk, schema)
+    return texts.cogroup(numbered_groups(answers, "block")).applyInArrow(walk, SCORES)

@@ -25,7 +25,7 @@ BLOCK_BYTES = 8 << 20
 _MAX_PRESENCE_BYTES = 64 << 20
 _ROW_BYTES = 16
 _PARCELS = "shard int, parcel binary"
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -38,8 +38,8 @@ class Smoothing:
     discount: float = 0.75
     """What is taken from the count of every n-gram and given to the shorter context."""
 
-    min_count: int = 3
-    """A rarer n-gram of several words gets no arc, and all of its count goes to the shorter context."""
+    min_count: int = 1
+    """By default every n-gram is kept. A rarer one of several words gives all of its count to the shorter context."""
 
     def __post_init__(self) -> None:
         if self.order < 1 or not 0 < self.discount <= self.min_count:
@@ -139,6 +139,6 @@ def train_model(docs: DataFrame, smoothing: Smoothing = Smoothing(), block_bytes
 
     totals: list[tuple[int, int]] = []
     # Each pass ends in a stored table, so Spark can release its shuffle files at once.
-    with changed_settings(docs.sparkSession, _FREE_SHUFFLE_FILES):
+    with changed_settings(docs.sparkSession, FREE_SHUFFLE_FILES):
         table = count_all_lengths()
     return NgramModel(table, shards, presence, *totals[0], smoothing)

@@ -8,7 +8,7 @@ fold of the documents out of its training, and its query marks those as `held_ou
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.backoff import score_texts, train_model
+from tillbook.llm.backoff import train_and_score
 from tillbook.llm.decontamination import find_contamination
 from tillbook.llm.embeddings import link_vectors
 from tillbook.llm.extraction import fit_extractor
@@ -118,13 +118,12 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a trigram model of the training folds, and its perplexity."""
     docs = read_table(spark, data_dir, "documents")
-    model = train_model(docs.where(~in_fold(*NGRAM_FOLD)))
-    return score_texts(docs, model).select(
+    return train_and_score(docs, ~in_fold(*NGRAM_FOLD)).select(
         "doc_id",
         _held_out(NGRAM_FOLD),
         "n_tokens",
         "n_known",
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "train_tokens",
         "base_score",
         "score",
         F.expr("pow(10, -score / n_tokens) AS perplexity"),
