@@ -13,7 +13,7 @@ from tillbook.graphs.centrality import product_centrality
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import matching_keys
 from tillbook.operators.running import group_sum, max_before, running, sum_before
-from tillbook.session import BROADCAST_KEYS, HOT_GROUP_ROWS, LEDGER_SCAN_BYTES, PAIR_TILE_SIZE
+from tillbook.session import BROADCAST_KEYS, HOT_GROUP_ROWS, LEDGER_SCAN_BYTES, PAIR_TILE_SIZE, TASK_ROWS
 from tillbook.sources.incremental import MergeTable, newest, summed
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -38,6 +38,16 @@ def test_running_figures_do_not_depend_on_which_groups_are_split(spark, settings
         assert (before, peak, whole or 0) == (sum(earlier), max(earlier, default=None), sum(v for _, v in group))
 
 
+@pytest.mark.parametrize("row_count", [4_000, 20_000])
+def test_more_rows_get_more_tasks_for_their_running_figures(spark, settings, row_count):
+    steps = spark.range(row_count).selectExpr("id DIV 4 AS key", "id AS step")
+    with settings({TASK_ROWS.key: 500}):
+        numbered = running(steps, ["key"], ["step"], {"place": sum_before(F.lit(1))})
+        result = rows(numbered.withColumn("task", F.spark_partition_id()), "step", "place", "task")
+    assert [(step, place) for step, place, _ in result] == [(step, step % 4) for step in range(row_count)]
+    assert max(Counter(task for _, _, task in result).values()) < 750
+
+
 def test_components_join_long_chains_stars_and_cycles(spark):
     chain = Random(2).sample(range(1000, 1200), 200)
     star = [(900, leaf) for leaf in range(300)]

@@ -7,12 +7,14 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from tests.frames import rows
 from tillbook.analytics import queries as analytics
 from tillbook.analytics.lifetime_value import cohort_clv
+from tillbook.analytics.products import net_product_revenue
 from tillbook.operators.joins import lookup
 from tillbook.operators.ranking import top_k_per_group
 from tillbook.quality import queries as quality
-from tillbook.session import in_parallel
+from tillbook.session import TASK_ROWS, in_parallel
 from tillbook.sources import scratch
 from tillbook.sources.datasets import stored
 
@@ -51,6 +53,19 @@ def test_a_ranking_per_group_is_cut_before_the_shuffle(spark, plan_of):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+@pytest.mark.parametrize("line_count", [1_200, 3_600])
+def test_net_revenue_shuffles_its_lines_once_into_tasks_of_bounded_size(spark, settings, plan_of, line_count):
+    order_count = line_count // 3
+    orders = spark.range(order_count).selectExpr("string(id) AS order_id", "1.00 AS total_amount")
+    lines = spark.range(line_count).selectExpr(
+        "string(id DIV 3) AS order_id", "lpad(id, 4, '0') AS order_item_id", "id % 3 AS product_id", "2.0 AS line_total"
+    )
+    with settings({**NO_BROADCAST, TASK_ROWS.key: 100}):
+        net = net_product_revenue(orders, lines)
+        assert re.findall(r"hashpartitioning\(order_id#\d+, (\d+)\)", plan_of(net)) == [str(line_count // 100)] * 2
+        assert [100 * revenue / order_count for _, revenue in rows(net, "product_id", "net_revenue")] == [34, 33, 33]
+
+
 def test_a_lookup_between_aggregates_lets_spark_split_the_hot_key(spark, settings, plan_of):
     spark_defaults_at_toy_size = {
         **NO_BROADCAST,

@@ -8,6 +8,7 @@ from tillbook.functions.money import from_cents, ratio, to_cents, total
 from tillbook.operators.joins import lookup
 from tillbook.operators.ranking import top_k, top_k_per_group
 from tillbook.operators.running import AddMeasures, group_sum, per_group, running_by_range, sum_before
+from tillbook.operators.sizing import spread
 from tillbook.schema import PROCESSING
 from tillbook.sources.scratch import materialize
 
@@ -86,15 +87,16 @@ def net_product_revenue(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     Each order's total is split over its positive lines by the largest remainder method, in whole cents.
     """
     totals = orders.select("order_id", to_cents("total_amount").alias("order_cents"))
+    positive = order_items.where("line_total > 0").select("order_id", "order_item_id", "product_id", "line_total")
+    line_count = positive.count()
 
     def split_totals(lines: DataFrame, add: AddMeasures) -> DataFrame:
-        known = lines.join(totals, "order_id")
+        known = spread(lines, ["order_id"], line_count).join(totals, "order_id")
         weighed = add(known, ["order_item_id"], {"lines_total": group_sum(F.col("line_total"))})
         shares = weighed.select("*", _exact_share().alias("share")).select(*lines.columns, "order_cents", "share.*")
         measures = {"ahead": sum_before(F.lit(1)), "shared_cents": group_sum(F.col("floor_cents"))}
         return add(shares, [F.desc("remainder"), "order_item_id"], measures)
 
-    positive = order_items.where("line_total > 0").select("order_id", "order_item_id", "product_id", "line_total")
     cents = F.expr("floor_cents + if(ahead < order_cents - shared_cents, 1, 0)")
     return (
         per_group(positive, ["order_id"], split_totals)

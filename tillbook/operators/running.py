@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup
+from tillbook.operators.sizing import spread
 from tillbook.session import HOT_GROUP_ROWS
 from tillbook.sources.scratch import materialize
 
@@ -68,17 +69,18 @@ def per_group(
     """Like `running`, for a computation of several steps.
 
     The groups are counted first. `compute` then gets the ordinary groups with a way to add measures by plain
-    windows, which share one shuffle, and separately the hot groups with a way to add them by ranges.
+    windows, which share one shuffle into tasks of bounded size, and separately the hot groups with a way to add
+    them by ranges.
     """
+    row_count, is_hot = size_up_groups(rows, keys)
 
     def by_window(part: DataFrame, order: Order, measures: Measures) -> DataFrame:
         figures = {name: m.combine(m.over(m.value, keys, order), F.lit(None)) for name, m in measures.items()}
-        return part.withColumns(figures)
+        return spread(part, keys, row_count).withColumns(figures)
 
     def by_range(part: DataFrame, order: Order, measures: Measures) -> DataFrame:
         return running_by_range(part, keys, order, measures)
 
-    is_hot = _hot_group_test(rows, keys)
     if is_hot is None:
         return compute(rows, by_window)
     return compute(rows.where(~is_hot), by_window).unionByName(compute(rows.where(is_hot), by_range))
@@ -102,10 +104,13 @@ def running_by_range(rows: DataFrame, keys: Sequence[str], order: Order, measure
     return lookup(within, subtotals.select(*piece, *across), piece).select(*rows.columns, *combined)
 
 
-def _hot_group_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the rows of oversized groups; None if there are none."""
+def size_up_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[int, Column | None]:
+    """In one pass, the number of rows and a condition for those of oversized groups, or None if there are none."""
     group_hash = f"xxhash64({', '.join(keys)})"
     sizes = rows.groupBy(F.expr(group_hash).alias("hash")).count()
-    oversized = sizes.where(F.col("count") > HOT_GROUP_ROWS.get(rows.sparkSession))
-    hashes = [str(row.hash) for row in oversized.orderBy(F.desc("count")).take(_MAX_HOT_GROUPS)]
-    return F.expr(f"{group_hash} IN ({', '.join(hashes)})") if hashes else None
+    # Every group adds to the total under the null hash, and an oversized one also stands under its own.
+    listed_under = f"explode(if(count > {HOT_GROUP_ROWS.get(rows.sparkSession)}, array(NULL, hash), array(NULL)))"
+    listed = sizes.withColumn("hash", F.expr(listed_under)).groupBy("hash").agg(F.sum("count").alias("count"))
+    counts = dict(listed.orderBy(F.desc("count")).take(_MAX_HOT_GROUPS + 1))
+    row_count = counts.pop(None, 0)
+    return row_count, F.expr(f"{group_hash} IN ({', '.join(map(str, counts))})") if counts else None

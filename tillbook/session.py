@@ -43,6 +43,9 @@ class Setting:
 HOT_GROUP_ROWS = Setting("spark.tillbook.hotGroupRows", 100_000)
 """A group with more rows than this is ordered by several tasks instead of one."""
 
+TASK_ROWS = Setting("spark.tillbook.taskRows", 500_000)
+"""Steps that hold their rows in memory get one task for about so many rows."""
+
 PAIR_TILE_SIZE = Setting("spark.tillbook.pairTileSize", 256)
 """An order with more distinct products than this is a bulk order, which is never gathered in one place."""
 
