@@ -1,8 +1,10 @@
 """Accuracy on the held-out end of the supplied tables, blindness to the future, and sanity on odd tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from functools import partial
 from math import ceil
+from random import Random
 
 import numpy as np
 import pandas as pd
@@ -10,8 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, connect
-from tests.frames import rows
-from tillbook.models import queries
+from tests.frames import frame, rows
+from tillbook.models import queries, recommendations
 from tillbook.models.anomalies import payment_anomaly_scores
 from tillbook.models.clusters import customer_clusters
 from tillbook.models.customers import churn_forecast, customer_value_forecast
@@ -19,6 +21,8 @@ from tillbook.models.demand import category_demand_forecast
 from tillbook.models.payment_failures import payment_failure_forecast
 from tillbook.models.recommendations import product_recommendations
 from tillbook.models.regression import fit_count, fit_probability, with_log_odds
+from tillbook.operators.ranking import top_k_per_group
+from tillbook.session import HOT_GROUP_ROWS, TASK_ROWS
 from tillbook.sources.datasets import stored
 
 CUTOFF = queries.QUARTER_CUTOFF
@@ -158,6 +162,28 @@ def test_every_buyer_gets_five_qualifying_products_or_all_that_qualify(spark, aw
     assert offered.groupby("user_id").rank_no.agg(sorted).to_dict() == expected
 
 
+def test_recommendations_are_ranked_in_bounded_tasks_even_for_a_guest_account(spark, settings, monkeypatch):
+    random, earlier = Random(3), CUTOFF - timedelta(days=1)
+    baskets = [(f"U{user}", day, random.sample(range(40), 3)) for user in range(500) for day in (earlier, CUTOFF)]
+    baskets += [("guest", earlier, range(0, 12_000, 2)), ("wholesaler", earlier, range(1, 12_000, 2))]
+    products = spark.range(12_000).selectExpr("format_string('P%05d', id) AS product_id", "true AS is_active")
+    placed = [(str(number), user, day) for number, (user, day, _) in enumerate(baskets)]
+    bought = [(str(number), f"P{product:05}") for number, (*_, basket) in enumerate(baskets) for product in basket]
+    orders = frame(spark, {"order_id": "string", "user_id": "string", "order_date": "date"}, placed)
+    lines = frame(spark, {"order_id": "string", "product_id": "string"}, bought)
+    expected, largest_tasks = rows(product_recommendations(products, orders, lines, CUTOFF)), []
+
+    def watched_ranking(candidates, *arguments):
+        largest_tasks.append(max(size for _, size in candidates.groupBy(F.spark_partition_id()).count().collect()))
+        return top_k_per_group(candidates, *arguments)
+
+    monkeypatch.setattr(recommendations, "top_k_per_group", watched_ranking)
+    with settings({TASK_ROWS.key: 2_000, HOT_GROUP_ROWS.key: 1_000}):
+        assert rows(product_recommendations(products, orders, lines, CUTOFF)) == expected
+    assert len(expected) == 5 * 502 and any(bought_later for *_, bought_later in expected)
+    assert max(largest_tasks) <= 2_000
+
+
 def test_the_demand_forecast_beats_the_mean_of_the_last_four_weeks(spark, data_root):
     data_dir, cutoff = f"{data_root}/sf0.1", queries.MONTH_CUTOFF
     sales = connect(data_dir).execute(

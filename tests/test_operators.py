@@ -13,7 +13,8 @@ from tillbook.graphs.centrality import product_centrality
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import matching_keys
 from tillbook.operators.running import group_sum, max_before, running, sum_before
-from tillbook.session import BROADCAST_KEYS, HOT_GROUP_ROWS, LEDGER_SCAN_BYTES, PAIR_TILE_SIZE, TASK_ROWS
+from tillbook.operators.sizing import in_bounded_tasks
+from tillbook.session import BROADCAST_KEYS, HOT_GROUP_ROWS, LEDGER_SCAN_BYTES, PAIR_TILE_SIZE, TASK_ROWS, in_parallel
 from tillbook.sources.incremental import MergeTable, newest, summed
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -48,6 +49,20 @@ def test_more_rows_get_more_tasks_for_their_running_figures(spark, settings, row
     assert max(Counter(task for _, _, task in result).values()) < 750
 
 
+def test_a_large_job_gets_more_tasks_and_leaves_the_settings_as_they_were(spark, settings):
+    def job():
+        texts = spark.range(40_000).selectExpr("md5(string(id)) AS text").distinct()
+        return texts.withColumn("task", F.spark_partition_id())
+
+    with settings({TASK_ROWS.key: 1_000}):
+        before = spark.conf.getAll
+        results = in_parallel(spark, lambda row_count: in_bounded_tasks(spark, row_count, job), [40_000, 50_000])
+        assert spark.conf.getAll == before
+    for result in results:
+        tasks = Counter(rows(result, "task"))
+        assert tasks.total() == 40_000 and max(tasks.values()) < 1_500
+
+
 def test_components_join_long_chains_stars_and_cycles(spark):
     chain = Random(2).sample(range(1000, 1200), 200)
     star = [(900, leaf) for leaf in range(300)]

@@ -14,7 +14,8 @@ from tillbook.analytics.products import dated_lines
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import lookup
 from tillbook.operators.ranking import top_k_per_group
-from tillbook.operators.running import running, sum_before
+from tillbook.operators.running import running, size_up_groups, sum_before
+from tillbook.operators.sizing import in_bounded_tasks, spread
 from tillbook.sources.scratch import materialize
 
 # Every buyer starts with so many purchases' worth of the general taste, and every group with so many purchases.
@@ -27,6 +28,9 @@ _MIN_LIFT = 1.5
 # Pair weights are summed as whole numbers of this unit, so that the groups do not depend on summation order.
 _WEIGHT_UNIT = 1e-3
 
+# The candidates of a buyer with a huge history, such as a guest account, are ranked in so many parts.
+_HOT_BUYER_PARTS = 1024
+
 
 def product_recommendations(
     products: DataFrame, orders: DataFrame, order_items: DataFrame, cutoff: date, k: int = 5
@@ -37,7 +41,15 @@ def product_recommendations(
     taste. Buyers are never crossed with the catalogue, and yet the top `k` are exact: only the `k` most popular
     products that a buyer lacks can compete, in the whole catalogue and in each group that they have bought from.
     """
-    history = materialize(_history(products, orders, order_items, cutoff))
+
+    def job() -> DataFrame:
+        return _recommend(products, materialize(_history(products, orders, order_items, cutoff)), k)
+
+    return in_bounded_tasks(products.sparkSession, k * order_items.count(), job)
+
+
+def _recommend(products: DataFrame, history: DataFrame, k: int) -> DataFrame:
+    """Learn the groups and tastes from the purchases in `history`, and choose every buyer's products."""
     purchases = history.where("times > 0").drop("later")
     sales = [F.sum("times").alias("sold"), F.count("*").alias("buyers")]
     demand = materialize(purchases.groupBy("product_id").agg(*sales))
@@ -47,8 +59,7 @@ def product_recommendations(
             "product_id", "is_active", "zeroifnull(buyers) AS buyers", "coalesce(group, product_id) AS group"
         )
     )
-    lacking = _candidates(purchases, catalogue, k).join(history, ["user_id", "product_id"], "left")
-    chosen = top_k_per_group(lacking.where("zeroifnull(times) = 0"), ["user_id"], k, "score", "product_id")
+    chosen = _best_lacking(_candidates(purchases, catalogue, k), history, k)
     return chosen.selectExpr("user_id", "rank_no", "product_id", "later IS TRUE AS bought_later")
 
 
@@ -97,7 +108,7 @@ def product_groups(purchases: DataFrame, demand: DataFrame) -> DataFrame:
 
 
 def _candidates(purchases: DataFrame, catalogue: DataFrame, k: int) -> DataFrame:
-    """`(user_id, product_id, score)`, including the `k` best active products that each buyer lacks.
+    """`(user_id, product_id, score)`, including the `k` best active products that each buyer lacks. Pairs repeat.
 
     A shelf holds the active products of one group by popularity, and the null shelf holds all of them. The first `k`
     that a buyer lacks are each at most `k` places behind the start or behind a product that the buyer has, and among
@@ -118,4 +129,24 @@ def _candidates(purchases: DataFrame, catalogue: DataFrame, k: int) -> DataFrame
         *visit, "taste", f"explode(sequence(place + 1, place + {k})) AS place"
     )
     offered = lookup(places, shelves.where("is_active"), ["shelf", "place"])
-    return offered.groupBy("user_id", "product_id").agg(F.expr("max(taste * buyers) AS score"))
+    return offered.selectExpr("user_id", "product_id", "taste * buyers AS score")
+
+
+def _best_lacking(candidates: DataFrame, history: DataFrame, k: int) -> DataFrame:
+    """Each buyer's `k` best candidates among those they had not bought, with `rank_no` and `later`.
+
+    One shuffle brings a buyer's candidates and history together, and only `k` of them travel on. A buyer with a huge
+    history is cut into parts by product, and the best of their parts compete in the end.
+    """
+    pair, share = ["user_id", "product_id"], ["user_id", "part"]
+    history_rows, is_hot = size_up_groups(history, ["user_id"])
+    part = F.lit(0) if is_hot is None else F.when(is_hot, F.pmod(F.xxhash64("product_id"), _HOT_BUYER_PARTS))
+    known = candidates.unionByName(history.dropna(subset=pair), allowMissingColumns=True).withColumn("part", part)
+    lacking = (
+        spread(known, share, (k + 1) * history_rows)
+        .groupBy(*share, "product_id")
+        .agg(*(F.max(name).alias(name) for name in ("score", "times", "later")))
+        .where("score IS NOT NULL AND zeroifnull(times) = 0")
+    )
+    best = top_k_per_group(lacking, share, k, "score", "product_id")
+    return best if is_hot is None else top_k_per_group(best, ["user_id"], k, "score", "product_id")

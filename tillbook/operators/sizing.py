@@ -4,15 +4,29 @@ Spark does not do this by itself. Its number of shuffle partitions is fixed, and
 their compressed size, which says little about a stage that sorts its rows several times or multiplies them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from math import ceil
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.session import TASK_ROWS
+from tillbook.session import TASK_ROWS, changed_settings
+from tillbook.sources.scratch import materialize
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# About the compressed size of a shuffled row of a few keys and numbers.
+_ROW_BYTES = 16
+
+# A partition under one in so many of a task's bytes is merged with a neighbour, even a full one.
+_SMALLEST_SHARE = 8
+
+# As in Spark's defaults, a join splits a hot partition once it holds so many tasks' worth of bytes.
+_SKEWED_TASKS = 4
+
+# Settings belong to the whole session, so jobs that overlapped would restore each other's values.
+_resizing = RLock()
+
 
 def spread(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
     """Deal up to `row_count` rows by their keys to tasks of bounded size. Rows that fit one task are left alone.
@@ -23,5 +37,26 @@ def spread(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
     return rows if row_count <= TASK_ROWS.get(spark) else rows.repartition(_task_count(spark, row_count), *keys)
 
 
+def in_bounded_tasks(spark: SparkSession, row_count: int, job: Callable[[], DataFrame]) -> DataFrame:
+    """The result of a job whose largest step has about `row_count` rows, with all its scans and shuffles sized to fit.
+
+    Unlike `spread`, this leaves adaptive execution free to broadcast small tables and to split hot keys. The sizes
+    are settings of the session until the result is stored. A job that fits one task is left alone.
+    """
+    if row_count <= TASK_ROWS.get(spark):
+        return job()
+    with _resizing:
+        tasks, task_bytes = _task_count(spark, row_count), TASK_ROWS.get(spark) * _ROW_BYTES
+        sizes = {
+            _SHUFFLE_PARTITIONS: tasks,
+            "spark.sql.files.minPartitionNum": tasks,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes,
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": task_bytes // _SMALLEST_SHARE,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": _SKEWED_TASKS * task_bytes,
+        }
+        with changed_settings(spark, sizes):
+            return materialize(job())
+
+
 def _task_count(spark: SparkSession, row_count: int) -> int:
     return max(ceil(row_count / TASK_ROWS.get(spark)), int(spark.conf.get(_SHUFFLE_PARTITIONS)))
