@@ -6,12 +6,13 @@ import pytest
 
 from tests.frames import delivery, frame, record, rows
 from tests.small_shop import CSV, write_files
+from tests.work import counted_work
 from tillbook.plans.deletes import apply_delete_requests
 from tillbook.plans.full_refresh import LoadRejected, load_csv_folder, records_read
 from tillbook.plans.merge import merge_delivery
 from tillbook.plans.screening import load_with_quarantine
 from tillbook.schema import TABLES
-from tillbook.sources.provenance import table_row_counts
+from tillbook.sources.provenance import manifest, table_row_counts
 
 pytestmark = pytest.mark.usefixtures("tiny_jobs")
 
@@ -37,6 +38,28 @@ def test_columns_may_be_reordered_added_or_defaulted(spark, shop, store, tmp_pat
     assert load_csv_folder(spark, source, store.folder, "first") == load == store.current()
 
 
+def test_the_written_tables_are_read_only_to_check_their_keys(spark, store, tmp_path):
+    with counted_work(spark) as work:
+        load = load_csv_folder(spark, write_files(tmp_path / "in"), store.folder, "first")
+    lines, records = sum(len(text.splitlines()) for text in CSV.values()), sum(records_read(load).values())
+    assert work.rows_read == 2 * lines + records + load.manifest().count()
+
+
+@pytest.mark.parametrize(
+    "inputs",
+    [
+        {},
+        {"users": CSV["users"].replace("Ana", '"Añ\n""a"""') + "\n\n", "payments": CSV["payments"].splitlines()[0]},
+        {name: text.splitlines()[0] for name, text in CSV.items()},
+    ],
+    ids=["plain", "odd", "empty"],
+)
+def test_the_manifest_is_that_of_the_stored_rows(spark, store, tmp_path, inputs):
+    load = load_csv_folder(spark, write_files(tmp_path / "in", **inputs), store.folder, "first")
+    figures = "row_counts_json", "content_sha1"
+    assert rows(load.manifest(), *figures) == rows(manifest(load.tables(), "first", "tests"), *figures)
+
+
 def test_a_rejection_names_every_defect_and_leaves_the_previous_load_in_place(spark, shop, store, tmp_path):
     before = store.publish("first", shop)
     source = write_files(

@@ -1,7 +1,8 @@
 """Replace the content of a store with five CSV inputs, entirely or not at all.
 
 The inputs are parsed and written once, as a load that nobody can see yet. The checks run on those very files,
-and only if they pass does the load get its manifest. Such an attempt is never resumed, by this job or another.
+and only if they pass does the load get its manifest, whose figures are taken during the write. Such an attempt is
+never resumed, by this job or another.
 """
 
 import json
@@ -16,7 +17,7 @@ from tillbook.schema import TABLES, Table, Tables
 from tillbook.session import in_parallel, together
 from tillbook.sources import files
 from tillbook.sources.csv_inputs import read_csv_input
-from tillbook.sources.provenance import manifest
+from tillbook.sources.provenance import manifest, manifest_figures
 from tillbook.sources.scratch import materialize
 from tillbook.sources.store import DEFAULT_PRODUCER, Load, Store
 
@@ -60,21 +61,24 @@ def load_csv_folder(
     paths = input_paths(spark, source_dir)
     load = store.begin(run_id, job=None)
 
-    def write(table: Table) -> tuple[DataFrame, int, int]:
-        """The text of the input's records, their number, and how many of them have unusable text."""
+    def write(table: Table) -> tuple[DataFrame, dict]:
+        """The text of the input's records, and their `manifest_figures` with the number that are `malformed`."""
         text, seen = read_csv_input(spark, paths[table], table), Observation()
         is_malformed = F.expr(" OR ".join(f"{column} IS NULL" for column in table.columns))
         typed = convert(text, table).drop("broken_record")
-        counted = typed.observe(seen, F.count("*").alias("records"), F.count_if(is_malformed).alias("malformed"))
+        counted = typed.observe(seen, *manifest_figures(table), F.count_if(is_malformed).alias("malformed"))
         counted.write.parquet(load.path(table.name))
-        return text, seen.get["records"], seen.get["malformed"]
+        return text, seen.get
 
-    records, counts, malformed = (dict(zip(TABLES, results)) for results in zip(*in_parallel(spark, write, paths)))
+    records, observed = (dict(zip(TABLES, results)) for results in zip(*in_parallel(spark, write, paths)))
+    counts = {name: figures["n"] for name, figures in observed.items()}
     files.write_text(spark, load.path(_RECORDS_READ), json.dumps(counts))
-    if not any(malformed.values()):
+    if not any(figures["malformed"] for figures in observed.values()):
         written = load.tables()
         keys_hold, description = together(
-            spark, lambda: constraints.keys_hold(written), lambda: materialize(manifest(written, run_id, producer))
+            spark,
+            lambda: constraints.keys_hold(written),
+            lambda: materialize(manifest(written, run_id, producer, observed=observed)),
         )
         if keys_hold:
             load.finish(description)

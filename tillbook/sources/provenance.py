@@ -4,14 +4,15 @@ A fingerprint sums a hash of every row, so it needs no sort and ignores row orde
 accidental differences between two loads; it is no defence against deliberate tampering.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import union_all
 from tillbook.schema import TABLES, Table, Tables
+from tillbook.sources.files import small_table
 
 MANIFEST_SCHEMA = "run_id string, loaded_at timestamp, row_counts_json string, content_sha1 string, producer string"
 
@@ -30,18 +31,29 @@ def content_fingerprints(tables: Tables) -> DataFrame:
     return digests.selectExpr(f"stack({len(TABLES)}, {entries}) AS (table_name, row_count, fingerprint)")
 
 
+def manifest_figures(table: Table) -> list[Column]:
+    """The aggregates `n` and `hash_sum`, which are all that `manifest` needs of a table's rows."""
+    return _figures(_fast_hash(table))
+
+
 def manifest(
-    tables: Tables, run_id: str, producer: str, loaded_at: datetime | None = None, parts: DataFrame | None = None
+    tables: Tables,
+    run_id: str,
+    producer: str,
+    loaded_at: datetime | None = None,
+    parts: DataFrame | None = None,
+    observed: Mapping[str, Mapping] | None = None,
 ) -> DataFrame:
     """The row that describes the five tables as one load. `loaded_at` is now unless it is given.
 
     If the tables hold several separate loads, `parts` lists them by the columns that tell them apart, and
-    each gets its own row.
+    each gets its own row. For a single load, a writer that has `observed` the `manifest_figures` of every table
+    can pass them by table name, and the tables are then not read.
     """
     by_file = sorted(TABLES.values(), key=lambda table: table.file_name)
     counts_format = "{" + ", ".join(f'"{table.file_name}": %d' for table in by_file) + "}"
     moment = F.current_timestamp() if loaded_at is None else F.lit(loaded_at)
-    return _digests(tables, _fast_hash, parts).select(
+    return _digests(tables, _fast_hash, parts, observed).select(
         *([] if parts is None else parts.columns),
         F.lit(run_id).alias("run_id"),
         F.date_trunc("second", moment).alias("loaded_at"),
@@ -63,16 +75,26 @@ def _portable_hash(table: Table) -> str:
     return f"cast(conv(substring(sha1(concat_ws('', {encoded})), 1, 15), 16, 10) AS bigint)"
 
 
-def _digests(tables: Tables, row_hash: Callable[[Table], str], parts: DataFrame | None = None) -> DataFrame:
+def _figures(row_hash: str) -> list[Column]:
+    return [F.expr("count(*) AS n"), F.expr(f"sum(cast({row_hash} AS decimal(28,0))) AS hash_sum")]
+
+
+def _digests(
+    tables: Tables,
+    row_hash: Callable[[Table], str],
+    parts: DataFrame | None = None,
+    observed: Mapping[str, Mapping] | None = None,
+) -> DataFrame:
     """`<table>_rows` and `<table>_fingerprint` of all five tables, on one row per part."""
     scope = [] if parts is None else parts.columns
-    sums = union_all(
-        tables[name]
-        .groupBy(*scope)
-        .agg(F.expr("count(*) AS n"), F.expr(f"sum(cast({row_hash(table)} AS decimal(28,0))) AS hash_sum"))
-        .withColumn("table_name", F.lit(name))
-        for name, table in TABLES.items()
-    )
+    if observed:
+        known = [(name, observed[name]["n"], observed[name]["hash_sum"]) for name in TABLES]
+        sums = small_table(tables["users"].sparkSession, known, "table_name string, n bigint, hash_sum decimal(38,0)")
+    else:
+        sums = union_all(
+            tables[name].groupBy(*scope).agg(*_figures(row_hash(table))).withColumn("table_name", F.lit(name))
+            for name, table in TABLES.items()
+        )
     if parts is not None:
         sums = sums.unionByName(parts, allowMissingColumns=True)
 
