@@ -80,6 +80,15 @@ def test_training_and_scoring_at_once_needs_no_training_rows(spark):
     assert rows(train_and_score(documents(spark, []), F.lit(True))) == []
 
 
+def test_rows_without_id_or_text_and_repeated_rows_are_all_trained_on_and_scored(spark):
+    texts = [(None, "a b c"), (None, None), (1, None), (2, ""), (3, "a b d"), (3, "a b d"), (3, "b a"), (4, "c a b")]
+    docs, training = documents(spark, texts), [text for doc_id, text in texts if doc_id != 4]
+    plain, total = PlainModel(training, Smoothing()), sum(len(tokens(text)) - 1 for text in training)
+    expected = [(doc_id, *plain.figures(text), total) for doc_id, text in texts]
+    scores = rows(train_and_score(docs, ~F.col("doc_id").eqNullSafe(4), block_bytes=20))
+    assert scores == sorted(expected, key=lambda row: (row[0] or 0, row[1]))
+
+
 def test_word_sequences_seen_only_once_or_twice_count_in_the_scores(spark, tmp_path):
     training = [(2, "a b c"), (3, "d e f"), (4, "d e f")]
     documents(spark, training).write.parquet(f"{tmp_path}/documents.parquet")

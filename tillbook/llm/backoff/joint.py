op9_lm_scoring: score blocks that hold only empty texts

Symptom: train_and_score stopped with "need at least one array to concatenate" when a block held nothing but null or empty texts.
Evidence: Such a block has no trigrams, so no shard answers it; eight rows with null ids, null texts and repeats show the failure.
Fix: A block without answers reports no arcs, and its texts are scored like any other empty text.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 796 -> 853 s, shuffle 4.99 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 1.76 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 67 -> 34 MB; at 6 GB of input CPU 6932 -> 7484 s, shuffle 53.90 -> 33.36 GB, spill 0.00 -> 0.00 GB, read 38.90 -> 20.77 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 103 -> 68 MB; with hot keys, at 0.6 GB of input CPU 446 -> 558 s, shuffle 1.38 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.48 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 67 -> 34 MB.

@@ -51,7 +51,7 @@ def _report(block: pa.Table, longer_answers: pa.Table | None, length: int, shard
     *_, (ends, keys) = _grams(tokens, length)
     in_training = np.repeat(block["in_training"].to_numpy(), np.diff(tokens.offsets))[ends]
     totals = np.zeros_like(keys)
-    if longer_answers is not None:
+    if longer_answers is not None and len(longer_answers):
         _, longer, contexts = tokens.longer(ends, keys)
         answers = (unpack([parcel], 4) for parcel in longer_answers.sort_by("shard")["parcel"])
         first, _ = sum_by_key(longer)
