@@ -2,7 +2,9 @@ import re
 import zlib
 from collections import Counter
 from math import log10
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import pandas as pd
 import pytest
@@ -10,8 +12,10 @@ from pyspark.sql import functions as F
 
 from tests.frames import rows
 from tests.llm.corpus import documents, odd_rows, table, words
+from tests.work import counted_work
 from tillbook.llm import queries
 from tillbook.llm.backoff import Smoothing, score_texts, train_and_score, train_model
+from tillbook.sources.scratch import materialize, scratch_scope
 
 BEGIN, END = "begin mark", "end mark"
 
@@ -80,6 +84,14 @@ def test_training_and_scoring_at_once_needs_no_training_rows(spark):
     assert rows(train_and_score(documents(spark, []), F.lit(True))) == []
 
 
+@pytest.mark.parametrize("adaptive", [True, False])
+def test_training_and_scoring_at_once_shuffles_the_texts_only_once(spark, settings, adaptive):
+    docs = materialize(documents(spark, [(number, f"w{number % 7} w{number % 11}") for number in range(2_000)]))
+    with settings({"spark.sql.adaptive.enabled": adaptive}), counted_work(spark) as work:
+        assert len(rows(train_and_score(docs, F.col("doc_id") % 2 == 0))) == 2_000
+    assert 2_000 < work.rows_shuffled < 2_100
+
+
 def test_rows_without_id_or_text_and_repeated_rows_are_all_trained_on_and_scored(spark):
     texts = [(None, "a b c"), (None, None), (1, None), (2, ""), (3, "a b d"), (3, "a b d"), (3, "b a"), (4, "c a b")]
     docs, training = documents(spark, texts), [text for doc_id, text in texts if doc_id != 4]
@@ -89,6 +101,14 @@ def test_rows_without_id_or_text_and_repeated_rows_are_all_trained_on_and_scored
     assert scores == sorted(expected, key=lambda row: (row[0] or 0, row[1]))
 
 
+def test_the_stored_texts_are_removed_with_their_scope(spark):
+    with scratch_scope():
+        assert rows(train_and_score(documents(spark, [(1, "two words")]), F.lit(True)), "n_tokens") == [(3,)]
+        checkpoints = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+        texts = max(checkpoints.iterdir(), key=lambda folder: int(folder.name.removeprefix("rdd-")))
+    assert not texts.exists() and checkpoints.exists()
+
+
 def test_word_sequences_seen_only_once_or_twice_count_in_the_scores(spark, tmp_path):
     training = [(2, "a b c"), (3, "d e f"), (4, "d e f")]
     documents(spark, training).write.parquet(f"{tmp_path}/documents.parquet")

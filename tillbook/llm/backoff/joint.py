op9_lm_scoring: shuffle the texts once instead of once per pass

Symptom: Training and scoring shuffled 8.43 times the input.
Evidence: On 0.51 GB, 4294 MB were shuffled; the same 564 MB of text went through four shuffles, one for each n-gram length and one to score.
Fix: The texts are dealt into blocks once and checkpointed with their partitioning and order, so no pass shuffles or sorts them again. A scratch scope removes the checkpoint.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 796 -> 853 s, shuffle 4.99 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 1.76 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 67 -> 34 MB; at 6 GB of input CPU 6932 -> 7484 s, shuffle 53.90 -> 33.36 GB, spill 0.00 -> 0.00 GB, read 38.90 -> 20.77 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 103 -> 68 MB; with hot keys, at 0.6 GB of input CPU 446 -> 558 s, shuffle 1.38 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.48 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 67 -> 34 MB.

@@ -124,12 +124,13 @@ def train_and_score(
 ) -> DataFrame:
     """The rows of `score_texts(docs, train_model(docs.where(in_training)))`, with the model's `train_tokens`.
 
-    `docs` is read once per pass, so it and `in_training` must be deterministic.
+    The texts are dealt into blocks once and stored so. Every pass reads them from there, without a shuffle.
     """
-    texts, blocks = deal_blocks(docs, block_bytes, F.coalesce(in_training, F.lit(False)).alias("in_training"))
+    in_training = F.coalesce(in_training, F.lit(False)).alias("in_training")
     answers, latest = [], None
     # Each pass ends in a stored table, so Spark can release its shuffle files at once.
     with changed_settings(docs.sparkSession, FREE_SHUFFLE_FILES):
+        texts, blocks = deal_blocks(docs, block_bytes, in_training, stored=True)
         for length in range(smoothing.order, 0, -1):
             latest = _count(texts, latest, length, blocks, smoothing.min_count if length > 1 else 1)
             answers.append(latest)

@@ -47,12 +47,12 @@ def _answered_grams(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
     return grams.compress(grams[1] > 0, axis=1)
 
 
-def deal_blocks(docs: DataFrame, block_bytes: int, *more: Column) -> tuple[GroupedData, int]:
+def deal_blocks(docs: DataFrame, block_bytes: int, *more: Column, stored: bool = False) -> tuple[GroupedData, int]:
     """`(block, doc_id, text, *more)` grouped into blocks of about `block_bytes`, and the number of blocks."""
     blocks = max(ceil(text_bytes(docs) / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
     block = F.pmod(F.hash("doc_id", "text"), F.lit(blocks)).alias("block")
     texts = docs.select(block, F.col("doc_id").cast("long"), whole_text().alias("text"), *more)
-    return numbered_groups(texts, "block"), blocks
+    return numbered_groups(texts, "block", stored), blocks
 
 
 def score_tokens(

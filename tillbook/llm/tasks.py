@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.words import SLICE_BYTES, text_slices
 from tillbook.sources import files
-from tillbook.sources.scratch import scratch_folder
+from tillbook.sources.scratch import materialize_partitioned, scratch_folder
 
 _ARCHIVE = "tillbook-tasks.zip"
 _shipping = Lock()
@@ -82,10 +82,14 @@ def map_groups(rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table
     return rows.repartition(_shuffle_partitions(rows), *keys).groupBy(*keys).applyInArrow(compute, schema)
 
 
-def numbered_groups(rows: DataFrame, number: str) -> GroupedData:
-    """`rows` grouped by an int column that counts from 0. Dealing such groups in turn is more even than hashing."""
+def numbered_groups(rows: DataFrame, number: str, stored: bool = False) -> GroupedData:
+    """`rows` grouped by an int column that counts from 0. Dealing such groups in turn is more even than hashing.
+
+    Every job that uses the groups shuffles them anew, unless they are `stored`.
+    """
     ship_package(rows.sparkSession)
-    return rows.repartitionById(_shuffle_partitions(rows), number).groupBy(number)
+    dealt = rows.repartitionById(_shuffle_partitions(rows), number)
+    return (materialize_partitioned(dealt.sortWithinPartitions(number)) if stored else dealt).groupBy(number)
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:

@@ -10,6 +10,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.session import changed_settings
 from tillbook.sources import files
 
 Arguments = ParamSpec("Arguments")
@@ -56,9 +57,20 @@ def materialize_in_order(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_partitioned(rows: DataFrame) -> DataFrame:
+    """Store `rows` as they are partitioned and sorted, so that later jobs need not shuffle or sort them again."""
+    spark = rows.sparkSession
+    # An adaptive plan does not tell its partitioning to the checkpoint.
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        stored = materialize_in_order(rows)
+    folder = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    _tables_of_scope.get([]).append((spark, folder))
+    return stored
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """At the end of the block, remove the tables that `materialize` wrote within it. Nothing else is ever removed."""
+    """At the end of the block, remove what `materialize` and `materialize_partitioned` wrote in it, and only that."""
     made: list[tuple[SparkSession, str]] = []
     outer_scope = _tables_of_scope.set(made)
     try:
