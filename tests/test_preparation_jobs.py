@@ -9,6 +9,7 @@ import pytest
 
 from tests.frames import delivery, frame, record, rows
 from tests.small_shop import CSV, write_files
+from tests.work import counted_work
 from tillbook.analytics.conversion import signup_conversion
 from tillbook.analytics.lifetime_value import cohort_insights
 from tillbook.plans.consolidation import consolidate_csv_parts
@@ -56,6 +57,65 @@ def test_every_part_file_is_merged_or_set_aside_with_its_reason(spark, shop, sto
     assert rows(load_csv_folder(spark, out, store.folder, "merged").tables()["products"]) == rows(shop["products"])
 
 
+def write_product_parts(source: Path, parts: dict[str, str]) -> str:
+    """Inputs whose products come as these files, and whose other tables have only a header."""
+    (source / "products.csv").mkdir(parents=True)
+    for name, text in parts.items():
+        (source / "products.csv" / name).write_bytes(text.encode())
+    for name in CSV.keys() - {"products"}:
+        (source / f"{name}.csv").write_text(CSV[name].splitlines()[0])
+    return str(source)
+
+
+def test_parts_are_not_read_again_for_their_headers_or_for_the_log(spark, tmp_path):
+    body = "".join(f"P{number},Lamp\n" for number in range(1000))
+    parts = {"plain.csv": f"product_id,name\n{body}", "wrapped.csv": '"sent\nby",product_id\nx,P1\n'}
+    with counted_work(spark) as work:
+        log = consolidate_csv_parts(spark, write_product_parts(tmp_path / "in", parts), str(tmp_path / "out"))
+    assert rows(log.where("records > 0"), "file_name", "records") == [("plain.csv", 1000), ("wrapped.csv", 1)]
+    assert work.rows_read < 4100
+
+
+def test_a_part_with_a_stray_quote_in_its_header_is_not_shuffled(spark, tmp_path):
+    parts = {"stray.csv": 'product_id,size 5"\n' + "P1,x\n" * 1000, "wrapped.csv": 'product_id,name\nP1,"a\nb"\n'}
+    with counted_work(spark) as work:
+        consolidate_csv_parts(spark, write_product_parts(tmp_path / "in", parts), str(tmp_path / "out"))
+    assert work.rows_shuffled < 100
+
+
+@pytest.mark.parametrize("block_bytes", [16, 9999])
+def test_odd_records_are_merged_and_counted_wherever_the_files_are_cut(spark, settings, tmp_path, block_bytes):
+    parts = {
+        "blank.csv": 'product_id,name\r\n\r\nP1,a\r\n\n,\r\nP1,a\r\n""\r\nproduct_id,name',
+        "broken_header.csv": '"sent\nby"x,product_id\nx,P9\n',
+        "broken_late.csv": '"sent\nby",product_id\n' + "x,P9\n" * 9 + 'x,"P"9\n',
+        "broken_wrapped.csv": 'product_id,name\nP9,fine\nP9,"a\nb"c\n',
+        "header_only.csv": '"sent\nby",product_id',
+        "headless.csv": '\nP9,"a\nb"c\n',
+        "open_header.csv": '"sent,product_id\nx,P9\n',
+        "open_record.csv": 'product_id,name\nP9,fine\nP9,"a\nP9,b\n',
+        "wrapped.csv": '"sent\r\n\r\nby",name,product_id\r\nx,"a\n\n""b"" c\nd",P2\r\n\r\nx,e,\r\nx,e,\r\n',
+    }
+    source, out = write_product_parts(tmp_path / "in", parts), tmp_path / "out"
+    with settings({"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.files.openCostInBytes": 1}):
+        log = consolidate_csv_parts(spark, source, str(out))
+    assert rows(log.where("table_name = 'products'").drop("table_name")) == [
+        ("blank.csv", 5, ""),
+        ("broken_header.csv", 0, "broken_quoting"),
+        ("broken_late.csv", 0, "broken_quoting"),
+        ("broken_wrapped.csv", 0, "broken_quoting"),
+        ("header_only.csv", 0, ""),
+        ("headless.csv", 0, "no_header"),
+        ("open_header.csv", 0, "broken_quoting"),
+        ("open_record.csv", 0, "broken_quoting"),
+        ("wrapped.csv", 3, ""),
+    ]
+    merged = [row for part in out.glob("products.csv/part-*") for row in csv.DictReader(part.open(newline=""))]
+    assert sorted((row["product_id"], row["name"]) for row in merged) == sorted(
+        [("", ""), ("", "e"), ("P1", "a")] * 2 + [("P2", 'a\n\n"b" c\nd'), ("product_id", "name")]
+    )
+
+
 def test_harmless_faults_are_repaired_and_nothing_is_guessed(spark, tmp_path):
     users = [
         record(1, "U1,Ana,Ito,a@example.com,US,2023-01-05 10:00,vip, TRUE ,+100"),

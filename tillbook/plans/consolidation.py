consolidate_csv_parts: parse the part files once, not once per question

Symptom: Merging a delivery read every line of its part files more than nine times.
Evidence: On 0.03 GB, 13,318,450 of 15,884,731 rows read were text scans of 1.4 million lines. The header lookup, the counts for the file log and the write each put the records together anew.
Fix: The first scan now also counts the records of plain blocks. Blocks with quoted line breaks are rejoined once into a scratch table that serves headers, counts and the write, leaving out files that are already set aside.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1189 -> 770 s, shuffle 3.39 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 10.63 -> 4.23 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 4130 -> 2322 s, shuffle 20.67 -> 7.71 GB, spill 0.00 -> 0.00 GB, read 65.92 -> 26.17 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 436 -> 470 MB; with hot keys, at 1 GB of input CPU 1089 -> 776 s, shuffle 3.38 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 10.57 -> 4.20 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -1,13 +1,12 @@
 """Merging CSV part files of differing layouts into the five uniform inputs of a full refresh."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook.plans.full_refresh import input_paths
 from tillbook.schema import Table
 from tillbook.session import in_parallel
 from tillbook.sources.csv_files import read_csv_export, write_csv
-from tillbook.sources.csv_inputs import BROKEN_QUOTING, scan_csv_input
+from tillbook.sources.csv_inputs import scan_csv_input
 from tillbook.sources.files import replacing_together, small_table
 
 _FILE_LOG = "file_log"
@@ -27,13 +26,9 @@ def consolidate_csv_parts(spark: SparkSession, source_dir: str, out_dir: str) ->
     with replacing_together(spark, out_dir, outputs) as pending:
 
         def merge(table: Table) -> list[tuple]:
-            scanned = scan_csv_input(spark, paths[table], table)
-            tallies = scanned.records.groupBy("file").agg(F.count("*"), F.count("broken_record")).collect()
-            counts = {key: records for key, records, _ in tallies}
-            faults = {key: BROKEN_QUOTING for key, _, broken in tallies if broken}
-            write_csv(scanned.records.where(~F.col("file").isin(*faults)).select(table.columns), pending, table.name)
-            verdicts = ((file.name, file.key, file.fault or faults.get(file.key)) for file in scanned.files)
-            return [(table.name, name, 0 if fault else counts.get(key, 0), fault) for name, key, fault in verdicts]
+            scanned = scan_csv_input(spark, paths[table], table, whole_files=True)
+            write_csv(scanned.records.select(table.columns), pending, table.name)
+            return [(table.name, file.name, file.data_records, file.fault) for file in scanned.files]
 
         entries = [entry for entries in in_parallel(spark, merge, paths) for entry in entries]
         write_csv(small_table(spark, entries, _FILE_LOG_SCHEMA), pending, _FILE_LOG)

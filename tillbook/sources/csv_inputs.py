@@ -12,11 +12,12 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.csv_text import has_odd_quotes, is_well_quoted, split_fields
+from tillbook.functions.csv_text import has_broken_quoting, has_odd_quotes, is_well_quoted, split_fields
 from tillbook.schema import Table
+from tillbook.sources.scratch import materialize
 
 MAX_RECORD_BYTES = 64 * 2**20
 """A quote that stays open for about this long counts as never closed."""
@@ -43,7 +44,10 @@ class WrappedBlock(NamedTuple):
 
 @dataclass
 class CsvFile:
-    """One file of an input. `key` names it in the `file` column of the records, and is None if it is empty."""
+    """One file of an input. `key` names it in the `file` column of the records, and is None if it is empty.
+
+    `records` and `broken_records` include the header, and are counted only by a scan for `whole_files`.
+    """
 
     name: str
     key: int | None = None
@@ -52,6 +56,8 @@ class CsvFile:
     header_position: int | None = None
     wrapped_blocks: list[WrappedBlock] = field(default_factory=list)
     plain_blocks: int = 0
+    records: int = 0
+    broken_records: int = 0
 
     @property
     def fault(self) -> str | None:
@@ -60,7 +66,23 @@ class CsvFile:
             return NOT_UTF8
         if not is_well_quoted(self.header):
             return BROKEN_QUOTING
-        return None if 0 < len(self.header) < MAX_HEADER_CHARACTERS and self.column_names() else NO_HEADER
+        if not (0 < len(self.header) < MAX_HEADER_CHARACTERS and self.column_names()):
+            return NO_HEADER
+        return BROKEN_QUOTING if self.broken_records else None
+
+    @property
+    def header_runs_on(self) -> bool:
+        """Whether `header` ends inside a quoted name, which a later line may still close."""
+        return is_well_quoted(self.header + '"')
+
+    @property
+    def data_records(self) -> int:
+        """How many records the file gives in a scan for `whole_files`."""
+        return 0 if self.fault else max(self.records - 1, 0)
+
+    def add_tallies(self, tallies: Row) -> None:
+        self.records += tallies.records
+        self.broken_records += tallies.broken_records
 
     def column_names(self) -> list[str]:
         """The names in the header; none if it has a line break outside quotes, as a file with CR line ends does."""
@@ -87,25 +109,30 @@ class CsvInput:
         return self.records.drop("file")
 
 
-def scan_csv_input(spark: SparkSession, path: str, table: Table) -> CsvInput:
+def scan_csv_input(spark: SparkSession, path: str, table: Table, whole_files: bool = False) -> CsvInput:
     """Bind the records of each file to the columns of `table` by that file's own header.
 
     Unknown columns, surplus fields and empty lines are ignored; of two columns with one name the last wins. A column
     that a file lacks has its declared default, or is null. A record with broken quoting has its text in
     `broken_record` and no values. A file with a fault gives no records, except that a broken header is one.
+
+    With `whole_files`, a file gives all of its records or none: they are counted, and a broken one is a fault.
     """
     text = spark.read.text(path, lineSep="\n")
     lines = _numbered_lines(text)
-    files = _inspect_blocks(lines)
-    if any(file.wrapped_blocks for file in files):
-        lines = _rejoin_records(lines, files)
-    if unfinished := {file.header_position: file for file in files if file.header.count('"') % 2}:
-        headers = lines.where(_one_of("position", unfinished))
-        for position, header in headers.selectExpr("position", _HEADER).collect():
-            unfinished[position].header = header
+    files = _inspect_blocks(lines, counted=whole_files)
+    wanted = [file for file in files if not file.fault or file.header_runs_on] if whole_files else files
+    if any(file.wrapped_blocks for file in wanted):
+        rejoined, plain = _rejoin_records(lines, wanted)
+        if whole_files:
+            rejoined = materialize(rejoined)
+        if whole_files or any(file.header_runs_on for file in wanted):
+            _inspect_rejoined(rejoined, wanted, counted=whole_files)
+        lines = rejoined.union(plain) if any(file.plain_blocks for file in wanted) else rejoined
+    bound = [file for file in files if not file.fault] if whole_files else files
     listed = {unquote(location.rpartition("/")[2]) for location in text.inputFiles()}
     empty = [CsvFile(name) for name in sorted(listed - {file.name for file in files})]
-    return CsvInput(path, files + empty, _bind(lines, files, table))
+    return CsvInput(path, files + empty, _bind(lines, bound, table))
 
 
 def read_csv_input(spark: SparkSession, path: str, table: Table) -> DataFrame:
@@ -134,7 +161,13 @@ def _numbered_lines(text: DataFrame) -> DataFrame:
     return DataFrame(spark._jsparkSession.createDataFrame(lines._jdf.javaRDD(), lines._jdf.schema()), spark)
 
 
-def _inspect_blocks(lines: DataFrame) -> list[CsvFile]:
+def _tallies(counted: bool) -> list[Column]:
+    """The aggregates `records` and `broken_records` of lines that are whole records; zero unless `counted`."""
+    conditions = {"records": ~F.col("line").isin("", "\r"), "broken_records": has_broken_quoting(_WITHOUT_CR)}
+    return [(F.count_if(condition) if counted else F.lit(0)).alias(name) for name, condition in conditions.items()]
+
+
+def _inspect_blocks(lines: DataFrame, counted: bool) -> list[CsvFile]:
     """What one row per block tells about the files with content. Spark itself keeps as much about each block."""
     figures = [
         "min(position) AS position",
@@ -145,7 +178,7 @@ def _inspect_blocks(lines: DataFrame) -> list[CsvFile]:
         "sum(octet_length(line) + 1) AS bytes",
     ]
     blocks_by_file: dict[int, list[Row]] = defaultdict(list)
-    for block in sorted(lines.groupBy("file", "block").agg(*map(F.expr, figures)).collect()):
+    for block in sorted(lines.groupBy("file", "block").agg(*map(F.expr, figures), *_tallies(counted)).collect()):
         blocks_by_file[block.file].append(block)
 
     files = []
@@ -158,13 +191,25 @@ def _inspect_blocks(lines: DataFrame) -> list[CsvFile]:
                 open_bytes = 0 if block.odd_lines else open_bytes + block.bytes
             else:
                 file.plain_blocks += 1
+                file.add_tallies(block)
             odd_lines += block.odd_lines
         files.append(file)
     return files
 
 
-def _rejoin_records(lines: DataFrame, files: list[CsvFile]) -> DataFrame:
-    """`(file, position, line)` with one whole record per row. Only the wrapped blocks are shuffled.
+def _inspect_rejoined(records: DataFrame, files: list[CsvFile], counted: bool) -> None:
+    """Give the files what only the records of their wrapped blocks tell: whole headers, and the remaining tallies."""
+    by_key = {file.key: file for file in files}
+    is_header = _one_of("position", (file.header_position for file in files if file.header_runs_on))
+    header = F.expr(f"if({is_header}, {_HEADER}, NULL) AS header")
+    for part in records.groupBy("file", header).agg(*_tallies(counted)).collect():
+        file = by_key[part.file]
+        file.header = part.header or file.header
+        file.add_tallies(part)
+
+
+def _rejoin_records(lines: DataFrame, files: list[CsvFile]) -> tuple[DataFrame, DataFrame]:
+    """`(file, position, line)` with one whole record per row: of the wrapped blocks, and unshuffled of the others.
 
     Of a record that runs on for too long only the opening line is kept, whose open quote then marks it as broken.
     """
@@ -190,8 +235,7 @@ def _rejoin_records(lines: DataFrame, files: list[CsvFile]) -> DataFrame:
         .selectExpr("file", "parts[0].position", r"if(cut, parts[0].line, array_join(parts.line, '\n'))")
     )
     records = placed.where("NOT odd AND n % 2 = 0").select("file", "position", "line").union(rejoined)
-    plain = marked.where("odd_before IS NULL").select(records.columns)
-    return records.union(plain) if any(file.plain_blocks for file in files) else records
+    return records, marked.where("odd_before IS NULL").select(records.columns)
 
 
 def _bind(lines: DataFrame, files: list[CsvFile], table: Table) -> DataFrame:
