@@ -11,6 +11,7 @@ import pytest
 
 from tests.awkward import csv_record
 from tests.frames import frame, rows
+from tests.work import counted_work
 from tillbook.functions.csv_text import split_fields
 from tillbook.operators.records import convert_naming_failures
 from tillbook.schema import ORDERS, Field, Table
@@ -69,6 +70,16 @@ def test_one_quoted_line_break_shuffles_only_its_own_block(spark, settings, tmp_
     assert rows(scanned.records, "a", "b", "c") == values
 
 
+def test_a_block_with_quoted_line_breaks_is_scanned_and_shuffled_once(spark, tmp_path):
+    values = [("", "", "")] * 50 + [("1", "one line", "x")] * 50 + [("1", "two\nlines", "")] * 2
+    text = "".join(csv_record(row) + "\n" for row in [("a", "b", "c"), *values])
+    (tmp_path / "notes.csv").write_text(text)
+    records = read_csv_input(spark, str(tmp_path), NOTES)
+    with counted_work(spark) as work:
+        assert rows(records, "a", "b", "c") == values
+    assert work.rows_read == text.count("\n") and work.rows_shuffled == text.count("\n") + 2
+
+
 def test_each_file_is_bound_by_its_own_header_which_may_hold_a_line_break(spark, tmp_path):
     texts = ["a,b,c\n1,2,3\n", "c,b,a\r\n6,5,4\r\n", '"sent\nby",b,a\nx,8,7\n', ""]
     for index, text in enumerate(texts):

consolidate_csv_parts: shuffle blocks with quoted line breaks once

Symptom: Rejoining records with quoted line breaks scanned the input twice and shuffled the same blocks twice.
Evidence: Each table had two scan stages with equal row counts, one for records of one line and one for those of several. They carried different per-block figures, so Spark could not reuse the exchange.
Fix: The lines are dealt by block first and get those figures afterwards, so both kinds of record read one shuffle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1189 -> 770 s, shuffle 3.39 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 10.63 -> 4.23 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 4130 -> 2322 s, shuffle 20.67 -> 7.71 GB, spill 0.00 -> 0.00 GB, read 65.92 -> 26.17 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 436 -> 470 MB; with hot keys, at 1 GB of input CPU 1089 -> 776 s, shuffle 3.38 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 10.57 -> 4.20 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -26,6 +26,7 @@ MAX_HEADER_CHARACTERS = 2**16
 
 NOT_UTF8, NO_HEADER, BROKEN_QUOTING = "not_utf8", "no_header", "broken_quoting"
 
+_BLOCK = ["file", "block"]
 _WITHOUT_CR = r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"
 _HEADER = f"left({_WITHOUT_CR}, {MAX_HEADER_CHARACTERS})"
 
@@ -178,7 +179,7 @@ def _inspect_blocks(lines: DataFrame, counted: bool) -> list[CsvFile]:
         "sum(octet_length(line) + 1) AS bytes",
     ]
     blocks_by_file: dict[int, list[Row]] = defaultdict(list)
-    for block in sorted(lines.groupBy("file", "block").agg(*map(F.expr, figures), *_tallies(counted)).collect()):
+    for block in sorted(lines.groupBy(*_BLOCK).agg(*map(F.expr, figures), *_tallies(counted)).collect()):
         blocks_by_file[block.file].append(block)
 
     files = []
@@ -214,17 +215,15 @@ def _rejoin_records(lines: DataFrame, files: list[CsvFile]) -> tuple[DataFrame,
     Of a record that runs on for too long only the opening line is kept, whose open quote then marks it as broken.
     """
     listed = ", ".join("({}L, {}L, {}L, {}L)".format(f.key, *block) for f in files for block in f.wrapped_blocks)
-    blocks = lines.sparkSession.sql(f"VALUES {listed}").toDF("file", *WrappedBlock._fields)
-    marked = lines.join(F.broadcast(blocks), ["file", "block"], "left")
+    blocks = F.broadcast(lines.sparkSession.sql(f"VALUES {listed}").toDF("file", *WrappedBlock._fields))
+    # Records of one line and of several need different columns of `blocks`. Adding those last lets them share a scan.
+    wrapped = lines.join(blocks, _BLOCK, "left_semi").repartition(*_BLOCK).join(blocks, _BLOCK)
 
-    earlier = Window.partitionBy("file", "block").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*_BLOCK).orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
     offset = F.col("open_bytes") + F.zeroifnull(F.sum(F.octet_length("line") + 1).over(earlier))
     opened_at = F.zeroifnull(F.max(F.when(F.col("odd"), F.col("offset"))).over(earlier))
-    placed = (
-        marked.where("odd_before IS NOT NULL")
-        .withColumns({"n": F.col("odd_before") + F.count_if("odd").over(earlier), "offset": offset})
-        .withColumn("too_far", F.expr("n % 2 = 1") & (F.col("offset") - opened_at > MAX_RECORD_BYTES))
-    )
+    placed = wrapped.withColumns({"n": F.col("odd_before") + F.count_if("odd").over(earlier), "offset": offset})
+    placed = placed.withColumn("too_far", F.expr("n % 2 = 1") & (F.col("offset") - opened_at > MAX_RECORD_BYTES))
     rejoined = (
         placed.where("odd OR n % 2 = 1")
         .groupBy("file", F.expr("n DIV 2"))
@@ -235,7 +234,7 @@ def _rejoin_records(lines: DataFrame, files: list[CsvFile]) -> tuple[DataFrame,
         .selectExpr("file", "parts[0].position", r"if(cut, parts[0].line, array_join(parts.line, '\n'))")
     )
     records = placed.where("NOT odd AND n % 2 = 0").select("file", "position", "line").union(rejoined)
-    return records, marked.where("odd_before IS NULL").select(records.columns)
+    return records, lines.join(blocks, _BLOCK, "left_anti").select(records.columns)
 
 
 def _bind(lines: DataFrame, files: list[CsvFile], table: Table) -> DataFrame:
